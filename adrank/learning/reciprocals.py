@@ -1,0 +1,41 @@
+"""Sums of 1 / (a + b) over the pairs of a list, in time linear in its length.
+
+The integral 1/x = ∫ exp(-x t) dt is evaluated at a few dozen nodes, to 14 digits. Since
+exp(-(a + b) t) = exp(-a t) exp(-b t), the sum over all b is taken once per list and node.
+"""
+
+import numpy as np
+import pandas as pd
+
+_STEP = 0.25
+
+
+def quadrature(smallest: float, largest: float) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes t and weights w with 1/x = Σ w exp(-x t) for all x from ``smallest`` to ``largest``.
+
+    This is the trapezoidal rule after the substitution t = exp(u - exp(-u)), under which the
+    integrand vanishes doubly exponentially at both ends.
+    """
+    u = np.arange(-3.75, 3.75 + np.log(largest / smallest), _STEP)
+    nodes = np.exp(u - np.exp(-u)) / largest
+    return nodes, _STEP * nodes * (1 + np.exp(-u))
+
+
+def solve_strengths(products: pd.DataFrame, iterations: int) -> pd.DataFrame:
+    """Add ``strength`` to a bounded batch of products that holds whole advertisers."""
+    list_counts = products["days"].map(len).to_numpy()
+    product = np.repeat(np.arange(len(products)), list_counts)
+    advertiser = pd.factorize(products["advertiser_id"])[0][product]
+    list_key = (advertiser << 32) + np.concatenate(products["days"].to_numpy())
+    order = np.argsort(list_key)
+    product = product[order]
+    _, starts, in_list = np.unique(list_key[order], return_index=True, return_inverse=True)
+    strength = np.ones(len(products))
+    for _ in range(iterations):
+        nodes, weights = quadrature(2 * strength.min(), 2 * strength.max())
+        terms = np.exp(-np.outer(strength, nodes))[product]
+        list_terms = np.add.reduceat(terms, starts) * weights
+        with_self = np.bincount(product, np.einsum("ij,ij->i", terms, list_terms[in_list]))
+        opposed = with_self - list_counts / (2 * strength) + 1 / (strength + 1)
+        strength = products["points"].to_numpy() / opposed
+    return products.assign(strength=strength)

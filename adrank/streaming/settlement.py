@@ -1,0 +1,176 @@
+"""Streaming jobs whose rows wait until the log's clock has passed them.
+
+Both expect their logs in order of ``logged_at``. The rows still waiting are handed from batch to
+batch in a table, already aggregated, so a busy product costs no more than a quiet one.
+"""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from adrank.functions.dates import day_literal
+from adrank.operators.counts import ad_totals, sums
+from adrank.operators.events import CLICK, attributed, dated, of_type
+from adrank.operators.rankings import union_all
+from adrank.runtime import cached
+from adrank.schemas import LIST, PRODUCT
+from adrank.sources import storage
+from adrank.streaming.runner import BatchTable, drain_batches
+
+_DAY_TOTALS = "date date, advertiser_id string, impressions bigint, clicks bigint"
+_MOMENTS = "advertiser_id string, product_id string, logged_at timestamp_ntz"
+
+
+@dataclass(frozen=True)
+class _SettlingJob:
+    advertisers: DataFrame
+    path: str
+
+    def update(self, events: DataFrame, batch: int) -> None:
+        raise NotImplementedError
+
+    def _drain(self, events: DataFrame) -> None:
+        if storage.exists(self.advertisers.sparkSession, f"{self.path}/ended"):
+            raise RuntimeError(f"the stream under {self.path} has been finished")
+        drain_batches(events, self.update, f"{self.path}/checkpoint")
+
+    def _end(self) -> None:
+        storage.touch(self.advertisers.sparkSession, f"{self.path}/ended")
+
+    def _table(self, name: str, schema: str) -> BatchTable:
+        return BatchTable(self.advertisers.sparkSession, f"{self.path}/{name}", schema)
+
+
+@dataclass(frozen=True)
+class DayClosing(_SettlingJob):
+    """Writes each day's ad totals once, ``grace_hours`` after its end, and diverts later events."""
+
+    grace_hours: int = 2
+
+    def consume(self, ads_views: DataFrame) -> None:
+        """Work off the events that have arrived since the last call."""
+        self._drain(ads_views)
+
+    def update(self, events: DataFrame, batch: int) -> None:
+        """Add a batch to the open days, divert its late rows, and close the days that it ends."""
+        waiting = self._open.read(batch - 1)
+        # ``open_from`` is the earliest day that was still open when a row was logged.
+        rows = dated(attributed(events, self.advertisers)).withColumn(
+            "open_from", F.expr(f"CAST(logged_at - INTERVAL {self.grace_hours} HOURS AS DATE)")
+        )
+        still_open = F.col("date") >= self._first_open_day(waiting)
+        on_time = F.expr("logged_at IS NOT NULL AND date >= open_from") & still_open
+        self._late.write(batch, rows.where(~on_time).drop("open_from"))
+        clock = F.expr("max(open_from) AS open_from")
+        arrived = rows.where(on_time).groupBy(*LIST).agg(*ad_totals(), clock)
+        days = waiting.unionByName(arrived).groupBy(*LIST)
+        with cached(days.agg(*sums("impressions", "clicks"), clock)) as totals:
+            is_open = F.col("date") >= self._first_open_day(totals)
+            self._closed.write(batch, totals.where(~is_open).drop("open_from"))
+            self._open.write(batch, totals.where(is_open))
+
+    def finish(self) -> None:
+        """End the stream for good, and close the days that are still open."""
+        self._end()
+        last = self._open.last_batch()
+        self._closed.write(last + 1, self._open.read(last).drop("open_from"))
+
+    def closed_days(self) -> DataFrame:
+        """The totals of the closed days, with the ``batch`` that closed each."""
+        return self._closed.read()
+
+    def summary(self) -> DataFrame:
+        """Per day and advertiser, the closed totals and the number of late rows."""
+        late = self._late.read().selectExpr(*LIST, "1L AS late_rows")
+        counts = ["impressions", "clicks", "late_rows"]
+        return union_all([self.closed_days(), late]).groupBy(*LIST).agg(*sums(*counts)).fillna(0)
+
+    @staticmethod
+    def _first_open_day(totals: DataFrame) -> Column:
+        return day_literal(totals.agg(F.max("open_from")).first()[0] or date.min)
+
+    @property
+    def _open(self) -> BatchTable:
+        return self._table("open", f"{_DAY_TOTALS}, open_from date")
+
+    @property
+    def _closed(self) -> BatchTable:
+        return self._table("closed", _DAY_TOTALS)
+
+    @property
+    def _late(self) -> BatchTable:
+        return self._table("late", "date date, advertiser_id string")
+
+
+@dataclass(frozen=True)
+class ClickLandings(_SettlingJob):
+    """Counts the clicks that a view of the same product follows within ``within_seconds``.
+
+    A stream-to-stream join would compare every click of a product with every view of it. Here a
+    click is compared with one view only: the next.
+    """
+
+    within_seconds: int = 300
+
+    def consume(self, ads_views: DataFrame, product_views: DataFrame) -> None:
+        """Work off the events that have arrived in either log since the last call."""
+        clicks = of_type(ads_views, CLICK).selectExpr(*PRODUCT, "logged_at", "1L AS clicks")
+        views = product_views.selectExpr(*PRODUCT, "logged_at", "1L AS views")
+        self._drain(union_all([clicks, views]).fillna(0).where("logged_at IS NOT NULL"))
+
+    def update(self, events: DataFrame, batch: int) -> None:
+        """Settle the clicks whose time has run out in both logs, and hand on the recent events."""
+        known = self._waiting.read(batch - 1).unionByName(attributed(events, self.advertisers))
+        with cached(known.groupBy(*PRODUCT, "logged_at").agg(*sums("clicks", "views"))) as moments:
+            clocks = moments.selectExpr(
+                "max(IF(clicks > 0, logged_at, NULL))", "max(IF(views > 0, logged_at, NULL))"
+            ).first()
+            is_due = F.lit(False)
+            if None not in clocks:
+                is_due = F.expr(f"{self._deadline} < TIMESTAMP_NTZ '{min(clocks)}'")
+            self._settled.write(batch, self._tally(self._with_next_view(moments).where(is_due)))
+            self._waiting.write(batch, moments.where(~is_due))
+
+    def finish(self) -> None:
+        """End the streams for good, and settle the clicks that are still waiting."""
+        self._end()
+        last = self._waiting.last_batch()
+        self._settled.write(last + 1, self._tally(self._with_next_view(self._waiting.read(last))))
+
+    def summary(self) -> DataFrame:
+        """Per day and advertiser, the settled clicks, those that landed, and their share."""
+        days = self._settled.read().groupBy("click_day", "advertiser_id")
+        return days.agg(*sums("clicks", "landed")).selectExpr("*", "landed / clicks AS landing_rate")
+
+    def _with_next_view(self, moments: DataFrame) -> DataFrame:
+        """The moments with clicks, each with the first view from then on, if one is near.
+
+        Time is cut into slots longer than the wait, and each view is also shown to the slot
+        before its own. A window thus spans two slots of one product, however busy that is.
+        """
+        seconds = "bigint(logged_at - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
+        slotted = moments.withColumn("slot", F.expr(f"{seconds} DIV {self.within_seconds + 1}"))
+        shown = slotted.selectExpr("*", "explode(IF(views > 0, array(0, 1), array(0))) AS back")
+        onward = Window.partitionBy(*PRODUCT, F.expr("slot - back")).orderBy(F.desc("logged_at"))
+        next_view = F.min(F.expr("IF(views > 0, logged_at, NULL)")).over(onward)
+        return shown.withColumn("next_view", next_view).where("clicks > 0 AND back = 0")
+
+    def _tally(self, clicked: DataFrame) -> DataFrame:
+        landed = F.expr(f"sum(IF(next_view <= {self._deadline}, clicks, 0)) AS landed")
+        days = clicked.groupBy(F.expr("CAST(logged_at AS DATE) AS click_day"), "advertiser_id")
+        return days.agg(*sums("clicks"), landed)
+
+    @property
+    def _deadline(self) -> str:
+        return f"logged_at + INTERVAL {self.within_seconds} SECONDS"
+
+    @property
+    def _waiting(self) -> BatchTable:
+        return self._table("waiting", f"{_MOMENTS}, clicks bigint, views bigint")
+
+    @property
+    def _settled(self) -> BatchTable:
+        schema = "click_day date, advertiser_id string, clicks bigint, landed bigint"
+        return self._table("settled", schema)
