@@ -1,8 +1,8 @@
 """A folder of Parquet tables, and the starting points that the queries share."""
 
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +23,23 @@ LAST_RUN = date(2024, 5, 22)
 AS_OF = date(2024, 5, 7)
 
 
-@dataclass(frozen=True)
 class Dataset:
     """The tables ``<folder>/<name>.parquet``, and the ``output`` folder of one query."""
 
-    spark: SparkSession
-    folder: str
-    output: str | None = None
+    def __init__(self, spark: SparkSession, folder: str, output: str | None = None) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._output = output
+        self._output_lock = Lock()
 
     def table(self, name: str) -> DataFrame:
         """Read a table, and raise if it lacks a required column."""
         return require_columns(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), name)
 
     def path(self, name: str) -> str:
-        """Where the query writes something."""
+        """Where the query writes something. Concurrent writers get the same output folder."""
+        with self._output_lock:
+            self._output = self._output or scratch_folder(self.spark, "output")
         return f"{self._output}/{name}"
 
     @cached_property
@@ -91,7 +94,3 @@ class Dataset:
         tables = self.serving_tables()
         tables.load(self.published)
         return tables
-
-    @cached_property
-    def _output(self) -> str:
-        return self.output or scratch_folder(self.spark, "output")
