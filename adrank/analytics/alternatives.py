@@ -37,8 +37,8 @@ def decayed_top_views(
     """Rank by all views before ``run_date``, each weighing half as much per half-life of age."""
     age = F.datediff(F.lit(data_day(run_date)), "date")
     score = F.sum(F.col("views") * decay(age, half_life_days)).alias("score")
-    totals = view_counts.where(F.col("date") < run_date).groupBy(*PRODUCT).agg(*sums("views"), score)
-    return top_k(totals, ["advertiser_id"], F.round("score", 9), k)
+    products = view_counts.where(F.col("date") < run_date).groupBy(*PRODUCT)
+    return top_k(products.agg(*sums("views"), score), ["advertiser_id"], F.round("score", 9), k)
 
 
 def confident_top_ctr(ad_counts: DataFrame, z: float = 1.96, k: int = LIST_LENGTH) -> DataFrame:

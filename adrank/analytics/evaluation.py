@@ -7,36 +7,46 @@ from pyspark.sql import functions as F
 
 from adrank.models import LIST_LENGTH, TOP_VIEWS
 from adrank.operators.counts import TRAFFIC, sums
-from adrank.operators.rankings import rank_counts, rank_traffic
+from adrank.operators.rankings import rank_traffic
 from adrank.runtime import materialize
-from adrank.schemas import CELL, LIST, MODEL_CELL, MODEL_LIST
+from adrank.schemas import LIST, MODEL_LIST, PRODUCT
 
 DEPTHS = (1, 5, 10, 20, 50, 100)
-_DISCOUNTED_GAIN = "sum(views / log2(list_rank + 1))"
 
 
 def next_day_outcomes(traffic: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Every row of both models' lists, with the product's traffic on the following day."""
-    lists = rank_traffic(traffic, k).select(*MODEL_CELL, "list_rank")
-    return lists.join(_a_day_earlier(traffic), CELL, "left").fillna(0, TRAFFIC)
+    """Every row of both models' lists, with the product's counts of the next day as ``next_*``.
+
+    The window holds one row per calendar day, however busy a product is.
+    """
+    days = Window.partitionBy(*PRODUCT).orderBy("date")
+    has_next_day = F.lead("date").over(days) == F.date_add("date", 1)
+    outcomes = {
+        f"next_{name}": F.when(has_next_day, F.lead(name).over(days)).otherwise(0)
+        for name in TRAFFIC
+    }
+    return rank_traffic(traffic.withColumns(outcomes), k)
 
 
 def backtest(traffic: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per model and day, the share of the next day's clicks and views that its lists caught."""
     traffic = materialize(traffic)
-    hits = next_day_outcomes(traffic, k).groupBy(*MODEL_LIST).agg(*sums("clicks", "views"))
-    totals = traffic.groupBy(*LIST).agg(
-        F.expr("sum(clicks) AS all_clicks"), F.expr("sum(views) AS all_views")
+    hits = (
+        next_day_outcomes(traffic, k)
+        .groupBy(*MODEL_LIST)
+        .agg(F.expr("sum(next_clicks) AS hit_clicks"), F.expr("sum(next_views) AS hit_views"))
     )
+    day_before = F.date_sub("date", 1).alias("date")
+    totals = traffic.groupBy(day_before, "advertiser_id").agg(*sums("clicks", "views"))
     return (
-        hits.join(_a_day_earlier(totals), LIST, "left")
+        hits.join(totals, LIST, "left")
         .groupBy("model", "date")
         .agg(
             F.expr("count(*) AS list_count"),
-            F.expr("coalesce(sum(all_clicks), 0) AS next_clicks"),
-            F.expr("sum(clicks) AS hit_clicks"),
-            F.expr("coalesce(sum(all_views), 0) AS next_views"),
-            F.expr("sum(views) AS hit_views"),
+            F.expr("coalesce(sum(clicks), 0) AS next_clicks"),
+            F.expr("sum(hit_clicks) AS hit_clicks"),
+            F.expr("coalesce(sum(views), 0) AS next_views"),
+            F.expr("sum(hit_views) AS hit_views"),
         )
         .selectExpr(
             "*",
@@ -51,16 +61,17 @@ def ndcg(traffic: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
     The ideal list is simply the next day's own ranking by views.
     """
-    traffic = materialize(traffic)
-    outcomes = next_day_outcomes(traffic, k)
-    achieved = outcomes.groupBy(*MODEL_LIST).agg(F.expr(f"{_DISCOUNTED_GAIN} AS dcg"))
-    best = rank_counts(TOP_VIEWS, traffic, k)
-    ideal = best.groupBy(*LIST).agg(F.expr(f"{_DISCOUNTED_GAIN} AS ideal"))
-    return achieved.join(_a_day_earlier(ideal), LIST, "left").selectExpr(
-        *MODEL_LIST,
-        "dcg",
-        "coalesce(ideal, 0D) AS ideal_dcg",
-        "least(dcg, ideal) / ideal AS ndcg",
+    next_day = Window.partitionBy("advertiser_id").orderBy(F.unix_date("date")).rangeBetween(1, 1)
+    ideal = F.max(F.when(F.col("model") == TOP_VIEWS.name, F.col("same_day_dcg"))).over(next_day)
+    return (
+        next_day_outcomes(traffic, k)
+        .groupBy(*MODEL_LIST)
+        .agg(
+            F.expr("sum(next_views / log2(list_rank + 1)) AS dcg"),
+            F.expr("sum(views / log2(list_rank + 1)) AS same_day_dcg"),
+        )
+        .select(*MODEL_LIST, "dcg", F.coalesce(ideal, F.lit(0.0)).alias("ideal_dcg"))
+        .withColumn("ndcg", F.expr("try_divide(least(dcg, ideal_dcg), ideal_dcg)"))
     )
 
 
@@ -84,8 +95,3 @@ def depth_coverage(view_counts: DataFrame, depths: Sequence[int] = DEPTHS) -> Da
         F.expr("sum(kept * views) / sum(products * views) AS coverage"),
         F.expr("count_if(ahead <= depth AND kept < products) AS cut_lists"),
     )
-
-
-def _a_day_earlier(rows: DataFrame) -> DataFrame:
-    """File rows under the day before theirs, so that they join to that day's lists."""
-    return rows.withColumn("date", F.date_sub("date", 1))

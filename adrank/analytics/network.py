@@ -21,12 +21,12 @@ def advertiser_groups(catalogs: DataFrame) -> DataFrame:
         join_summary(entries, owners, ["product_id"]).groupBy("advertiser_id", "owner").count()
     )
     roots = connected_components(links.select("advertiser_id", "owner"))
-    members = (
+    members = materialize(
         links.groupBy("advertiser_id")
         .agg(F.expr("sum(IF(advertiser_id = owner, count, 0)) AS owned"))
         .join(roots.toDF("advertiser_id", "root"), "advertiser_id", "left")
-        .selectExpr("advertiser_id", "coalesce(root, advertiser_id) AS group_id", "owned", "1 AS one")
+        .selectExpr("advertiser_id", "coalesce(root, advertiser_id) AS group_id", "owned")
     )
-    totals = {"group_size": "one", "group_products": "owned"}
-    grouped = with_group_totals(members, ["group_id"], "advertiser_id", totals)
-    return grouped.select("advertiser_id", "group_id", *totals)
+    totals = [F.expr("count(*) AS group_size"), F.expr("sum(owned) AS group_products")]
+    grouped = with_group_totals(members, ["group_id"], *totals)
+    return grouped.select("advertiser_id", "group_id", "group_size", "group_products")

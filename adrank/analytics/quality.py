@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import parse_day
+from adrank.functions.dates import day_literal, parse_day
 from adrank.functions.values import finite_or_null, has_ids, is_filled, metric
 from adrank.models import LIST_LENGTH, MODELS
 from adrank.operators.events import (
@@ -162,7 +162,7 @@ def publication_gaps(rankings: DataFrame, advertisers: DataFrame) -> DataFrame:
     first, last = lists.agg(F.min("date"), F.max("date")).first()
     end_markers = active_ids(advertisers).select(
         F.explode(F.lit([model.name for model in MODELS])).alias("model"),
-        F.date_add(F.lit(last).cast("date"), 1).alias("date"),
+        F.date_add(day_literal(last), 1).alias("date"),
         "advertiser_id",
     )
     previous = F.lag("date").over(Window.partitionBy("model", "advertiser_id").orderBy("date"))
@@ -172,7 +172,7 @@ def publication_gaps(rankings: DataFrame, advertisers: DataFrame) -> DataFrame:
         .select(
             "model",
             "advertiser_id",
-            F.coalesce(F.date_add(previous, 1), F.lit(first)).alias("first_date"),
+            F.coalesce(F.date_add(previous, 1), day_literal(first)).alias("first_date"),
             F.date_sub("date", 1).alias("last_date"),
         )
         .withColumn("day_count", F.expr("datediff(last_date, first_date) + 1"))

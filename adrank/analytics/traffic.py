@@ -1,11 +1,12 @@
-"""Traffic reports, from counts per day, advertiser and product."""
+"""Traffic reports on the active advertisers."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import preceding_days, week_start
 from adrank.functions.scores import click_rate
-from adrank.operators.counts import TRAFFIC, sums
+from adrank.operators.counts import TRAFFIC, count_ads, count_traffic, sums
+from adrank.operators.events import EventLogs
 from adrank.operators.skew import with_group_totals
 from adrank.runtime import materialize
 from adrank.schemas import PRODUCT
@@ -14,12 +15,16 @@ from adrank.schemas import PRODUCT
 _GRAINS = ["advertiser_week", "advertiser", "week", "total"]
 
 
-def product_funnel(traffic: DataFrame) -> DataFrame:
-    """Each product's totals, and its shares of its advertiser's impressions and views."""
+def product_funnel(logs: EventLogs) -> DataFrame:
+    """Each product's totals, and its shares of its advertiser's impressions and views.
+
+    A product whose share of impressions is far from its share of views is advertised too much or
+    too little.
+    """
     span = [F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date")]
-    products = materialize(traffic.groupBy(*PRODUCT).agg(*sums(*TRAFFIC), *span))
-    totals = {"all_impressions": "impressions", "all_views": "views"}
-    return with_group_totals(products, ["advertiser_id"], "product_id", totals).select(
+    products = materialize(count_traffic(logs, by=PRODUCT, also=span))
+    totals = [F.expr("sum(impressions) AS all_impressions"), F.expr("sum(views) AS all_views")]
+    return with_group_totals(products, ["advertiser_id"], *totals).select(
         *PRODUCT,
         *TRAFFIC,
         click_rate().alias("ctr"),
@@ -30,11 +35,11 @@ def product_funnel(traffic: DataFrame) -> DataFrame:
     )
 
 
-def rollup(traffic: DataFrame) -> DataFrame:
+def rollup(logs: EventLogs) -> DataFrame:
     """Traffic and pooled rate by advertiser and week, with both subtotals and the grand total."""
     grain = F.lit(_GRAINS)[F.grouping_id().cast("int")].alias("grain")
     return (
-        traffic.withColumn("week_start", week_start("date"))
+        count_traffic(logs, by=[week_start("date").alias("week_start"), *PRODUCT])
         .cube("advertiser_id", "week_start")
         .agg(grain, *sums(*TRAFFIC), F.expr("count(DISTINCT product_id) AS product_count"))
         .select("grain", "advertiser_id", "week_start", *TRAFFIC, "product_count")
@@ -42,17 +47,19 @@ def rollup(traffic: DataFrame) -> DataFrame:
     )
 
 
-def ctr_anomalies(ad_counts: DataFrame, days: int = 7, threshold: float = 3.0) -> DataFrame:
+def ctr_anomalies(
+    ads_views: DataFrame, advertisers: DataFrame, days: int = 7, threshold: float = 3.0
+) -> DataFrame:
     """The days on which an advertiser's clicks are far from what its recent rate predicts.
 
     Clicks are treated as a Poisson count. Days that expect less than one click are not judged.
     """
     before = preceding_days(Window.partitionBy("advertiser_id"), days)
     rate = F.try_divide(F.sum("clicks").over(before), F.sum("impressions").over(before))
+    z_score = F.expr("try_divide(clicks - expected_clicks, sqrt(expected_clicks))")
     return (
-        ad_counts.groupBy("advertiser_id", "date")
-        .agg(*sums("impressions", "clicks"))
+        count_ads(ads_views, advertisers, by=["advertiser_id", "date"])
         .withColumn("expected_clicks", F.col("impressions") * rate)
-        .withColumn("z_score", F.expr("try_divide(clicks - expected_clicks, sqrt(expected_clicks))"))
+        .withColumn("z_score", z_score)
         .where(f"round(expected_clicks, 9) >= 1 AND abs(round(z_score, 9)) > {threshold}")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def parse_day(text: Column) -> Column:
@@ -35,9 +35,9 @@ def preceding_days(window: WindowSpec, days: int) -> WindowSpec:
     return window.orderBy(F.unix_date("date")).rangeBetween(-days, -1)
 
 
-def day_literal(day: date) -> Column:
+def day_literal(day: date | None) -> Column:
     """A literal day. Unlike ``lit``, it also takes years before 1000, such as ``date.min``."""
-    return F.expr(_day_list([day]))
+    return F.expr(_day_list([day])) if day else F.lit(None).cast("date")
 
 
 def day_array(days: Iterable[date]) -> Column:
@@ -53,15 +53,24 @@ def dated_on(days: Iterable[date | None]) -> Column:
     return listed | F.col("date").isNull() if None in days else listed
 
 
-def utc_to_instant(zoneless: str) -> Column:
-    """A zoneless UTC timestamp column as the instant type that watermarks need."""
-    return F.expr(f"timestamp_seconds(CAST({zoneless} - {_EPOCH} AS DECIMAL(19, 6)))")
+def time_slot(moment: str, seconds: int) -> Column:
+    """The number of the slot, ``seconds`` long, in which a zoneless timestamp column falls."""
+    return F.expr(f"bigint({moment} - {_YEAR_ONE}) DIV {seconds}")
 
 
-def instant_to_utc(instant: str) -> Column:
-    """The inverse of :func:`utc_to_instant`."""
+def to_event_time(moment: str) -> Column:
+    """A zoneless timestamp column as the instant type that watermarks need.
+
+    A watermark starts at instant 0 and drops everything earlier, so instant 0 stands for the start
+    of year 1 here. Times of day are kept.
+    """
+    return F.expr(f"timestamp_seconds(CAST({moment} - {_YEAR_ONE} AS DECIMAL(19, 6)))")
+
+
+def from_event_time(instant: str) -> Column:
+    """The inverse of :func:`to_event_time`."""
     micros = f"CAST(unix_micros({instant}) AS DECIMAL(19, 0))"
-    return F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, {micros} * 0.000001)")
+    return F.expr(f"{_YEAR_ONE} + make_dt_interval(0, 0, 0, {micros} * 0.000001)")
 
 
 def data_day(run_date: date) -> date:

@@ -1,5 +1,7 @@
 """Tests and conversions of single values. Ids are opaque text and are never trimmed."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ def parse_number(text: Column, sql_type: str) -> Column:
 
 
 def resolve_model(spelling: Column) -> Column:
-    """The name of the model that a caller asks for in any case; null for an unknown one."""
-    name = F.lower(spelling)
+    """The name of the model that a caller asks for in any ASCII case; null for an unknown one."""
+    name = F.translate(spelling, ascii_uppercase, ascii_lowercase)
     return F.when(name.isin([model.name for model in MODELS]), name)
 
 

@@ -1,5 +1,6 @@
 """Ranking and publishing many days with one scan of each log."""
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -7,13 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import data_day, dated_on, day_array, day_range
+from adrank.functions.dates import data_day, day_array, day_range
 from adrank.models import LIST_LENGTH, MODELS, Model
-from adrank.operators.events import EventLogs, between_days, split_dates
-from adrank.operators.rankings import rank_events
+from adrank.operators.events import EventLogs, between_days
+from adrank.operators.rankings import rank_events, union_rankings
 from adrank.runtime import concurrently
 from adrank.sources.parquet import read_or_empty
-from adrank.sources.serving import ServingTables, days_by_model
+from adrank.sources.serving import RankingStore, days_by_model
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -40,29 +43,29 @@ class Progress:
 
 
 def backfill(
-    logs: EventLogs, tables: ServingTables, first_run: date, last_run: date, k: int = LIST_LENGTH
+    logs: EventLogs, tables: RankingStore, first_run: date, last_run: date, k: int = LIST_LENGTH
 ) -> None:
     """Do the work of all daily runs from ``first_run`` to ``last_run``, replacing their days."""
     days = _data_days(first_run, last_run)
     tables.create()
-    concurrently(tables.spark, lambda model: _publish(logs, tables, model, days, k), MODELS)
+    _publish(logs, tables, dict.fromkeys(MODELS, days), k)
 
 
 def catch_up(
-    logs: EventLogs, tables: ServingTables, first_run: date, last_run: date, k: int = LIST_LENGTH
+    logs: EventLogs, tables: RankingStore, first_run: date, last_run: date, k: int = LIST_LENGTH
 ) -> dict[Model, set[date]]:
     """Publish only the days on which a model's table has no row. Returns those days."""
-    days = set(_data_days(first_run, last_run))
+    days = _data_days(first_run, last_run)
     tables.create()
-    stored = days_by_model(tables.read().where(dated_on(days)))
-    missing = {model: days - stored[model] for model in MODELS}
-    concurrently(tables.spark, lambda m: _publish(logs, tables, m, missing[m], k), MODELS)
+    stored = days_by_model(between_days(tables.read(), days[0], days[-1]))
+    missing = {model: set(days) - stored[model] for model in MODELS}
+    _publish(logs, tables, {model: own for model, own in missing.items() if own}, k)
     return missing
 
 
 def resume_backfill(
     logs: EventLogs,
-    tables: ServingTables,
+    tables: RankingStore,
     progress: Progress,
     first_run: date,
     last_run: date,
@@ -84,7 +87,7 @@ def resume_backfill(
         pending = [day for day in days if day <= limit and day not in finished[model]]
         for start in range(0, len(pending), days_per_step):
             step = pending[start : start + days_per_step]
-            _publish(logs, tables, model, step, k)
+            _publish(logs, tables, {model: step}, k)
             progress.record(model, step, attempt)
 
     concurrently(tables.spark, finish, MODELS)
@@ -95,9 +98,13 @@ def _data_days(first_run: date, last_run: date) -> list[date]:
 
 
 def _publish(
-    logs: EventLogs, tables: ServingTables, model: Model, days: Collection[date], k: int
+    logs: EventLogs, tables: RankingStore, days: Mapping[Model, Collection[date]], k: int
 ) -> None:
-    if days:
-        events = between_days(logs.log(model.log), min(days), max(days))
-        lists = rank_events(model, events, logs.advertisers, k)
-        tables.table(model).replace(split_dates(lists), days)
+    lists = {}
+    for model, own in days.items():
+        first, last = min(own), max(own)
+        logger.info("Publishing %d days of %s from %s to %s", len(own), model.name, first, last)
+        events = between_days(logs.log(model.log), first, last)
+        lists[model] = rank_events(model, events, logs.advertisers, k)
+    if lists:
+        tables.replace(union_rankings(lists), days)

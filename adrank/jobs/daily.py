@@ -1,5 +1,6 @@
 """The daily run: raw CSV logs, staged day, exported rankings, serving tables."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +14,9 @@ from adrank.operators.rankings import rank_events, union_rankings
 from adrank.runtime import concurrently
 from adrank.schemas import CELL, LIST, PRODUCT
 from adrank.sources.csv_files import DatedCsv, read_csv
-from adrank.sources.serving import ServingTables
+from adrank.sources.serving import RankingStore
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ class DailyFiles:
 def run_daily(
     inputs: CsvInputs,
     files: DailyFiles,
-    tables: ServingTables,
+    tables: RankingStore,
     run_date: date,
     k: int = LIST_LENGTH,
     append: bool = False,
@@ -96,6 +99,7 @@ def run_daily(
         tables.append(rankings)
     else:
         tables.replace(rankings, dict.fromkeys(MODELS, [day]))
+    logger.info("Published both rankings of %s", day)
 
 
 def _in_file_order(model: Model, lists: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrank.functions.dates import data_day
 from adrank.models import LIST_LENGTH
 from adrank.operators.changes import apply_changes, diff
 from adrank.operators.counts import TRAFFIC, count_traffic, sums
@@ -71,15 +72,17 @@ def restate(
     tables: ServingTables,
     journal: str,
     name: str,
-    first_day: date = date.min,
-    last_day: date = date.max,
+    first_run: date | None = None,
+    last_run: date | None = None,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Rank a range of days again and merge only the differences into the serving tables.
+    """Rank the days of a range of runs again, by default all, and merge only the differences.
 
     Days without a difference are not rewritten. Returns the inserts, updates and deletes, with
     the ``old`` and ``new`` metrics. They are applied once per ``name``.
     """
+    first_day = data_day(first_run) if first_run else date.min
+    last_day = data_day(last_run) if last_run else date.max
 
     def differences() -> DataFrame:
         stored = distinct_entries(between_days(tables.read(), first_day, last_day))

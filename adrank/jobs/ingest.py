@@ -1,8 +1,9 @@
 """Bringing raw logs and delivered files into typed tables."""
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.functions.values import is_filled
@@ -65,33 +66,49 @@ def ingest_new_files(log: str, files: DataFrame, store: EventStore, journal: str
         return files.select("file_name").join(known, "file_name", "left_anti")
 
     def ingest(load: str, claimed: DataFrame) -> None:
-        if not claimed.isEmpty():
-            ingest_files(log, files.join(claimed, "file_name", "left_semi"), store, load)
-            claimed.write.mode("overwrite").parquet(f"{loaded}/load={load}")
+        if store.exists() and claimed.isEmpty():
+            return
+        ingest_files(log, files.join(claimed, "file_name", "left_semi"), store, load)
+        claimed.write.mode("overwrite").parquet(f"{loaded}/load={load}")
 
     run_once(spark, journal, f"files-{uuid.uuid4().hex}", claim, ingest)
 
 
-def refresh_advertisers(
-    files: DataFrame, list_path: str, rejects: str, journal: str, name: str
-) -> DataFrame:
-    """Replace the stored list of active advertisers with a delivered one, once per ``name``.
+@dataclass(frozen=True)
+class AdvertiserList:
+    """The stored list of active advertisers, with the rejects and changes of each delivery."""
 
-    Returns every id on either list with its ``change``: added, removed or kept.
-    """
-    spark = files.sparkSession
-
-    def compare() -> DataFrame:
-        lines = materialize(deliveries.parse_lines(files, REQUIRED_COLUMNS[ADVERTISERS]))
-        deliveries.rejected(lines).write.mode("overwrite").parquet(rejects)
-        old = active_ids(read_or_empty(spark, list_path, "advertiser_id string"))
-        new = active_ids(deliveries.accepted(lines))
-        sides = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true AS is_new"))
-        change = "IF(bool_and(is_new), 'added', IF(bool_or(is_new), 'kept', 'removed'))"
-        return sides.groupBy("advertiser_id").agg(F.expr(change).alias("change"))
-
-    def replace(_: str, changes: DataFrame) -> None:
-        listed = changes.where("change != 'removed'").select("advertiser_id")
-        listed.write.mode("overwrite").parquet(list_path)
-
-    return run_once(spark, journal, name, compare, replace)
+    spark: SparkSession
+    path: str
+
+    def create(self, advertisers: DataFrame) -> None:
+        """Store a first list unless there is one."""
+        advertisers.select("advertiser_id").write.mode("ignore").parquet(self._current)
+
+    def read(self) -> DataFrame:
+        """The current list."""
+        return read_or_empty(self.spark, self._current, "advertiser_id string")
+
+    def refresh(self, files: DataFrame, delivery: str) -> DataFrame:
+        """Replace the list with the ids in ``files``, once per name of a ``delivery``.
+
+        Returns every id on either list with its ``change``: added, removed or kept.
+        """
+
+        def compare() -> DataFrame:
+            lines = materialize(deliveries.parse_lines(files, REQUIRED_COLUMNS[ADVERTISERS]))
+            deliveries.keep_rejects(lines, f"{self.path}/rejects", delivery)
+            old = active_ids(self.read()).withColumn("is_new", F.lit(False))
+            new = active_ids(deliveries.accepted(lines)).withColumn("is_new", F.lit(True))
+            change = "IF(bool_and(is_new), 'added', IF(bool_or(is_new), 'kept', 'removed'))"
+            return old.union(new).groupBy("advertiser_id").agg(F.expr(change).alias("change"))
+
+        def replace(_: str, changes: DataFrame) -> None:
+            listed = changes.where("change != 'removed'").select("advertiser_id")
+            listed.write.mode("overwrite").parquet(self._current)
+
+        return run_once(self.spark, f"{self.path}/journal", delivery, compare, replace)
+
+    @property
+    def _current(self) -> str:
+        return f"{self.path}/current"

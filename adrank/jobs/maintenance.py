@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from adrank.models import HISTORY_DAYS, LIST_LENGTH
 from adrank.operators.events import BAD_DATE, flag_listed
-from adrank.operators.rankings import distinct_entries
+from adrank.operators.rankings import complete
 from adrank.operators.skew import top_k
-from adrank.runtime import materialize
-from adrank.schemas import MODEL_LIST
+from adrank.runtime import with_row_ids
+from adrank.schemas import MODEL_CELL, MODEL_LIST
 from adrank.sources.ledger import run_once
 from adrank.sources.parquet import read_or_empty
 from adrank.sources.serving import ServingTables, days_by_model, on_days
@@ -36,23 +36,22 @@ class Archive:
         """The rows of all runs."""
         return read_or_empty(self.spark, f"{self.path}/rows", _ARCHIVE_SCHEMA)
 
-    def take(self, tables: ServingTables, run: str, judge: Callable[[DataFrame], DataFrame]) -> None:
+    def take(
+        self, tables: ServingTables, run: str, judge: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Move here the rows to which ``judge`` gives an ``outcome`` other than ``kept``.
 
-        Rows are archived before they leave the tables, and only the days that lose rows are
-        rewritten. A stopped ``run`` is finished by the next call; a finished one is not repeated.
+        ``judge`` may leave out whole days that lose nothing. Rows are archived before they leave
+        the tables, and only the days that lose rows are rewritten. A stopped ``run`` is finished
+        by the next call; a finished one is not repeated.
         """
 
-        def affected_days() -> DataFrame:
-            judged = judge(tables.read())
-            return on_days(judged, days_by_model(judged.where(f"outcome != '{KEPT}'")))
-
         def move(name: str, judged: DataFrame) -> None:
             leaving = judged.where(f"outcome != '{KEPT}'")
             leaving.write.mode("overwrite").parquet(f"{self.path}/rows/run={name}")
-            tables.replace(judged.where(f"outcome = '{KEPT}'"), days_by_model(judged))
+            tables.replace(judged.where(f"outcome = '{KEPT}'"), days_by_model(leaving))
 
-        run_once(self.spark, f"{self.path}/journal", run, affected_days, move)
+        run_once(self.spark, f"{self.path}/journal", run, lambda: judge(tables.read()), move)
 
 
 def purge(
@@ -74,7 +73,8 @@ def purge(
     )
 
     def judge(stored: DataFrame) -> DataFrame:
-        return flag_listed(stored, advertisers).withColumn("outcome", outcome).drop("listed")
+        judged = flag_listed(stored, advertisers).withColumn("outcome", outcome).drop("listed")
+        return on_days(judged, days_by_model(judged.where(f"outcome != '{KEPT}'")))
 
     archive.take(tables, f"purge-{as_of}", judge)
 
@@ -87,12 +87,12 @@ def repair(tables: ServingTables, archive: Archive, run: str, k: int = LIST_LENG
     """
 
     def judge(stored: DataFrame) -> DataFrame:
+        # Survivors are matched by row id, so that many copies of one row never meet in one task.
+        rows = with_row_ids(stored)
         # A list has only one of the two metrics, so the pair orders it by that one.
-        best = top_k(distinct_entries(stored), MODEL_LIST, F.struct("ctr", "views"), k)
-        survivors = materialize(
-            best.withColumn("raw_date", F.lit(None).cast("string")).select(*stored.columns)
-        )
-        removed = stored.exceptAll(survivors).withColumn("outcome", F.lit("removed"))
-        return survivors.withColumn("outcome", F.lit(KEPT)).unionByName(removed)
+        best_copy = F.expr("max(struct(struct(ctr, views) AS metric, row_id)) AS best")
+        products = complete(rows).groupBy(*MODEL_CELL).agg(best_copy).select("*", "best.*")
+        kept = top_k(products, MODEL_LIST, "metric", k).selectExpr("row_id", f"'{KEPT}' AS outcome")
+        return rows.join(kept, "row_id", "left").fillna({"outcome": "removed"}).drop("row_id")
 
     archive.take(tables, run, judge)

@@ -22,6 +22,7 @@ _ADVERTISER_RATE = "((advertiser_clicks + 50 * base_rate) / (advertiser_impressi
 
 # The product's rate enters shrunk lightly and heavily, so the fit can choose how far to trust it.
 CTR_MODEL = Regression(
+    name="next_day_ctr",
     family="binomial",
     features={
         "advertiser_odds": _log_odds("advertiser", "base_rate", 50),
@@ -36,7 +37,7 @@ CTR_MODEL = Regression(
 )
 
 
-def predict_ctr(traffic: DataFrame, first: date, last: date, model_path: str) -> DataFrame:
+def predict_ctr(traffic: DataFrame, first: date, last: date, model_folder: str) -> DataFrame:
     """Train on the days before ``first``, save the model, and score ``first`` to ``last`` with it.
 
     Every cell with an impression gets a ``predicted_ctr`` that depends only on earlier days, and
@@ -47,8 +48,8 @@ def predict_ctr(traffic: DataFrame, first: date, last: date, model_path: str) ->
     overall = cells.where(is_training).selectExpr("try_divide(sum(clicks), sum(impressions))")
     base_rate = min(max(overall.first()[0] or 0.0, 1e-6), 1 - 1e-6)
     cells = cells.withColumn("base_rate", F.lit(base_rate))
-    CTR_MODEL.fit(cells.where(is_training), model_path)
-    predicted = CTR_MODEL.prediction(model_path).alias("predicted_ctr")
+    CTR_MODEL.fit(cells.where(is_training), model_folder)
+    predicted = CTR_MODEL.prediction(model_folder).alias("predicted_ctr")
     return cells.where(~is_training).select(*CELL, "impressions", "clicks", predicted, "base_rate")
 
 

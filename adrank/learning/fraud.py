@@ -10,6 +10,7 @@ from adrank.schemas import CELL, PRODUCT
 
 # Real clicks follow impressions at the product's usual rate, and lead to views of the product.
 NORMAL_CLICKS = Regression(
+    name="normal_clicks",
     family="poisson",
     features={
         "shown": "ln(greatest(impressions, 1))",
@@ -24,7 +25,7 @@ NORMAL_CLICKS = Regression(
 _PRIOR_WEIGHT = 30
 
 
-def score_clicks(traffic: DataFrame, model_path: str, threshold: float = 4.0) -> DataFrame:
+def score_clicks(traffic: DataFrame, model_folder: str, threshold: float = 4.0) -> DataFrame:
     """Give every clicked cell its ``expected_clicks`` and a ``fraud_score``.
 
     The score is how many standard deviations the clicks lie above expectation. A cell is
@@ -34,10 +35,10 @@ def score_clicks(traffic: DataFrame, model_path: str, threshold: float = 4.0) ->
     """
     cells = materialize(_with_usual_rate(materialize(traffic)))
     rough = F.expr("greatest(impressions, 1) * usual_rate")
-    NORMAL_CLICKS.fit(cells.where(_excess(F.col("clicks"), rough) < threshold), model_path)
+    NORMAL_CLICKS.fit(cells.where(_excess(F.col("clicks"), rough) < threshold), model_folder)
     return (
         cells.where("clicks > 0")
-        .withColumn("expected_clicks", NORMAL_CLICKS.prediction(model_path))
+        .withColumn("expected_clicks", NORMAL_CLICKS.prediction(model_folder))
         .withColumn("fraud_score", _excess(F.col("clicks"), F.col("expected_clicks")))
         .withColumn("suspicious", F.col("fraud_score") >= threshold)
         .withColumn("valid_clicks", F.expr("IF(suspicious, bigint(rint(expected_clicks)), clicks)"))

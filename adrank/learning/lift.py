@@ -30,14 +30,16 @@ def lift_interval(
     Whole advertisers are resampled, since the days of one advertiser are not independent.
     """
     totals = [
-        F.expr(f"sum(IF(model = '{model.name}', {measure}, 0)) AS {model.name}_{measure}")
+        F.expr(f"sum(IF(model = '{model.name}', next_{measure}, 0)) AS {model.name}_{measure}")
         for model in MODELS
         for measure in _MEASURES
     ]
-    outcomes = next_day_outcomes(materialize(traffic), k)
-    advertisers = materialize(outcomes.groupBy("advertiser_id").agg(*totals))
+    advertisers = materialize(next_day_outcomes(traffic, k).groupBy("advertiser_id").agg(*totals))
     observed = advertisers.select(F.lit(None).cast("long").alias("resample"), *_TOTALS)
-    rates = {f"{m.name}_rate": click_rate(f"{m.name}_clicks", f"{m.name}_impressions") for m in MODELS}
+    rates = {
+        f"{model.name}_rate": click_rate(f"{model.name}_clicks", f"{model.name}_impressions")
+        for model in MODELS
+    }
     samples = (
         observed.unionByName(_resampled_totals(advertisers, resamples, seed))
         .groupBy("resample")
@@ -45,8 +47,9 @@ def lift_interval(
         .withColumns(rates)
         .withColumn("lift", F.expr("topctr_rate - topviews_rate"))
     )
+    tail = (1 - confidence) / 2
     results = {name: f"max({name}) FILTER (WHERE resample IS NULL)" for name in [*rates, "lift"]}
-    for name, share in {"lift_low": (1 - confidence) / 2, "lift_high": (1 + confidence) / 2}.items():
+    for name, share in {"lift_low": tail, "lift_high": 1 - tail}.items():
         results[name] = f"percentile(lift, {share}) FILTER (WHERE resample IS NOT NULL)"
     return samples.selectExpr(*(f"nvl({value}, 0D) AS {name}" for name, value in results.items()))
 
@@ -59,7 +62,7 @@ def _resampled_totals(advertisers: DataFrame, resamples: int, seed: int) -> Data
     """
     count = advertisers.count()
     block_count = max(math.ceil(count / _ADVERTISERS_PER_TASK), 8)
-    blocks = advertisers.withColumn("block", F.expr(f"pmod(xxhash64(advertiser_id), {block_count})"))
+    blocks = advertisers.withColumn("block", F.pmod(F.xxhash64("advertiser_id"), block_count))
     sizes = dict(blocks.groupBy("block").count().collect())
     shares = [sizes.get(block, 0) / max(count, 1) for block in range(block_count)]
 

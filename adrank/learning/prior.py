@@ -24,16 +24,13 @@ class BetaPrior(NamedTuple):
 
 
 def smoothed_ctr(ad_counts: DataFrame) -> DataFrame:
-    """Each product's rate over all days, pulled towards the prior the more the less it was shown."""
+    """Each product's rate over all days. The less it was shown, the more the prior counts."""
     totals = ad_counts.groupBy(*PRODUCT).agg(*sums("impressions", "clicks"))
     products = materialize(cap_clicks(totals).where("impressions > 0"))
     prior = fit_prior(products)
-    return products.select(
-        "*",
-        F.lit(prior.alpha).alias("prior_alpha"),
-        F.lit(prior.beta).alias("prior_beta"),
-        ((F.col("clicks") + prior.alpha) / (F.col("impressions") + sum(prior))).alias("smoothed_ctr"),
-    )
+    shapes = {"prior_alpha": F.lit(prior.alpha), "prior_beta": F.lit(prior.beta)}
+    smoothed = F.expr("(clicks + prior_alpha) / (impressions + prior_alpha + prior_beta)")
+    return products.withColumns(shapes).withColumn("smoothed_ctr", smoothed)
 
 
 def fit_prior(trials: DataFrame) -> BetaPrior:

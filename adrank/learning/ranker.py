@@ -22,6 +22,7 @@ _HISTORY = {
 }
 
 CLICKS_MODEL = Regression(
+    name="expected_clicks",
     family="poisson",
     features={f"log_{name}": f"ln({name} + 0.5)" for name in _HISTORY},
     # Bursts of invalid clicks would otherwise dominate the fit.
@@ -33,7 +34,7 @@ def learned_top_products(
     traffic: DataFrame,
     first: date,
     last: date,
-    model_path: str,
+    model_folder: str,
     history_days: int = 14,
     training_days: int = 4,
     k: int = LIST_LENGTH,
@@ -45,9 +46,9 @@ def learned_top_products(
     """
     start = first - timedelta(days=training_days)
     candidates = materialize(_candidates(traffic, start, last, history_days))
-    CLICKS_MODEL.fit(candidates.where(F.col("date") < first), model_path)
+    CLICKS_MODEL.fit(candidates.where(F.col("date") < first), model_folder)
     # Rounding keeps equal histories tied, in whatever order their days were summed.
-    score = F.round(CLICKS_MODEL.prediction(model_path), 9)
+    score = F.round(CLICKS_MODEL.prediction(model_folder), 9)
     scored = candidates.where(F.col("date") >= first).withColumn("score", score)
     sizes = scored.groupBy(*LIST).agg(F.expr("count(*) AS candidate_count"))
     return (

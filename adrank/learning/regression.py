@@ -25,13 +25,14 @@ _LINEAR_LIMIT = 30.0
 class Regression:
     """A model's definition. ``features``, ``label`` and ``weight`` are SQL expressions."""
 
+    name: str
     family: str
     features: Mapping[str, str]
     label: str
     weight: str = "1"
 
-    def fit(self, examples: DataFrame, path: str) -> None:
-        """Fit the model and save it.
+    def fit(self, examples: DataFrame, model_folder: str) -> None:
+        """Fit the model and save it under its name.
 
         Two faint neutral examples act as a prior, so that the fit is defined even when there are
         no examples or all have the same label.
@@ -47,11 +48,11 @@ class Regression:
             family=self.family, weightCol="weight", regParam=1e-4, tol=1e-3
         )
         with cached(vectors):
-            estimator.fit(vectors).write().overwrite().save(path)
+            estimator.fit(vectors).write().overwrite().save(f"{model_folder}/{self.name}")
 
-    def prediction(self, path: str) -> Column:
+    def prediction(self, model_folder: str) -> Column:
         """Load a saved model as a plain expression, which scores rows without building vectors."""
-        model = GeneralizedLinearRegressionModel.load(path)
+        model = GeneralizedLinearRegressionModel.load(f"{model_folder}/{self.name}")
         weighted = zip(model.coefficients, self.features.values(), strict=True)
         linear = F.expr(" + ".join(f"{w}D * ({sql})" for w, sql in weighted)) + model.intercept
         held = F.greatest(F.least(linear, F.lit(_LINEAR_LIMIT)), F.lit(-_LINEAR_LIMIT))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +12,11 @@ from adrank.runtime import cached, concurrently, materialize
 
 
 def segment_advertisers(
-    traffic: DataFrame, model_path: str, segments: int = 5, starts: int = 3
+    traffic: DataFrame, model_folder: str, segments: int = 5, starts: int = 3
 ) -> DataFrame:
     """Cluster advertisers by k-means on standardised features, keeping the best of some starts.
 
-    The feature scaling and the segment means are saved as one pipeline under ``model_path``.
+    The feature scaling and the segment means are saved as the pipeline ``segments``.
     """
     catalog_size = F.expr("count(DISTINCT product_id) AS product_count")
     profiles = materialize(traffic.groupBy("advertiser_id").agg(*sums(*TRAFFIC), catalog_size))
@@ -24,15 +24,13 @@ def segment_advertisers(
         return profiles.withColumn("segment", F.lit(0))
     vectors = _with_feature_vector(profiles)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
-    with cached(scaler.transform(vectors).select("features")) as scaled:
-
-        def cluster(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(scaled)
-
-        fits = concurrently(traffic.sparkSession, cluster, range(starts))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    model = PipelineModel([scaler, best])
-    model.write().overwrite().save(model_path)
+    if scaler.std.numNonzeros():
+        clusters = _best_clusters(scaler.transform(vectors).select("features"), segments, starts)
+    else:
+        # All advertisers are alike, and k-means cannot be fitted to a single point.
+        clusters = SQLTransformer(statement="SELECT *, 0 AS prediction FROM __THIS__")
+    model = PipelineModel([scaler, clusters])
+    model.write().overwrite().save(f"{model_folder}/segments")
     return assign_segments(profiles, model)
 
 
@@ -42,6 +40,15 @@ def assign_segments(profiles: DataFrame, model: PipelineModel) -> DataFrame:
     return assigned.select(*profiles.columns, F.col("prediction").alias("segment"))
 
 
+def _best_clusters(points: DataFrame, count: int, starts: int) -> KMeansModel:
+    def cluster(seed: int) -> KMeansModel:
+        return KMeans(k=count, seed=seed, maxIter=60, tol=0.01).fit(points)
+
+    with cached(points):
+        fits = concurrently(points.sparkSession, cluster, range(starts))
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def _with_feature_vector(profiles: DataFrame) -> DataFrame:
     features = {f"log_{name}": F.log1p(name) for name in ("impressions", "views", "product_count")}
     features["capped_ctr"] = F.least(click_rate(), F.lit(1.0))

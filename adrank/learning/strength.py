@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adrank.learning import reciprocals
 from adrank.models import TOP_VIEWS
 from adrank.operators.rankings import distinct_entries, of_model
-from adrank.operators.skew import join_summary
+from adrank.operators.skew import with_group_totals
 from adrank.runtime import materialize
 from adrank.schemas import LIST, PRODUCT
 
@@ -87,19 +87,16 @@ def _solve_across_tasks(products: DataFrame, iterations: int) -> DataFrame:
     """The same iterations as joins. A list is reduced to one sum per quadrature node."""
     for _ in range(iterations):
         weakest, strongest = products.agg(F.min("strength"), F.max("strength")).first()
-        rule = zip(*reciprocals.quadrature(2 * weakest, 2 * strongest))
-        nodes = ", ".join(f"struct({node}D AS node, {weight}D AS weight)" for node, weight in rule)
+        nodes, weights = reciprocals.quadrature(2 * weakest, 2 * strongest)
+        terms = {f"sum_{index}": f"exp(-strength * {node}D)" for index, node in enumerate(nodes)}
+        list_sums = [
+            F.expr(f"{weight}D * sum({term}) AS {name}")
+            for weight, (name, term) in zip(weights, terms.items())
+        ]
+        with_self = " + ".join(f"{name} * {term}" for name, term in terms.items())
         entries = products.withColumn("day", F.explode("days")).drop("days")
-        lists = (
-            entries.selectExpr("advertiser_id", "day", "strength", f"inline(array({nodes}))")
-            .groupBy("advertiser_id", "day", "node")
-            .agg(F.expr("sum(weight * exp(-strength * node)) AS total"))
-            .groupBy("advertiser_id", "day")
-            .agg(F.expr("collect_list(struct(node, total)) AS terms"))
-        )
-        with_self = "aggregate(terms, 0D, (so_far, t) -> so_far + t.total * exp(-strength * t.node))"
         products = materialize(
-            join_summary(entries, lists, ["advertiser_id", "day"])
+            with_group_totals(entries, ["advertiser_id", "day"], *list_sums)
             .withColumn("opposed", F.expr(f"{with_self} - 1 / (2 * strength)"))
             .groupBy(*PRODUCT, "match_count", "points", "strength")
             .agg(F.expr("collect_list(day) AS days"), F.expr("sum(opposed) AS opposed"))

@@ -14,6 +14,7 @@ from adrank.schemas import PRODUCT
 # Each feature is as it would be if the advertiser did not carry the product. That makes the
 # products it does carry fair examples of those it should add.
 CARRY_MODEL = Regression(
+    name="product_fit",
     family="binomial",
     features={
         "any_support": "int(peer_count > 0)",
@@ -29,7 +30,7 @@ CARRY_MODEL = Regression(
 
 
 def suggest_products(
-    traffic: DataFrame, model_path: str, k: int = LIST_LENGTH, peers: int = PEERS
+    traffic: DataFrame, model_folder: str, k: int = LIST_LENGTH, peers: int = PEERS
 ) -> DataFrame:
     """Each advertiser's ``k`` most fitting products among those that it does not carry.
 
@@ -53,9 +54,11 @@ def suggest_products(
             F.expr("nvl(sum(jaccard * (1 - carried / shared_products)), 0D) AS similarity"),
         )
     )
-    examples = materialize(join_summary(evidence, market, ["product_id"]).where("carriers > carried"))
-    CARRY_MODEL.fit(examples, model_path)
-    score = F.round(CARRY_MODEL.prediction(model_path), 12).alias("score")
+    examples = materialize(
+        join_summary(evidence, market, ["product_id"]).where("carriers > carried")
+    )
+    CARRY_MODEL.fit(examples, model_folder)
+    score = F.round(CARRY_MODEL.prediction(model_folder), 12).alias("score")
     scored = examples.where("carried = 0").select(*PRODUCT, "peer_count", score)
     return top_k(scored, ["advertiser_id"], "score", k)
 

@@ -13,6 +13,7 @@ from adrank.schemas import CELL, PRODUCT
 _LEVELS = {"recent": 0.5, "weekly": 0.8, "steady": 0.95}
 
 VIEWS_MODEL = Regression(
+    name="view_forecast",
     family="gaussian",
     features={
         **{f"{level}_level": level for level in _LEVELS},
@@ -28,7 +29,7 @@ VIEWS_MODEL = Regression(
 
 
 def forecast_views(
-    view_counts: DataFrame, origin: date, model_path: str, horizon_days: int = 7
+    view_counts: DataFrame, origin: date, model_folder: str, horizon_days: int = 7
 ) -> DataFrame:
     """Forecast the days after ``origin`` for every product viewed by then, from those views only.
 
@@ -37,8 +38,8 @@ def forecast_views(
     """
     horizon = timedelta(days=horizon_days)
     counts = materialize(view_counts.where(F.col("date") <= origin + horizon))
-    VIEWS_MODEL.fit(_examples(counts, origin - horizon, horizon_days), model_path)
-    forecast = F.expm1(F.greatest(VIEWS_MODEL.prediction(model_path), F.lit(0.0)))
+    VIEWS_MODEL.fit(_examples(counts, origin - horizon, horizon_days), model_folder)
+    forecast = F.expm1(F.greatest(VIEWS_MODEL.prediction(model_folder), F.lit(0.0)))
     examples = _examples(counts, origin, horizon_days)
     return examples.select(*CELL, "views", forecast.alias("forecast"), "origin_views")
 
@@ -55,7 +56,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _examples(counts: DataFrame, origin: date, horizon_days: int) -> DataFrame:
-    """One row per product known at ``origin`` and day of the horizon, with its history and views."""
+    """One row per product known at ``origin`` and day of the horizon, with history and views."""
     # A level is averaged over the days since the product's first view, quiet days included.
     levels = [
         F.expr(

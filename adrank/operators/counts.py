@@ -1,4 +1,10 @@
-"""Event counts per day, advertiser and product. Repeated log rows are separate events."""
+"""Event counts. Repeated log rows are separate events.
+
+Counts are per cell, that is per day, advertiser and product, unless ``by`` names a coarser grain.
+Counting straight at the grain that a report needs keeps its shuffle small.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +23,9 @@ from adrank.schemas import CELL, PRODUCT
 
 TRAFFIC = ("impressions", "clicks", "views")
 
+# Grouping keys. They always include ``advertiser_id``.
+Grain = Sequence[Column | str]
+
 
 def sums(*names: str) -> list[Column]:
     """Aggregates that sum each column under its own name."""
@@ -31,26 +40,31 @@ def ad_totals() -> list[Column]:
     ]
 
 
-def count_ads(ads_views: DataFrame, advertisers: DataFrame | None = None) -> DataFrame:
-    """``impressions`` and ``clicks`` of every cell that has either."""
-    return _count(ads_views.where(is_counted_type()), ad_totals(), advertisers)
+def count_ads(
+    ads_views: DataFrame, advertisers: DataFrame | None = None, by: Grain = CELL
+) -> DataFrame:
+    """``impressions`` and ``clicks`` of every group that has either."""
+    return _count(ads_views.where(is_counted_type()), by, ad_totals(), advertisers)
 
 
 def count_views(product_views: DataFrame, advertisers: DataFrame | None = None) -> DataFrame:
     """``views`` of every cell that has any."""
-    return _count(product_views, [F.expr("count(*) AS views")], advertisers)
+    return _count(product_views, CELL, [F.expr("count(*) AS views")], advertisers)
 
 
-def count_traffic(logs: EventLogs, any_type: bool = False) -> DataFrame:
-    """``impressions``, ``clicks`` and ``views`` of every cell, from one shuffle of both logs.
+def count_traffic(
+    logs: EventLogs, by: Grain = CELL, also: Sequence[Column] = (), any_type: bool = False
+) -> DataFrame:
+    """``impressions``, ``clicks`` and ``views`` of every group, from one shuffle of both logs.
 
-    With ``any_type``, cells that have only ad events of other types appear too, with zeros.
+    ``also`` holds further aggregates. With ``any_type``, groups that have only ad events of other
+    types appear too, with zeros.
     """
     ads = logs.ads_views if any_type else logs.ads_views.where(is_counted_type())
-    events = dated(ads).selectExpr(*CELL, "type", "false AS is_view").unionByName(
-        dated(logs.product_views).selectExpr(*CELL, "NULL AS type", "true AS is_view")
-    )
-    return _count(events, [*ad_totals(), F.expr("count_if(is_view) AS views")], logs.advertisers)
+    ad_events = dated(ads).selectExpr(*CELL, "type", "false AS is_view")
+    view_events = dated(logs.product_views).selectExpr(*CELL, "NULL AS type", "true AS is_view")
+    totals = [*ad_totals(), F.expr("count_if(is_view) AS views"), *also]
+    return _count(ad_events.unionByName(view_events), by, totals, logs.advertisers)
 
 
 def catalogs(events: DataFrame, advertisers: DataFrame) -> DataFrame:
@@ -68,11 +82,13 @@ def cap_clicks(counts: DataFrame) -> DataFrame:
     return counts.withColumn("clicks", F.least("clicks", "impressions"))
 
 
-def _count(events: DataFrame, totals: list[Column], advertisers: DataFrame | None) -> DataFrame:
-    """Aggregate by cell, for active advertisers only if a list is given.
+def _count(
+    events: DataFrame, by: Grain, totals: list[Column], advertisers: DataFrame | None
+) -> DataFrame:
+    """Aggregate the usable events, for active advertisers only if a list is given.
 
     The list is joined to the counts, so raw events are never shuffled by advertiser. When it is
     small enough to broadcast, Spark moves the join ahead of the aggregate by itself.
     """
-    counts = dated(events.where(has_ids())).groupBy(*CELL).agg(*totals)
+    counts = dated(events.where(has_ids())).groupBy(*by).agg(*totals)
     return counts if advertisers is None else keep_active(counts, advertisers)

@@ -83,7 +83,10 @@ def judge_dates(rows: DataFrame) -> DataFrame:
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that have a real day, with ``date`` as a date column."""
-    return parse_dates(rows).where("date IS NOT NULL")
+    if _is_typed(rows):
+        return rows.where("date IS NOT NULL")
+    text = F.col("date")
+    return rows.where(parse_day(text).isNotNull()).withColumn("date", text.try_cast("date"))
 
 
 def between_days(rows: DataFrame, first: date, last: date) -> DataFrame:

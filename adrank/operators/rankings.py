@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.values import finite_or_null, metric
-from adrank.models import LIST_LENGTH, MODELS, TOP_CTR, Model
+from adrank.models import LIST_LENGTH, MODELS, TOP_CTR, TOP_VIEWS, Model
 from adrank.operators.counts import count_ads, count_views, ctr_scores
 from adrank.operators.events import EventLogs, dated
 from adrank.operators.skew import top_k
-from adrank.schemas import LIST, MODEL_CELL
+from adrank.schemas import LIST, MODEL_CELL, MODEL_LIST
 
 
 def count_events(
@@ -45,9 +45,16 @@ def rank_logs(logs: EventLogs, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def rank_traffic(traffic: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Like :func:`rank_logs`, from cells that hold the counts of both logs."""
-    lists = {model: rank_counts(model, traffic, k) for model in MODELS}
-    return union_rankings(lists).drop("impressions", "clicks")
+    """The lists of both models, in one pass over cells that hold the counts of both logs.
+
+    A listed cell keeps its columns, and gains its ``model``, ``score`` and ``list_rank``.
+    """
+    scores = {
+        TOP_CTR.name: F.expr("try_divide(clicks, impressions)"),
+        TOP_VIEWS.name: F.expr("double(nullif(views, 0))"),
+    }
+    entries = traffic.withColumns(scores).unpivot(traffic.columns, list(scores), "model", "score")
+    return top_k(entries.where("score IS NOT NULL"), MODEL_LIST, "score", k)
 
 
 def label(ranking: DataFrame, model: Model) -> DataFrame:

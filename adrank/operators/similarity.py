@@ -100,6 +100,9 @@ def _offers(overlaps: DataFrame, members: DataFrame, count: int) -> DataFrame:
     def smallest(peers: DataFrame, *keys: str) -> DataFrame:
         return top_k(peers, keys, -F.col("peer_size"), count, tie_break="peer_id")
 
-    peers = members.selectExpr("class AS peer_class", "advertiser_id AS peer_id", "size AS peer_size")
+    peers = members.selectExpr(
+        "class AS peer_class", "advertiser_id AS peer_id", "size AS peer_size"
+    )
     candidates = join_summary(overlaps, smallest(peers, "peer_class"), ["peer_class"])
-    return smallest(candidates, "class", "overlap").select("class", "overlap", "peer_id", "peer_size")
+    offers = smallest(candidates, "class", "overlap")
+    return offers.select("class", "overlap", "peer_id", "peer_size")

@@ -5,25 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The most pieces into which one group is cut. Small groups pay only for the pieces they fill.
-SHARDS = 4096
 # The largest k for which Spark, by default, cuts each group before the shuffle of a top-k.
 _PUSHED_DOWN_K = 1000
-
-
-def shard_of(*columns: str) -> Column:
-    """A shard number that depends only on the row, so a retried task assigns the same one."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SHARDS))
-
-
-def splittable(rows: DataFrame) -> DataFrame:
-    """Detach rows from the partitioning of the aggregate or window that made them.
-
-    Adaptive execution splits a hot partition of a join only if both sides come straight from a
-    shuffle. A side that was just grouped by the join key has none, and would pin the hot key to
-    one task.
-    """
-    return rows.hint("rebalance")
+# The pieces into which a group is cut for a larger k.
+_SHARDS = 4096
 
 
 def join_summary(
@@ -31,26 +16,16 @@ def join_summary(
 ) -> DataFrame:
     """Join skewed rows to an aggregate on its keys.
 
-    Spark broadcasts the summary if it is small enough, and otherwise splits the hot keys.
+    Spark broadcasts the summary if it is under the session's size limit, and otherwise splits the
+    partitions of hot keys. It splits them only if both sides come straight from a shuffle. A side
+    that was just grouped by the join keys has none, so the summary is given one.
     """
-    return rows.join(splittable(summary), list(keys), how)
-
+    return rows.join(summary.hint("rebalance"), list(keys), how)
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, totals: Mapping[str, str]
-) -> DataFrame:
-    """Add to each row the sums of its group; ``totals`` maps new names to summed columns.
 
-    A plain window would put each whole group in one task. Here it sees only one subtotal per
-    shard, and the totals are joined back shard by shard.
-    """
-    sharded = rows.withColumn("shard", shard_of(spread_by))
-    subtotals = sharded.groupBy(*keys, "shard").agg(
-        *(F.sum(column).alias(name) for name, column in totals.items())
-    )
-    group = Window.partitionBy(*keys)
-    summed = subtotals.withColumns({name: F.sum(name).over(group) for name in totals})
-    return sharded.join(summed, [*keys, "shard"]).drop("shard")
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates of its group to each row. A window would put each whole group in one task."""
+    return join_summary(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
 def with_sums_below(
@@ -104,5 +79,5 @@ def top_k(
         return candidates.withColumn(rank, place).where(f"{rank} <= {k}")
 
     if k > _PUSHED_DOWN_K:
-        rows = cut(rows, *keys, shard_of(tie_break))
+        rows = cut(rows, *keys, F.pmod(F.xxhash64(tie_break), F.lit(_SHARDS)))
     return cut(rows, *keys)

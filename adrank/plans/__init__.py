@@ -26,6 +26,7 @@ AREAS = (
     "streams",
     "steps",
 )
+_SQL_FOLDER = resources.files(__name__) / "sql"
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -40,9 +41,12 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
 
 
 def expected_sql(name: str) -> str | None:
-    """SQL for the rows that a query must return, over views named like the tables, if it has any."""
-    folder = resources.files(__name__) / "sql"
-    if not (folder / f"{name}.sql").is_file():
-        return None
-    shared, own = ((folder / f"{file}.sql").read_text("utf-8") for file in ("shared_views", name))
-    return f"{shared}SELECT * FROM (\n{own})"
+    """SQL for the rows that a query must return, if it has any. It reads the tables by name."""
+    file = _SQL_FOLDER / f"{name}.sql"
+    return with_shared_views(file.read_text("utf-8")) if file.is_file() else None
+
+
+def with_shared_views(query: str) -> str:
+    """Put the definitions that the SQL files share in front of a query."""
+    shared = (_SQL_FOLDER / "shared_views.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"

@@ -1,6 +1,8 @@
 """From the logs to published rankings, for one day or many."""
 
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +142,8 @@ def _exported_ranking(data: Dataset, model: Model, run_date: date) -> DataFrame:
 
 
 def _run_from_csv(data: Dataset, run_date: date, append: bool) -> DataFrame:
-    paths = concurrently(data.spark, data.csv_copy, [*LOGS, ADVERTISERS])
-    files, tables = daily.DailyFiles(data.spark, data.path("daily")), data.serving_copy()
+    copies = [data.serving_copy, *(partial(data.csv_copy, name) for name in (*LOGS, ADVERTISERS))]
+    tables, *paths = concurrently(data.spark, call, copies)
+    files = daily.DailyFiles(data.spark, data.path("daily"))
     daily.run_daily(daily.CsvInputs(*paths, multiline=True), files, tables, run_date, append=append)
     return previous_day(tables.read(), run_date).select(*RANKING_COLUMNS)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.models import TOP_CTR, TOP_VIEWS
-from adrank.operators.counts import count_ads, count_traffic, count_views
+from adrank.operators.counts import Grain, count_ads, count_traffic, count_views
 from adrank.operators.events import EventLogs
 from adrank.operators.rankings import union_rankings
 from adrank.runtime import scratch_folder
-from adrank.schemas import ADS_VIEWS, ADVERTISERS, PRODUCT_VIEWS, require_columns
+from adrank.schemas import ADS_VIEWS, ADVERTISERS, CELL, PRODUCT_VIEWS, require_columns
 from adrank.sources.csv_files import write_csv
 from adrank.sources.serving import ServingTables
 
@@ -64,17 +64,17 @@ class Dataset:
         """The requests to the read service."""
         return self.table("api_requests")
 
-    def ad_counts(self) -> DataFrame:
-        """Impressions and clicks per day, active advertiser and product."""
-        return count_ads(self.table(ADS_VIEWS), self.advertisers)
+    def ad_counts(self, by: Grain = CELL) -> DataFrame:
+        """The active advertisers' impressions and clicks, by default per day and product."""
+        return count_ads(self.table(ADS_VIEWS), self.advertisers, by)
 
     def view_counts(self) -> DataFrame:
-        """Views per day, active advertiser and product."""
+        """The active advertisers' views per day and product."""
         return count_views(self.table(PRODUCT_VIEWS), self.advertisers)
 
-    def traffic(self, any_type: bool = False) -> DataFrame:
-        """Impressions, clicks and views per day, active advertiser and product."""
-        return count_traffic(self.logs, any_type)
+    def traffic(self, by: Grain = CELL, any_type: bool = False) -> DataFrame:
+        """The active advertisers' impressions, clicks and views, by default per day and product."""
+        return count_traffic(self.logs, by, any_type=any_type)
 
     def delivery(self, feed: str) -> DataFrame:
         """The delivered source files of one feed."""

@@ -12,7 +12,7 @@ from adrank.sources.parquet import store
 def approx_distinct_products(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each advertiser's distinct viewed products by week and overall, from stored daily sketches."""
+    """Each advertiser's distinct viewed products by week and overall, from daily sketches."""
     data = Dataset(spark, data_dir, output)
     daily = sketches.catalog_sketches(data.table(PRODUCT_VIEWS), data.advertisers)
     return sketches.distinct_products(store(daily, data.path("catalog_sketches")))

@@ -63,11 +63,9 @@ def refresh_advertiser_list(
 ) -> DataFrame:
     """Replace the active list with the delivered one, and report who joined, left or stayed."""
     data = Dataset(spark, data_dir, output)
-    stored, files = data.path(ADVERTISERS), data.delivery("advertiser_ids")
-    data.advertisers.write.mode("ignore").parquet(stored)
-    return ingest.refresh_advertisers(
-        files, stored, data.path("rejects"), data.path("journal"), "delivery"
-    )
+    stored = ingest.AdvertiserList(spark, data.path(ADVERTISERS))
+    stored.create(data.advertisers)
+    return stored.refresh(data.delivery("advertiser_ids"), "source_files")
 
 
 def validate_event_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from adrank.learning import (
 from adrank.models import TOP_VIEWS
 from adrank.operators.rankings import label
 from adrank.plans.dataset import Dataset
+from adrank.schemas import PRODUCT
 from adrank.sources.parquet import DayTable
 
 # The week on which the predictive models are scored, having learnt only from the days before it.
@@ -30,7 +31,7 @@ LAST_SCORED = date(2024, 5, 21)
 
 def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's click-through rate, shrunk towards a prior fitted to all products."""
-    return prior.smoothed_ctr(Dataset(spark, data_dir).ad_counts())
+    return prior.smoothed_ctr(Dataset(spark, data_dir).ad_counts(by=PRODUCT))
 
 
 def exploring_top_ctr(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -63,7 +64,7 @@ def predict_next_day_ctr(
 ) -> DataFrame:
     """Each shown product's click-through rate, predicted from the days before."""
     data = Dataset(spark, data_dir, output)
-    predictions = ctr_prediction.predict_ctr(data.traffic(), first, last, data.path("model"))
+    predictions = ctr_prediction.predict_ctr(data.traffic(), first, last, data.path("models"))
     ctr_prediction.log_losses(predictions).write.mode("overwrite").json(data.path("report"))
     return predictions.drop("base_rate")
 
@@ -72,8 +73,8 @@ def forecast_product_views(
     spark: SparkSession, data_dir: str, output: str | None = None, first: date = FIRST_SCORED
 ) -> DataFrame:
     """Every known product's daily views, forecast for the week from ``first``."""
-    data = Dataset(spark, data_dir, output)
-    forecasts = view_forecast.forecast_views(data.view_counts(), data_day(first), data.path("model"))
+    data, origin = Dataset(spark, data_dir, output), data_day(first)
+    forecasts = view_forecast.forecast_views(data.view_counts(), origin, data.path("models"))
     view_forecast.forecast_errors(forecasts).write.mode("overwrite").json(data.path("report"))
     return forecasts.drop("origin_views")
 
@@ -87,7 +88,8 @@ def learned_top_products(
 ) -> DataFrame:
     """Publish daily lists of the products that a learnt model expects to be clicked most."""
     data = Dataset(spark, data_dir, output)
-    lists = ranker.learned_top_products(data.traffic(any_type=True), first, last, data.path("model"))
+    traffic = data.traffic(any_type=True)
+    lists = ranker.learned_top_products(traffic, first, last, data.path("models"))
     table = DayTable(spark, data.path("learned_lists"), lists.schema)
     table.replace(lists, day_range(first, last))
     return table.read().select(*lists.columns)
@@ -96,7 +98,7 @@ def learned_top_products(
 def segment_advertisers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five segments of advertisers by traffic, catalog size and click-through rate."""
     data = Dataset(spark, data_dir, output)
-    return segments.segment_advertisers(data.traffic(), data.path("model"))
+    return segments.segment_advertisers(data.traffic(by=PRODUCT), data.path("models"))
 
 
 def suggest_new_products(
@@ -104,10 +106,11 @@ def suggest_new_products(
 ) -> DataFrame:
     """The products that each advertiser does not carry yet but most likely should."""
     data = Dataset(spark, data_dir, output)
-    return suggestions.suggest_products(data.traffic(), data.path("model"))
+    catalogs = data.traffic(by=PRODUCT, any_type=True)
+    return suggestions.suggest_products(catalogs, data.path("models"))
 
 
 def detect_click_fraud(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every clicked product and day, scored for clicks beyond what normal behaviour explains."""
     data = Dataset(spark, data_dir, output)
-    return fraud.score_clicks(data.traffic(), data.path("model"))
+    return fraud.score_clicks(data.traffic(), data.path("models"))

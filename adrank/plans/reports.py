@@ -10,7 +10,7 @@ from adrank.operators.events import union_logs
 from adrank.operators.rankings import rank_logs
 from adrank.operators.similarity import nearest_peers
 from adrank.plans.dataset import LAST_RUN, Dataset
-from adrank.schemas import LOGS, PRODUCT_VIEWS
+from adrank.schemas import ADS_VIEWS, LOGS, PRODUCT_VIEWS
 
 
 def trailing_week_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +75,18 @@ def list_depth_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's impressions, clicks and views, and its shares of its advertiser's."""
-    return traffic.product_funnel(Dataset(spark, data_dir).traffic())
+    return traffic.product_funnel(Dataset(spark, data_dir).logs)
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by advertiser and week, with subtotals and a grand total."""
-    return traffic.rollup(Dataset(spark, data_dir).traffic())
+    return traffic.rollup(Dataset(spark, data_dir).logs)
 
 
 def ctr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an advertiser's clicks depart sharply from the week before."""
-    return traffic.ctr_anomalies(Dataset(spark, data_dir).ad_counts())
+    data = Dataset(spark, data_dir)
+    return traffic.ctr_anomalies(data.table(ADS_VIEWS), data.advertisers)
 
 
 def advertiser_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def serve_stats(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Write the four summary statistics as one JSON document, and return its entries."""
     data = Dataset(spark, data_dir, output)
     entries = materialize(stat_entries(data.published))
-    export_stats(entries, data.path("stats"))
+    export_stats(entries, data.path("exports"))
     return entries
 
 
@@ -56,7 +56,7 @@ def export_recommendations_json(
 ) -> DataFrame:
     """Export every stored list as a ready JSON response, and read them back."""
     data = Dataset(spark, data_dir, output)
-    return export_responses(data.published, data.path("responses"))
+    return export_responses(data.published, data.path("exports"))
 
 
 def published_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:

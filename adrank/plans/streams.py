@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.models import TOP_CTR, TOP_VIEWS, Model
+from adrank.models import TOP_CTR, TOP_VIEWS
 from adrank.operators.events import union_logs
 from adrank.plans.dataset import Dataset
 from adrank.runtime import concurrently
-from adrank.schemas import ADS_VIEWS, LIST, LOGS
+from adrank.schemas import ADS_VIEWS, LIST, LOGS, PRODUCT_VIEWS
 from adrank.sources.event_store import EventStore
+from adrank.streaming.closing import DayClosing
+from adrank.streaming.landings import ClickLandings
 from adrank.streaming.rankings import LiveRanking
 from adrank.streaming.replay import replay
 from adrank.streaming.requests import Responder
-from adrank.streaming.settlement import ClickLandings, DayClosing
 from adrank.streaming.staging import stage_stream
 from adrank.streaming.windows import ClickBursts, SlidingCtr
 
@@ -37,12 +38,18 @@ def stream_stage_events(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_top_ctr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every day's lists by click-through rate current while ad events arrive."""
-    return _live_lists(Dataset(spark, data_dir, output), TOP_CTR).drop("list_rank")
+    data = Dataset(spark, data_dir, output)
+    job = LiveRanking(TOP_CTR, data.advertisers, data.path(TOP_CTR.table))
+    replay([data.table(ADS_VIEWS)], "logged_at", job.consume)
+    return job.lists().drop("list_rank")
 
 
 def stream_top_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every day's lists by views current while views arrive, and log each change."""
-    return _live_lists(Dataset(spark, data_dir, output), TOP_VIEWS)
+    data = Dataset(spark, data_dir, output)
+    job = LiveRanking(TOP_VIEWS, data.advertisers, data.path(TOP_VIEWS.table), log_changes=True)
+    replay([data.table(PRODUCT_VIEWS)], "logged_at", job.consume)
+    return job.lists()
 
 
 def stream_close_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,9 +96,3 @@ def stream_answer_requests(
     job = Responder(data.published, data.path("answers"))
     replay([data.requests], "requested_at", job.consume)
     return job.summary()
-
-
-def _live_lists(data: Dataset, model: Model) -> DataFrame:
-    job = LiveRanking(model, data.advertisers, data.path(model.table))
-    replay([data.table(model.log)], "logged_at", job.consume)
-    return job.lists()

@@ -1,9 +1,11 @@
 """A typed event table and its quarantine, filled load by load."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adrank.functions.dates import format_day
 from adrank.operators.events import OK
@@ -38,9 +40,15 @@ class EventStore:
                 "load": F.lit(checked_name(load)),
             }
         )
-        self._record_schema(shelved.drop("shelf"))
+        if not self.exists():
+            # A file without rows keeps the columns, so that an empty shelf can be read too.
+            shelved.drop("shelf").limit(0).write.mode("overwrite").parquet(self._schema_folder)
         partition_writer(shelved, "shelf", "date", "load").parquet(self.path)
 
+    def exists(self) -> bool:
+        """Whether any load, even one without rows, has given the store its columns."""
+        return storage.exists(self.spark, f"{self._schema_folder}/_SUCCESS")
+
     def accepted(self) -> DataFrame:
         """The events that passed. A filter on ``date`` skips the other days' folders."""
         return self._shelf("accepted").drop("verdict", "raw_date")
@@ -54,11 +62,14 @@ class EventStore:
         return self._shelf("accepted").unionByName(self._shelf("quarantine"))
 
     def _shelf(self, name: str) -> DataFrame:
-        schema = self.spark.read.parquet(f"{self.path}/_schema/columns").schema
-        return read_or_empty(self.spark, f"{self.path}/shelf={name}", schema).drop("load")
-
-    def _record_schema(self, rows: DataFrame) -> None:
-        """Keep the columns in a file without rows, so that an empty shelf can be read too."""
-        path = f"{self.path}/_schema/columns"
-        if not storage.exists(self.spark, f"{path}/_SUCCESS"):
-            rows.limit(0).write.mode("overwrite").parquet(path)
+        rows = read_or_empty(self.spark, f"{self.path}/shelf={name}", self._schema)
+        stored_columns = [f"`{column}`" for column in rows.drop("date", "load").columns]
+        return rows.select(*stored_columns, "date")
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(self._schema_folder).schema
+
+    @property
+    def _schema_folder(self) -> str:
+        return f"{self.path}/_schema/columns"

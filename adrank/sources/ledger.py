@@ -1,5 +1,6 @@
 """Records of finished work, which let a job be run again without doing anything twice."""
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adrank.sources import storage
 
+logger = logging.getLogger(__name__)
+
 
 def checked_name(name: str) -> str:
     """Return a name that is safe as one part of a path; raise for any other."""
@@ -61,8 +64,10 @@ def run_once(
         return rows
 
     for stopped in sorted(set(planned.names()) - set(applied.names())):
+        logger.warning("Finishing %s, which an earlier run left incomplete", stopped)
         finish(stopped)
     if name in applied:
+        logger.info("%s is already applied", name)
         return saved(name)
     plan().write.mode("overwrite").parquet(f"{journal}/plans/{name}")
     planned.add(name)

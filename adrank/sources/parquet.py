@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adrank.functions.dates import dated_on
-from adrank.runtime import cached, concurrently
+from adrank.runtime import concurrently
 from adrank.sources import storage
 
 
@@ -81,7 +81,7 @@ class DayTable:
         """Read the whole table, or ``days`` without so much as listing the files of others."""
         if days is None:
             return read_or_empty(self.spark, self.path, self.schema)
-        folders = [f"{self.path}/{day_folder(day)}" for day in self._with_folder(days)]
+        folders = [self._folder(day) for day in self._with_folder(days)]
         return read_folders(self.spark, self.path, folders, self.schema)
 
     def append(self, rows: DataFrame) -> None:
@@ -102,23 +102,25 @@ class DayTable:
         days = set(days)
         if not days:
             return
-        stored_days = self._with_folder(days)
-        rows = rows.where(dated_on(days))
-        if not stored_days:
-            self.overwrite(rows)
-            return
-        with cached(rows):
-            emptied = stored_days - days_of(rows)
-            self.overwrite(rows)
+        old_files = {day: self._file_names(day) for day in self._with_folder(days)}
+        self.overwrite(rows.where(dated_on(days)))
+        # Spark replaces only the days that have rows, so a day that kept its files has none.
+        emptied = [day for day, files in old_files.items() if self._file_names(day) == files]
         concurrently(self.spark, self._write_empty, emptied)
 
+    def _folder(self, day: date | None) -> str:
+        return f"{self.path}/{day_folder(day)}"
+
+    def _file_names(self, day: date | None) -> list[str]:
+        return storage.child_names(self.spark, self._folder(day))
+
     def _with_folder(self, days: Iterable[date | None]) -> set[date | None]:
         folders = set(storage.child_names(self.spark, self.path))
         return {day for day in days if day_folder(day) in folders}
 
     def _write_empty(self, day: date | None) -> None:
         nothing = empty_table(self.spark, self.schema).drop("date")
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{day_folder(day)}")
+        nothing.write.mode("overwrite").parquet(self._folder(day))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema

@@ -1,12 +1,13 @@
 """The two serving tables, from which requests are answered."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from operator import or_
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import dated_on
@@ -17,6 +18,32 @@ from adrank.runtime import concurrently
 from adrank.sources.ledger import Ledger
 from adrank.sources.parquet import DayTable, read_folders
 
+# Days of each model. ``None`` stands for the rows without a real day.
+ModelDays = Mapping[Model, Collection[date | None]]
+
+
+class RankingStore(Protocol):
+    """Where the jobs publish: Parquet tables or a database. Both models' rows travel together."""
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads and writes the tables."""
+
+    def create(self) -> None:
+        """Create both tables unless they exist."""
+
+    def read(self) -> DataFrame:
+        """The rows of both tables, each with its ``model``."""
+
+    def append(self, rankings: DataFrame) -> None:
+        """Add rows beside those already stored. Doing so twice stores them twice."""
+
+    def replace(self, rankings: DataFrame, days: ModelDays) -> None:
+        """Make the given days of each model hold exactly their share of ``rankings``."""
+
+    def too_long(self, name: str) -> Column:
+        """Whether the text in a column is too long to be stored."""
+
 
 def serving_schema(model: Model) -> str:
     """A serving table's columns. ``raw_date`` keeps imported date text that is no real day."""
@@ -26,7 +53,7 @@ def serving_schema(model: Model) -> str:
 
 @dataclass(frozen=True)
 class ServingTables:
-    """One Parquet table per model, stored by day. Rows of both models go in and out together."""
+    """A :class:`RankingStore` of one Parquet table per model, stored by day."""
 
     spark: SparkSession
     path: str
@@ -46,19 +73,32 @@ class ServingTables:
 
     def load(self, rankings: DataFrame) -> None:
         """Import rankings, however dirty, in place of the days on which they have rows."""
-        self._write(rankings, lambda model, rows: self.table(model).overwrite(rows))
+        self._write(rankings, MODELS, lambda model, rows: self.table(model).overwrite(rows))
 
     def append(self, rankings: DataFrame) -> None:
-        """Add rows beside those already stored. Doing so twice stores them twice."""
-        self._write(rankings, lambda model, rows: self.table(model).append(rows))
+        """Add rows beside those already stored."""
+        self._write(rankings, MODELS, lambda model, rows: self.table(model).append(rows))
 
-    def replace(self, rankings: DataFrame, days: Mapping[Model, Iterable[date | None]]) -> None:
-        """Make the given days of each model hold exactly their share of ``rankings``."""
-        self._write(rankings, lambda model, rows: self.table(model).replace(rows, days[model]))
+    def replace(self, rankings: DataFrame, days: ModelDays) -> None:
+        """Replace the folders of the given days, and touch no others."""
+
+        def replace_own(model: Model, rows: DataFrame) -> None:
+            self.table(model).replace(rows, days[model])
+
+        self._write(rankings, days, replace_own)
 
-    def _write(self, rankings: DataFrame, write: Callable[[Model, DataFrame], None]) -> None:
+    def too_long(self, name: str) -> Column:
+        """Parquet stores text of any length."""
+        return F.lit(False)
+
+    def _write(
+        self,
+        rankings: DataFrame,
+        models: Iterable[Model],
+        write: Callable[[Model, DataFrame], None],
+    ) -> None:
         rows = split_dates(rankings)
-        concurrently(self.spark, lambda model: write(model, of_model(rows, model)), MODELS)
+        concurrently(self.spark, lambda model: write(model, of_model(rows, model)), models)
 
 
 def days_by_model(rows: DataFrame) -> dict[Model, set[date | None]]:
@@ -67,10 +107,10 @@ def days_by_model(rows: DataFrame) -> dict[Model, set[date | None]]:
     return {model: {row.date for row in found if row.model == model.name} for model in MODELS}
 
 
-def on_days(rankings: DataFrame, days: Mapping[Model, Iterable[date | None]]) -> DataFrame:
+def on_days(rankings: DataFrame, days: ModelDays) -> DataFrame:
     """The rows of each model that fall on that model's days."""
     tests = [(F.col("model") == model.name) & dated_on(own) for model, own in days.items()]
-    return rankings.where(reduce(or_, tests))
+    return rankings.where(reduce(or_, tests, F.lit(False)))
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,8 @@ from adrank.models import LIST_LENGTH, TOP_CTR, TOP_VIEWS, Model
 from adrank.operators.changes import apply_changes, diff
 from adrank.operators.counts import sums
 from adrank.operators.rankings import count_events, rank_counts
-from adrank.operators.skew import join_summary
-from adrank.runtime import cached
-from adrank.schemas import CELL, LIST
+from adrank.runtime import cached, materialize
+from adrank.schemas import CELL, LIST, REQUIRED_COLUMNS
 from adrank.sources.parquet import DayTable, days_of, partition_writer
 from adrank.streaming.runner import BatchTable, drain_batches
 
@@ -25,40 +24,48 @@ _LISTED = {
 
 @dataclass(frozen=True)
 class LiveRanking:
-    """One model's serving table and change log, fed from a stream of its log.
+    """One model's serving table, fed from a stream of its log.
 
     No event is too late, so no count can ever be forgotten. The counts therefore live in a table
     stored by day rather than in streaming state, and a batch opens only the days that it touches.
+    With ``log_changes``, each batch's inserts, updates and deletes are kept for other consumers.
     """
 
     model: Model
     advertisers: DataFrame
     path: str
+    log_changes: bool = False
     k: int = LIST_LENGTH
 
     def consume(self, events: DataFrame) -> None:
         """Work off the events that have arrived since the last call."""
-        drain_batches(events, self.update, f"{self.path}/checkpoint")
+        needed = events.select(*REQUIRED_COLUMNS[self.model.log])
+        drain_batches(needed, self.update, f"{self.path}/checkpoint")
 
     def update(self, events: DataFrame, batch: int) -> None:
-        """Add a batch to the counts, rank its lists again, and log and apply the differences."""
-        with cached(count_events(self.model, events, self.advertisers)) as arrived:
-            days, touched = days_of(arrived), arrived.select(*LIST).distinct()
-            numbered = arrived.withColumn("batch", F.lit(batch))
+        """Add a batch to the counts and rank its lists again. A replayed batch counts once."""
+        arrived = count_events(self.model, events, self.advertisers)
+        with cached(arrived.withColumn("batch", F.lit(batch))) as numbered:
             partition_writer(numbered, "date", "batch").parquet(self._counts.path)
-            counts = join_summary(self._counts.read(days), touched, LIST, "left_semi")
-            totals = counts.groupBy(*CELL).agg(*sums(*_COUNTS[self.model]))
-            stored = self._lists.read(days)
-            old, new = stored.join(touched, LIST, "left_semi"), rank_counts(self.model, totals, self.k)
-            changes = self._changes.write(batch, diff(old, new, CELL, list(_LISTED[self.model])))
-        self._lists.overwrite(apply_changes(stored, changes, CELL))
+            touched = materialize(numbered.select(*LIST).distinct())
+        days = days_of(touched)
+        counts, stored = self._counts.read(days), self._lists.read(days)
+        cells = counts.join(touched, LIST, "left_semi").groupBy(*CELL)
+        ranked = rank_counts(self.model, cells.agg(*sums(*_COUNTS[self.model])), self.k)
+        if self.log_changes:
+            before = stored.join(touched, LIST, "left_semi")
+            changes = diff(before, ranked, CELL, list(_LISTED[self.model]))
+            current = apply_changes(stored, self._changes.write(batch, changes), CELL)
+        else:
+            current = stored.join(touched, LIST, "left_anti").unionByName(ranked)
+        self._lists.overwrite(current)
 
     def lists(self) -> DataFrame:
         """The current lists of all days."""
         return self._lists.read().select(*CELL, *_LISTED[self.model])
 
     def changes(self) -> DataFrame:
-        """Every insert, update and delete so far. Applied in order of ``batch``, they give the lists."""
+        """The change log. Applied in order of ``batch`` to an empty table, it gives the lists."""
         return self._changes.read()
 
     @property

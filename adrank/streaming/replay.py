@@ -34,7 +34,8 @@ def replay(
         streams.append(read_arrivals(spark, f"{folder}/inbox/{table}", rows.schema))
     for wave in range(len(spans)):
         for table in range(len(tables)):
-            storage.move(spark, f"{folder}/waiting/{table}/{wave}", f"{folder}/inbox/{table}/{wave}")
+            files = f"{table}/{wave}"
+            storage.move(spark, f"{folder}/waiting/{files}", f"{folder}/inbox/{files}")
         consume(*streams)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.values import finite_or_null, metric
 from adrank.operators.events import dated
-from adrank.operators.lookups import response_status, wanted_lists
+from adrank.operators.lookups import RECOMMENDATION_COLUMNS, response_status, wanted_lists
 from adrank.schemas import MODEL_LIST
 from adrank.sources.parquet import read_or_empty
 from adrank.streaming.runner import drain_to_files
@@ -28,12 +28,12 @@ class Responder:
     def consume(self, requests: DataFrame) -> None:
         """Answer the requests that have arrived since the last call."""
         stored = dated(self.rankings).withColumn("found", F.lit(True))
-        status = response_status(F.col("model").isNull(), F.col("found")).alias("status")
-        echo = F.col("spelling").alias("model")
+        status = response_status(F.col("model").isNull(), F.col("found"))
         responses = (
             wanted_lists(requests)
             .join(stored, MODEL_LIST, "left")
-            .select("request_id", status, "advertiser_id", echo, "product_id", "ctr", "views", "date")
+            .withColumns({"status": status, "model": F.col("spelling")})
+            .select("request_id", "status", *RECOMMENDATION_COLUMNS)
         )
         drain_to_files(responses, f"{self.path}/responses", f"{self.path}/checkpoint")
 

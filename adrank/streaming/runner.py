@@ -49,7 +49,7 @@ class BatchTable:
     schema: str
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows unless an earlier attempt completed that, and return those stored."""
+        """Store a batch's rows unless an earlier attempt did so, and return those stored."""
         folder = self._folder(batch)
         if storage.exists(self.spark, f"{folder}/_SUCCESS"):
             return self.spark.read.schema(rows.schema).parquet(folder)

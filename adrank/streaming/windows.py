@@ -7,15 +7,19 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import instant_to_utc, utc_to_instant
+from adrank.functions.dates import from_event_time, to_event_time
 from adrank.functions.scores import click_rate
 from adrank.functions.values import has_ids
 from adrank.operators.counts import ad_totals
 from adrank.operators.events import CLICK, is_counted_type, keep_active, of_type
+from adrank.runtime import session_setting
 from adrank.schemas import PRODUCT
 from adrank.sources.parquet import read_or_empty, store
 from adrank.streaming.runner import drain_to_files
 
+# Merges sessions before the shuffle too, so that a busy product's clicks do not all go to one task.
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 @dataclass(frozen=True)
 class WindowedJob(ABC):
@@ -35,11 +39,12 @@ class WindowedJob(ABC):
         """Work off the events that have arrived since the last call."""
         events = (
             ads_views.where(has_ids() & F.col("logged_at").isNotNull())
-            .withColumn("instant", utc_to_instant("logged_at"))
+            .withColumn("instant", to_event_time("logged_at"))
             .withWatermark("instant", self.disorder)
         )
         results = self._present(keep_active(self._aggregate(events), self.advertisers))
-        drain_to_files(results, f"{self.path}/finished", f"{self.path}/checkpoint")
+        with session_setting(ads_views.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
+            drain_to_files(results, f"{self.path}/finished", f"{self.path}/checkpoint")
 
     def finished(self) -> DataFrame:
         """The windows that can no longer change."""
@@ -70,7 +75,7 @@ class WindowedJob(ABC):
 
 @dataclass(frozen=True)
 class SlidingCtr(WindowedJob):
-    """Each advertiser's click-through rate over windows of ``length`` that start every ``slide``."""
+    """Each advertiser's click-through rate over windows of ``length``, one every ``slide``."""
 
     length: str = "24 hours"
     slide: str = "6 hours"
@@ -89,7 +94,7 @@ class SlidingCtr(WindowedJob):
         return state.withColumn("value", totals).select("key.*", "value.*")
 
     def _present(self, windows: DataFrame) -> DataFrame:
-        start = instant_to_utc("window.start").alias("window_start")
+        start = from_event_time("window.start").alias("window_start")
         ctr = click_rate().alias("ctr")
         return windows.select(start, "advertiser_id", "impressions", "clicks", ctr)
 
