@@ -1,4 +1,4 @@
-"""Comparing a query's result with what its SQL gives in DuckDB."""
+"""Expected results from DuckDB, and comparing them with Spark's."""
 
 from pathlib import Path
 
@@ -6,13 +6,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from adrank.plans import expected_sql
+from adrank.plans import expected_sql, with_shared_views
 from adrank.schemas import REQUIRED_COLUMNS
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in REQUIRED_COLUMNS:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
@@ -24,8 +24,14 @@ def expected_table(name: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(expected_sql(name)).to_arrow_table()
 
 
+def sql_rows(query: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of any query over the tables and the shared views."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_views(query)).fetchall()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Require the same columns, types and rows, in any row order. Doubles may differ by rounding."""
+    """Require the same columns, types and rows, in any order. Doubles may differ by rounding."""
     assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
