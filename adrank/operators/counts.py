@@ -87,8 +87,7 @@ def _count(
 ) -> DataFrame:
     """Aggregate the usable events, for active advertisers only if a list is given.
 
-    The list is joined to the counts, so raw events are never shuffled by advertiser. When it is
-    small enough to broadcast, Spark moves the join ahead of the aggregate by itself.
+    The list is joined to the counts, so raw events are never shuffled by advertiser.
     """
     counts = dated(events.where(has_ids())).groupBy(*by).agg(*totals)
     return counts if advertisers is None else keep_active(counts, advertisers)

@@ -123,10 +123,13 @@ def keep_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
     """The rows of active advertisers. An id repeated on the list repeats nothing.
 
     The list grows with the business, so no broadcast is forced. Spark broadcasts it while it is
-    under the session's size limit, and beyond that splits the partitions of hot advertisers.
+    under the session's size limit, and beyond that splits the partitions of hot advertisers. The
+    lengths are compared for the reason given in :func:`join_summary`: with a second key, no later
+    step shares the join's partitioning.
     """
     listed = active_ids(advertisers).withColumnRenamed("advertiser_id", "active_id")
-    return rows.join(listed, F.expr("advertiser_id = active_id"), "left_semi")
+    same_id = "advertiser_id = active_id AND octet_length(advertiser_id) = octet_length(active_id)"
+    return rows.join(listed, F.expr(same_id), "left_semi")
 
 
 def flag_listed(rows: DataFrame, advertisers: DataFrame) -> DataFrame:

@@ -14,13 +14,15 @@ _SHARDS = 4096
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed rows to an aggregate on its keys.
+    """Join skewed rows to a table with few rows per key.
 
     Spark broadcasts the summary if it is under the session's size limit, and otherwise splits the
-    partitions of hot keys. It splits them only if both sides come straight from a shuffle. A side
-    that was just grouped by the join keys has none, so the summary is given one.
+    partitions of hot keys. It declines to split them when an aggregate or window next to the join
+    shares its partitioning. Joining on the keys' hash as well gives the join one of its own.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    hashed = {"key_hash": F.xxhash64(*keys)}
+    joined = rows.withColumns(hashed).join(summary.withColumns(hashed), [*keys, *hashed], how)
+    return joined.drop(*hashed)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -6,8 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from adrank import TOP_VIEWS
 from adrank.operators.components import connected_components
 from adrank.operators.concordance import count_ordered_pairs
+from adrank.operators.rankings import rank_events
 from adrank.operators.similarity import nearest_peers
 from adrank.operators.skew import top_k, with_group_totals, with_sums_below
 from tests.rows import bag, plan_of, table
@@ -26,18 +28,34 @@ def test_top_k_needs_a_positive_k(spark):
         top_k(spark.range(1), ["id"], "id", 0)
 
 
-def test_group_totals_split_a_hot_key_when_they_cannot_be_broadcast(spark):
+@pytest.fixture
+def skewed(spark):
+    """Rows of which one advertiser has a third, in a session that takes them for a large table."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "20k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    rows = session.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS x")
-    totalled = with_group_totals(rows, ["key"], F.expr("count(*) AS size"))
-    assert "skew=true" in plan_of(totalled)
+    return session.range(30_000).selectExpr(
+        "DATE '2024-05-01' + int(id % 2) AS date",
+        "string(IF(id % 3 = 0, 0, id)) AS advertiser_id",
+        "sha(string(id)) AS product_id",
+    )
+
+
+def test_group_totals_split_a_hot_key_when_they_cannot_be_broadcast(skewed):
+    totalled = with_group_totals(skewed, ["advertiser_id"], F.expr("count(*) AS size"))
+    regrouped = totalled.groupBy("advertiser_id", "size").agg(F.max("product_id"))
+    assert "skew=true" in plan_of(regrouped)
     assert bag(totalled, "size") == {(10_000,): 10_000, (1,): 20_000}
 
 
+def test_a_ranking_splits_a_hot_advertiser_when_the_list_cannot_be_broadcast(skewed):
+    assert "skew=true" in plan_of(rank_events(TOP_VIEWS, skewed, advertisers=skewed))
+
+
 def test_sums_below_run_across_bands(spark):
     values = [-1e300, -2.5, -1e-9, 0.0, 0.001, 0.0011, 0.5, 1.0, 3e9, 3e9 + 1]
     rows = table(spark, "key int, value double, n bigint", [(1, value, 2) for value in values])
