@@ -2,27 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import data_day, preceding_days
-from adrank.functions.scores import decay, wilson_lower_bound
+from adrank.functions.scores import decay, rounded, wilson_lower_bound
 from adrank.models import LIST_LENGTH, MODELS
-from adrank.operators.counts import ctr_scores, sums
-from adrank.operators.skew import top_k
+from adrank.operators.counts import ctr_scores, gather_products, sums
+from adrank.operators.skew import top_k, window_by
 from adrank.runtime import materialize
 from adrank.schemas import CELL, LIST, PRODUCT
 
 
 def trailing_top_ctr(ad_counts: DataFrame, days: int = 7, k: int = LIST_LENGTH) -> DataFrame:
-    """Rank by the rate over ``days`` days, for each day on which the advertiser showed an ad.
-
-    A product's cells are brought together before they are copied to the windows that hold them,
-    so the copies are summed where they are made and never shuffled.
-    """
+    """Rank by the rate over ``days`` days, for each day on which the advertiser showed an ad."""
     counts = materialize(ad_counts)
     windows = (
-        counts.repartition(*PRODUCT)
+        gather_products(counts)
         .withColumn("offset", F.expr(f"explode(sequence(0, {days - 1}))"))
         .groupBy(F.expr("date + offset AS date"), *PRODUCT)
         .agg(*sums("impressions", "clicks"))
@@ -45,7 +41,7 @@ def confident_top_ctr(ad_counts: DataFrame, z: float = 1.96, k: int = LIST_LENGT
     """Rank by a lower confidence bound of the daily rate, so that one lucky click does not win."""
     bound = wilson_lower_bound(F.least("clicks", "impressions"), F.col("impressions"), z)
     scores = ad_counts.where("impressions > 0").withColumn("score", bound)
-    return top_k(scores, LIST, F.round("score", 12), k)
+    return top_k(scores, LIST, rounded(F.col("score"), 12), k)
 
 
 def blend(lists: DataFrame, damping: int = 60, k: int = LIST_LENGTH) -> DataFrame:
@@ -55,7 +51,7 @@ def blend(lists: DataFrame, damping: int = 60, k: int = LIST_LENGTH) -> DataFram
         for model in MODELS
     ]
     fused = lists.groupBy(*CELL).agg(*places, F.expr(f"sum(1 / ({damping} + list_rank)) AS score"))
-    return top_k(fused, LIST, F.round("score", 12), k)
+    return top_k(fused, LIST, rounded(F.col("score"), 12), k)
 
 
 def trending(view_counts: DataFrame, days: int = 7, k: int = LIST_LENGTH) -> DataFrame:
@@ -63,7 +59,7 @@ def trending(view_counts: DataFrame, days: int = 7, k: int = LIST_LENGTH) -> Dat
 
     One view is added to every day, so that a new product's growth is finite.
     """
-    before = preceding_days(Window.partitionBy(*PRODUCT), days)
+    before = preceding_days(window_by(*PRODUCT), days)
     rising = (
         view_counts.withColumn("prior_views", F.coalesce(F.sum("views").over(before), F.lit(0)))
         .withColumn("growth", F.expr(f"{days} * (views + 1) / (prior_views + {days})"))

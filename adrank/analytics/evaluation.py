@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adrank.models import LIST_LENGTH, TOP_VIEWS
 from adrank.operators.counts import TRAFFIC, sums
 from adrank.operators.rankings import rank_traffic
+from adrank.operators.skew import window_by
 from adrank.runtime import materialize
 from adrank.schemas import LIST, MODEL_LIST, PRODUCT
 
@@ -19,7 +20,7 @@ def next_day_outcomes(traffic: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
     The window holds one row per calendar day, however busy a product is.
     """
-    days = Window.partitionBy(*PRODUCT).orderBy("date")
+    days = window_by(*PRODUCT).orderBy("date")
     has_next_day = F.lead("date").over(days) == F.date_add("date", 1)
     outcomes = {
         f"next_{name}": F.when(has_next_day, F.lead(name).over(days)).otherwise(0)
@@ -81,7 +82,7 @@ def depth_coverage(view_counts: DataFrame, depths: Sequence[int] = DEPTHS) -> Da
     Products with equal counts are interchangeable here, so the window runs over an advertiser's
     distinct counts. With n views there are fewer than sqrt(2n) of those.
     """
-    best_first = Window.partitionBy(*LIST).orderBy(F.desc("views"))
+    best_first = window_by(*LIST).orderBy(F.desc("views"))
     levels = (
         view_counts.groupBy(*LIST, "views")
         .agg(F.expr("count(*) AS products"))

@@ -1,10 +1,11 @@
 """How the stored lists compare with each other, between models and over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.operators.concordance import count_ordered_pairs
 from adrank.operators.rankings import complete
+from adrank.operators.skew import window_by
 from adrank.runtime import materialize
 from adrank.schemas import CELL, LIST, MODEL_CELL, MODEL_LIST, PRODUCT
 
@@ -33,7 +34,7 @@ def turnover(rankings: DataFrame) -> DataFrame:
     Lists are not joined to each other. A product stayed if the day on which it was last listed is
     the day of the previous list.
     """
-    days_of_product = Window.partitionBy("model", *PRODUCT).orderBy("date")
+    days_of_product = window_by("model", *PRODUCT).orderBy("date")
     lists = (
         _listings(rankings)
         .withColumn("last_listed", F.lag("date").over(days_of_product))
@@ -46,7 +47,7 @@ def turnover(rankings: DataFrame) -> DataFrame:
             F.expr("max_by(products, last_listed) AS from_latest"),
         )
     )
-    days_of_advertiser = Window.partitionBy("model", "advertiser_id").orderBy("date")
+    days_of_advertiser = window_by("model", "advertiser_id").orderBy("date")
     previous = {f"previous_{n}": F.lag(n).over(days_of_advertiser) for n in ("date", "length")}
     return (
         lists.withColumns(previous)
@@ -67,7 +68,7 @@ def turnover(rankings: DataFrame) -> DataFrame:
 
 def streaks(rankings: DataFrame) -> DataFrame:
     """Each product's runs of consecutive listed days, and the longest; the earliest wins ties."""
-    place = F.row_number().over(Window.partitionBy("model", *PRODUCT).orderBy("date"))
+    place = F.row_number().over(window_by("model", *PRODUCT).orderBy("date"))
     return (
         _listings(rankings)
         .withColumn("streak", F.date_sub("date", place))

@@ -32,13 +32,18 @@ def _log_gamma_draw(key: Column, shape: Column) -> Column:
     """
     d = shape + 2.0 / 3.0
 
-    def attempt(accepted: Column, number: Column) -> Column:
+    def attempt(number: Column) -> Column:
         own = F.xxhash64(key, number)
         normal = F.sqrt(-2.0 * F.log(uniform(own, 1))) * F.cos(math.tau * uniform(own, 2))
         cube = F.pow(1.0 + normal / F.sqrt(9.0 * d), 3)
         fits = F.log(uniform(own, 3)) < F.pow(normal, 2) / 2.0 + d * (1.0 - cube + F.log(cube))
-        return F.coalesce(accepted, F.when(fits, cube))
-
-    numbers = F.sequence(F.lit(1), F.lit(_ATTEMPTS))
-    cube = F.coalesce(F.aggregate(numbers, F.lit(None).cast("double"), attempt), F.lit(1.0))
+        return F.when(fits, cube)
+
+    # Spark interprets loops, so the first attempt, which nearly always succeeds, stands outside.
+    retries = F.aggregate(
+        F.sequence(F.lit(2), F.lit(_ATTEMPTS)),
+        F.lit(None).cast("double"),
+        lambda accepted, number: F.coalesce(accepted, attempt(number)),
+    )
+    cube = F.coalesce(attempt(F.lit(1)), retries, F.lit(1.0))
     return F.log(d * cube) + F.log(uniform(key, 0)) / shape

@@ -19,6 +19,11 @@ def wilson_lower_bound(successes: Column, trials: Column, z: float = 1.96) -> Co
     return 2.0 * successes * successes / (trials * (2.0 * successes + z * z + spread))
 
 
+def rounded(score: Column, decimals: int) -> Column:
+    """A score without the noise in its last digits. Far cheaper than ``round``, which uses text."""
+    return F.rint(score * 10.0**decimals) / 10.0**decimals
+
+
 def decay(age_days: Column, half_life_days: float) -> Column:
     """A weight that starts at 1 and halves with every ``half_life_days`` of age."""
     return F.pow(0.5, age_days / half_life_days)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adrank.learning.regression import Regression
 from adrank.operators.counts import TRAFFIC, cap_clicks, sums
+from adrank.operators.skew import join_summary, window_by
 from adrank.runtime import materialize
 from adrank.schemas import CELL, LIST, PRODUCT
 
@@ -73,15 +74,12 @@ def _with_history(traffic: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(name).over(before), F.lit(0))
 
     traffic = materialize(traffic)
-    product, advertiser = Window.partitionBy(*PRODUCT), Window.partitionBy("advertiser_id")
+    product, advertiser = window_by(*PRODUCT), window_by("advertiser_id")
     counts = ("impressions", "clicks")
     advertisers = (
         traffic.groupBy(*LIST)
         .agg(*sums(*counts))
         .select(*LIST, *(earlier(name, advertiser).alias(f"advertiser_{name}") for name in counts))
     )
-    return (
-        traffic.withColumns({f"product_{name}": earlier(name, product) for name in TRAFFIC})
-        .where("impressions > 0")
-        .join(advertisers, LIST)
-    )
+    cells = traffic.withColumns({f"product_{name}": earlier(name, product) for name in TRAFFIC})
+    return join_summary(cells.where("impressions > 0"), advertisers, LIST)

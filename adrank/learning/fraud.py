@@ -1,10 +1,10 @@
 """Scoring each product's day for invalid clicks, against a learnt model of normal clicking."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.learning.regression import Regression
-from adrank.operators.skew import join_summary
+from adrank.operators.skew import join_summary, window_by
 from adrank.runtime import materialize
 from adrank.schemas import CELL, PRODUCT
 
@@ -59,7 +59,7 @@ def _with_usual_rate(traffic: DataFrame) -> DataFrame:
     advertisers = cells.groupBy("advertiser_id").agg(
         F.expr("(sum(sound_clicks) + 1) / (sum(sound_impressions) + 2) AS advertiser_rate")
     )
-    product = Window.partitionBy(*PRODUCT)
+    product = window_by(*PRODUCT)
     others = cells.withColumns({name: F.sum(name).over(product) - F.col(name) for name in sound})
     clicks = f"sound_clicks + {_PRIOR_WEIGHT} * advertiser_rate"
     usual_rate = f"({clicks}) / (sound_impressions + {_PRIOR_WEIGHT}) AS usual_rate"

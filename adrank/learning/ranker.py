@@ -5,9 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.scores import rounded
 from adrank.learning.regression import Regression
 from adrank.models import LIST_LENGTH
-from adrank.operators.counts import TRAFFIC
+from adrank.operators.counts import TRAFFIC, gather_products
 from adrank.operators.events import between_days
 from adrank.operators.skew import top_k
 from adrank.runtime import materialize
@@ -16,9 +17,7 @@ from adrank.schemas import LIST, PRODUCT
 # Each count enters as two sums, in which a day weighs this much of the day after it.
 _MEMORIES = {"recent": 0.5, "steady": 0.9}
 _HISTORY = {
-    f"{memory}_{count}": f"sum(IF(age > 0, {count} * pow({keep}, age - 1), 0))"
-    for memory, keep in _MEMORIES.items()
-    for count in TRAFFIC
+    f"{memory}_{count}": f"sum({count} * {memory})" for memory in _MEMORIES for count in TRAFFIC
 }
 
 CLICKS_MODEL = Regression(
@@ -48,7 +47,7 @@ def learned_top_products(
     candidates = materialize(_candidates(traffic, start, last, history_days))
     CLICKS_MODEL.fit(candidates.where(F.col("date") < first), model_folder)
     # Rounding keeps equal histories tied, in whatever order their days were summed.
-    score = F.round(CLICKS_MODEL.prediction(model_folder), 9)
+    score = rounded(CLICKS_MODEL.prediction(model_folder), 9)
     scored = candidates.where(F.col("date") >= first).withColumn("score", score)
     sizes = scored.groupBy(*LIST).agg(F.expr("count(*) AS candidate_count"))
     return (
@@ -59,19 +58,19 @@ def learned_top_products(
 
 
 def _candidates(traffic: DataFrame, first: date, last: date, history_days: int) -> DataFrame:
-    """One row per day and recently seen product, with its history and that day's outcome.
-
-    Cells are brought together by product before they are copied to the days that they inform, so
-    the copies are never shuffled.
-    """
+    """One row per day and recently seen product, with its history and that day's outcome."""
+    weights = {
+        memory: F.expr(f"IF(age > 0, exp(ln({keep}) * (age - 1)), 0)")
+        for memory, keep in _MEMORIES.items()
+    }
     informed = F.sequence(
         F.greatest("date", F.lit(first)), F.least(F.date_add("date", history_days), F.lit(last))
     )
     return (
-        between_days(traffic, first - timedelta(days=history_days), last)
-        .repartition(*PRODUCT)
+        gather_products(between_days(traffic, first - timedelta(days=history_days), last))
         .withColumn("target", F.explode(informed))
         .withColumn("age", F.datediff("target", "date"))
+        .withColumns(weights)
         .groupBy(F.col("target").alias("date"), *PRODUCT)
         .agg(
             *(F.expr(total).alias(name) for name, total in _HISTORY.items()),

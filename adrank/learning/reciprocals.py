@@ -24,18 +24,16 @@ def quadrature(smallest: float, largest: float) -> tuple[np.ndarray, np.ndarray]
 def solve_strengths(products: pd.DataFrame, iterations: int) -> pd.DataFrame:
     """Add ``strength`` to a bounded batch of products that holds whole advertisers."""
     list_counts = products["days"].map(len).to_numpy()
+    # One entry per product and list that holds it.
     product = np.repeat(np.arange(len(products)), list_counts)
     advertiser = pd.factorize(products["advertiser_id"])[0][product]
-    list_key = (advertiser << 32) + np.concatenate(products["days"].to_numpy())
-    order = np.argsort(list_key)
-    product = product[order]
-    _, starts, in_list = np.unique(list_key[order], return_index=True, return_inverse=True)
+    in_list = pd.factorize((advertiser << 32) + np.concatenate(products["days"].to_numpy()))[0]
     strength = np.ones(len(products))
     for _ in range(iterations):
-        nodes, weights = quadrature(2 * strength.min(), 2 * strength.max())
-        terms = np.exp(-np.outer(strength, nodes))[product]
-        list_terms = np.add.reduceat(terms, starts) * weights
-        with_self = np.bincount(product, np.einsum("ij,ij->i", terms, list_terms[in_list]))
-        opposed = with_self - list_counts / (2 * strength) + 1 / (strength + 1)
-        strength = products["points"].to_numpy() / opposed
+        with_self = np.zeros(len(product))
+        for node, weight in zip(*quadrature(2 * strength.min(), 2 * strength.max())):
+            terms = np.exp(-node * strength)[product]
+            with_self += terms * (weight * np.bincount(in_list, terms))[in_list]
+        opposed = np.bincount(product, with_self) - list_counts / (2 * strength)
+        strength = products["points"].to_numpy() / (opposed + 1 / (strength + 1))
     return products.assign(strength=strength)

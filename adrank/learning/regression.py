@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.runtime import cached
+from adrank.runtime import cached, materialize
 
 # The inverse of each family's link function.
 _MEANS = {
@@ -19,6 +19,8 @@ _MEANS = {
 # Linear terms are held within this distance of 0, so that every prediction is finite and a
 # probability is never exactly 0 or 1.
 _LINEAR_LIMIT = 30.0
+# Examples are pooled on a grid of this width. Features are logarithms, flags or shares.
+_GRID_STEP = 0.25
 
 
 @dataclass(frozen=True)
@@ -32,18 +34,17 @@ class Regression:
     weight: str = "1"
 
     def fit(self, examples: DataFrame, model_folder: str) -> None:
-        """Fit the model and save it under its name.
+        """Fit the model to all examples and save it under its name.
 
         Two faint neutral examples act as a prior, so that the fit is defined even when there are
         no examples or all have the same label.
         """
-        columns = {**self.features, "label": self.label, "weight": self.weight}
-        rows = examples.selectExpr(*(f"double({sql}) AS {name}" for name, sql in columns.items()))
         neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr(
             *(f"0D AS {name}" for name in self.features), "double(id) AS label", "1E-3 AS weight"
         )
+        rows = self._pooled(examples).unionByName(neutral)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        vectors = assembler.transform(rows.union(neutral)).select("features", "label", "weight")
+        vectors = assembler.transform(rows).select("features", "label", "weight")
         estimator = GeneralizedLinearRegression(
             family=self.family, weightCol="weight", regParam=1e-4, tol=1e-3
         )
@@ -57,3 +58,16 @@ class Regression:
         linear = F.expr(" + ".join(f"{w}D * ({sql})" for w, sql in weighted)) + model.intercept
         held = F.greatest(F.least(linear, F.lit(_LINEAR_LIMIT)), F.lit(-_LINEAR_LIMIT))
         return _MEANS[self.family](held)
+
+    def _pooled(self, examples: DataFrame) -> DataFrame:
+        """Replace the examples around each grid point by their weighted mean and total weight.
+
+        The examples are thus read once, and the iterations of the fit run over the grid alone.
+        """
+        values = {**self.features, "label": self.label}
+        columns = {**values, "weight": self.weight}
+        rows = examples.selectExpr(*(f"double({sql}) AS {name}" for name, sql in columns.items()))
+        points = [F.expr(f"rint({name} / {_GRID_STEP}D)") for name in self.features]
+        means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in values]
+        pooled = rows.groupBy(*points).agg(*means, F.expr("sum(weight) AS weight"))
+        return materialize(pooled.select(*columns))

@@ -10,21 +10,21 @@ import math
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.learning import reciprocals
 from adrank.models import TOP_VIEWS
 from adrank.operators.rankings import distinct_entries, of_model
-from adrank.operators.skew import with_group_totals
+from adrank.operators.skew import join_summary, window_by, with_group_totals
 from adrank.runtime import materialize
 from adrank.schemas import LIST, PRODUCT
 
 # Tasks receive the module with their function, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(reciprocals)
 
-# The most list entries of one advertiser that are solved inside a single task.
-ENTRIES_PER_TASK = 100_000
+# The most list entries of one advertiser that are solved inside a single task, in about 100 MB.
+ENTRIES_PER_TASK = 1_000_000
 
 
 def consensus_strength(
@@ -55,7 +55,7 @@ def _standings(rankings: DataFrame) -> DataFrame:
     The window runs over a list's distinct view counts, which are few however long the list.
     """
     entries = distinct_entries(of_model(rankings, TOP_VIEWS))
-    whole = Window.partitionBy(*LIST)
+    whole = window_by(*LIST)
     up_to = F.sum("tied").over(whole.orderBy("views"))
     levels = (
         entries.groupBy(*LIST, "views")
@@ -64,7 +64,7 @@ def _standings(rankings: DataFrame) -> DataFrame:
         .withColumn("points", up_to - (F.col("tied") + 1) / 2)
     )
     return (
-        entries.join(levels, [*LIST, "views"])
+        join_summary(entries, levels, [*LIST, "views"])
         .groupBy(*PRODUCT)
         .agg(
             F.expr("sum(matches) + 1 AS match_count"),
@@ -87,7 +87,9 @@ def _solve_across_tasks(products: DataFrame, iterations: int) -> DataFrame:
     """The same iterations as joins. A list is reduced to one sum per quadrature node."""
     for _ in range(iterations):
         weakest, strongest = products.agg(F.min("strength"), F.max("strength")).first()
-        nodes, weights = reciprocals.quadrature(2 * weakest, 2 * strongest)
+        # A range of whole powers of 100 rarely changes, so the generated code can be reused.
+        low, high = math.floor(math.log(2 * weakest, 100)), math.ceil(math.log(2 * strongest, 100))
+        nodes, weights = reciprocals.quadrature(100.0**low, 100.0**high)
         terms = {f"sum_{index}": f"exp(-strength * {node}D)" for index, node in enumerate(nodes)}
         list_sums = [
             F.expr(f"{weight}D * sum({term}) AS {name}")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.scores import rounded
 from adrank.learning.regression import Regression
 from adrank.models import LIST_LENGTH
 from adrank.operators.rankings import union_all
@@ -58,7 +59,7 @@ def suggest_products(
         join_summary(evidence, market, ["product_id"]).where("carriers > carried")
     )
     CARRY_MODEL.fit(examples, model_folder)
-    score = F.round(CARRY_MODEL.prediction(model_folder), 12).alias("score")
+    score = rounded(CARRY_MODEL.prediction(model_folder), 12).alias("score")
     scored = examples.where("carried = 0").select(*PRODUCT, "peer_count", score)
     return top_k(scored, ["advertiser_id"], "score", k)
 

@@ -72,6 +72,14 @@ def catalogs(events: DataFrame, advertisers: DataFrame) -> DataFrame:
     return keep_active(dated(events.where(has_ids())).select(*PRODUCT).distinct(), advertisers)
 
 
+def gather_products(counts: DataFrame) -> DataFrame:
+    """Put each product's cells next to each other, before they are copied to other days.
+
+    The copies can then be summed where they are made, and are never shuffled.
+    """
+    return counts.repartition(*PRODUCT).sortWithinPartitions("product_id", "advertiser_id")
+
+
 def ctr_scores(ad_counts: DataFrame) -> DataFrame:
     """Add ``ctr`` to the rows with an impression. Products with only clicks have no rate."""
     return ad_counts.where("impressions > 0").withColumn("ctr", click_rate())

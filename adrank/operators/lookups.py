@@ -15,7 +15,7 @@ from adrank.functions.values import metric, resolve_model
 from adrank.models import HISTORY_DAYS, model_named
 from adrank.operators.events import between_days, dated, previous_day
 from adrank.operators.rankings import complete, distinct_entries, of_model, union_all
-from adrank.operators.skew import join_summary
+from adrank.operators.skew import join_summary, window_by
 from adrank.schemas import LIST, MODEL_CELL, MODEL_LIST, PRODUCT
 
 RECOMMENDATION_COLUMNS = ["advertiser_id", "model", "product_id", "ctr", "views", "date"]
@@ -93,7 +93,7 @@ def answer_with_fallback(requests: DataFrame, rankings: DataFrame) -> DataFrame:
     timeline = union_all(
         [wanted.select(*MODEL_LIST), complete(rankings).selectExpr(*MODEL_LIST, "date AS listed")]
     ).distinct()
-    so_far = Window.partitionBy("model", "advertiser_id").orderBy("date")
+    so_far = window_by("model", "advertiser_id").orderBy("date")
     latest = (
         timeline.withColumn("list_date", F.max("listed").over(so_far))
         .where("listed IS NULL")

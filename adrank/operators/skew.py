@@ -11,6 +11,14 @@ _PUSHED_DOWN_K = 1000
 _SHARDS = 4096
 
 
+def window_by(*keys: Column | str) -> WindowSpec:
+    """A window over groups whose keys are given from coarse to fine.
+
+    Spark sorts fast only on the first key, so the finest goes first.
+    """
+    return Window.partitionBy(*reversed(keys))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -21,7 +29,7 @@ def join_summary(
     shares its partitioning. Joining on the keys' hash as well gives the join one of its own.
     """
     hashed = {"key_hash": F.xxhash64(*keys)}
-    joined = rows.withColumns(hashed).join(summary.withColumns(hashed), [*keys, *hashed], how)
+    joined = rows.withColumns(hashed).join(summary.withColumns(hashed), [*hashed, *keys], how)
     return joined.drop(*hashed)
 
 
@@ -77,7 +85,7 @@ def top_k(
     order = [F.desc(score), F.asc(tie_break)]
 
     def cut(candidates: DataFrame, *groups: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        place = F.row_number().over(window_by(*groups).orderBy(*order))
         return candidates.withColumn(rank, place).where(f"{rank} <= {k}")
 
     if k > _PUSHED_DOWN_K:

@@ -16,11 +16,11 @@ from adrank.sources.csv_files import read_csv
 from adrank.sources.event_store import EventStore
 
 _LOAD = "initial"
-_WEEKLY_LOAD = """
-    CASE WHEN logged_at >= TIMESTAMP_NTZ '2024-05-15' THEN 3
-         WHEN logged_at >= TIMESTAMP_NTZ '2024-05-08' THEN 2
-         ELSE 1 END
-"""
+_WEEKLY_LOADS = {
+    1: "logged_at IS NULL OR logged_at < '2024-05-08'",
+    2: "logged_at >= '2024-05-08' AND logged_at < '2024-05-15'",
+    3: "logged_at >= '2024-05-15'",
+}
 
 
 def scan_ads_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def merge_daily_counts(spark: SparkSession, data_dir: str, output: str | None =
     counts = DailyCounts(spark, data.path("daily_counts"))
 
     def events_of(load: int) -> EventLogs:
-        return data.logs.map(lambda events: events.where(f"{_WEEKLY_LOAD} = {load}"))
+        return data.logs.map(lambda events: events.where(_WEEKLY_LOADS[load]))
 
     for load in (1, 2, 2, 3):
         counts.merge(load, events_of(load))

@@ -43,7 +43,7 @@ class EventStore:
         if not self.exists():
             # A file without rows keeps the columns, so that an empty shelf can be read too.
             shelved.drop("shelf").limit(0).write.mode("overwrite").parquet(self._schema_folder)
-        partition_writer(shelved, "shelf", "date", "load").parquet(self.path)
+        partition_writer(shelved, "shelf", "date", "load", order=()).parquet(self.path)
 
     def exists(self) -> bool:
         """Whether any load, even one without rows, has given the store its columns."""

@@ -50,15 +50,17 @@ def day_folder(day: date | None) -> str:
     return f"date={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
+def partition_writer(
+    rows: DataFrame, *partitions: str, order: Sequence[str] = ("advertiser_id",)
+) -> DataFrameWriter:
     """A writer that replaces just the partitions that have rows.
 
     Rebalancing splits large partitions and merges small ones, so files come out evenly sized.
-    Sorting by advertiser lets a lookup skip the row groups of all others.
+    The default ``order`` lets a lookup skip the row groups of all other advertisers.
     """
     return (
         rows.hint("rebalance", *partitions)
-        .sortWithinPartitions(*partitions, "advertiser_id")
+        .sortWithinPartitions(*partitions, *order)
         .write.partitionBy(*partitions)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -46,7 +46,7 @@ class LiveRanking:
         """Add a batch to the counts and rank its lists again. A replayed batch counts once."""
         arrived = count_events(self.model, events, self.advertisers)
         with cached(arrived.withColumn("batch", F.lit(batch))) as numbered:
-            partition_writer(numbered, "date", "batch").parquet(self._counts.path)
+            partition_writer(numbered, "date", "batch", order=()).parquet(self._counts.path)
             touched = materialize(numbered.select(*LIST).distinct())
         days = days_of(touched)
         counts, stored = self._counts.read(days), self._lists.read(days)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adrank.functions import dates, draws
-from adrank.functions.csv_text import split_fields, split_lines
+from adrank.functions.csv_text import split_fields, split_lines, without_line_end
 from adrank.functions.scores import wilson_lower_bound
 from adrank.functions.values import parse_number, resolve_model
 from tests.rows import table
@@ -78,7 +78,11 @@ def test_very_long_lines_are_split_whole(spark):
 
 
 def test_lines_lose_only_their_ends_and_the_byte_order_mark(spark):
-    assert evaluate(spark, split_lines, ["\ufeffa\r\n\r\n b\rc \n\nd\r"]) == [["a", " b\rc ", "d"]]
+    def lines(body):
+        return F.array_remove(F.transform(split_lines(body), without_line_end), "")
+
+    assert evaluate(spark, lines, ["\ufeffa\r\n\r\n b\rc \n\nd\r"]) == [["a", " b\rc ", "d"]]
+    assert evaluate(spark, split_lines, ["\ufeff\r\n\n\rheader"]) == [["\rheader"]]
 
 
 def test_wilson_bound_equals_the_textbook_formula(spark):
