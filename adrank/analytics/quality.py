@@ -1,4 +1,4 @@
-"""Checks of the logs and the serving tables."""
+"""Checks of the logs, the serving tables and the answers given from them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from adrank.operators.events import (
     keep_active,
     parse_dates,
 )
+from adrank.operators.lookups import ENDPOINTS, request_outcomes
 from adrank.operators.rankings import complete, union_all
 from adrank.operators.skew import join_summary
 from adrank.runtime import materialize
@@ -178,3 +179,27 @@ def publication_gaps(rankings: DataFrame, advertisers: DataFrame) -> DataFrame:
         .withColumn("day_count", F.expr("datediff(last_date, first_date) + 1"))
         .where("day_count > 0")
     )
+
+
+def service_levels(requests: DataFrame, rankings: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """Per day and endpoint, the requests that were answered and why the others were not.
+
+    A request is ``missed`` if its advertiser is active but has no rows, which publishing can fix.
+    Invalid requests and unknown advertisers are the caller's fault, and do not lower the
+    ``availability``.
+    """
+    known = requests.where(F.col("endpoint").isin(*ENDPOINTS))
+    day = F.col("requested_at").cast("date").alias("request_day")
+    outcomes = request_outcomes(known, rankings).groupBy(day, "endpoint", "advertiser_id", "status")
+    causes = {
+        "answered": "status = 200",
+        "invalid": "status = 400",
+        "unknown_advertiser": "status = 404 AND NOT listed",
+        "missed": "status = 404 AND listed",
+    }
+    return (
+        flag_listed(outcomes.count(), advertisers)
+        .groupBy("request_day", "endpoint")
+        .agg(*(F.expr(f"sum(IF({test}, count, 0)) AS {cause}") for cause, test in causes.items()))
+        .withColumn("availability", F.expr("try_divide(answered, answered + missed)"))
+    )

@@ -31,8 +31,8 @@ from adrank.sources.serving import RankingStore, ServingTables
 
 logger = logging.getLogger(__name__)
 
-EXIT_NOT_FOUND = 1
 EXIT_BAD_INPUT = 2
+EXIT_NOT_FOUND = 3
 
 _DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
@@ -113,7 +113,9 @@ def _build_parser() -> ArgumentParser:
     query = add("query", _query, "data", "output")
     query.add_argument("plan", choices=all_plans(), metavar="NAME")
     query.formatter_class = RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}: {plan.__doc__}" for name, plan in all_plans().items())
+    query.epilog = "\n".join(
+        f"{name}: {plan.__doc__.splitlines()[0]}" for name, plan in all_plans().items()
+    )
     return parser
 
 
@@ -193,10 +195,11 @@ def _stats(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query. Its result is stored under --output, or else previewed."""
     plan = all_plans()[args.plan]
+    output = f"{args.output}/{args.plan}" if args.output else None
     writes_tables = "output" in inspect.signature(plan).parameters
-    rows = plan(spark, args.data, output=args.output) if writes_tables else plan(spark, args.data)
-    if args.output:
-        rows.write.mode("overwrite").parquet(f"{args.output}/results/{args.plan}")
+    rows = plan(spark, args.data, output=output) if writes_tables else plan(spark, args.data)
+    if output:
+        rows.write.mode("overwrite").parquet(f"{output}/result")
     else:
         rows.show()
 

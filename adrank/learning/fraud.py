@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.scores import click_rate
 from adrank.learning.regression import Regression
-from adrank.operators.skew import join_summary, window_by
+from adrank.models import LIST_LENGTH
+from adrank.operators.skew import join_summary, top_k, window_by
 from adrank.runtime import materialize
-from adrank.schemas import CELL, PRODUCT
+from adrank.schemas import CELL, LIST, PRODUCT
 
 # Real clicks follow impressions at the product's usual rate, and lead to views of the product.
 NORMAL_CLICKS = Regression(
@@ -26,7 +28,7 @@ _PRIOR_WEIGHT = 30
 
 
 def score_clicks(traffic: DataFrame, model_folder: str, threshold: float = 4.0) -> DataFrame:
-    """Give every clicked cell its ``expected_clicks`` and a ``fraud_score``.
+    """Give every cell its ``expected_clicks`` and a ``fraud_score``.
 
     The score is how many standard deviations the clicks lie above expectation. A cell is
     ``suspicious`` from ``threshold`` on, and its ``valid_clicks`` fall back to the expectation.
@@ -37,8 +39,7 @@ def score_clicks(traffic: DataFrame, model_folder: str, threshold: float = 4.0)
     rough = F.expr("greatest(impressions, 1) * usual_rate")
     NORMAL_CLICKS.fit(cells.where(_excess(F.col("clicks"), rough) < threshold), model_folder)
     return (
-        cells.where("clicks > 0")
-        .withColumn("expected_clicks", NORMAL_CLICKS.prediction(model_folder))
+        cells.withColumn("expected_clicks", NORMAL_CLICKS.prediction(model_folder))
         .withColumn("fraud_score", _excess(F.col("clicks"), F.col("expected_clicks")))
         .withColumn("suspicious", F.col("fraud_score") >= threshold)
         .withColumn("valid_clicks", F.expr("IF(suspicious, bigint(rint(expected_clicks)), clicks)"))
@@ -46,6 +47,13 @@ def score_clicks(traffic: DataFrame, model_folder: str, threshold: float = 4.0)
     )
 
 
+def screened_top_ctr(traffic: DataFrame, model_folder: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Daily lists by the rate of valid clicks, so that a burst cannot buy a product its place."""
+    scored = score_clicks(traffic, model_folder).where("impressions > 0")
+    counts = scored.select(*CELL, "impressions", "clicks", "valid_clicks")
+    return top_k(counts.withColumn("ctr", click_rate("valid_clicks")), LIST, "ctr", k)
+
+
 def _with_usual_rate(traffic: DataFrame) -> DataFrame:
     """Add the product's rate on its other days, shrunk towards its advertiser's rate.
 

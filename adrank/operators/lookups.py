@@ -18,6 +18,7 @@ from adrank.operators.rankings import complete, distinct_entries, of_model, unio
 from adrank.operators.skew import join_summary, window_by
 from adrank.schemas import LIST, MODEL_CELL, MODEL_LIST, PRODUCT
 
+ENDPOINTS = ("recommendations", "history", "stats")
 RECOMMENDATION_COLUMNS = ["advertiser_id", "model", "product_id", "ctr", "views", "date"]
 HISTORY_COLUMNS = ["advertiser_id", "product_id", "ctr", "views", "date"]
 
@@ -123,15 +124,13 @@ def response_status(is_invalid: Column, has_rows: Column) -> Column:
 
 
 def request_outcomes(requests: DataFrame, rankings: DataFrame) -> DataFrame:
-    """The ``status`` and ``row_count`` of every request's answer, without building the answers."""
+    """Add the ``status`` and ``row_count`` of each request's answer, without building it."""
     is_lookup, is_history = F.expr("endpoint = 'recommendations'"), F.expr("endpoint = 'history'")
     kind = F.when(is_lookup, resolve_model(F.col("model"))).when(is_history, "history")
     day = F.when(is_history, days_before("requested_at", HISTORY_DAYS)).otherwise(
         days_before("requested_at", 1)
     )
-    keyed = requests.select(
-        "request_id", "endpoint", "advertiser_id", kind.alias("kind"), day.alias("date")
-    )
+    keyed = requests.withColumns({"kind": kind, "date": day})
     list_sizes = (
         dated(rankings)
         .groupBy(F.col("model").alias("kind"), *LIST)
@@ -146,7 +145,7 @@ def request_outcomes(requests: DataFrame, rankings: DataFrame) -> DataFrame:
         "row_count", F.expr("IF(endpoint = 'stats', 1, coalesce(row_count, 0))")
     )
     status = response_status(is_lookup & F.col("kind").isNull(), F.expr("row_count > 0"))
-    return sized.select("request_id", status.alias("status"), "row_count")
+    return sized.select(*requests.columns, status.alias("status"), "row_count")
 
 
 def product_exposure(requests: DataFrame, rankings: DataFrame) -> DataFrame:

@@ -13,20 +13,13 @@ EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
 
 def record_json() -> Column:
-    """A ranking row as a JSON object. Nulls are written out, and so is a non-finite rate."""
-    record = F.struct(
-        "advertiser_id",
-        "model",
-        "product_id",
-        finite_or_null(F.col("ctr")).alias(TOP_CTR.metric_header),
-        "views",
-        format_day(F.col("date")).alias("date"),
-    )
+    """A ranking row as a JSON object. Nulls are written out, and a non-finite rate is null."""
+    record = _record(F.col("product_id"), finite_or_null(F.col("ctr")), F.col("views"))
     return F.to_json(record, EXPLICIT_NULLS)
 
 
 def list_responses(rankings: DataFrame) -> DataFrame:
-    """One JSON array per stored list, best product first, with its ``record_count``.
+    """Each stored list as a ``body`` of records, best product first, with its ``record_count``.
 
     A group is one response, so it is never larger than the row that it becomes.
     """
@@ -39,12 +32,26 @@ def list_responses(rankings: DataFrame) -> DataFrame:
         F.bitwise_not("views").alias("views_order"),
         F.col("product_id").isNull().alias("no_product"),
         "product_id",
-        record_json().alias("json"),
     )
+
+    def record(entry: Column) -> Column:
+        return _record(entry.product_id, -entry.ctr_order, F.bitwise_not(entry.views_order))
+
     return (
         dated(rankings)
         .where("advertiser_id IS NOT NULL")
         .groupBy(*MODEL_LIST)
-        .agg(F.expr("count(*) AS record_count"), F.sort_array(F.collect_list(sortable)).alias("r"))
-        .selectExpr(*MODEL_LIST, "record_count", "'[' || array_join(r.json, ',') || ']' AS body")
+        .agg(F.expr("count(*) AS record_count"), F.collect_list(sortable).alias("body"))
+        .withColumn("body", F.transform(F.sort_array("body"), record))
+    )
+
+
+def _record(product_id: Column, ctr: Column, views: Column) -> Column:
+    return F.struct(
+        "advertiser_id",
+        "model",
+        product_id.alias("product_id"),
+        ctr.alias(TOP_CTR.metric_header),
+        views.alias("views"),
+        format_day(F.col("date")).alias("date"),
     )

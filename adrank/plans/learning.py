@@ -113,4 +113,10 @@ def suggest_new_products(
 def detect_click_fraud(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every clicked product and day, scored for clicks beyond what normal behaviour explains."""
     data = Dataset(spark, data_dir, output)
-    return fraud.score_clicks(data.traffic(), data.path("models"))
+    return fraud.score_clicks(data.traffic(), data.path("models")).where("clicks > 0")
+
+
+def screened_top_ctr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Daily lists by click-through rate, after discounting the clicks that look invalid."""
+    data = Dataset(spark, data_dir, output)
+    return fraud.screened_top_ctr(data.traffic(), data.path("models"))

@@ -36,7 +36,8 @@ def serve_stats(spark: SparkSession, data_dir: str, output: str | None = None) -
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and the number of rows of every request's answer."""
     data = Dataset(spark, data_dir)
-    return lookups.request_outcomes(data.requests, data.published)
+    outcomes = lookups.request_outcomes(data.requests, data.published)
+    return outcomes.select("request_id", "status", "row_count")
 
 
 def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

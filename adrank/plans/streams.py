@@ -17,6 +17,8 @@ from adrank.streaming.requests import Responder
 from adrank.streaming.staging import stage_stream
 from adrank.streaming.windows import ClickBursts, SlidingCtr
 
+_EVENTS_PER_STATE_PARTITION = 250_000
+
 
 def stream_stage_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage both logs by day as they arrive, and count each advertiser's staged rows."""
@@ -29,7 +31,7 @@ def stream_stage_events(spark: SparkSession, data_dir: str, output: str | None =
         def consume(events: DataFrame) -> None:
             stage_stream(events, logs.advertisers, store, f"{folder}/checkpoints/{log}")
 
-        replay([logs.log(log)], "logged_at", consume)
+        replay([logs.log(log)], consume, data.path(f"replay/{log}"))
         return store.accepted()
 
     staged = union_logs(*concurrently(spark, stage, LOGS)).groupBy("log", *LIST)
@@ -40,7 +42,7 @@ def stream_top_ctr(spark: SparkSession, data_dir: str, output: str | None = None
     """Keep every day's lists by click-through rate current while ad events arrive."""
     data = Dataset(spark, data_dir, output)
     job = LiveRanking(TOP_CTR, data.advertisers, data.path(TOP_CTR.table))
-    replay([data.table(ADS_VIEWS)], "logged_at", job.consume)
+    replay([data.table(ADS_VIEWS)], job.consume, data.path("replay"))
     return job.lists().drop("list_rank")
 
 
@@ -48,7 +50,7 @@ def stream_top_views(spark: SparkSession, data_dir: str, output: str | None = No
     """Keep every day's lists by views current while views arrive, and log each change."""
     data = Dataset(spark, data_dir, output)
     job = LiveRanking(TOP_VIEWS, data.advertisers, data.path(TOP_VIEWS.table), log_changes=True)
-    replay([data.table(PRODUCT_VIEWS)], "logged_at", job.consume)
+    replay([data.table(PRODUCT_VIEWS)], job.consume, data.path("replay"))
     return job.lists()
 
 
@@ -56,7 +58,7 @@ def stream_close_days(spark: SparkSession, data_dir: str, output: str | None = N
     """Close each day's ad totals at two in the morning, and divert the events that come later."""
     data = Dataset(spark, data_dir, output)
     job = DayClosing(data.advertisers, data.path("days"))
-    replay([data.table(ADS_VIEWS)], "logged_at", job.consume)
+    replay([data.table(ADS_VIEWS)], job.consume, data.path("replay"))
     job.finish()
     return job.summary()
 
@@ -64,16 +66,18 @@ def stream_close_days(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_sliding_ctr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each advertiser's click-through rate over 24 hours, every six hours."""
     data = Dataset(spark, data_dir, output)
-    job = SlidingCtr(data.advertisers, data.path("windows"))
-    replay([data.table(ADS_VIEWS)], "logged_at", job.consume)
+    ads = data.table(ADS_VIEWS)
+    job = SlidingCtr(data.advertisers, data.path("windows"), _state_partitions(ads))
+    replay([ads], job.consume, data.path("replay"))
     return job.snapshot()
 
 
 def stream_click_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert for each rapid burst of clicks on a product."""
     data = Dataset(spark, data_dir, output)
-    job = ClickBursts(data.advertisers, data.path("alerts"))
-    replay([data.table(ADS_VIEWS)], "logged_at", job.consume)
+    ads = data.table(ADS_VIEWS)
+    job = ClickBursts(data.advertisers, data.path("alerts"), _state_partitions(ads))
+    replay([ads], job.consume, data.path("replay"))
     return job.snapshot()
 
 
@@ -83,7 +87,7 @@ def stream_click_landings(
     """The share of each day's clicks that a view of the product follows within five minutes."""
     data = Dataset(spark, data_dir, output)
     job = ClickLandings(data.advertisers, data.path("landings"))
-    replay([data.table(log) for log in LOGS], "logged_at", job.consume)
+    replay([data.table(log) for log in LOGS], job.consume, data.path("replay"))
     job.finish()
     return job.summary()
 
@@ -94,5 +98,11 @@ def stream_answer_requests(
     """Answer recommendation requests as they arrive, and summarise each response."""
     data = Dataset(spark, data_dir, output)
     job = Responder(data.published, data.path("answers"))
-    replay([data.requests], "requested_at", job.consume)
+    replay([data.requests], job.consume, data.path("replay"), "requested_at")
     return job.summary()
+
+
+def _state_partitions(events: DataFrame) -> int:
+    """Spark cannot merge small partitions of streaming state, so a small log starts with few."""
+    most = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(events.count() // _EVENTS_PER_STATE_PARTITION + 1, most)

@@ -43,6 +43,12 @@ def publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.publication_gaps(data.published, data.advertisers)
 
 
+def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's requests per endpoint: those answered, and why the others were not."""
+    data = Dataset(spark, data_dir)
+    return quality.service_levels(data.requests, data.published, data.advertisers)
+
+
 def reconcile_published_rankings(
     spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN, last_run: date = AS_OF
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adrank.models import MODELS, Model
 from adrank.operators.rankings import of_model, union_rankings
 from adrank.runtime import concurrently
+from adrank.sources import storage
 
 
 @dataclass(frozen=True)
@@ -27,32 +28,46 @@ class CatalogTables:
         return f"{self.database}.{model.table}"
 
     def create(self) -> None:
-        """Create the database and both tables unless they exist. Their rows are kept."""
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+        """Create the database and both tables unless they exist. Stored rows are kept."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_at(self.location)}")
         for model in MODELS:
-            self.spark.sql(
-                f"""
-                CREATE TABLE IF NOT EXISTS {self.name(model)} (
-                    advertiser_id STRING,
-                    product_id STRING,
-                    {model.metric} {model.metric_type},
-                    date DATE
-                ) USING parquet PARTITIONED BY (date)
-                """
-            )
+            if not self.spark.catalog.tableExists(self.name(model)):
+                self._create_table(model)
 
-    def append(self, rankings: DataFrame) -> None:
-        """Add dated rankings to their models' tables."""
+    def load(self, rankings: DataFrame) -> None:
+        """Store dated rankings in place of the days on which they have rows."""
 
         def insert(model: Model) -> None:
             table = self.name(model)
             rows = of_model(rankings, model).select(*self.spark.table(table).columns)
             ordered = rows.hint("rebalance", "date").sortWithinPartitions("date", "advertiser_id")
-            ordered.write.insertInto(table)
+            ordered.write.insertInto(table, overwrite=True)
 
         concurrently(self.spark, insert, MODELS)
 
     def read(self) -> DataFrame:
         """The rows of both tables."""
         return union_rankings({model: self.spark.table(self.name(model)) for model in MODELS})
+
+    def _create_table(self, model: Model) -> None:
+        folder = f"{self.location}/{model.table}"
+        storage.make_folder(self.spark, folder)
+        self.spark.sql(
+            f"""
+            CREATE TABLE IF NOT EXISTS {self.name(model)} (
+                advertiser_id STRING,
+                product_id STRING,
+                {model.metric} {model.metric_type},
+                date DATE
+            )
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            PARTITIONED BY (date) {_at(folder)}
+            """
+        )
+        # Without a lasting metastore, the files outlive the table that knew them.
+        self.spark.catalog.recoverPartitions(self.name(model))
+
+
+def _at(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -18,6 +18,8 @@ DIALECT = {
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# A file with line breaks in its fields is read by a single task, so none may grow large.
+_ROWS_PER_FILE = 250_000
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -31,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of CSV files. Without rows it holds just the header."""
-    rows.write.mode("overwrite").options(**DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 @dataclass(frozen=True)

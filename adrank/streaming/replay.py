@@ -6,37 +6,45 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.runtime import concurrently, scratch_folder
+from adrank.runtime import concurrently
 from adrank.sources import storage
+from adrank.sources.ledger import Ledger
 from adrank.streaming.runner import read_arrivals
 
 
 def replay(
-    tables: Sequence[DataFrame], time_column: str, consume: Callable[..., None], waves: int = 3
+    tables: Sequence[DataFrame],
+    consume: Callable[..., None],
+    folder: str,
+    time_column: str = "logged_at",
+    waves: int = 3,
 ) -> None:
     """Deliver all rows unchanged in ``waves``, calling ``consume`` with the streams after each.
 
     Every wave covers one span of ``time_column``, the same for all tables; rows without a time
-    come first. The job stops after each wave and resumes from its checkpoint for the next.
+    come first. The job stops after each wave and resumes from its checkpoint for the next. A
+    second replay through the same ``folder`` delivers nothing twice.
     """
     spark = tables[0].sparkSession
-    folder = scratch_folder(spark, "replay")
-    spans = _time_spans(tables[0], time_column, waves)
+    spans, consumed = _time_spans(tables[0], time_column, waves), Ledger(spark, f"{folder}/done")
+    pending = [wave for wave in range(len(spans)) if str(wave) not in consumed]
 
     def prepare(part: tuple[int, int]) -> None:
         table, wave = part
-        tables[table].where(spans[wave]).write.parquet(f"{folder}/waiting/{table}/{wave}")
-
-    concurrently(spark, prepare, product(range(len(tables)), range(len(spans))))
-    streams = []
-    for table, rows in enumerate(tables):
-        storage.make_folder(spark, f"{folder}/inbox/{table}")
-        streams.append(read_arrivals(spark, f"{folder}/inbox/{table}", rows.schema))
-    for wave in range(len(spans)):
-        for table in range(len(tables)):
-            files = f"{table}/{wave}"
-            storage.move(spark, f"{folder}/waiting/{files}", f"{folder}/inbox/{files}")
-        consume(*streams)
+        writer = tables[table].where(spans[wave]).write.mode("overwrite")
+        writer.parquet(f"{folder}/waiting/{table}/{wave}")
+
+    def deliver(table: int, wave: int) -> DataFrame:
+        inbox = f"{folder}/inbox/{table}"
+        if not storage.exists(spark, f"{inbox}/{wave}"):
+            storage.make_folder(spark, inbox)
+            storage.move(spark, f"{folder}/waiting/{table}/{wave}", f"{inbox}/{wave}")
+        return read_arrivals(spark, inbox, tables[table].schema)
+
+    concurrently(spark, prepare, product(range(len(tables)), pending))
+    for wave in pending:
+        consume(*(deliver(table, wave) for table in range(len(tables))))
+        consumed.add(str(wave))
 
 
 def _time_spans(rows: DataFrame, column: str, count: int) -> list[str]:

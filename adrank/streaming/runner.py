@@ -1,12 +1,13 @@
 """Starting streams, and tables that a replayed batch cannot fill twice."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from adrank.runtime import session_settings
 from adrank.sources import storage
 from adrank.sources.parquet import read_or_empty, store
 
@@ -19,21 +20,31 @@ def read_arrivals(
     return reader.parquet(inbox)
 
 
-def drain_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append each new row of a stream to a Parquet table exactly once."""
-    _drain(stream.writeStream.format("parquet").option("path", path), checkpoint)
+def drain_to_files(
+    stream: DataFrame, path: str, checkpoint: str, settings: Mapping[str, str] | None = None
+) -> None:
+    """Append each new row of a stream to a Parquet table exactly once.
+
+    A stream copies its session when it starts, so ``settings`` apply to this stream alone.
+    """
+    with session_settings(stream.sparkSession, settings or {}):
+        query = _start(stream.writeStream.format("parquet").option("path", path), checkpoint)
+    _finish(query)
 
 
 def drain_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
     """Hand each new batch and its number to ``handle``. After a stop, the last may come again."""
-    _drain(stream.writeStream.foreachBatch(handle), checkpoint)
+    _finish(_start(stream.writeStream.foreachBatch(handle), checkpoint))
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Resume from the checkpoint, to process everything that has arrived."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Resume from the checkpoint, process everything that has arrived, and stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _finish(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

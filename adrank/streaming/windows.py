@@ -12,7 +12,6 @@ from adrank.functions.scores import click_rate
 from adrank.functions.values import has_ids
 from adrank.operators.counts import ad_totals
 from adrank.operators.events import CLICK, is_counted_type, keep_active, of_type
-from adrank.runtime import session_setting
 from adrank.schemas import PRODUCT
 from adrank.sources.parquet import read_or_empty, store
 from adrank.streaming.runner import drain_to_files
@@ -26,11 +25,13 @@ class WindowedJob(ABC):
     """Writes each window once, when the watermark passes it, and then forgets it.
 
     The log must come in order of ``logged_at``, give or take ``disorder``. The active list is
-    applied to the windows, so events are aggregated before anything is shuffled.
+    applied to the windows, so events are aggregated before anything is shuffled. The first run
+    fixes ``state_partitions``, by default at the session's number of shuffle partitions.
     """
 
     advertisers: DataFrame
     path: str
+    state_partitions: int | None = None
     disorder: str = "10 minutes"
 
     schema: ClassVar[str]
@@ -43,8 +44,10 @@ class WindowedJob(ABC):
             .withWatermark("instant", self.disorder)
         )
         results = self._present(keep_active(self._aggregate(events), self.advertisers))
-        with session_setting(ads_views.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-            drain_to_files(results, f"{self.path}/finished", f"{self.path}/checkpoint")
+        settings = {_MERGE_BEFORE_SHUFFLE: "true"}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        drain_to_files(results, f"{self.path}/finished", f"{self.path}/checkpoint", settings)
 
     def finished(self) -> DataFrame:
         """The windows that can no longer change."""

@@ -9,8 +9,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from adrank import TOP_CTR
 from adrank.learning import ctr_prediction, fraud, ranker, segments, suggestions, view_forecast
 from adrank.operators.counts import TRAFFIC
+from adrank.operators.rankings import rank_counts
 from adrank.plans import learning
 from adrank.plans.dataset import Dataset
 from adrank.runtime import materialize
@@ -184,8 +186,9 @@ def test_suggestions_are_known_products_that_the_advertiser_lacks(spark, odd_dir
     assert {product for _, product in found} <= {product for _, product in carried}
 
 
-def test_added_clicks_are_found_and_popular_products_are_not_accused(spark, tmp_path):
-    # The traffic and the invalid clicks are made up for the test.
+@pytest.fixture(scope="module")
+def attack(spark):
+    """Traffic, and the cells of it to which clicks were added. Both are made up for the tests."""
     random, rows, attacked = np.random.default_rng(8), [], set()
     for number in range(400):
         rate, size = random.beta(2, 12), random.integers(5, 300)
@@ -198,11 +201,29 @@ def test_added_clicks_are_found_and_popular_products_are_not_accused(spark, tmp_
                 attacked.add(cell)
                 clicks += 20 + 2 * clicks
             rows.append((*cell, impressions, clicks, views))
-    scored = fraud.score_clicks(table(spark, TRAFFIC_SCHEMA, rows), str(tmp_path))
-    accused = set(bag(scored.where("suspicious"), *CELL))
+    return table(spark, TRAFFIC_SCHEMA, rows), attacked
+
+
+def test_added_clicks_are_found_and_popular_products_are_not_accused(attack, tmp_path):
+    traffic, attacked = attack
+    accused = set(bag(fraud.score_clicks(traffic, str(tmp_path)).where("suspicious"), *CELL))
     assert len(accused & attacked) >= 0.9 * max(len(accused), len(attacked))
 
 
+def test_screening_takes_away_most_first_places_won_by_added_clicks(attack, tmp_path):
+    traffic, attacked = attack
+    unscreened = set(bag(rank_counts(TOP_CTR, traffic, k=1), *CELL))
+    screened = set(bag(fraud.screened_top_ctr(traffic, str(tmp_path), k=1), *CELL))
+    assert len(screened & attacked) < 0.2 * len(unscreened & attacked)
+
+
+def test_screened_lists_are_as_long_as_the_plain_ones_and_add_no_clicks(spark, odd_dir):
+    found = learning.screened_top_ctr(spark, odd_dir).toArrow().to_pandas()
+    places = sql_rows("SELECT date, advertiser_id, list_rank FROM ctr_lists", odd_dir)
+    assert rows_of(found, *LIST, "list_rank") == sorted(places)
+    assert (found.ctr <= found.clicks / found.impressions).all()
+
+
 def test_every_clicked_cell_gets_a_finite_fraud_score(spark, odd_dir):
     found = learning.detect_click_fraud(spark, odd_dir).toArrow().to_pandas()
     assert rows_of(found, *CELL, "clicks") == sorted(sql_rows("FROM clicked", odd_dir))

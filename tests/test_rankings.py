@@ -8,7 +8,7 @@ from adrank import TOP_CTR
 from adrank.operators.events import EventLogs, prepare_events
 from adrank.operators.rankings import rank_events, rank_logs
 from adrank.plans.dataset import Dataset
-from adrank.runtime import session_setting
+from adrank.runtime import session_settings
 from adrank.schemas import MissingColumnError
 from tests.rows import ADS, advertisers, bag, logs_of, may, plan_of, rated, stored, table, viewed
 
@@ -87,7 +87,7 @@ def test_a_ranking_reads_four_columns_and_cuts_lists_before_their_shuffle(spark,
 
 def test_an_active_list_too_large_to_broadcast_is_joined_to_counts_not_events(spark, odd_dir):
     logs = Dataset(spark, odd_dir).logs
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(rank_events(TOP_CTR, logs.ads_views, logs.advertisers).drop("date"))
     assert "Broadcast" not in plan
     assert plan.index("LeftSemi") < plan.index("partial_count")
@@ -95,6 +95,6 @@ def test_an_active_list_too_large_to_broadcast_is_joined_to_counts_not_events(sp
 
 def test_the_day_filter_reaches_the_scan(spark, odd_dir):
     logs = Dataset(spark, odd_dir).logs
-    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(prepare_events(logs.ads_views, logs.advertisers, may(6)))
     assert "GreaterThanOrEqual(date,2024-05-05), LessThanOrEqual(date,2024-05-05)" in plan

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from adrank.plans.dataset import Dataset
-from adrank.runtime import cached, concurrently, materialize, scratch_folder, session_setting
+from adrank.runtime import cached, concurrently, materialize, scratch_folder, session_settings
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
@@ -44,6 +44,6 @@ def test_a_callers_cache_is_left_in_place(spark):
 def test_a_setting_is_restored_after_a_failure(spark):
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    with pytest.raises(KeyError), session_setting(spark, key, "77"):
+    with pytest.raises(KeyError), session_settings(spark, {key: "77"}):
         raise KeyError
     assert spark.conf.get(key) == before

@@ -99,7 +99,10 @@ def test_exported_responses_parse_back_to_the_stored_lists_in_order(spark, odd_d
         assert records == sorted(expected[key], key=best_first)
         assert response["record_count"] == len(records)
         assert all(list(record) == MEMBERS for record in records)
-    assert data_files(tmp_path, "exports/responses/model=topctr/date=2024-05-05")
+    (file,) = data_files(tmp_path, "exports/responses/model=topctr/date=2024-05-05")
+    for line in map(json.loads, file.read_text("utf-8").splitlines()):
+        stored_list = expected["topctr", "2024-05-05", line["advertiser_id"]]
+        assert line["body"] == sorted(stored_list, key=best_first)
 
 
 def test_each_stored_row_parses_back_from_its_json(spark, odd_dir):

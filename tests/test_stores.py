@@ -115,7 +115,7 @@ def test_names_that_could_leave_their_folder_are_refused(spark, tmp_path, name):
 def test_catalog_tables_are_typed_stored_by_day_and_readable_by_name(spark, tmp_path):
     catalog = CatalogTables(spark, "rankings_by_name", str(tmp_path))
     catalog.create()
-    catalog.append(rankings(spark, NEW))
+    catalog.load(rankings(spark, NEW))
     catalog.create()
     views = spark.table("rankings_by_name.top_views")
     assert views.dtypes[2:] == [("views", "bigint"), ("date", "date")]
@@ -125,6 +125,14 @@ def test_catalog_tables_are_typed_stored_by_day_and_readable_by_name(spark, tmp_
         CatalogTables(spark, "two words", str(tmp_path))
 
 
+def test_new_catalog_tables_find_earlier_files_and_a_load_keeps_other_days(spark, tmp_path):
+    for database, rows in {"first_session": OLD, "second_session": NEW}.items():
+        catalog = CatalogTables(spark, database, str(tmp_path))
+        catalog.create()
+        catalog.load(rankings(spark, rows))
+    assert stored(catalog.read()) == Counter([*NEW, OLD[1]])
+
+
 def test_csv_ids_stay_text(spark, tmp_path):
     (tmp_path / "ids.csv").write_text('product_id,n\n0042,1\nNA,1\n" a,""b"" ",1\n,1\n')
     ids = bag(read_csv(spark, str(tmp_path)), "product_id")

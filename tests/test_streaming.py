@@ -4,6 +4,7 @@ import pytest
 
 from adrank import TOP_CTR, TOP_VIEWS
 from adrank.sources.event_store import EventStore
+from adrank.sources.ledger import Ledger
 from adrank.sources.parquet import DayTable
 from adrank.streaming.closing import DayClosing
 from adrank.streaming.landings import ClickLandings
@@ -51,14 +52,18 @@ def event(kind, product="p", logged_at=None, day="2024-05-01"):
     return "A", product, kind, day, logged_at
 
 
-def test_a_replay_delivers_every_row_once_and_in_order_of_time(spark, path):
+def test_a_replay_delivers_every_row_once_and_in_order_of_time(spark, path, tmp_path):
     moments = [None, *(at(day, "12:00") for day in (1, 1, 2, 3, 4, 7))]
     batches = []
 
     def consume(stream):
         drain_batches(stream, lambda rows, _: batches.append(bag(rows, "day(logged_at)")), path)
 
-    replay([table(spark, EVENTS, [event("click", "p", m) for m in moments])], "logged_at", consume)
+    events = table(spark, EVENTS, [event("click", "p", moment) for moment in moments])
+    with failing(Ledger, "add"):
+        replay([events], consume, str(tmp_path / "replay"))
+    for _ in range(2):
+        replay([events], consume, str(tmp_path / "replay"))
     assert batches == [{(None,): 1, (1,): 2, (2,): 1}, {(3,): 1, (4,): 1}, {(7,): 1}]
 
 
