@@ -37,21 +37,21 @@ class Archive:
         return read_or_empty(self.spark, f"{self.path}/rows", _ARCHIVE_SCHEMA)
 
     def take(
-        self, tables: ServingTables, run: str, judge: Callable[[DataFrame], DataFrame]
+        self, tables: ServingTables, run: str, classify: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Move here the rows to which ``judge`` gives an ``outcome`` other than ``kept``.
+        """Move here the rows to which ``classify`` gives an ``outcome`` other than ``kept``.
 
-        ``judge`` may leave out whole days that lose nothing. Rows are archived before they leave
+        ``classify`` may leave out whole days that lose nothing. Rows are archived before they leave
         the tables, and only the days that lose rows are rewritten. A stopped ``run`` is finished
         by the next call; a finished one is not repeated.
         """
 
-        def move(name: str, judged: DataFrame) -> None:
-            leaving = judged.where(f"outcome != '{KEPT}'")
+        def move(name: str, outcomes: DataFrame) -> None:
+            leaving = outcomes.where(f"outcome != '{KEPT}'")
             leaving.write.mode("overwrite").parquet(f"{self.path}/rows/run={name}")
-            tables.replace(judged.where(f"outcome = '{KEPT}'"), days_by_model(leaving))
+            tables.replace(outcomes.where(f"outcome = '{KEPT}'"), days_by_model(leaving))
 
-        run_once(self.spark, f"{self.path}/journal", run, lambda: judge(tables.read()), move)
+        run_once(self.spark, f"{self.path}/journal", run, lambda: classify(tables.read()), move)
 
 
 def purge(
@@ -72,11 +72,11 @@ def purge(
         .otherwise(KEPT)
     )
 
-    def judge(stored: DataFrame) -> DataFrame:
-        judged = flag_listed(stored, advertisers).withColumn("outcome", outcome).drop("listed")
-        return on_days(judged, days_by_model(judged.where(f"outcome != '{KEPT}'")))
+    def classify(stored: DataFrame) -> DataFrame:
+        outcomes = flag_listed(stored, advertisers).withColumn("outcome", outcome).drop("listed")
+        return on_days(outcomes, days_by_model(outcomes.where(f"outcome != '{KEPT}'")))
 
-    archive.take(tables, f"purge-{as_of}", judge)
+    archive.take(tables, f"purge-{as_of}", classify)
 
 
 def repair(tables: ServingTables, archive: Archive, run: str, k: int = LIST_LENGTH) -> None:
@@ -86,7 +86,7 @@ def repair(tables: ServingTables, archive: Archive, run: str, k: int = LIST_LENG
     lack an id, a finite metric or a real day are archived too.
     """
 
-    def judge(stored: DataFrame) -> DataFrame:
+    def classify(stored: DataFrame) -> DataFrame:
         # Survivors are matched by row id, so that many copies of one row never meet in one task.
         rows = with_row_ids(stored)
         # A list has only one of the two metrics, so the pair orders it by that one.
@@ -95,4 +95,4 @@ def repair(tables: ServingTables, archive: Archive, run: str, k: int = LIST_LENG
         kept = top_k(products, MODEL_LIST, "metric", k).selectExpr("row_id", f"'{KEPT}' AS outcome")
         return rows.join(kept, "row_id", "left").fillna({"outcome": "removed"}).drop("row_id")
 
-    archive.take(tables, run, judge)
+    archive.take(tables, run, classify)

@@ -22,19 +22,31 @@ from adrank.sources.serving import on_days
 
 
 def daily_ctr_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impressions, clicks and click-through rate of every advertised product and day."""
+    """Impressions, clicks and click-through rate of every advertised product and day.
+
+    These are the figures behind the ``topctr`` lists, before the cut at 20, and show why a product
+    was or was not listed. Only active advertisers' products with an impression appear.
+    """
     return ctr_scores(Dataset(spark, data_dir).ad_counts())
 
 
 def daily_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views of every active advertiser's product on every day."""
+    """The views of every active advertiser's product on every day.
+
+    These are the figures behind the ``topviews`` lists, before the cut at 20. A view counts on its
+    ``date``, however late it was logged.
+    """
     return Dataset(spark, data_dir).view_counts()
 
 
 def stage_daily_events(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Stage one day of both logs as dated CSV, for active advertisers, and read it back."""
+    """Stage one day of both logs as dated CSV, for active advertisers, and read it back.
+
+    This is the first step of a run, and spares the later ones the whole logs. Events keep all their
+    columns and repeats; CSV turns empty text into null.
+    """
     data = Dataset(spark, data_dir, output)
     files, logs = daily.DailyFiles(spark, data.path("daily")), data.logs
 
@@ -50,28 +62,43 @@ def stage_daily_events(
 def daily_top_ctr(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Export one day's lists by click-through rate as CSV, and read them back."""
+    """Export one day's lists by click-through rate as CSV, and read them back.
+
+    The lists are ranked from the staged day. In the files, each advertiser's products stand
+    together, best first; ``list_rank`` is that place.
+    """
     return _exported_ranking(Dataset(spark, data_dir, output), TOP_CTR, run_date)
 
 
 def daily_top_views(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Export one day's lists by views as CSV, and read them back."""
+    """Export one day's lists by views as CSV, and read them back.
+
+    The lists are ranked from the staged day. In the files, each advertiser's products stand
+    together, best first; ``list_rank`` is that place.
+    """
     return _exported_ranking(Dataset(spark, data_dir, output), TOP_VIEWS, run_date)
 
 
 def daily_run(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Run one day from raw CSV to the serving tables, replacing the stored day."""
+    """Run one day from raw CSV to the serving tables, replacing the stored day.
+
+    The inputs are copied to CSV, the form in which they arrive, and the serving tables start as the
+    published ones. Returns the day's rows as readers then find them.
+    """
     return _run_from_csv(Dataset(spark, data_dir, output), run_date, append=False)
 
 
 def run_daily(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Run one day from raw CSV to the serving tables, appending to the stored day."""
+    """Run one day from raw CSV to the serving tables, appending to the stored day.
+
+    This suits tables that other writers fill too. Returns the day's old and new rows together.
+    """
     return _run_from_csv(Dataset(spark, data_dir, output), run_date, append=True)
 
 
@@ -82,7 +109,10 @@ def backfill_rankings(
     first_run: date = FIRST_RUN,
     last_run: date = LAST_RUN,
 ) -> DataFrame:
-    """Fill new serving tables with both rankings for a range of run dates."""
+    """Fill new serving tables with both rankings for a range of run dates.
+
+    The rows equal those of one run per day, but each log is scanned only once. Returns both tables.
+    """
     data = Dataset(spark, data_dir, output)
     tables = data.serving_tables()
     backfills.backfill(data.logs, tables, first_run, last_run)
@@ -110,7 +140,11 @@ def catch_up_missing_days(
     first_run: date = FIRST_RUN,
     last_run: date = LAST_RUN,
 ) -> DataFrame:
-    """Publish the days that each serving table lacks, and return the added rows."""
+    """Publish the days that each serving table lacks, and return the added rows.
+
+    This heals outages without knowing when they were. A day with any stored row counts as present
+    and is left alone.
+    """
     data = Dataset(spark, data_dir, output)
     tables = data.serving_copy()
     added = backfills.catch_up(data.logs, tables, first_run, last_run)
@@ -118,7 +152,11 @@ def catch_up_missing_days(
 
 
 def resume_stopped_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stop a backfill halfway, resume it, and report which attempt finished each day."""
+    """Stop a backfill halfway, resume it, and report which attempt finished each day.
+
+    This is a recovery drill: the second attempt knows nothing but the stored progress. Every model
+    and day has a row, with the size and metric total of what was published for it.
+    """
     data = Dataset(spark, data_dir, output)
     tables, progress = data.serving_tables(), backfills.Progress(spark, data.path("progress"))
     halfway = {TOP_CTR: date(2024, 5, 11), TOP_VIEWS: date(2024, 5, 10)}

@@ -12,27 +12,43 @@ from adrank.sources.parquet import store
 def approx_distinct_products(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each advertiser's distinct viewed products by week and overall, from daily sketches."""
+    """Each advertiser's distinct viewed products by week and overall, from daily sketches.
+
+    Distinct counts do not add up, but the stored sketches merge, so any span of days can be
+    estimated without the log. The standard error is under 1%.
+    """
     data = Dataset(spark, data_dir, output)
     daily = sketches.catalog_sketches(data.table(PRODUCT_VIEWS), data.advertisers)
     return sketches.distinct_products(store(daily, data.path("catalog_sketches")))
 
 
 def approx_top_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's most viewed products of all time, with bounded state per advertiser."""
+    """Each advertiser's most viewed products of all time, with bounded state per advertiser.
+
+    Each estimate lies within a 1,000th of the advertiser's ``total_views``, however large its
+    catalog.
+    """
     data = Dataset(spark, data_dir)
     return sketches.frequent_products(data.table(PRODUCT_VIEWS), data.advertisers)
 
 
 def approx_ctr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's percentiles of the products' click-through rates."""
+    """Each day's percentiles of the products' click-through rates.
+
+    They show drift and help to choose thresholds, without sorting a day's rates. Each estimate is a
+    rate that occurred.
+    """
     return sketches.ctr_quantiles(ctr_scores(Dataset(spark, data_dir).ad_counts()))
 
 
 def approx_ad_view_overlap(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each day's products advertised, viewed and both, from one stored sketch per log and day."""
+    """Each day's products advertised, viewed and both, from one stored sketch per log and day.
+
+    A small overlap means that ads and visitors' interest go to different products. The sketches
+    spare a join of the two logs.
+    """
     data = Dataset(spark, data_dir, output)
     daily = sketches.product_set_sketches(data.logs)
     return sketches.ad_view_overlap(store(daily, data.path("product_set_sketches")))

@@ -40,7 +40,12 @@ def scan_advertisers(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def ingest_ads_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the delivered ad-event files, and return every line with its status."""
+    """Store the delivered ad-event files, and return every line with its status.
+
+    Senders differ in column order and care, so each file is read by its own header. Lines that are
+    ``ok`` go to a table by day; those with a ``bad_header``, a ``bad_date`` or ``malformed`` go to
+    quarantine.
+    """
     data = Dataset(spark, data_dir, output)
     store = EventStore(spark, data.path(ADS_VIEWS))
     ingest.ingest_files(ADS_VIEWS, data.delivery(ADS_VIEWS), store, _LOAD)
@@ -50,7 +55,11 @@ def ingest_ads_views(spark: SparkSession, data_dir: str, output: str | None = No
 def ingest_product_views(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the delivered product-view files twice over, and return each accepted line once."""
+    """Load the delivered product-view files twice over, and return each accepted line once.
+
+    A scheduler may repeat a load at any time. The job remembers the files that it has taken, so the
+    second load adds nothing.
+    """
     data = Dataset(spark, data_dir, output)
     files, store = data.delivery(PRODUCT_VIEWS), EventStore(spark, data.path(PRODUCT_VIEWS))
     for _ in range(2):
@@ -61,7 +70,11 @@ def ingest_product_views(
 def refresh_advertiser_list(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replace the active list with the delivered one, and report who joined, left or stayed."""
+    """Replace the active list with the delivered one, and report who joined, left or stayed.
+
+    The list decides whose traffic is ranked, so its changes explain lists that appear or vanish.
+    One row per id on either list.
+    """
     data = Dataset(spark, data_dir, output)
     stored = ingest.AdvertiserList(spark, data.path(ADVERTISERS))
     stored.create(data.advertisers)
@@ -69,7 +82,11 @@ def refresh_advertiser_list(
 
 
 def validate_event_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split both logs into clean and quarantined rows, and count the verdicts per arrival day."""
+    """Split both logs into clean and quarantined rows, and count the verdicts per arrival day.
+
+    Rankings skip unusable rows silently; this shows how many there are and when a sender broke.
+    ``repeated_rows`` counts those that equal an earlier row in every column.
+    """
     data = Dataset(spark, data_dir, output)
     logs, folder = data.logs, data.path("validated")
 
@@ -82,7 +99,11 @@ def validate_event_logs(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def archive_event_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store both logs as Parquet by day, and profile each day; the quarantine has no date."""
+    """Store both logs as Parquet by day, and profile each day; the quarantine has no date.
+
+    A run over the archive opens one day instead of the whole log. No row is dropped, so each log's
+    ``row_count`` values add up to its size.
+    """
     data = Dataset(spark, data_dir, output)
     return union_logs(*(day_profile(store.read()) for store in _archived(data, data.logs)))
 
@@ -104,7 +125,11 @@ def read_daily_partition(
 
 
 def merge_daily_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge three weekly loads into a table of daily counts; the second is delivered twice."""
+    """Merge three weekly loads into a table of daily counts; the second is delivered twice.
+
+    Late events add to old days without a rescan of the logs, and the repeated load counts once.
+    ``first_load`` and ``last_load`` tell which loads touched a row.
+    """
     data = Dataset(spark, data_dir, output)
     counts = DailyCounts(spark, data.path("daily_counts"))
 

@@ -30,28 +30,47 @@ LAST_SCORED = date(2024, 5, 21)
 
 
 def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's click-through rate, shrunk towards a prior fitted to all products."""
+    """Each product's click-through rate, shrunk towards a prior fitted to all products.
+
+    This gives rarely shown products a usable rate. The prior is a beta distribution, and clicks are
+    capped at impressions.
+    """
     return prior.smoothed_ctr(Dataset(spark, data_dir).ad_counts(by=PRODUCT))
 
 
 def exploring_top_ctr(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Daily lists drawn at random by each product's chance of being the best."""
+    """Daily lists drawn at random by each product's chance of being the best.
+
+    A product that is never listed never gets to prove itself. Lists are ordered by ``sampled_ctr``,
+    a draw around ``posterior_ctr``; the same ``seed`` repeats them.
+    """
     return exploration.exploring_top_ctr(Dataset(spark, data_dir).ad_counts(), seed)
 
 
 def day_adjusted_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's click-through rate without the effect of the days on which it was shown."""
+    """Each product's click-through rate without the effect of the days on which it was shown.
+
+    A product that ran only on a good weekend then compares fairly with one that ran all week.
+    """
     return day_effects.day_adjusted_ctr(Dataset(spark, data_dir).ad_counts())
 
 
 def consensus_product_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One strength per product from all of its advertiser's stored view lists."""
+    """One strength per product from all of its advertiser's stored view lists.
+
+    The lists hold different products, so their places cannot be averaged. Instead, every two
+    products of a list count as a match that the more viewed one wins.
+    """
     lists = label(Dataset(spark, data_dir).table("published_views"), TOP_VIEWS)
     return strength.consensus_strength(lists)
 
 
 def model_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much better one model's products are clicked the next day, with a 95% interval."""
+    """How much better one model's products are clicked the next day, with a 95% interval.
+
+    An interval that spans 0 gives no reason to prefer either. The one row's ``lift`` is the rate of
+    ``topctr`` minus that of ``topviews``.
+    """
     return lift.lift_interval(Dataset(spark, data_dir).traffic())
 
 
@@ -62,7 +81,11 @@ def predict_next_day_ctr(
     first: date = FIRST_SCORED,
     last: date = LAST_SCORED,
 ) -> DataFrame:
-    """Each shown product's click-through rate, predicted from the days before."""
+    """Each shown product's click-through rate, predicted from the days before.
+
+    The model learns before ``first`` and scores the days up to ``last``, new products included. Its
+    report compares the log loss with that of one constant rate.
+    """
     data = Dataset(spark, data_dir, output)
     predictions = ctr_prediction.predict_ctr(data.traffic(), first, last, data.path("models"))
     ctr_prediction.log_losses(predictions).write.mode("overwrite").json(data.path("report"))
@@ -72,7 +95,11 @@ def predict_next_day_ctr(
 def forecast_product_views(
     spark: SparkSession, data_dir: str, output: str | None = None, first: date = FIRST_SCORED
 ) -> DataFrame:
-    """Every known product's daily views, forecast for the week from ``first``."""
+    """Every known product's daily views, forecast for the week from ``first``.
+
+    It lets advertisers plan ahead, and uses no view from that week. Its report compares the error
+    with that of forecasting 0 and of repeating the last day.
+    """
     data, origin = Dataset(spark, data_dir, output), data_day(first)
     forecasts = view_forecast.forecast_views(data.view_counts(), origin, data.path("models"))
     view_forecast.forecast_errors(forecasts).write.mode("overwrite").json(data.path("report"))
@@ -86,7 +113,11 @@ def learned_top_products(
     first: date = FIRST_SCORED,
     last: date = LAST_SCORED,
 ) -> DataFrame:
-    """Publish daily lists of the products that a learnt model expects to be clicked most."""
+    """Publish daily lists of the products that a learnt model expects to be clicked most.
+
+    Unlike the two plain models, it weighs two weeks of both logs. ``clicks`` is what each listed
+    product then got, for judging the lists.
+    """
     data = Dataset(spark, data_dir, output)
     traffic = data.traffic(any_type=True)
     lists = ranker.learned_top_products(traffic, first, last, data.path("models"))
@@ -96,7 +127,11 @@ def learned_top_products(
 
 
 def segment_advertisers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Five segments of advertisers by traffic, catalog size and click-through rate."""
+    """Five segments of advertisers by traffic, catalog size and click-through rate.
+
+    Advertisers of one segment can share settings and be compared with each other. The segments'
+    numbers mean nothing by themselves.
+    """
     data = Dataset(spark, data_dir, output)
     return segments.segment_advertisers(data.traffic(by=PRODUCT), data.path("models"))
 
@@ -104,19 +139,31 @@ def segment_advertisers(spark: SparkSession, data_dir: str, output: str | None =
 def suggest_new_products(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The products that each advertiser does not carry yet but most likely should."""
+    """The products that each advertiser does not carry yet but most likely should.
+
+    It learns from the catalogs, views and clicks of all advertisers. ``peer_count`` is the number
+    of the advertiser's close peers that carry the product.
+    """
     data = Dataset(spark, data_dir, output)
     catalogs = data.traffic(by=PRODUCT, any_type=True)
     return suggestions.suggest_products(catalogs, data.path("models"))
 
 
 def detect_click_fraud(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every clicked product and day, scored for clicks beyond what normal behaviour explains."""
+    """Every clicked product and day, scored for clicks beyond what normal behaviour explains.
+
+    Real clicks follow impressions and lead to views. ``fraud_score`` is the excess in standard
+    deviations, and ``valid_clicks`` is what a ranking should count.
+    """
     data = Dataset(spark, data_dir, output)
     return fraud.score_clicks(data.traffic(), data.path("models")).where("clicks > 0")
 
 
 def screened_top_ctr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Daily lists by click-through rate, after discounting the clicks that look invalid."""
+    """Daily lists by click-through rate, after discounting the clicks that look invalid.
+
+    A burst of clicks can otherwise buy a product the first place. ``ctr`` is ``valid_clicks`` over
+    impressions.
+    """
     data = Dataset(spark, data_dir, output)
     return fraud.screened_top_ctr(data.traffic(), data.path("models"))

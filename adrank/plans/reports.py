@@ -14,89 +14,156 @@ from adrank.schemas import ADS_VIEWS, LOGS, PRODUCT_VIEWS
 
 
 def trailing_week_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lists by the click-through rate of the last seven days."""
+    """Daily lists by the click-through rate of the last seven days.
+
+    One day gives most products too few impressions for a steady rate. There is a list for each day
+    on which the advertiser showed an ad.
+    """
     return alternatives.trailing_top_ctr(Dataset(spark, data_dir).ad_counts())
 
 
 def decayed_top_views(spark: SparkSession, data_dir: str, run_date: date = LAST_RUN) -> DataFrame:
-    """Lists by all views so far, with a half-life of one week."""
+    """Lists by all views so far, with a half-life of one week.
+
+    These follow lasting popularity and still let a new product rise. There is one list per
+    advertiser, from the days before ``run_date``.
+    """
     return alternatives.decayed_top_views(Dataset(spark, data_dir).view_counts(), run_date)
 
 
 def confident_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lists by the lower confidence bound of the click-through rate."""
+    """Daily lists by the lower confidence bound of the click-through rate.
+
+    A rate from few impressions is marked down, so that a lucky click counts for less. ``score`` is
+    the lower end of the 95% Wilson interval.
+    """
     return alternatives.confident_top_ctr(Dataset(spark, data_dir).ad_counts())
 
 
 def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lists that fuse both models by reciprocal rank."""
+    """Daily lists that fuse both models by reciprocal rank.
+
+    A product that is both clicked and viewed comes first, although rates and counts share no scale.
+    ``ctr_rank`` and ``views_rank`` are null where a model did not list it.
+    """
     return alternatives.blend(rank_logs(Dataset(spark, data_dir).logs))
 
 
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lists of the products whose views rose most against the week before."""
+    """Daily lists of the products whose views rose most against the week before.
+
+    They catch launches and spikes before these reach the most viewed. Only products with a
+    ``growth`` above 1 are listed.
+    """
     return alternatives.trending(Dataset(spark, data_dir).view_counts())
 
 
 def global_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's most viewed products across all active advertisers."""
+    """Each day's most viewed products across all active advertisers.
+
+    It counts the logs, since the stored lists miss a product that is 21st everywhere. The lead
+    advertiser is the one with most of its views.
+    """
     return alternatives.global_top_products(Dataset(spark, data_dir).view_counts())
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the two models' stored lists agree, in products and in order."""
+    """How far the two models' stored lists agree, in products and in order.
+
+    If they always agreed, one model would do. Per day and advertiser, it gives their overlap and
+    the pairs of shared products that they order alike or oppositely.
+    """
     return stability.model_agreement(Dataset(spark, data_dir).published)
 
 
 def ranking_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each stored list differs from its advertiser's previous one."""
+    """How much each stored list differs from its advertiser's previous one.
+
+    High turnover means that a model follows noise. It is 0 for the same products in any order and 1
+    when none stayed.
+    """
     return stability.turnover(Dataset(spark, data_dir).published)
 
 
 def ranking_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each product stays in the stored lists without a break."""
+    """How long each product stays in the stored lists without a break.
+
+    It tells fixtures from one-day wonders. One row per model, advertiser and product; a day without
+    any list breaks a streak too.
+    """
     return stability.streaks(Dataset(spark, data_dir).published)
 
 
 def next_day_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the next day's clicks and views that each model's lists caught."""
+    """The share of the next day's clicks and views that each model's lists caught.
+
+    A list is served the day after its data, so that day is its fair test. One row per model and day
+    of the lists.
+    """
     return evaluation.backtest(Dataset(spark, data_dir).traffic())
 
 
 def next_day_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the order of every list matches the next day's views."""
+    """How well the order of every list matches the next day's views.
+
+    The measure is the normalised discounted cumulative gain: 1 for the best possible list, and null
+    if the advertiser had no views that day.
+    """
     return evaluation.ndcg(Dataset(spark, data_dir).traffic())
 
 
 def list_depth_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each day's views that shorter and longer lists would cover."""
+    """The share of each day's views that shorter and longer lists would cover.
+
+    It shows what the cut at 20 costs. One row per day and ``depth``, where ``cut_lists`` counts the
+    advertisers with more products than that.
+    """
     return evaluation.depth_coverage(Dataset(spark, data_dir).view_counts())
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's impressions, clicks and views, and its shares of its advertiser's."""
+    """Each product's impressions, clicks and views, and its shares of its advertiser's.
+
+    A gap between the two shares marks a product that is advertised too much or too little.
+    """
     return traffic.product_funnel(Dataset(spark, data_dir).logs)
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic by advertiser and week, with subtotals and a grand total."""
+    """Traffic by advertiser and week, with subtotals and a grand total.
+
+    ``grain`` names the level of each row. Rates are pooled over a row's events, and a product
+    counts once per row however many advertisers carry it.
+    """
     return traffic.rollup(Dataset(spark, data_dir).logs)
 
 
 def ctr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which an advertiser's clicks depart sharply from the week before."""
+    """The days on which an advertiser's clicks depart sharply from the week before.
+
+    Broken tracking and click attacks show up here first. A day is reported if its clicks lie more
+    than three standard deviations from those expected.
+    """
     data = Dataset(spark, data_dir)
     return traffic.ctr_anomalies(data.table(ADS_VIEWS), data.advertisers)
 
 
 def advertiser_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of advertisers that chains of shared products link."""
+    """The groups of advertisers that chains of shared products link.
+
+    Statistics by product id mix the figures of such advertisers. One row per advertiser; a group is
+    named after its smallest member.
+    """
     data = Dataset(spark, data_dir)
     events = union_logs(*(data.table(log) for log in LOGS))
     return network.advertiser_groups(catalogs(events, data.advertisers))
 
 
 def similar_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's nearest peers by the overlap of their viewed products."""
+    """Each advertiser's nearest peers by the overlap of their viewed products.
+
+    Peers serve as a benchmark and as a source of products to suggest. Up to 20 are ranked by exact
+    Jaccard similarity, among those that share a product.
+    """
     data = Dataset(spark, data_dir)
     return nearest_peers(catalogs(data.table(PRODUCT_VIEWS), data.advertisers))

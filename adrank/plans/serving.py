@@ -14,19 +14,31 @@ from adrank.runtime import materialize
 
 
 def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every recommendation request with the stored list of the day before it."""
+    """Answer every recommendation request with the stored list of the day before it.
+
+    One row per request and stored row. ``model`` echoes the caller's spelling; a request for an
+    unknown model or a missing list has no rows.
+    """
     data = Dataset(spark, data_dir)
     return lookups.answer_recommendations(data.requests, data.published)
 
 
 def serve_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every history request with its advertiser's recent rows of both models."""
+    """Answer every history request with its advertiser's recent rows of both models.
+
+    One row per request and stored row dated eight days before the request or later. A product that
+    both models list appears twice.
+    """
     data = Dataset(spark, data_dir)
     return lookups.answer_history(data.requests, data.published)
 
 
 def serve_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the four summary statistics as one JSON document, and return its entries."""
+    """Write the four summary statistics as one JSON document, and return its entries.
+
+    They are the product with the largest single view count, the product with the best mean rate,
+    the day with most views, and each day's mean rate. The smallest key wins a tie.
+    """
     data = Dataset(spark, data_dir, output)
     entries = materialize(stat_entries(data.published))
     export_stats(entries, data.path("exports"))
@@ -34,20 +46,32 @@ def serve_stats(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status and the number of rows of every request's answer."""
+    """The status and the number of rows of every request's answer.
+
+    This shows how the service fared without building its answers: 400 for an unknown model, 404 for
+    an unknown endpoint or an answer without rows, otherwise 200.
+    """
     data = Dataset(spark, data_dir)
     outcomes = lookups.request_outcomes(data.requests, data.published)
     return outcomes.select("request_id", "status", "row_count")
 
 
 def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every recommendation request with the latest list before its day."""
+    """Answer every recommendation request with the latest list before its day.
+
+    A stale list serves a visitor better than none. One row per request and product, where
+    ``age_days`` is 1 for a list of the day before.
+    """
     data = Dataset(spark, data_dir)
     return lookups.answer_with_fallback(data.requests, data.published)
 
 
 def served_product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each stored product was handed out as a recommendation."""
+    """How often each stored product was handed out as a recommendation.
+
+    Being listed only matters if the list is asked for. One row per model, advertiser and product
+    that some request received.
+    """
     data = Dataset(spark, data_dir)
     return lookups.product_exposure(data.requests, data.published)
 
@@ -55,18 +79,29 @@ def served_product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_recommendations_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export every stored list as a ready JSON response, and read them back."""
+    """Export every stored list as a ready JSON response, and read them back.
+
+    A file server or cache can hand these out as they are. Each ``body`` is an array, best product
+    first, in which nulls are written out.
+    """
     data = Dataset(spark, data_dir, output)
     return export_responses(data.published, data.path("exports"))
 
 
 def published_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published product's largest view count and mean click-through rate."""
+    """Each published product's largest view count and mean click-through rate.
+
+    This is the table from which the summary statistics pick their two winning products. It pools
+    all advertisers and days.
+    """
     return product_stats(Dataset(spark, data_dir).published)
 
 
 def published_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published day's total views and mean click-through rate, newest first."""
+    """Each published day's total views and mean click-through rate, newest first.
+
+    Repeated rows count, so a day that was loaded twice stands out by its doubled views.
+    """
     return day_series(Dataset(spark, data_dir).published)
 
 

@@ -21,7 +21,11 @@ _EVENTS_PER_STATE_PARTITION = 250_000
 
 
 def stream_stage_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stage both logs by day as they arrive, and count each advertiser's staged rows."""
+    """Stage both logs by day as they arrive, and count each advertiser's staged rows.
+
+    A run then finds its day ready instead of scanning the logs. Each event is staged once, however
+    late; those without a real day are quarantined.
+    """
     data = Dataset(spark, data_dir, output)
     logs, folder = data.logs, data.path("staged")
 
@@ -39,7 +43,11 @@ def stream_stage_events(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_top_ctr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every day's lists by click-through rate current while ad events arrive."""
+    """Keep every day's lists by click-through rate current while ad events arrive.
+
+    Lists are then ready at midnight, and late events still correct them. Returns the serving table
+    at the end of the stream.
+    """
     data = Dataset(spark, data_dir, output)
     job = LiveRanking(TOP_CTR, data.advertisers, data.path(TOP_CTR.table))
     replay([data.table(ADS_VIEWS)], job.consume, data.path("replay"))
@@ -47,7 +55,11 @@ def stream_top_ctr(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def stream_top_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every day's lists by views current while views arrive, and log each change."""
+    """Keep every day's lists by views current while views arrive, and log each change.
+
+    A cache can follow the change log instead of reloading whole lists. Returns the serving table at
+    the end of the stream.
+    """
     data = Dataset(spark, data_dir, output)
     job = LiveRanking(TOP_VIEWS, data.advertisers, data.path(TOP_VIEWS.table), log_changes=True)
     replay([data.table(PRODUCT_VIEWS)], job.consume, data.path("replay"))
@@ -55,7 +67,11 @@ def stream_top_views(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def stream_close_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Close each day's ad totals at two in the morning, and divert the events that come later."""
+    """Close each day's ad totals at two in the morning, and divert the events that come later.
+
+    Closed totals never change, so they can be reported or billed. Per day and advertiser,
+    ``late_rows`` tells whether a rerun is worthwhile.
+    """
     data = Dataset(spark, data_dir, output)
     job = DayClosing(data.advertisers, data.path("days"))
     replay([data.table(ADS_VIEWS)], job.consume, data.path("replay"))
@@ -64,7 +80,11 @@ def stream_close_days(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stream_sliding_ctr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each advertiser's click-through rate over 24 hours, every six hours."""
+    """Each advertiser's click-through rate over 24 hours, every six hours.
+
+    A drop shows within hours rather than on the next day. Windows go by ``logged_at``, and those
+    still open at the end are included.
+    """
     data = Dataset(spark, data_dir, output)
     ads = data.table(ADS_VIEWS)
     job = SlidingCtr(data.advertisers, data.path("windows"), _state_partitions(ads))
@@ -73,7 +93,11 @@ def stream_sliding_ctr(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_click_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One alert for each rapid burst of clicks on a product."""
+    """One alert for each rapid burst of clicks on a product.
+
+    A burst can capture a list. It is a run of ten clicks or more, each within a minute of the one
+    before; runs still open at the end are included.
+    """
     data = Dataset(spark, data_dir, output)
     ads = data.table(ADS_VIEWS)
     job = ClickBursts(data.advertisers, data.path("alerts"), _state_partitions(ads))
@@ -84,7 +108,11 @@ def stream_click_bursts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_click_landings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The share of each day's clicks that a view of the product follows within five minutes."""
+    """The share of each day's clicks that a view of the product follows within five minutes.
+
+    Clicks that never land point to broken links or to bots. One row per advertiser and day of
+    ``logged_at``.
+    """
     data = Dataset(spark, data_dir, output)
     job = ClickLandings(data.advertisers, data.path("landings"))
     replay([data.table(log) for log in LOGS], job.consume, data.path("replay"))
@@ -95,7 +123,11 @@ def stream_click_landings(
 def stream_answer_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Answer recommendation requests as they arrive, and summarise each response."""
+    """Answer recommendation requests as they arrive, and summarise each response.
+
+    Each response is written exactly once, across restarts. Returns its status, its number of rows
+    and its best product.
+    """
     data = Dataset(spark, data_dir, output)
     job = Responder(data.published, data.path("answers"))
     replay([data.requests], job.consume, data.path("replay"), "requested_at")

@@ -15,36 +15,60 @@ from adrank.schemas import LOGS, MODEL_CELL, RANKING_COLUMNS
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each day's events are after each further day of waiting."""
+    """How complete each day's events are after each further day of waiting.
+
+    It tells how long to wait before running a day again. One row per log, day and delay, with the
+    share of the day's events that had arrived by then.
+    """
     logs = Dataset(spark, data_dir).logs
     return union_logs(*(quality.arrival_delays(logs.log(log), logs.advertisers) for log in LOGS))
 
 
 def advertiser_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every advertiser id with its presence on the active list, in the logs and in the rankings."""
+    """Every advertiser id with its presence on the active list, in the logs and in the rankings.
+
+    This reveals traffic that is dropped for a misspelt id, active advertisers without traffic, and
+    those that never got a list.
+    """
     data = Dataset(spark, data_dir)
     return quality.advertiser_coverage(data.logs, data.published)
 
 
 def excess_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products and days with more clicks than impressions."""
+    """The products and days with more clicks than impressions.
+
+    They point to lost impressions or invalid clicks, and either head their list or, without any
+    impression, drop out of it unnoticed.
+    """
     return quality.excess_clicks(Dataset(spark, data_dir).ad_counts())
 
 
 def audit_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lists that break a ranking rule, and which rule."""
+    """The stored lists that break a ranking rule, and which rule.
+
+    The tables have no key, so a repeated run or a bad file goes unnoticed. One row per list and
+    ``finding``; sound lists have none.
+    """
     data = Dataset(spark, data_dir)
     return quality.audit_lists(data.published, data.advertisers)
 
 
 def publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days on which an active advertiser had no stored list."""
+    """The stretches of days on which an active advertiser had no stored list.
+
+    Requests for those days failed. One row per model, advertiser and stretch, between the first and
+    the last day of anything published.
+    """
     data = Dataset(spark, data_dir)
     return quality.publication_gaps(data.published, data.advertisers)
 
 
 def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's requests per endpoint: those answered, and why the others were not."""
+    """Each day's requests per endpoint: those answered, and why the others were not.
+
+    It separates callers' mistakes from lists that should have been there, and gives the
+    ``availability`` that publishing is answerable for.
+    """
     data = Dataset(spark, data_dir)
     return quality.service_levels(data.requests, data.published, data.advertisers)
 
@@ -52,14 +76,22 @@ def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_published_rankings(
     spark: SparkSession, data_dir: str, first_run: date = FIRST_RUN, last_run: date = AS_OF
 ) -> DataFrame:
-    """Rank a range of runs again from the logs, and compare with the stored rows."""
+    """Rank a range of runs again from the logs, and compare with the stored rows.
+
+    This checks that what is served follows from the logs. Each product of either side is a
+    ``match``, ``differs``, is ``missing`` from the tables or is ``extra`` in them.
+    """
     data, first, last = Dataset(spark, data_dir), data_day(first_run), data_day(last_run)
     expected = rank_logs(data.logs.between(first, last))
     return quality.reconcile(expected, between_days(data.published, first, last))
 
 
 def restate_late_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish each day as it stood at midnight, then merge in what late events changed."""
+    """Publish each day as it stood at midnight, then merge in what late events changed.
+
+    Only days with a change are rewritten. Returns the inserts, updates and deletes with the old and
+    new metric; a mere change of place is none.
+    """
     data = Dataset(spark, data_dir, output)
     tables = data.serving_tables()
     tables.load(rank_logs(data.logs.map(arrived_by_midnight)))
@@ -74,7 +106,11 @@ def restate_late_days(spark: SparkSession, data_dir: str, output: str | None = N
 def dedupe_serving_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Repair the serving tables after repeated runs, and count the copies merged into each row."""
+    """Repair the serving tables after repeated runs, and count the copies merged into each row.
+
+    Each list is left with its 20 best products, each once and with its greatest metric. All other
+    rows move to an archive.
+    """
     data = Dataset(spark, data_dir, output)
     tables, archive = data.serving_copy(), maintenance.Archive(spark, data.path("archive"))
     maintenance.repair(tables, archive, "repair")
@@ -86,7 +122,11 @@ def dedupe_serving_tables(
 def purge_serving_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Archive the rows that can no longer be served, and return every row with its outcome."""
+    """Archive the rows that can no longer be served, and return every row with its outcome.
+
+    A row is ``kept`` unless it has a ``bad_date``, has ``expired`` from the history window or
+    belongs to an ``inactive`` advertiser. This keeps the serving tables small.
+    """
     data = Dataset(spark, data_dir, output)
     tables, archive = data.serving_copy(), maintenance.Archive(spark, data.path("archive"))
     maintenance.purge(tables, data.advertisers, archive, as_of)
