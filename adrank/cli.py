@@ -10,6 +10,7 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,22 @@ from pyspark.sql import functions as F
 
 from adrank.jobs import backfill, daily, incremental, ingest, maintenance
 from adrank.jobs.publish import RankingDelivery
-from adrank.models import HISTORY_DAYS, LIST_LENGTH, TOP_CTR
+from adrank.models import HISTORY_DAYS, LIST_LENGTH, TOP_CTR, TOP_VIEWS
 from adrank.operators import lookups, stats
 from adrank.operators.responses import EXPLICIT_NULLS
 from adrank.plans import all_plans
-from adrank.schemas import LOGS
+from adrank.schemas import ADS_VIEWS, LOG_SCHEMAS, LOGS, PRODUCT_VIEWS
 from adrank.session import build_session
-from adrank.sources.csv_files import read_csv
 from adrank.sources.deliveries import read_delivery
 from adrank.sources.event_store import EventStore
+from adrank.sources.inputs import Inputs, read_input
 from adrank.sources.jdbc import DatabaseTables
 from adrank.sources.serving import RankingStore, ServingTables
+from adrank.streaming.closing import DayClosing
+from adrank.streaming.landings import ClickLandings
+from adrank.streaming.rankings import LiveRanking
+from adrank.streaming.runner import read_arrivals
+from adrank.streaming.windows import ClickBursts, SlidingCtr
 
 logger = logging.getLogger(__name__)
 
@@ -36,9 +42,9 @@ EXIT_NOT_FOUND = 3
 
 _DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
-    "ads-views": {"required": True, "help": "CSV file or folder of ad events"},
-    "product-views": {"required": True, "help": "CSV file or folder of product views"},
-    "advertisers": {"required": True, "help": "CSV file or folder of active advertisers"},
+    "ads-views": {"required": True, "help": "the ad log: CSV, *.parquet or an event store"},
+    "product-views": {"required": True, "help": "the view log: CSV, *.parquet or an event store"},
+    "advertisers": {"required": True, "help": "the active advertisers: CSV or *.parquet"},
     "multiline": {"action": "store_true", "help": "allow line breaks in quoted CSV fields"},
     "tables": {"required": True, "help": "folder of the serving tables, or a jdbc: URL"},
     "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
@@ -55,7 +61,10 @@ _OPTIONS = {
     "delivery": {"required": True, "help": "folder of delivered CSV files"},
     "rejects": {"required": True, "help": "folder of the table of rejected lines"},
     "log": {"required": True, "choices": LOGS},
-    "events": {"required": True, "help": "folder of the event table"},
+    "source": {"required": True, "help": "the raw log: CSV or *.parquet"},
+    "events": {"required": True, "help": "folder of the event store"},
+    "inbox": {"required": True, "help": "folder with one subfolder of Parquet files per log"},
+    "state": {"required": True, "help": "folder for the streams' results and checkpoints"},
     "journal": {"required": True, "help": "folder in which the job records its changes"},
     "archive": {"required": True, "help": "folder for the removed rows"},
     "advertiser": {"required": True, "help": "an advertiser id"},
@@ -67,6 +76,16 @@ _INPUTS = ("ads-views", "product-views", "advertisers", "multiline", "list-lengt
 _STORE = ("tables", "login")
 _RANGE = ("first-run", "last-run")
 
+# Each streaming job, and the logs that it reads.
+_STREAMS = {
+    "top-ctr": (partial(LiveRanking, TOP_CTR), [ADS_VIEWS]),
+    "top-views": (partial(LiveRanking, TOP_VIEWS, log_changes=True), [PRODUCT_VIEWS]),
+    "close-days": (DayClosing, [ADS_VIEWS]),
+    "sliding-ctr": (SlidingCtr, [ADS_VIEWS]),
+    "bursts": (ClickBursts, [ADS_VIEWS]),
+    "landings": (ClickLandings, [ADS_VIEWS, PRODUCT_VIEWS]),
+}
+
 
 class NotFoundError(LookupError):
     """A lookup matched no stored row."""
@@ -105,6 +124,8 @@ def _build_parser() -> ArgumentParser:
     add("restate", _restate, *_INPUTS, "tables", *_RANGE, "journal", "name")
     add("publish", _publish, *_STORE, "delivery", "name", "rejects", "append")
     add("ingest", _ingest, "log", "delivery", "events", "journal")
+    add("archive", _archive, "log", "source", "multiline", "events", "name")
+    add("stream", _stream, "inbox", "advertisers", "state").add_argument("job", choices=_STREAMS)
     add("purge", _purge, "tables", "advertisers", "archive", "as-of", "days")
     add("repair", _repair, "tables", "archive", "name", "list-length")
     add("recommend", _recommend, *_STORE, "advertiser", "model", "as-of")
@@ -162,9 +183,22 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_new_files(args.log, files, EventStore(spark, args.events), args.journal)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add a raw log to an event store, from which later runs read only their days."""
+    events = read_input(spark, args.source, args.multiline)
+    ingest.archive_log(args.log, events, EventStore(spark, args.events), args.name)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Let a streaming job work off the files that have arrived since it last ran."""
+    make_job, logs = _STREAMS[args.job]
+    job = make_job(read_input(spark, args.advertisers), f"{args.state}/{args.job}")
+    job.consume(*(read_arrivals(spark, f"{args.inbox}/{log}", LOG_SCHEMAS[log]) for log in logs))
+
+
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Archive the stored rows that are too old to serve or whose advertiser has left."""
-    advertisers = read_csv(spark, args.advertisers)
+    advertisers = read_input(spark, args.advertisers)
     archive = maintenance.Archive(spark, args.archive)
     maintenance.purge(_folder_store(spark, args), advertisers, archive, args.as_of, args.days)
 
@@ -204,8 +238,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         rows.show()
 
 
-def _inputs(args: Namespace) -> daily.CsvInputs:
-    return daily.CsvInputs(args.ads_views, args.product_views, args.advertisers, args.multiline)
+def _inputs(args: Namespace) -> Inputs:
+    return Inputs(args.ads_views, args.product_views, args.advertisers, args.multiline)
 
 
 def _store(spark: SparkSession, args: Namespace) -> RankingStore:

@@ -1,4 +1,4 @@
-"""The daily run: raw CSV logs, staged day, exported rankings, serving tables."""
+"""The daily run: raw logs, staged day, exported rankings, serving tables."""
 
 import logging
 from dataclasses import dataclass
@@ -9,31 +9,17 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import data_day
 from adrank.models import LIST_LENGTH, MODELS, Model
-from adrank.operators.events import EventLogs, prepare_events
+from adrank.operators.events import prepare_events
 from adrank.operators.rankings import rank_events, union_rankings
 from adrank.runtime import concurrently
 from adrank.schemas import CELL, LIST, PRODUCT
-from adrank.sources.csv_files import DatedCsv, read_csv
+from adrank.sources.csv_files import DatedCsv
+from adrank.sources.inputs import Inputs
 from adrank.sources.serving import RankingStore
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class CsvInputs:
-    """Where the three raw inputs lie. Each is a CSV file or a folder of them."""
-
-    ads_views: str
-    product_views: str
-    advertisers: str
-    multiline: bool = False
-
-    def read(self, spark: SparkSession) -> EventLogs:
-        """Open the inputs, and raise if one lacks a required column."""
-        paths = [self.ads_views, self.product_views, self.advertisers]
-        return EventLogs(*(read_csv(spark, path, self.multiline) for path in paths))
-
-
 @dataclass(frozen=True)
 class DailyFiles:
     """The dated CSV files that runs leave under one folder. A rerun replaces only its own day."""
@@ -73,7 +59,7 @@ class DailyFiles:
 
 
 def run_daily(
-    inputs: CsvInputs,
+    inputs: Inputs,
     files: DailyFiles,
     tables: RankingStore,
     run_date: date,
@@ -104,5 +90,5 @@ def run_daily(
 
 def _in_file_order(model: Model, lists: DataFrame) -> DataFrame:
     """Keep each list together in one file, best product first."""
-    ordered = lists.repartition(*LIST).sortWithinPartitions(*LIST, "list_rank")
+    ordered = lists.repartition("advertiser_id", "date").sortWithinPartitions(*LIST, "list_rank")
     return ordered.select(*CELL, F.col(model.metric).alias(model.metric_header))

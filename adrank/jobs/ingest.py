@@ -50,7 +50,7 @@ def ingest_files(log: str, files: DataFrame, store: EventStore, load: str) -> No
     """Store the lines of delivered event files. Quarantined lines keep their text."""
     lines = split_dates(deliveries.parse_lines(files, REQUIRED_COLUMNS[log]))
     judged = deliveries.reject(lines, F.col("date").isNull(), BAD_DATE)
-    store.write(judged.withColumn("line", F.when(F.col("verdict") != OK, F.col("line"))), load)
+    store.write(deliveries.drop_accepted_text(judged), load)
 
 
 def ingest_new_files(log: str, files: DataFrame, store: EventStore, journal: str) -> None:

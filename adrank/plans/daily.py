@@ -18,6 +18,7 @@ from adrank.operators.skew import top_k
 from adrank.plans.dataset import FIRST_RUN, LAST_RUN, RUN_DATE, Dataset
 from adrank.runtime import concurrently
 from adrank.schemas import ADVERTISERS, LOGS, PRODUCT, RANKING_COLUMNS
+from adrank.sources.inputs import Inputs
 from adrank.sources.serving import on_days
 
 
@@ -183,5 +184,5 @@ def _run_from_csv(data: Dataset, run_date: date, append: bool) -> DataFrame:
     copies = [data.serving_copy, *(partial(data.csv_copy, name) for name in (*LOGS, ADVERTISERS))]
     tables, *paths = concurrently(data.spark, call, copies)
     files = daily.DailyFiles(data.spark, data.path("daily"))
-    daily.run_daily(daily.CsvInputs(*paths, multiline=True), files, tables, run_date, append=append)
+    daily.run_daily(Inputs(*paths, multiline=True), files, tables, run_date, append=append)
     return previous_day(tables.read(), run_date).select(*RANKING_COLUMNS)

@@ -19,6 +19,13 @@ REQUIRED_COLUMNS = {
     "ranking_files": ("file_name", "body"),
 }
 
+# The columns of the files that the streaming jobs read.
+_ARRIVAL = "date string, logged_at timestamp_ntz, referrer string"
+LOG_SCHEMAS = {
+    ADS_VIEWS: f"advertiser_id string, product_id string, type string, {_ARRIVAL}",
+    PRODUCT_VIEWS: f"advertiser_id string, product_id string, {_ARRIVAL}",
+}
+
 # One product of one advertiser. The same product id can belong to several advertisers.
 PRODUCT = ["advertiser_id", "product_id"]
 # One advertiser on one day: the scope of a ranking.

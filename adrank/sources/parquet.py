@@ -86,6 +86,15 @@ class DayTable:
         folders = [self._folder(day) for day in self._with_folder(days)]
         return read_folders(self.spark, self.path, folders, self.schema)
 
+    def days_with(self, subfolder: str) -> list[date]:
+        """The days that have a subfolder of this name."""
+        return [
+            date.fromisoformat(folder.removeprefix("date="))
+            for folder in storage.child_names(self.spark, self.path)
+            if folder.startswith("date=")
+            and storage.exists(self.spark, f"{self.path}/{folder}/{subfolder}")
+        ]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
         partition_writer(self._conform(rows), "date").mode("append").parquet(self.path)

@@ -10,7 +10,7 @@ from adrank.functions.dates import day_literal
 from adrank.operators.counts import ad_totals, sums
 from adrank.operators.events import attributed, dated
 from adrank.operators.rankings import union_all
-from adrank.runtime import cached
+from adrank.runtime import materialize
 from adrank.schemas import LIST
 from adrank.streaming.runner import BatchTable
 from adrank.streaming.settling import SettlingJob
@@ -44,10 +44,10 @@ class DayClosing(SettlingJob):
         clock = F.expr("max(open_from) AS open_from")
         arrived = rows.where(on_time).groupBy(*LIST).agg(*ad_totals(), clock)
         days = waiting.unionByName(arrived).groupBy(*LIST)
-        with cached(days.agg(*sums("impressions", "clicks"), clock)) as totals:
-            is_open = F.col("date") >= _first_open_day(totals)
-            self._closed.write(batch, totals.where(~is_open).drop("open_from"))
-            self._waiting.write(batch, totals.where(is_open))
+        totals = materialize(days.agg(*sums("impressions", "clicks"), clock))
+        is_open = F.col("date") >= _first_open_day(totals)
+        self._closed.write(batch, totals.where(~is_open).drop("open_from"))
+        self._waiting.write(batch, totals.where(is_open))
 
     def closed_days(self) -> DataFrame:
         """The totals of the closed days, with the ``batch`` that closed each."""

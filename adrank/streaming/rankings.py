@@ -1,6 +1,7 @@
 """Daily lists that stay current while events stream in."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from adrank.models import LIST_LENGTH, TOP_CTR, TOP_VIEWS, Model
 from adrank.operators.changes import apply_changes, diff
 from adrank.operators.counts import sums
 from adrank.operators.rankings import count_events, rank_counts
-from adrank.runtime import cached, materialize
+from adrank.operators.skew import join_summary
+from adrank.runtime import materialize
 from adrank.schemas import CELL, LIST, REQUIRED_COLUMNS
-from adrank.sources.parquet import DayTable, days_of, partition_writer
+from adrank.sources.parquet import DayTable, partition_writer
 from adrank.streaming.runner import BatchTable, drain_batches
 
 _KEY_SCHEMA = "date date, advertiser_id string, product_id string"
@@ -44,13 +46,10 @@ class LiveRanking:
 
     def update(self, events: DataFrame, batch: int) -> None:
         """Add a batch to the counts and rank its lists again. A replayed batch counts once."""
-        arrived = count_events(self.model, events, self.advertisers)
-        with cached(arrived.withColumn("batch", F.lit(batch))) as numbered:
-            partition_writer(numbered, "date", "batch", order=()).parquet(self._counts.path)
-            touched = materialize(numbered.select(*LIST).distinct())
-        days = days_of(touched)
+        days = self._add_counts(events, batch)
         counts, stored = self._counts.read(days), self._lists.read(days)
-        cells = counts.join(touched, LIST, "left_semi").groupBy(*CELL)
+        touched = materialize(counts.where(F.col("batch") == batch).select(*LIST).distinct())
+        cells = join_summary(counts, touched, LIST, "left_semi").groupBy(*CELL)
         ranked = rank_counts(self.model, cells.agg(*sums(*_COUNTS[self.model])), self.k)
         if self.log_changes:
             before = stored.join(touched, LIST, "left_semi")
@@ -68,6 +67,13 @@ class LiveRanking:
         """The change log. Applied in order of ``batch`` to an empty table, it gives the lists."""
         return self._changes.read()
 
+    def _add_counts(self, events: DataFrame, batch: int) -> list[date]:
+        """Store a batch's counts in a subfolder of each of its days, and return those days."""
+        counts = count_events(self.model, events, self.advertisers)
+        numbered = counts.withColumn("batch", F.lit(batch))
+        partition_writer(numbered, "date", "batch", order=()).parquet(self._counts.path)
+        return self._counts.days_with(f"batch={batch}")
+
     @property
     def _counts(self) -> DayTable:
         counts = ", ".join(f"{name} bigint" for name in _COUNTS[self.model])

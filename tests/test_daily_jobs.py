@@ -4,8 +4,9 @@ import pytest
 
 from adrank import TOP_CTR, TOP_VIEWS
 from adrank.jobs.backfill import Progress, backfill, catch_up, resume_backfill
-from adrank.jobs.daily import CsvInputs, DailyFiles, run_daily
+from adrank.jobs.daily import DailyFiles, run_daily
 from adrank.schemas import MissingColumnError
+from adrank.sources.inputs import Inputs
 from adrank.sources.jdbc import embedded_database
 from adrank.sources.serving import ServingTables
 from tests.rows import (
@@ -51,7 +52,7 @@ def files(spark, tmp_path):
 def raw_inputs(folder, **changed):
     for name, lines in {**RAW, **changed}.items():
         (folder / f"{name}.csv").write_text("\n".join(lines))
-    return CsvInputs(*(str(folder / f"{name}.csv") for name in RAW))
+    return Inputs(*(str(folder / f"{name}.csv") for name in RAW))
 
 
 def csv_lines(folder, dataset):
