@@ -85,20 +85,19 @@ def _solve_in_tasks(products: DataFrame, iterations: int, batches: int) -> DataF
 
 def _solve_across_tasks(products: DataFrame, iterations: int) -> DataFrame:
     """The same iterations as joins. A list is reduced to one sum per quadrature node."""
+    with_self = "aggregate(terms, 0D, (so_far, t) -> so_far + t.total * exp(-strength * t.node))"
     for _ in range(iterations):
         weakest, strongest = products.agg(F.min("strength"), F.max("strength")).first()
         # A range of whole powers of 100 rarely changes, so the generated code can be reused.
         low, high = math.floor(math.log(2 * weakest, 100)), math.ceil(math.log(2 * strongest, 100))
         nodes, weights = reciprocals.quadrature(100.0**low, 100.0**high)
-        terms = {f"sum_{index}": f"exp(-strength * {node}D)" for index, node in enumerate(nodes)}
-        list_sums = [
-            F.expr(f"{weight}D * sum({term}) AS {name}")
-            for weight, (name, term) in zip(weights, terms.items())
-        ]
-        with_self = " + ".join(f"{name} * {term}" for name, term in terms.items())
+        terms = ", ".join(
+            f"struct({node}D AS node, {weight}D * sum(exp(-strength * {node}D)) AS total)"
+            for node, weight in zip(nodes, weights)
+        )
         entries = products.withColumn("day", F.explode("days")).drop("days")
         products = materialize(
-            with_group_totals(entries, ["advertiser_id", "day"], *list_sums)
+            with_group_totals(entries, ["advertiser_id", "day"], F.expr(f"array({terms}) AS terms"))
             .withColumn("opposed", F.expr(f"{with_self} - 1 / (2 * strength)"))
             .groupBy(*PRODUCT, "match_count", "points", "strength")
             .agg(F.expr("collect_list(day) AS days"), F.expr("sum(opposed) AS opposed"))

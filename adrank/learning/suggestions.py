@@ -8,7 +8,7 @@ from adrank.learning.regression import Regression
 from adrank.models import LIST_LENGTH
 from adrank.operators.rankings import union_all
 from adrank.operators.similarity import PEERS, nearest_peers
-from adrank.operators.skew import join_summary, top_k
+from adrank.operators.skew import join_summary, top_k, with_places
 from adrank.runtime import materialize
 from adrank.schemas import PRODUCT
 
@@ -26,8 +26,10 @@ CARRY_MODEL = Regression(
         "demand": "(total_interest - own_interest) / (carriers - carried)",
     },
     label="carried",
-    weight="1 + own_interest",
+    weight="pairs * (1 + own_interest)",
 )
+# A large catalog's places are laid out in pieces of this size, by several tasks.
+_PLACES_PER_ROW = 1000
 
 
 def suggest_products(
@@ -35,33 +37,62 @@ def suggest_products(
 ) -> DataFrame:
     """Each advertiser's ``k`` most fitting products among those that it does not carry.
 
-    A neighbourhood model: it weighs every product of the advertiser's peers, and the market's
-    ``k`` most widely carried products, so that advertisers without peers get suggestions too. It
-    learns what tells carried products from others, the more from those with many views and clicks.
+    The model learns what tells carried products from others, the more from those with many views
+    and clicks. A product scores on its standing in the whole market, or on the support of the
+    advertiser's peers if that gives more. Every product competes, although only two sets can win:
+    those of the peers, and the first ``k`` of the market that the advertiser lacks.
     """
     interest = F.expr("log1p(sum(views + clicks)) AS own_interest")
     catalogs = materialize(traffic.groupBy(*PRODUCT).agg(interest))
-    market = catalogs.groupBy("product_id").agg(
-        F.expr("count(*) AS carriers"), F.expr("sum(own_interest) AS total_interest")
+    linked = materialize(_linked_pairs(catalogs, peers))
+    market = materialize(_market(linked, catalogs.select("advertiser_id").distinct().count()))
+    reach = market.select("product_id", "carriers", "total_interest")
+    examples = join_summary(linked, reach, ["product_id"])
+    CARRY_MODEL.fit(
+        union_all([examples.where("carriers > carried"), market.where("pairs > 0")]), model_folder
     )
-    votes = union_all([_peer_votes(catalogs, peers), _market_leaders(catalogs, market, k)])
-    evidence = (
-        votes.join(catalogs, PRODUCT, "left")
-        .withColumn("carried", F.expr("int(own_interest IS NOT NULL)"))
-        .fillna({"own_interest": 0.0})
-        .groupBy(*PRODUCT, "carried", "own_interest")
+    score = rounded(CARRY_MODEL.prediction(model_folder), 12).alias("score")
+    with_support = examples.where("carried = 0").select(*PRODUCT, "peer_count", score)
+    standings = market.select("product_id", "peer_count", score)
+    finalists = union_all(
+        top_k(candidates, ["advertiser_id"], "score", k)
+        for candidates in (with_support, _best_lacking(catalogs, standings, k))
+    )
+    best = [F.expr("max(peer_count) AS peer_count"), F.expr("max(score) AS score")]
+    return top_k(finalists.groupBy(*PRODUCT).agg(*best), ["advertiser_id"], "score", k)
+
+
+def _linked_pairs(catalogs: DataFrame, peers: int) -> DataFrame:
+    """Each advertiser with its own and its peers' products, and the support that each has.
+
+    A product that the advertiser carries is taken out of the overlap with each peer first.
+    """
+    similarity = "sum(jaccard) - carried * sum(jaccard / shared_products)"
+    return (
+        union_all([_peer_votes(catalogs, peers), catalogs])
+        .groupBy(*PRODUCT)
         .agg(
-            F.expr("count_if(shared_products > carried) AS peer_count"),
-            F.expr("nvl(sum(jaccard * (1 - carried / shared_products)), 0D) AS similarity"),
+            F.expr("count(own_interest) AS carried"),
+            F.expr("nvl(max(own_interest), 0D) AS own_interest"),
+            F.expr("count(peer_id) - carried * count_if(shared_products = 1) AS peer_count"),
+            F.expr(f"greatest({similarity}, 0D) AS similarity"),
         )
+        .withColumn("pairs", F.lit(1))
     )
-    examples = materialize(
-        join_summary(evidence, market, ["product_id"]).where("carriers > carried")
+
+
+def _market(linked: DataFrame, advertiser_count: int) -> DataFrame:
+    """One row per product, which stands for its ``pairs`` with all advertisers not linked to it.
+
+    Those pairs have equal features, so the model learns from all of them without listing any.
+    """
+    nothing = dict.fromkeys(["peer_count", "similarity", "carried", "own_interest"], F.lit(0))
+    products = linked.groupBy("product_id").agg(
+        F.expr("sum(carried) AS carriers"),
+        F.expr("sum(own_interest) AS total_interest"),
+        F.expr(f"{advertiser_count} - count(*) AS pairs"),
     )
-    CARRY_MODEL.fit(examples, model_folder)
-    score = rounded(CARRY_MODEL.prediction(model_folder), 12).alias("score")
-    scored = examples.where("carried = 0").select(*PRODUCT, "peer_count", score)
-    return top_k(scored, ["advertiser_id"], "score", k)
+    return products.withColumns(nothing)
 
 
 def _peer_votes(catalogs: DataFrame, peers: int) -> DataFrame:
@@ -75,7 +106,18 @@ def _peer_votes(catalogs: DataFrame, peers: int) -> DataFrame:
     return catalogs.selectExpr("advertiser_id AS peer_id", "product_id").join(mutual, "peer_id")
 
 
-def _market_leaders(catalogs: DataFrame, market: DataFrame, k: int) -> DataFrame:
-    best = market.orderBy(F.desc("carriers"), F.desc(F.round("total_interest", 9)), "product_id")
-    leaders = F.lit([row.product_id for row in best.take(k)]).cast("array<string>")
-    return catalogs.select("advertiser_id").distinct().withColumn("product_id", F.explode(leaders))
+def _best_lacking(catalogs: DataFrame, standings: DataFrame, k: int) -> DataFrame:
+    """At least the ``k`` best products of ``standings`` that each advertiser does not carry.
+
+    With n products in its catalog, they are among the first n + ``k``.
+    """
+    places = (
+        catalogs.groupBy("advertiser_id")
+        .agg(F.expr(f"count(*) + {k} AS depth"))
+        .selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start")
+        .repartition("advertiser_id", "start")
+        .withColumn("end", F.expr(f"least(depth, start + {_PLACES_PER_ROW} - 1)"))
+        .selectExpr("advertiser_id", "explode(sequence(start, end)) AS place")
+    )
+    offered = join_summary(places, with_places(standings, F.desc("score"), "product_id"), ["place"])
+    return offered.join(catalogs, PRODUCT, "left_anti").drop("place")

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from adrank.runtime import with_row_ids
+
 # The largest k for which Spark, by default, cuts each group before the shuffle of a top-k.
 _PUSHED_DOWN_K = 1000
 # The pieces into which a group is cut for a larger k.
@@ -66,6 +68,15 @@ def with_sums_below(
     return banded.join(offsets, [*keys, "band"]).withColumns(summed).drop("band")
 
 
+def with_places(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Number all rows from 1 in ``place``, by a total order, without putting them in one task."""
+    ordered = with_row_ids(rows.orderBy(*order).withColumn("part", F.spark_partition_id()))
+    parts = ordered.groupBy("part").agg(F.expr("count(*) AS size"), F.expr("min(row_id) AS first"))
+    offsets = with_sums_below(parts, [], "part", {"ahead": "size"})
+    placed = join_summary(ordered, offsets, ["part"])
+    return placed.selectExpr(*rows.columns, "ahead + row_id - first + 1 AS place")
+
+
 def top_k(
     rows: DataFrame,
     keys: Sequence[str],

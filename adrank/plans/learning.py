@@ -142,7 +142,7 @@ def suggest_new_products(
     """The products that each advertiser does not carry yet but most likely should.
 
     It learns from the catalogs, views and clicks of all advertisers. ``peer_count`` is the number
-    of the advertiser's close peers that carry the product.
+    of the advertiser's close peers that speak for the product.
     """
     data = Dataset(spark, data_dir, output)
     catalogs = data.traffic(by=PRODUCT, any_type=True)

@@ -11,7 +11,7 @@ from adrank.operators.components import connected_components
 from adrank.operators.concordance import count_ordered_pairs
 from adrank.operators.rankings import rank_events
 from adrank.operators.similarity import nearest_peers
-from adrank.operators.skew import top_k, with_group_totals, with_sums_below
+from adrank.operators.skew import top_k, with_group_totals, with_places, with_sums_below
 from tests.rows import bag, plan_of, table
 
 
@@ -56,6 +56,11 @@ def test_a_ranking_splits_a_hot_advertiser_when_the_list_cannot_be_broadcast(ske
     assert "skew=true" in plan_of(rank_events(TOP_VIEWS, skewed, advertisers=skewed))
 
 
+def test_places_run_on_from_one_partition_to_the_next(skewed):
+    placed = with_places(skewed, F.desc("product_id")).select("place", "product_id").collect()
+    assert sorted(placed) == list(enumerate(sorted((row[1] for row in placed), reverse=True), 1))
+
+
 def test_sums_below_run_across_bands(spark):
     values = [-1e300, -2.5, -1e-9, 0.0, 0.001, 0.0011, 0.5, 1.0, 3e9, 3e9 + 1]
     rows = table(spark, "key int, value double, n bigint", [(1, value, 2) for value in values])

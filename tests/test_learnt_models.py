@@ -1,6 +1,7 @@
 """The learnt models: their rows, their accuracy on held-out data, and that none sees the future."""
 
 import json
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -179,6 +180,27 @@ def test_suggestions_bring_back_a_product_held_out_of_each_catalog(spark, tmp_pa
     assert len(held_out & set(bag(found, *PRODUCT))) >= 0.95 * len(held_out)
 
 
+def test_suggestions_recover_far_more_held_out_products_than_popularity(
+    spark, sample_dir, tmp_path
+):
+    catalogs = materialize(Dataset(spark, sample_dir).traffic(by=PRODUCT))
+    is_hidden = F.pmod(F.xxhash64(*PRODUCT), 4) == 0
+    known = catalogs.where(~is_hidden)
+    carriers = Counter(product for _, product in bag(known, *PRODUCT))
+    hidden = {pair for pair in bag(catalogs.where(is_hidden), *PRODUCT) if pair[1] in carriers}
+    popular = sorted(carriers, key=lambda product: (-carriers[product], product))[:20]
+    hits = hidden & set(bag(suggestions.suggest_products(known, str(tmp_path)), *PRODUCT))
+    assert len(hits) >= max(len(hidden) / 4, 3 * sum(product in popular for _, product in hidden))
+
+
+def test_an_advertiser_with_all_market_leaders_still_gets_a_full_list(spark, tmp_path):
+    catalogs = {"A": "abc", "B": "abc", "C": "x", "D": "y", "E": "z"}
+    rows = [(may(1), name, product, 1, 0, 1) for name, own in catalogs.items() for product in own]
+    found = suggestions.suggest_products(table(spark, TRAFFIC_SCHEMA, rows), str(tmp_path), k=2)
+    assert bag(found, "advertiser_id") == {(name,): 2 for name in catalogs}
+    assert set(bag(found.where("advertiser_id = 'A'"), "product_id")) == {("x",), ("y",)}
+
+
 def test_suggestions_are_known_products_that_the_advertiser_lacks(spark, odd_dir):
     carried = set(sql_rows("SELECT advertiser_id, product_id FROM used", odd_dir))
     found = set(bag(learning.suggest_new_products(spark, odd_dir), *PRODUCT))
