@@ -70,7 +70,7 @@ def trending(view_counts: DataFrame, days: int = 7, k: int = LIST_LENGTH) -> Dat
 
 def global_top_products(view_counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank each day's products across advertisers, and name the advertiser with most views."""
-    products = view_counts.groupBy("date", "product_id").agg(
+    products = view_counts.groupBy("product_id", "date").agg(
         *sums("views"),
         F.expr("count(*) AS advertiser_count"),
         F.expr("min(struct(-views AS negated_views, advertiser_id)) AS leader"),

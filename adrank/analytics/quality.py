@@ -10,7 +10,7 @@ from adrank.operators.events import (
     BAD_DATE,
     EventLogs,
     active_ids,
-    dated,
+    dated_groups,
     flag_listed,
     keep_active,
     parse_dates,
@@ -44,15 +44,15 @@ def day_profile(events: DataFrame) -> DataFrame:
 def arrival_delays(events: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Each day's events by ``delay_days``, and the share that had arrived after that delay."""
     by_advertiser = (
-        dated(events.where(has_ids()).where("logged_at IS NOT NULL"))
-        .groupBy(*LIST, F.expr("datediff(CAST(logged_at AS DATE), date) AS delay_days"))
+        events.where(has_ids() & F.col("logged_at").isNotNull())
+        .groupBy(*LIST, F.expr("CAST(logged_at AS DATE) AS arrival_day"))
         .count()
     )
     day = Window.partitionBy("date")
     share = F.sum("row_count").over(day.orderBy("delay_days")) / F.sum("row_count").over(day)
     return (
-        keep_active(by_advertiser, advertisers)
-        .groupBy("date", "delay_days")
+        keep_active(dated_groups(by_advertiser), advertisers)
+        .groupBy("date", F.expr("datediff(arrival_day, date) AS delay_days"))
         .agg(F.expr("sum(count) AS row_count"))
         .withColumn("complete_share", share)
     )

@@ -104,7 +104,7 @@ def _publish(
     for model, own in days.items():
         first, last = min(own), max(own)
         logger.info("Publishing %d days of %s from %s to %s", len(own), model.name, first, last)
-        events = between_days(logs.log(model.log), first, last)
+        events = logs.between(first, last).log(model.log)
         lists[model] = rank_events(model, events, logs.advertisers, k)
     if lists:
         tables.replace(union_rankings(lists), days)

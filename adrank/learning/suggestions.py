@@ -8,7 +8,7 @@ from adrank.learning.regression import Regression
 from adrank.models import LIST_LENGTH
 from adrank.operators.rankings import union_all
 from adrank.operators.similarity import PEERS, nearest_peers
-from adrank.operators.skew import join_summary, top_k, with_places
+from adrank.operators.skew import join_summary, never_broadcast, top_k, with_places
 from adrank.runtime import materialize
 from adrank.schemas import PRODUCT
 
@@ -119,5 +119,6 @@ def _best_lacking(catalogs: DataFrame, standings: DataFrame, k: int) -> DataFram
         .withColumn("end", F.expr(f"least(depth, start + {_PLACES_PER_ROW} - 1)"))
         .selectExpr("advertiser_id", "explode(sequence(start, end)) AS place")
     )
-    offered = join_summary(places, with_places(standings, F.desc("score"), "product_id"), ["place"])
+    ranked = with_places(standings, F.desc("score"), "product_id")
+    offered = join_summary(never_broadcast(places), ranked, ["place"])
     return offered.join(catalogs, PRODUCT, "left_anti").drop("place")

@@ -16,6 +16,7 @@ from adrank.operators.events import (
     IMPRESSION,
     EventLogs,
     dated,
+    dated_groups,
     is_counted_type,
     keep_active,
 )
@@ -60,9 +61,11 @@ def count_traffic(
     ``also`` holds further aggregates. With ``any_type``, groups that have only ad events of other
     types appear too, with zeros.
     """
+    if logs.ads_views.schema["date"].dataType != logs.product_views.schema["date"].dataType:
+        logs = logs.map(dated)
     ads = logs.ads_views if any_type else logs.ads_views.where(is_counted_type())
-    ad_events = dated(ads).selectExpr(*CELL, "type", "false AS is_view")
-    view_events = dated(logs.product_views).selectExpr(*CELL, "NULL AS type", "true AS is_view")
+    ad_events = ads.selectExpr(*CELL, "type", "false AS is_view")
+    view_events = logs.product_views.selectExpr(*CELL, "NULL AS type", "true AS is_view")
     totals = [*ad_totals(), F.expr("count_if(is_view) AS views"), *also]
     return _count(ad_events.unionByName(view_events), by, totals, logs.advertisers)
 
@@ -97,5 +100,9 @@ def _count(
 
     The list is joined to the counts, so raw events are never shuffled by advertiser.
     """
-    counts = dated(events.where(has_ids())).groupBy(*by).agg(*totals)
+    usable = events.where(has_ids())
+    if "date" in [key for key in by if isinstance(key, str)]:
+        counts = dated_groups(usable.groupBy(*by).agg(*totals))
+    else:
+        counts = dated(usable).groupBy(*by).agg(*totals)
     return counts if advertisers is None else keep_active(counts, advertisers)

@@ -43,8 +43,8 @@ class EventLogs:
         return EventLogs(transform(self.ads_views), transform(self.product_views), self.advertisers)
 
     def between(self, first: date, last: date) -> "EventLogs":
-        """The events dated from ``first`` to ``last``."""
-        return self.map(lambda events: between_days(events, first, last))
+        """The logs without the days before ``first`` and after ``last``."""
+        return self.map(lambda events: in_date_range(events, first, last))
 
 
 def union_logs(ads_views: DataFrame, product_views: DataFrame) -> DataFrame:
@@ -89,14 +89,30 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where(parse_day(text).isNotNull()).withColumn("date", text.try_cast("date"))
 
 
-def between_days(rows: DataFrame, first: date, last: date) -> DataFrame:
-    """The rows dated from ``first`` to ``last``, with ``date`` as a date column.
+def dated_groups(groups: DataFrame) -> DataFrame:
+    """Like :func:`dated`, for an aggregate by ``date``: it parses once per group, not per row.
+
+    A day has only one valid text, so no two groups merge. The generator keeps Spark from moving
+    the parsing ahead of the aggregate.
+    """
+    if not _is_typed(groups):
+        groups = groups.withColumn("date", F.explode(F.array(parse_day(F.col("date")))))
+    return dated(groups)
+
 
-    Date text is compared before it is parsed, which lets the scan apply the filter.
+def in_date_range(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows whose ``date`` sorts from ``first`` to ``last``, as a filter that a scan can apply.
+
+    Date text is not parsed, so some that is no real day may remain.
     """
     if _is_typed(rows):
         return rows.where(F.col("date").between(day_literal(first), day_literal(last)))
-    return dated(rows.where(F.col("date").between(first.isoformat(), last.isoformat())))
+    return rows.where(F.col("date").between(first.isoformat(), last.isoformat()))
+
+
+def between_days(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows dated from ``first`` to ``last``, with ``date`` as a date column."""
+    return dated(in_date_range(rows, first, last))
 
 
 def previous_day(events: DataFrame, run_date: date) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import days_before
 from adrank.functions.values import metric, resolve_model
 from adrank.models import HISTORY_DAYS, model_named
-from adrank.operators.events import between_days, dated, previous_day
+from adrank.operators.events import between_days, dated, dated_groups, previous_day
 from adrank.operators.rankings import complete, distinct_entries, of_model, union_all
 from adrank.operators.skew import join_summary, window_by
 from adrank.schemas import LIST, MODEL_CELL, MODEL_LIST, PRODUCT
@@ -79,9 +79,14 @@ def answer_history(
     The range is tested against an advertiser's stored days, not its rows. The rows are then
     fetched by advertiser and day, which also spreads a much-requested advertiser over its days.
     """
-    asked, stored = wanted_histories(requests, lookback_days), dated(rankings)
-    days = asked.join(stored.select(*LIST).distinct(), "advertiser_id").where("date >= since")
-    return days.join(stored, LIST).select("request_id", *HISTORY_COLUMNS)
+    stored_days = dated_groups(rankings.select(*LIST).distinct())
+    return (
+        wanted_histories(requests, lookback_days)
+        .join(stored_days, "advertiser_id")
+        .where("date >= since")
+        .join(dated(rankings), LIST)
+        .select("request_id", *HISTORY_COLUMNS)
+    )
 
 
 def answer_with_fallback(requests: DataFrame, rankings: DataFrame) -> DataFrame:
@@ -131,11 +136,8 @@ def request_outcomes(requests: DataFrame, rankings: DataFrame) -> DataFrame:
         days_before("requested_at", 1)
     )
     keyed = requests.withColumns({"kind": kind, "date": day})
-    list_sizes = (
-        dated(rankings)
-        .groupBy(F.col("model").alias("kind"), *LIST)
-        .agg(F.expr("count(*) AS row_count"))
-    )
+    lists = rankings.groupBy(F.col("model").alias("kind"), *LIST)
+    list_sizes = dated_groups(lists.agg(F.expr("count(*) AS row_count")))
     history_starts = keyed.where(is_history).select("kind", *LIST).distinct()
     onward = Window.partitionBy("advertiser_id").orderBy(F.desc("date"))
     sizes = union_all([list_sizes, history_starts]).withColumn(

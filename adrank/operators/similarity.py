@@ -16,7 +16,7 @@ peer is not offered there, k others beat it, so nothing is approximated.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.operators.skew import join_summary, top_k
+from adrank.operators.skew import join_summary, never_broadcast, top_k
 from adrank.runtime import materialize
 from adrank.schemas import PRODUCT
 
@@ -78,9 +78,8 @@ def _class_overlaps(shared: DataFrame, members: DataFrame) -> DataFrame:
     peers = held.selectExpr(
         "product_id", "class AS peer_class", "explode(sequence(0, blocks - 1)) AS block"
     )
-    in_tier = materialize(
-        own.join(peers, ["product_id", "block"]).groupBy("class", "peer_class").count()
-    )
+    meetings = own.join(never_broadcast(peers), ["product_id", "block"])
+    in_tier = materialize(meetings.groupBy("class", "peer_class").count())
     lineages = members.groupBy("class").agg(F.expr("first(lineage) AS lineage"))
     pairs = join_summary(in_tier.drop("count"), lineages, ["class"])
     pairs = join_summary(pairs, lineages.toDF("peer_class", "peer_lineage"), ["peer_class"])

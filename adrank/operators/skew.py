@@ -35,6 +35,11 @@ def join_summary(
     return joined.drop(*hashed)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep exploded rows from being broadcast. Spark sizes them as if they had not multiplied."""
+    return rows.hint("merge")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its group to each row. A window would put each whole group in one task."""
     return join_summary(rows, rows.groupBy(*keys).agg(*totals), keys)

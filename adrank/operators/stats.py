@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.models import TOP_CTR, TOP_VIEWS
-from adrank.operators.events import dated
+from adrank.operators.events import dated_groups
 from adrank.operators.rankings import measured, of_model, union_all
 
 # Means compete at this precision, so that the order of summation cannot pick the winner.
@@ -33,7 +33,7 @@ def product_stats(rankings: DataFrame) -> DataFrame:
 def day_stats(rankings: DataFrame) -> DataFrame:
     """Each day's total of stored views and mean stored rate."""
     totals = [F.expr("sum(views) AS total_views"), F.expr("avg(ctr) AS avg_ctr")]
-    return dated(measured(rankings)).groupBy("date").agg(*totals)
+    return dated_groups(measured(rankings).groupBy("date").agg(*totals))
 
 
 def day_series(rankings: DataFrame) -> DataFrame:

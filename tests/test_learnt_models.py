@@ -32,6 +32,9 @@ CANDIDATES = f"""
           FROM {WEEK} AS week JOIN used ON week.date - used.date BETWEEN 1 AND 14 GROUP BY ALL)
     LEFT JOIN clicked USING (date, advertiser_id, product_id)
 """
+MOST_VIEWED = f"""{CANDIDATES} QUALIFY row_number() OVER (
+    PARTITION BY date, advertiser_id ORDER BY recent_views DESC, product_id) <= 20
+"""
 
 
 def rows_of(frame, *columns):
@@ -106,8 +109,7 @@ def test_learnt_lists_hold_twenty_candidates_in_order_of_score(spark, odd_dir):
 
 
 def test_learnt_lists_catch_about_as_many_clicks_as_the_most_viewed(spark, sample_dir):
-    place = "PARTITION BY date, advertiser_id ORDER BY recent_views DESC, product_id"
-    most_viewed = sql_rows(f"{CANDIDATES} QUALIFY row_number() OVER ({place}) <= 20", sample_dir)
+    most_viewed = sql_rows(MOST_VIEWED, sample_dir)
     found = learning.learned_top_products(spark, sample_dir).toPandas()
     assert found.clicks.sum() >= 0.95 * sum(row[3] for row in most_viewed)
 

@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adrank import TOP_CTR
-from adrank.operators.events import EventLogs, prepare_events
+from adrank.operators.counts import count_traffic
+from adrank.operators.events import EventLogs, parse_dates, prepare_events
 from adrank.operators.rankings import rank_events, rank_logs
 from adrank.plans.dataset import Dataset
 from adrank.runtime import session_settings
@@ -71,6 +72,12 @@ def test_lists_equal_a_plain_count_however_rows_are_partitioned(spark, events, p
     assert bag(lists, "advertiser_id", "product_id", "ctr") == Counter(expected)
 
 
+def test_one_log_may_have_typed_dates_and_the_other_text(spark):
+    raw = logs_of(spark, [(1, "A", "p", 2, 1, 3), ("n/a", "A", "p", 1, 1, 1)])
+    mixed = EventLogs(parse_dates(raw.ads_views), raw.product_views, raw.advertisers)
+    assert bag(count_traffic(mixed)) == bag(count_traffic(raw)) == {(may(1), "A", "p", 2, 1, 3): 1}
+
+
 def test_logs_without_a_required_column_are_refused(spark):
     logs = logs_of(spark, [])
     with pytest.raises(MissingColumnError, match="type"):
@@ -83,6 +90,7 @@ def test_a_ranking_reads_four_columns_and_cuts_lists_before_their_shuffle(spark,
     assert "referrer" not in plan and "logged_at" not in plan and "Python" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
     assert "row_number(), 20, Partial" in plan
+    assert plan.rindex("RLIKE") < plan.index("partial_count")
 
 
 def test_an_active_list_too_large_to_broadcast_is_joined_to_counts_not_events(spark, odd_dir):
