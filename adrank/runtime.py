@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from threading import RLock
 from typing import TypeVar
 
@@ -19,7 +20,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _settings_lock = RLock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,10 +44,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
-    This cuts the lineage, and gives Spark the true size from which to choose later joins.
+    This cuts the lineage, and gives Spark the true size from which to choose later joins. The rows
+    last until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    return _store(rows, _scope_folder.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free, at the end of a block, all that was materialized within it.
+
+    The block gets a function that materializes a result so that it outlasts the block. Steps in
+    a block hand their rows on through storage, so their shuffle files are dropped as each ends.
     """
+    outer = _scope_folder.get()
+    folder = scratch_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    enabled_here = spark.conf.get(_SHUFFLE_CLEANUP).lower() != "true"
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        if enabled_here:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        _scope_folder.reset(token)
+        storage.remove_temporary_folder(spark, folder)
+
+
+def _store(rows: DataFrame, folder: str | None) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/rows"
+    path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -85,5 +115,8 @@ def concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,26 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early that ``make_temporary_folder`` made. Any other folder is left alone."""
+    file_system, location = _locate(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and working folder that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, location = _locate(spark, path)
