@@ -82,8 +82,9 @@ def _learn(batches: Batches) -> Batches:
         for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page, blocks = tokenize(markup)
             if blocks:
-                # Pages with the same longest block are taken for copies of one article.
-                article = frozenset([max(blocks, key=lambda block: block.chars).digest])
+                # Pages with the same headline and longest block are copies of one article.
+                marks = [max(blocks, key=lambda block: block.chars), *_blocks(page, "h1")]
+                article = frozenset([hash(tuple(mark.digest for mark in marks))])
                 for block in blocks:
                     block.articles = article
                 held[host] = wrappers.generalise(held.get(host), page)
