@@ -1,4 +1,9 @@
-"""Each operator over a whole table of a folder, with the settings used in production."""
+"""Each operator over a whole table of a folder, with the settings used in production.
+
+Where SQL can state a query's result, ``sql/<name>.sql`` does so independently, in DuckDB's dialect.
+"""
+
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def expected_sql(name: str) -> str | None:
+    """SQL for the rows that a query must return, if it has any. It reads the tables by name."""
+    file = resources.files(__package__) / "sql" / f"{name}.sql"
+    return file.read_text("utf-8") if file.is_file() else None
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of 3 lines or 50 words that came before, and the lines that went."""
     return remove_repeated_runs(read_table(spark, data_dir).select("doc_id", "text"))
@@ -33,7 +44,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where texts link that share 90% of their three-word shingles."""
-    return similar_groups(read_table(spark, data_dir), width=3, threshold=0.9)
+    return similar_groups(read_table(spark, data_dir), width=3, threshold=0.9).drop("set_id")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
