@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adrank.llm.prefix_sums import with_prefix_sums
 from adrank.llm.text import document_key, first_words, row_with, whole_row, word_count
-from adrank.operators.skew import join_summary
+from adrank.operators.skew import join_summary, never_broadcast
 from adrank.runtime import materialize, scratch_scope
 
 
@@ -60,7 +60,9 @@ def mix_sources(
     epochs = F.expr("explode(sequence(0, int((taken - 1) div size)))")
     left = F.col("taken") - F.col("epoch") * F.col("size")
     text = F.when(left < F.col("size"), first_words("row.text", left)).otherwise(F.col("row.text"))
-    repeated = join_summary(rows, shares, ["doc", "origin"]).withColumn("epoch", epochs)
+    # The shares grow with the corpus.
+    taken = join_summary(rows, never_broadcast(shares), ["doc", "origin"])
+    repeated = taken.withColumn("epoch", epochs)
     return repeated.select(row_with(text=text, epoch=F.col("epoch"))).select("row.*")
 
 
