@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.operators.skew import join_summary
-from adrank.runtime import materialize, scratch_scope
+from adrank.runtime import iterated
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,11 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type. Their direction, repeats and loops do not matter.
     """
     oriented = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    with scratch_scope(edges.sparkSession) as keep:
-        edges = materialize(oriented.where("high != low").distinct())
-        while not _are_stars(edges):
-            edges = materialize(_small_star(_large_star(edges)))
-        return keep(edges.toDF("node", "component"))
+    distinct = oriented.where("high != low").distinct()
+    steps = iterated(distinct, lambda edges: _small_star(_large_star(edges)))
+    return next(filter(_are_stars, steps)).toDF("node", "component")
 
 
 def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choosing the log rows that count: those of active advertisers, on real days."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from adrank.functions.dates import data_day, day_literal, format_day, parse_day
+from adrank.functions.dates import data_day, dated_on, day_literal, format_day, parse_day
 from adrank.functions.values import has_ids, is_filled
 from adrank.operators.skew import join_summary
 from adrank.schemas import ADS_VIEWS, ADVERTISERS, PRODUCT_VIEWS, require_columns
@@ -110,6 +110,13 @@ def in_date_range(rows: DataFrame, first: date, last: date) -> DataFrame:
     return rows.where(F.col("date").between(first.isoformat(), last.isoformat()))
 
 
+def in_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows dated on one of ``days``, as a filter that a scan can apply."""
+    if _is_typed(rows):
+        return rows.where(dated_on(days))
+    return rows.where(F.col("date").isin(sorted(day.isoformat() for day in days)))
+
+
 def between_days(rows: DataFrame, first: date, last: date) -> DataFrame:
     """The rows dated from ``first`` to ``last``, with ``date`` as a date column."""
     return dated(in_date_range(rows, first, last))

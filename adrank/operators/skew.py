@@ -36,7 +36,10 @@ def join_summary(
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Keep exploded rows from being broadcast. Spark sizes them as if they had not multiplied."""
+    """Keep rows from being broadcast whose size has no bound, or is underrated by Spark.
+
+    It sizes exploded rows as if they had not multiplied, and stored ones as they are compressed.
+    """
     return rows.hint("merge")
 
 

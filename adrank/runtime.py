@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from itertools import cycle
 from threading import RLock
 from typing import TypeVar
 
@@ -71,9 +72,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         storage.remove_temporary_folder(spark, folder)
 
 
+def iterated(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """``rows``, then ``step`` of them, and so on. Each is stored in place of the last but one."""
+    spark = rows.sparkSession
+    folder = _new_path(spark, _scope_folder.get())
+    for path in cycle((f"{folder}/even", f"{folder}/odd")):
+        rows.write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        yield stored
+        rows = step(stored)
+
+
+def _new_path(spark: SparkSession, folder: str | None) -> str:
+    return f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
+
+
 def _store(rows: DataFrame, folder: str | None) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
+    path = _new_path(spark, folder)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

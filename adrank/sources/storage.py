@@ -56,6 +56,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, location = _locate(spark, path)

@@ -8,11 +8,12 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adrank.operators.events import EventLogs
+from adrank.sources import parquet
 
 ADS = "advertiser_id string, product_id string, type string, date string"
 VIEWS = "advertiser_id string, product_id string, date string"
@@ -100,5 +101,65 @@ def failing(owner: object, name: str, after_call: bool = False):
         yield
 
 
+@contextmanager
+def stopping_half_way():
+    """Expect the block to stop, as if the process died with half of each day's rows written."""
+    writer = parquet.partition_writer
+
+    def half_writer(rows, *arguments, **options):
+        return writer(rows.limit(rows.count() // 2), *arguments, **options)
+
+    def stopping(write):
+        def write_and_stop(day_table, rows):
+            write(day_table, rows)
+            raise RuntimeError("stopped by the test")
+
+        return write_and_stop
+
+    writes = {name: stopping(getattr(parquet.DayTable, name)) for name in ("append", "overwrite")}
+    with (
+        patch.object(parquet, "partition_writer", half_writer),
+        patch.multiple(parquet.DayTable, **writes),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
+
+
+@contextmanager
+def recorded_writes():
+    """Collect the DataFrames that the block writes as Parquet."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
+@contextmanager
+def counted_rows():
+    """Collect how many rows each operator yields in the queries that the block stores."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def visit(node):
+        if node.metrics().contains("numOutputRows"):
+            counts.append(node.metrics().apply("numOutputRows").value())
+        if node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        for place in range(node.children().size()):
+            visit(node.children().apply(place))
+
+    def count(writer, *arguments, **options):
+        counts.append(len(writer._df.collect()))
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        visit(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", count):
+        yield counts
+
+
 def _day_text(day: int | str) -> str:
     return may(day).isoformat() if isinstance(day, int) else day

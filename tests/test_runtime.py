@@ -1,9 +1,21 @@
+from itertools import islice
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from adrank.plans.dataset import Dataset
-from adrank.runtime import cached, concurrently, materialize, scratch_folder, session_settings
+from adrank.runtime import (
+    cached,
+    concurrently,
+    iterated,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    session_settings,
+)
+from adrank.sources import storage
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
@@ -47,3 +59,28 @@ def test_a_setting_is_restored_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, {key: "77"}):
         raise KeyError
     assert spark.conf.get(key) == before
+
+
+def exists(rows):
+    return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+
+def test_a_scope_frees_all_but_what_it_keeps(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            (passing,) = concurrently(spark, materialize, [spark.range(3)])
+            kept = keep(passing)
+        assert exists(kept) and not exists(passing)
+    assert not exists(kept)
+
+
+def test_a_folder_that_the_library_did_not_make_is_never_removed(spark, tmp_path):
+    storage.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_an_iteration_holds_two_states_at_most(spark):
+    states = islice(iterated(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id")), 6)
+    seen = [(state.first().id, Path(state.inputFiles()[0]).parent) for state in states]
+    assert [number for number, _ in seen] == list(range(6))
+    assert len({folder for _, folder in seen}) == 2
