@@ -28,7 +28,7 @@ from adrank.sources.deliveries import read_delivery
 from adrank.sources.event_store import EventStore
 from adrank.sources.inputs import Inputs, read_input
 from adrank.sources.jdbc import DatabaseTables
-from adrank.sources.serving import RankingStore, ServingTables
+from adrank.sources.serving import AtomicServingTables, FolderTables, RankingStore, ServingTables
 from adrank.streaming.closing import DayClosing
 from adrank.streaming.landings import ClickLandings
 from adrank.streaming.rankings import LiveRanking
@@ -46,7 +46,9 @@ _OPTIONS = {
     "product-views": {"required": True, "help": "the view log: CSV, *.parquet or an event store"},
     "advertisers": {"required": True, "help": "the active advertisers: CSV or *.parquet"},
     "multiline": {"action": "store_true", "help": "allow line breaks in quoted CSV fields"},
+    "quarantine": {"help": "folder for CSV records with surplus fields; else they fail the job"},
     "tables": {"required": True, "help": "folder of the serving tables, or a jdbc: URL"},
+    "atomic": {"action": "store_true", "help": "let a new folder commit both tables together"},
     "login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "files": {"required": True, "help": "folder for the dated CSV files of each run"},
     "run-date": {**_DAY, "help": "the day after the one to rank"},
@@ -72,8 +74,9 @@ _OPTIONS = {
     "data": {"required": True, "help": "folder of the Parquet tables"},
     "output": {"help": "folder for the result and all that the query writes"},
 }
-_INPUTS = ("ads-views", "product-views", "advertisers", "multiline", "list-length")
+_INPUTS = ("ads-views", "product-views", "advertisers", "multiline", "quarantine", "list-length")
 _STORE = ("tables", "login")
+_TARGET = (*_STORE, "atomic")
 _RANGE = ("first-run", "last-run")
 
 # Each streaming job, and the logs that it reads.
@@ -113,16 +116,16 @@ def _build_parser() -> ArgumentParser:
 
     def add(name: str, run: Callable[..., None], *options: str) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, atomic=False)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("daily", _daily, *_INPUTS, *_STORE, "files", "run-date", "append")
-    add("backfill", _backfill, *_INPUTS, *_STORE, *_RANGE, "progress")
-    add("catch-up", _catch_up, *_INPUTS, *_STORE, *_RANGE)
+    add("daily", _daily, *_INPUTS, *_TARGET, "files", "run-date", "append")
+    add("backfill", _backfill, *_INPUTS, *_TARGET, *_RANGE, "progress")
+    add("catch-up", _catch_up, *_INPUTS, *_TARGET, *_RANGE)
     add("restate", _restate, *_INPUTS, "tables", *_RANGE, "journal", "name")
-    add("publish", _publish, *_STORE, "delivery", "name", "rejects", "append")
+    add("publish", _publish, *_TARGET, "delivery", "name", "rejects", "append")
     add("ingest", _ingest, "log", "delivery", "events", "journal")
     add("archive", _archive, "log", "source", "multiline", "events", "name")
     add("stream", _stream, "inbox", "advertisers", "state").add_argument("job", choices=_STREAMS)
@@ -239,20 +242,22 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _inputs(args: Namespace) -> Inputs:
-    return Inputs(args.ads_views, args.product_views, args.advertisers, args.multiline)
+    paths = (args.ads_views, args.product_views, args.advertisers)
+    return Inputs(*paths, args.multiline, args.quarantine)
 
 
 def _store(spark: SparkSession, args: Namespace) -> RankingStore:
     if args.tables.startswith("jdbc:"):
         login = json.loads(args.login.read_text()) if args.login else {}
         return DatabaseTables(spark, args.tables, login)
-    return ServingTables(spark, args.tables)
+    return _folder_store(spark, args)
 
 
-def _folder_store(spark: SparkSession, args: Namespace) -> ServingTables:
+def _folder_store(spark: SparkSession, args: Namespace) -> FolderTables:
     if args.tables.startswith("jdbc:"):
         raise ValueError("this job works on a folder of serving tables, not on a database")
-    return ServingTables(spark, args.tables)
+    atomic = AtomicServingTables(spark, args.tables)
+    return atomic if args.atomic or atomic.exists() else ServingTables(spark, args.tables)
 
 
 def _print_answer(rows: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import data_day, day_array, day_range
 from adrank.models import LIST_LENGTH, MODELS, Model
-from adrank.operators.events import EventLogs, between_days
+from adrank.operators.events import EventLogs, between_days, in_days
 from adrank.operators.rankings import rank_events, union_rankings
 from adrank.runtime import concurrently
 from adrank.sources.parquet import read_or_empty
@@ -104,7 +104,7 @@ def _publish(
     for model, own in days.items():
         first, last = min(own), max(own)
         logger.info("Publishing %d days of %s from %s to %s", len(own), model.name, first, last)
-        events = logs.between(first, last).log(model.log)
+        events = in_days(logs.log(model.log), own)
         lists[model] = rank_events(model, events, logs.advertisers, k)
     if lists:
         tables.replace(union_rankings(lists), days)

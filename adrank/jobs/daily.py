@@ -1,6 +1,7 @@
 """The daily run: raw logs, staged day, exported rankings, serving tables."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -40,9 +41,9 @@ class DailyFiles:
         lists = rank_events(model, self.staged(model.log, day), k=k)
         self._exported(model).write(_in_file_order(model, lists).drop("date"), day)
 
-    def export(self, model: Model, lists: DataFrame) -> None:
-        """Export the lists of many days at once, such as those of a backfill."""
-        self._exported(model).write_days(_in_file_order(model, lists))
+    def export(self, model: Model, lists: DataFrame, days: Iterable[date] | None = None) -> None:
+        """Export the lists of ``days``, by default all. A day without lists is emptied."""
+        self._exported(model).write_days(_in_file_order(model, lists), days)
 
     def ranking(self, model: Model, day: date | None = None) -> DataFrame:
         """The exported lists of one day or of all, stamped with their day."""

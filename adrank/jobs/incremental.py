@@ -11,12 +11,12 @@ from adrank.models import LIST_LENGTH
 from adrank.operators.changes import apply_changes, diff
 from adrank.operators.counts import TRAFFIC, count_traffic, sums
 from adrank.operators.events import EventLogs, between_days, dated
-from adrank.operators.rankings import distinct_entries, rank_logs
+from adrank.operators.rankings import distinct_entries, rank_logs, union_all
 from adrank.runtime import materialize
 from adrank.schemas import CELL, MODEL_CELL
 from adrank.sources.ledger import run_once
 from adrank.sources.parquet import DayTable, days_of
-from adrank.sources.serving import ServingTables, days_by_model
+from adrank.sources.serving import FolderTables, days_by_model, on_days
 
 _COUNTS_SCHEMA = (
     "advertiser_id string, product_id string, impressions bigint, clicks bigint, views bigint, "
@@ -69,7 +69,7 @@ def arrived_by_midnight(events: DataFrame) -> DataFrame:
 
 def restate(
     logs: EventLogs,
-    tables: ServingTables,
+    tables: FolderTables,
     journal: str,
     name: str,
     first_run: date | None = None,
@@ -84,12 +84,17 @@ def restate(
     first_day = data_day(first_run) if first_run else date.min
     last_day = data_day(last_run) if last_run else date.max
 
-    def differences() -> DataFrame:
-        stored = distinct_entries(between_days(tables.read(), first_day, last_day))
+    # The journal holds the changed days in full, as rows without a ``change``. A retry thus never
+    # depends on what a stopped attempt left of those days.
+    def plan() -> DataFrame:
+        stored = between_days(tables.read(), first_day, last_day)
         current = rank_logs(logs.between(first_day, last_day), k)
-        return diff(stored, current, MODEL_CELL, ["ctr", "views"])
+        changes = materialize(diff(distinct_entries(stored), current, MODEL_CELL, ["ctr", "views"]))
+        new_days = apply_changes(on_days(stored, days_by_model(changes)), changes, MODEL_CELL)
+        return union_all([changes, new_days])
 
-    def merge(_: str, changes: DataFrame) -> None:
-        tables.replace(apply_changes(tables.read(), changes, MODEL_CELL), days_by_model(changes))
+    def merge(_: str, planned: DataFrame) -> None:
+        tables.replace(planned.where("change IS NULL"), days_by_model(planned))
 
-    return run_once(tables.spark, journal, name, differences, merge)
+    changes = run_once(tables.spark, journal, name, plan, merge).where("change IS NOT NULL")
+    return changes.select(*MODEL_CELL, "old", "new", "change")

@@ -16,14 +16,50 @@ from adrank.operators.events import (
     judge_dates,
     split_dates,
 )
+from adrank.operators.rankings import union_all
 from adrank.runtime import materialize
-from adrank.schemas import ADS_VIEWS, ADVERTISERS, REQUIRED_COLUMNS, require_columns
+from adrank.schemas import ADS_VIEWS, ADVERTISERS, LOGS, REQUIRED_COLUMNS, require_columns
 from adrank.sources import deliveries
 from adrank.sources.event_store import EventStore
-from adrank.sources.ledger import run_once
+from adrank.sources.inputs import Inputs
+from adrank.sources.ledger import Ledger, run_once
 from adrank.sources.parquet import read_or_empty
 
 
+def profile_inputs(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Read the three inputs as a run would, and describe each of their columns.
+
+    This shows before a run whether the files load, and what is in them. ``row_count`` and
+    ``rejected_count`` are those of the whole source; nulls and distinct values are the column's.
+    """
+    logs = inputs.read(spark)
+    sources = {log: logs.log(log) for log in LOGS} | {ADVERTISERS: logs.advertisers}
+
+    def profile(source: str) -> DataFrame:
+        rows = sources[source]
+        texts = ", ".join(f"string(c{place})" for place in range(len(rows.columns)))
+        values = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+        figures = (
+            values.selectExpr(f"posexplode(array({texts})) AS (place, value)")
+            .groupBy("place", "value")
+            .count()
+            .groupBy("place")
+            .agg(
+                F.expr("sum(count) AS row_count"),
+                F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+                F.expr("count(value) AS distinct_count"),
+            )
+        )
+        header = F.posexplode(F.lit(rows.columns)).alias("place", "column_name")
+        columns = spark.range(1).select(F.lit(source).alias("source"), header)
+        return columns.join(figures, "place", "left")
+
+    rejected = inputs.quarantined(spark).groupBy("source").agg(F.expr("count(*) AS rejected_count"))
+    counts = ["row_count", "rejected_count", "null_count", "distinct_count"]
+    profiles = union_all(map(profile, sources)).join(rejected, "source", "left").fillna(0, counts)
+    return profiles.selectExpr("source", "place + 1 AS position", "column_name", *counts)
+
+
 def archive_log(log: str, events: DataFrame, store: EventStore, load: str) -> None:
     """Store a raw log by day, unchanged. Only rows without a real day are quarantined."""
     store.write(judge_dates(require_columns(events, log)), load)
@@ -89,11 +125,13 @@ class AdvertiserList:
         """The current list."""
         return read_or_empty(self.spark, self._current, "advertiser_id string")
 
-    def refresh(self, files: DataFrame, delivery: str) -> DataFrame:
+    def refresh(self, files: DataFrame, delivery: str | None = None) -> DataFrame:
         """Replace the list with the ids in ``files``, once per name of a ``delivery``.
 
-        Returns every id on either list with its ``change``: added, removed or kept.
+        Without a name, the files are a new delivery unless they equal the last one. Returns every
+        id on either list with its ``change``: added, removed or kept.
         """
+        delivery = delivery or self._name_of(files)
 
         def compare() -> DataFrame:
             lines = materialize(deliveries.parse_lines(files, REQUIRED_COLUMNS[ADVERTISERS]))
@@ -109,6 +147,16 @@ class AdvertiserList:
 
         return run_once(self.spark, f"{self.path}/journal", delivery, compare, replace)
 
+    def _name_of(self, files: DataFrame) -> str:
+        """A serial number and a digest, so that an earlier list can be delivered anew."""
+        digest = files.selectExpr("hex(nvl(bit_xor(xxhash64(file_name, body)), 0))").first()[0]
+        received = Ledger(self.spark, f"{self.path}/received")
+        names = received.names()
+        if not names or not names[-1].endswith(f"-{digest}"):
+            names.append(f"{len(names):08d}-{digest}")
+            received.add(names[-1])
+        return names[-1]
+
     @property
     def _current(self) -> str:
         return f"{self.path}/current"

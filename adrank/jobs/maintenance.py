@@ -15,7 +15,7 @@ from adrank.runtime import with_row_ids
 from adrank.schemas import MODEL_CELL, MODEL_LIST
 from adrank.sources.ledger import run_once
 from adrank.sources.parquet import read_or_empty
-from adrank.sources.serving import ServingTables, days_by_model, on_days
+from adrank.sources.serving import FolderTables, days_by_model, on_days
 
 KEPT = "kept"
 
@@ -37,7 +37,7 @@ class Archive:
         return read_or_empty(self.spark, f"{self.path}/rows", _ARCHIVE_SCHEMA)
 
     def take(
-        self, tables: ServingTables, run: str, classify: Callable[[DataFrame], DataFrame]
+        self, tables: FolderTables, run: str, classify: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Move here the rows to which ``classify`` gives an ``outcome`` other than ``kept``.
 
@@ -55,7 +55,7 @@ class Archive:
 
 
 def purge(
-    tables: ServingTables,
+    tables: FolderTables,
     advertisers: DataFrame,
     archive: Archive,
     as_of: date,
@@ -79,7 +79,7 @@ def purge(
     archive.take(tables, f"purge-{as_of}", classify)
 
 
-def repair(tables: ServingTables, archive: Archive, run: str, k: int = LIST_LENGTH) -> None:
+def repair(tables: FolderTables, archive: Archive, run: str, k: int = LIST_LENGTH) -> None:
     """Undo repeated appends: leave each product once per list, and ``k`` products at most.
 
     The tables record no load order, so a repeated product keeps its greatest metric. Rows that

@@ -88,7 +88,7 @@ def daily_run(
     """Run one day from raw CSV to the serving tables, replacing the stored day.
 
     The inputs are copied to CSV, the form in which they arrive, and the serving tables start as the
-    published ones. Returns the day's rows as readers then find them.
+    published ones. Both get the day in one commit. Returns its rows as readers then find them.
     """
     return _run_from_csv(Dataset(spark, data_dir, output), run_date, append=False)
 
@@ -181,8 +181,9 @@ def _exported_ranking(data: Dataset, model: Model, run_date: date) -> DataFrame:
 
 
 def _run_from_csv(data: Dataset, run_date: date, append: bool) -> DataFrame:
-    copies = [data.serving_copy, *(partial(data.csv_copy, name) for name in (*LOGS, ADVERTISERS))]
-    tables, *paths = concurrently(data.spark, call, copies)
+    copies = [partial(data.csv_copy, name) for name in (*LOGS, ADVERTISERS)]
+    seed = partial(data.serving_copy, atomic=True)
+    tables, *paths = concurrently(data.spark, call, [seed, *copies])
     files = daily.DailyFiles(data.spark, data.path("daily"))
     daily.run_daily(Inputs(*paths, multiline=True), files, tables, run_date, append=append)
     return previous_day(tables.read(), run_date).select(*RANKING_COLUMNS)

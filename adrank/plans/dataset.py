@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from adrank.models import TOP_CTR, TOP_VIEWS
 from adrank.operators.counts import Grain, count_ads, count_traffic, count_views
-from adrank.operators.events import EventLogs
+from adrank.operators.events import EventLogs, in_date_range
 from adrank.operators.rankings import union_rankings
 from adrank.runtime import scratch_folder
 from adrank.schemas import ADS_VIEWS, ADVERTISERS, CELL, PRODUCT_VIEWS, require_columns
 from adrank.sources.csv_files import write_csv
-from adrank.sources.serving import ServingTables
+from adrank.sources.ledger import Ledger
+from adrank.sources.serving import AtomicServingTables, FolderTables, ServingTables
 
 # The dates that the queries use unless they are given others.
 RUN_DATE = date(2024, 5, 6)
@@ -68,13 +69,18 @@ class Dataset:
         """The active advertisers' impressions and clicks, by default per day and product."""
         return count_ads(self.table(ADS_VIEWS), self.advertisers, by)
 
-    def view_counts(self) -> DataFrame:
-        """The active advertisers' views per day and product."""
-        return count_views(self.table(PRODUCT_VIEWS), self.advertisers)
+    def view_counts(self, until: date | None = None) -> DataFrame:
+        """The active advertisers' views per day and product. Days after ``until`` are not read."""
+        views = self.table(PRODUCT_VIEWS)
+        views = in_date_range(views, date.min, until) if until else views
+        return count_views(views, self.advertisers)
 
-    def traffic(self, by: Grain = CELL, any_type: bool = False) -> DataFrame:
+    def traffic(
+        self, by: Grain = CELL, any_type: bool = False, until: date | None = None
+    ) -> DataFrame:
         """The active advertisers' impressions, clicks and views, by default per day and product."""
-        return count_traffic(self.logs, by, any_type=any_type)
+        logs = self.logs.between(date.min, until) if until else self.logs
+        return count_traffic(logs, by, any_type=any_type)
 
     def delivery(self, feed: str) -> DataFrame:
         """The delivered source files of one feed."""
@@ -89,8 +95,16 @@ class Dataset:
         """The serving tables in the output folder."""
         return ServingTables(self.spark, self.path("serving"))
 
-    def serving_copy(self) -> ServingTables:
-        """The serving tables in the output folder, filled with the published rows."""
-        tables = self.serving_tables()
-        tables.load(self.published)
+    def serving_copy(self, atomic: bool = False) -> FolderTables:
+        """The serving tables in the output folder. They start as the published rows."""
+        return self.seeded(self.published, atomic)
+
+    def seeded(self, rankings: DataFrame, atomic: bool = False) -> FolderTables:
+        """The serving tables, filled with ``rankings`` only once. A rerun finds them as left."""
+        kind = AtomicServingTables if atomic else ServingTables
+        tables = kind(self.spark, self.path("serving"))
+        prepared = Ledger(self.spark, self.path("prepared"))
+        if "serving" not in prepared:
+            tables.load(rankings)
+            prepared.add("serving")
         return tables

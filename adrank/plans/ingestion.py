@@ -78,7 +78,7 @@ def refresh_advertiser_list(
     data = Dataset(spark, data_dir, output)
     stored = ingest.AdvertiserList(spark, data.path(ADVERTISERS))
     stored.create(data.advertisers)
-    return stored.refresh(data.delivery("advertiser_ids"), "source_files")
+    return stored.refresh(data.delivery("advertiser_ids"))
 
 
 def validate_event_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

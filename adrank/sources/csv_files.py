@@ -1,12 +1,15 @@
 """CSV files with a header: raw inputs, staged days and exported rankings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from adrank.functions.csv_text import split_fields
+from adrank.sources import storage
 from adrank.sources.parquet import day_folder
 
 # RFC 4180 with nothing trimmed. Only an empty field is null.
@@ -20,15 +23,51 @@ DIALECT = {
 }
 # A file with line breaks in its fields is read by a single task, so none may grow large.
 _ROWS_PER_FILE = 250_000
+_MISFIT = "_misfit_record"
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, multiline: bool = False, quarantine: str | None = None
+) -> DataFrame:
     """Read every column as text, named by the header, so that ids such as 0042 or NA survive.
 
-    A file whose header differs from the others' fails the read rather than swapping columns.
+    A column without a name is called "Unnamed: N", by its place from 0. A file whose header differs
+    from the others' fails the read rather than swapping columns. Fields that a record lacks are
+    null. A record with surplus fields is never cut: it fails the read, or has its ``text`` written
+    to the ``quarantine`` table, which costs one more scan.
+
     ``multiline`` allows line breaks in quoted fields, but then a file cannot be split over tasks.
     """
-    return spark.read.options(**DIALECT, enforceSchema=False, multiLine=multiline).csv(path)
+    records = _read_records(spark, path, multiline)
+    *fields, _ = (F.col(f"`{name.replace('`', '``')}`") for name in records.columns)
+    is_short = fields[-1].isNull() & (F.size(split_fields(F.col(_MISFIT))) <= len(fields))
+    is_overlong = F.isnotnull(_MISFIT) & ~is_short.eqNullSafe(True)
+    if quarantine:
+        overlong = records.where(is_overlong).select(F.col(_MISFIT).alias("text"))
+        overlong.write.mode("overwrite").parquet(quarantine)
+        return records.where(~is_overlong).select(*fields)
+    complaint = F.concat(F.lit(f"a record of {path} has more fields than its header: "), _MISFIT)
+    return records.where(F.isnull(F.assert_true(~is_overlong, complaint))).select(*fields)
+
+
+def _read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """The fields of each record, and last its text if their number is not the header's."""
+
+    def reader(**options: bool) -> DataFrameReader:
+        settings = {"multiLine": multiline, "columnNameOfCorruptRecord": _MISFIT, **options}
+        return spark.read.options(**DIALECT | settings)
+
+    header = [name or "" for name in reader(header=False).csv(path).first() or [None]]
+    names = [name or f"Unnamed: {place}" for place, name in enumerate(header)]
+    # Spark compares the headers with the schema, which cannot have two columns without a name.
+    is_comparable = header.count("") < 2
+    columns = [*(header if is_comparable else names), _MISFIT]
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    if not is_comparable:
+        named = reader(enforceSchema=False, columnPruning=True).csv(path, schema)
+        named.drop(_MISFIT, *set(names) - set(header)).write.mode("append").format("noop").save()
+    records = reader(enforceSchema=not is_comparable, columnPruning=False).csv(path, schema)
+    return records.toDF(*names, _MISFIT).withColumn(_MISFIT, F.btrim(_MISFIT, F.lit("\r\n")))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -47,10 +86,20 @@ class DatedCsv:
         """Replace one day."""
         write_csv(rows, f"{self.path}/{day_folder(day)}")
 
-    def write_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``. Their order within a day is kept."""
+    def write_days(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
+        """Replace ``days``, by default all, even those without rows. A day's order is kept."""
+
+        def files(folder: str) -> list[str]:
+            return storage.child_names(self.spark, f"{self.path}/{folder}")
+
+        folders = files("") if days is None else map(day_folder, days)
+        old_files = {folder: files(folder) for folder in folders if folder.startswith("date=")}
         writer = rows.write.mode("overwrite").options(**DIALECT, partitionOverwriteMode="dynamic")
         writer.partitionBy("date").csv(self.path)
+        # Spark replaces only the days that have rows, so a day that kept its files has none.
+        for folder in old_files:
+            if files(folder) == old_files[folder]:
+                write_csv(rows.drop("date").limit(0), f"{self.path}/{folder}")
 
     def read(self, day: date) -> DataFrame:
         """Read one day as text columns, stamped with its ``date``. No other day is listed."""

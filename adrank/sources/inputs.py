@@ -6,11 +6,16 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from adrank.operators.events import EventLogs
+from adrank.runtime import concurrently
+from adrank.schemas import ADS_VIEWS, ADVERTISERS, PRODUCT_VIEWS
 from adrank.sources.csv_files import read_csv
 from adrank.sources.event_store import EventStore
+from adrank.sources.parquet import empty_table, read_or_empty
 
 
-def read_input(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_input(
+    spark: SparkSession, path: str, multiline: bool = False, quarantine: str | None = None
+) -> DataFrame:
     """Read a path named ``*.parquet``, an event store, or else a CSV file or folder.
 
     An event store is the form for large logs, since a run opens only its own days there.
@@ -20,19 +25,39 @@ def read_input(spark: SparkSession, path: str, multiline: bool = False) -> DataF
         return spark.read.parquet(path)
     if suffix != ".csv" and store.exists():
         return store.accepted()
-    return read_csv(spark, path, multiline)
+    return read_csv(spark, path, multiline, quarantine)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where both logs and the active list lie. ``multiline`` allows line breaks in CSV fields."""
+    """Where both logs and the active list lie. ``multiline`` allows line breaks in CSV fields.
+
+    A CSV record with surplus fields fails the run, unless there is a ``quarantine`` folder.
+    """
 
     ads_views: str
     product_views: str
     advertisers: str
     multiline: bool = False
+    quarantine: str | None = None
 
     def read(self, spark: SparkSession) -> EventLogs:
-        """Open the inputs, and raise if one lacks a required column."""
-        paths = [self.ads_views, self.product_views, self.advertisers]
-        return EventLogs(*(read_input(spark, path, self.multiline) for path in paths))
+        """Open the inputs. If one lacks a required column, raise before anything is written."""
+        names = (ADS_VIEWS, PRODUCT_VIEWS, ADVERTISERS)
+        paths = dict(zip(names, (self.ads_views, self.product_views, self.advertisers)))
+
+        def opened(name: str, quarantine: str | None = None) -> DataFrame:
+            return read_input(spark, paths[name], self.multiline, quarantine)
+
+        def screened(name: str) -> DataFrame:
+            return opened(name, f"{self.quarantine}/source={name}")
+
+        checked = EventLogs(*concurrently(spark, opened, names))
+        return EventLogs(*concurrently(spark, screened, names)) if self.quarantine else checked
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """The ``text`` and ``source`` of each record that the last read set aside."""
+        schema = "text string, source string"
+        if not self.quarantine:
+            return empty_table(spark, schema)
+        return read_or_empty(spark, self.quarantine, schema)

@@ -103,11 +103,6 @@ class DayTable:
         """Replace the days that occur in ``rows``."""
         partition_writer(self._conform(rows), "date").parquet(self.path)
 
-    def reset(self, rows: DataFrame) -> None:
-        """Make the whole table hold exactly ``rows``."""
-        writer = partition_writer(self._conform(rows), "date")
-        writer.option("partitionOverwriteMode", "static").parquet(self.path)
-
     def replace(self, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Make ``days`` hold exactly their share of ``rows``, even if that is no rows at all."""
         days = set(days)

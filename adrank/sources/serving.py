@@ -1,10 +1,13 @@
 """The two serving tables, from which requests are answered."""
 
+import json
+import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from operator import or_
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +18,15 @@ from adrank.models import MODELS, Model
 from adrank.operators.events import split_dates
 from adrank.operators.rankings import of_model, union_rankings
 from adrank.runtime import concurrently
-from adrank.sources.ledger import Ledger
-from adrank.sources.parquet import DayTable, read_folders
+from adrank.sources import storage
+from adrank.sources.parquet import DayTable, day_folder, read_folders
 
 # Days of each model. ``None`` stands for the rows without a real day.
 ModelDays = Mapping[Model, Collection[date | None]]
 
+# One job writes to the tables at a time, but it may do so from several threads.
+_commit_lock = Lock()
+
 
 class RankingStore(Protocol):
     """Where the jobs publish: Parquet tables or a database. Both models' rows travel together."""
@@ -53,7 +59,10 @@ def serving_schema(model: Model) -> str:
 
 @dataclass(frozen=True)
 class ServingTables:
-    """A :class:`RankingStore` of one Parquet table per model, stored by day."""
+    """A :class:`RankingStore` of one plain Parquet table per model, which any tool can read.
+
+    Each day of each table changes by itself. ``AtomicServingTables`` changes them all at once.
+    """
 
     spark: SparkSession
     path: str
@@ -115,42 +124,109 @@ def on_days(rankings: DataFrame, days: ModelDays) -> DataFrame:
 
 @dataclass(frozen=True)
 class AtomicServingTables:
-    """Append-only serving tables whose readers see a publication in both tables or in neither.
+    """A :class:`RankingStore` whose readers see every change in both tables or in neither.
 
-    Each publication has its own folder in each table. Readers open only those that are on the
-    ledger, where one is entered after both of its folders are complete.
+    A change first writes its days to new folders. It then commits by adding a manifest, which lists
+    the folders that make up each day of each table. Readers open only what the last manifest lists,
+    and no file is ever overwritten, so a stopped change shows nothing and loses nothing.
     """
 
     spark: SparkSession
     path: str
 
-    def publish(
-        self, name: str, rankings: DataFrame, on_written: Callable[[Model], None] | None = None
-    ) -> None:
-        """Append ``rankings`` unless ``name`` is published. ``on_written`` reports progress."""
-        if name in self._published:
-            return
-        rows = split_dates(rankings)
-        for model in MODELS:
-            folder = DayTable(self.spark, self._folder(model, name), serving_schema(model))
-            folder.reset(of_model(rows, model))
-            if on_written:
-                on_written(model)
-        self._published.add(name)
+    def exists(self) -> bool:
+        """Whether the folder holds tables of this kind."""
+        return storage.exists(self.spark, self._manifests)
+
+    def create(self) -> None:
+        """Create both tables unless they exist. A folder with plain tables is refused."""
+        has_tables = any(storage.exists(self.spark, self._table(model)) for model in MODELS)
+        if has_tables and not self.exists():
+            raise ValueError(f"{self.path} holds plain serving tables; choose a new folder")
+        storage.make_folder(self.spark, self._manifests)
 
     def read(self) -> DataFrame:
-        """The rows of both tables, as of one moment."""
-        names = self._published.names()
-        return union_rankings({model: self._read(model, names) for model in MODELS})
+        """The rows of both tables, as of one commit."""
+        days = self._last_manifest()["days"]
+        return union_rankings({model: self._read(model, days[model.name]) for model in MODELS})
+
+    def load(self, rankings: DataFrame) -> None:
+        """Import rankings, however dirty, in place of the days on which they have rows."""
+        write = self.stage(rankings)
+        self._commit(write, {model: self._written_days(model, write) for model in MODELS})
+
+    def append(self, rankings: DataFrame) -> None:
+        """Add rows beside those already stored."""
+        self._commit(self.stage(rankings), {})
+
+    def replace(self, rankings: DataFrame, days: ModelDays) -> None:
+        """Make the given days hold exactly their share of ``rankings``, and touch no others."""
+        cleared = {model: map(day_folder, own) for model, own in days.items()}
+        self._commit(self.stage(on_days(split_dates(rankings), days), days), cleared)
+
+    def publish(self, name: str, rankings: DataFrame) -> None:
+        """Append ``rankings`` unless a publication of that ``name`` has been committed."""
+        if name not in self._last_manifest()["published"]:
+            self._commit(self.stage(rankings), {}, name)
+
+    def too_long(self, name: str) -> Column:
+        """Parquet stores text of any length."""
+        return F.lit(False)
+
+    def stage(self, rankings: DataFrame, models: Iterable[Model] = MODELS) -> str:
+        """Write rows where no reader looks yet, and return the name of that write."""
+        self.create()
+        write, rows = f"w{uuid.uuid4().hex}", split_dates(rankings)
+
+        def write_own(model: Model) -> None:
+            folder = DayTable(self.spark, self._folder(model, write), serving_schema(model))
+            folder.append(of_model(rows, model))
+
+        concurrently(self.spark, write_own, models)
+        return write
+
+    def _commit(
+        self, write: str, cleared: Mapping[Model, Iterable[str]], name: str | None = None
+    ) -> None:
+        with _commit_lock:
+            manifest = self._last_manifest()
+            for model in MODELS:
+                days = manifest["days"][model.name]
+                for day in cleared.get(model, ()):
+                    days.pop(day, None)
+                for day in self._written_days(model, write):
+                    days.setdefault(day, []).append(write)
+            manifest["number"] += 1
+            manifest["published"] += [name] if name else []
+            draft = f"{self._manifests}/{write}.draft"
+            storage.write_bytes(self.spark, draft, json.dumps(manifest).encode())
+            storage.move(self.spark, draft, f"{self._manifests}/{manifest['number']:010d}.json")
+
+    def _last_manifest(self) -> dict:
+        names = storage.child_names(self.spark, self._manifests)
+        if committed := [name for name in names if name.endswith(".json")]:
+            return json.loads(storage.read_bytes(self.spark, f"{self._manifests}/{committed[-1]}"))
+        return {"number": 0, "published": [], "days": {model.name: {} for model in MODELS}}
+
+    def _written_days(self, model: Model, write: str) -> list[str]:
+        names = storage.child_names(self.spark, self._folder(model, write))
+        return [name for name in names if name.startswith("date=")]
+
+    def _read(self, model: Model, days: Mapping[str, list[str]]) -> DataFrame:
+        folders = [f"{self._folder(model, write)}/{day}" for day in days for write in days[day]]
+        rows = read_folders(self.spark, self._table(model), folders, serving_schema(model))
+        return rows.drop("write")
 
     @property
-    def _published(self) -> Ledger:
-        return Ledger(self.spark, f"{self.path}/published")
+    def _manifests(self) -> str:
+        return f"{self.path}/manifests"
+
+    def _table(self, model: Model) -> str:
+        return f"{self.path}/{model.table}"
+
+    def _folder(self, model: Model, write: str) -> str:
+        return f"{self._table(model)}/write={write}"
 
-    def _folder(self, model: Model, name: str) -> str:
-        return f"{self.path}/{model.table}/publication={name}"
 
-    def _read(self, model: Model, names: list[str]) -> DataFrame:
-        folders = [self._folder(model, name) for name in names]
-        table = f"{self.path}/{model.table}"
-        return read_folders(self.spark, table, folders, serving_schema(model)).drop("publication")
+# Serving tables in a folder. Unlike a database, they can hold rows without a real day.
+FolderTables = ServingTables | AtomicServingTables

@@ -1,14 +1,16 @@
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from adrank import TOP_CTR, TOP_VIEWS
 from adrank.jobs.backfill import Progress, backfill, catch_up, resume_backfill
 from adrank.jobs.daily import DailyFiles, run_daily
+from adrank.operators.rankings import rank_events
 from adrank.schemas import MissingColumnError
 from adrank.sources.inputs import Inputs
 from adrank.sources.jdbc import embedded_database
-from adrank.sources.serving import ServingTables
+from adrank.sources.serving import AtomicServingTables, ServingTables
 from tests.rows import (
     RANKINGS,
     bag,
@@ -17,6 +19,7 @@ from tests.rows import (
     logs_of,
     may,
     rated,
+    stopping_half_way,
     stored,
     table,
     viewed,
@@ -86,6 +89,53 @@ def test_reruns_into_a_database_change_nothing_unless_they_append(spark, tmp_pat
         assert stored(database.read()) == Counter(FIRST_DAY * copies)
 
 
+def test_a_run_takes_an_unnamed_index_column_and_counts_no_overlong_line(
+    spark, tmp_path, files, tables
+):
+    indexed = {
+        name: [f"{number or ''},{line}" for number, line in enumerate(lines)]
+        for name, lines in RAW.items()
+    }
+    overlong = "9,A,p,2024-05-01,surplus"
+    indexed["product_views"].append(overlong)
+    inputs = raw_inputs(tmp_path, **indexed)
+    with pytest.raises(Exception, match="more fields than its header"):
+        run_daily(inputs, files, tables, may(2))
+    assert stored(tables.read()) == {}
+    inputs = replace(inputs, quarantine=str(tmp_path / "quarantine"))
+    run_daily(inputs, files, tables, may(2))
+    assert stored(tables.read()) == Counter(FIRST_DAY)
+    assert bag(inputs.quarantined(spark)) == {(overlong, "product_views"): 1}
+
+
+@pytest.mark.parametrize("job", ["daily", "backfill"])
+def test_a_job_that_stops_with_its_day_half_replaced_shows_nothing(spark, tmp_path, files, job):
+    tables, inputs = AtomicServingTables(spark, str(tmp_path / "atomic")), raw_inputs(tmp_path)
+    run = {
+        "daily": lambda: run_daily(inputs, files, tables, may(2)),
+        "backfill": lambda: backfill(inputs.read(spark), tables, may(2), may(2)),
+    }[job]
+    old = [rated(1, "A", "old", 0.9), viewed(1, "A", "old", 9), *SECOND_DAY]
+    tables.load(table(spark, RANKINGS, old))
+    with stopping_half_way():
+        run()
+    assert stored(tables.read()) == Counter(old)
+    run()
+    assert stored(tables.read()) == Counter(FIRST_DAY + SECOND_DAY)
+
+
+def test_exported_lists_stand_best_first_and_an_emptied_day_loses_its_rows(spark, tmp_path, files):
+    owners = [(day, name) for day in (1, 2) for name in "AB"]
+    cells = [(*owner, f"p{views * 7 % 12}", 0, 0, views) for owner in owners for views in range(12)]
+    lists = rank_events(TOP_VIEWS, logs_of(spark, cells).product_views)
+    files.export(TOP_VIEWS, table(spark, lists.schema.toDDL(), lists.collect()[::-1]))
+    exported = data_files(tmp_path, "daily/rankings/top_views/date=2024-05-01")
+    lines = [line.split(",") for file in exported for line in file.read_text().splitlines()[1:]]
+    assert [int(views) for _, _, views in lines] == [*range(11, 0, -1)] * 2
+    files.export(TOP_VIEWS, lists.where("date = '2024-05-02'"))
+    assert bag(files.ranking(TOP_VIEWS), "date") == {(may(2),): 22}
+
+
 def test_a_missing_column_stops_a_run_before_it_writes(tmp_path, files, tables):
     inputs = raw_inputs(tmp_path, product_views=["advertiser_id,date"])
     with pytest.raises(MissingColumnError, match="product_id"):

@@ -102,6 +102,13 @@ def test_a_delivered_list_replaces_the_stored_one_and_a_rerun_reports_the_same(s
     assert bag(spark.read.parquet(str(tmp_path / "rejects")), "line") == {("D,surplus",): 1}
 
 
+def test_every_new_delivery_of_the_list_takes_effect_even_an_earlier_one(spark, tmp_path):
+    listed = ingest.AdvertiserList(spark, str(tmp_path))
+    for name in "ABBA":
+        report = listed.refresh(files(spark, {"ids.csv": f"advertiser_id\n{name}"}))
+        assert bag(listed.read()) == {(name,): 1} and (name, "added") in bag(report)
+
+
 def test_publishing_twice_equals_publishing_once_and_an_empty_file_clears_its_day(spark, tmp_path):
     tables, rejects = ServingTables(spark, str(tmp_path / "serving")), str(tmp_path / "rejects")
     kept = viewed(1, "A", "old", 1)

@@ -6,7 +6,7 @@ from adrank.jobs.incremental import DailyCounts, restate
 from adrank.jobs.maintenance import Archive, purge, repair
 from adrank.operators.rankings import rank_logs
 from adrank.sources.parquet import DayTable
-from adrank.sources.serving import ServingTables
+from adrank.sources.serving import AtomicServingTables, ServingTables
 from tests.rows import (
     RANKINGS,
     advertisers,
@@ -16,6 +16,7 @@ from tests.rows import (
     logs_of,
     may,
     rated,
+    stopping_half_way,
     stored,
     table,
     viewed,
@@ -64,6 +65,19 @@ def test_restating_reaches_the_final_lists_and_leaves_unchanged_days(spark, tabl
     assert untouched and untouched < data_files(tmp_path)
 
 
+@pytest.mark.parametrize("kind", [ServingTables, AtomicServingTables])
+def test_restating_loses_no_unchanged_row_of_a_half_replaced_day(spark, tmp_path, kind):
+    tables = kind(spark, str(tmp_path / "serving"))
+    early = [(1, "A", f"p{views}", 0, 0, views) for views in range(1, 9)]
+    final = logs_of(spark, [*early, (1, "A", "late", 0, 0, 1)])
+    tables.load(rank_logs(logs_of(spark, early)))
+    with stopping_half_way():
+        restate(final, tables, str(tmp_path / "journal"), "late")
+    assert tables.read().count() == (8 if kind is AtomicServingTables else 4)
+    assert restate(final, tables, str(tmp_path / "journal"), "late").count() == 1
+    assert stored(tables.read()) == stored(rank_logs(final))
+
+
 @pytest.mark.parametrize("after_call", [False, True])
 def test_a_stopped_purge_neither_loses_nor_doubles_rows(spark, tables, archive, after_call):
     kept = [viewed(2, "A", "p", 1), rated(3, "A", "p", 0.5)]
