@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adrank import TOP_CTR, TOP_VIEWS
 from adrank.operators.events import dated
-from adrank.sources import jdbc
+from adrank.sources import jdbc, storage
 from adrank.sources.catalog import CatalogTables
 from adrank.sources.csv_files import read_csv
 from adrank.sources.ledger import Ledger
@@ -34,7 +34,14 @@ def folder(spark, tmp_path):
     return tables
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture
+def atomic(spark, tmp_path):
+    tables = AtomicServingTables(spark, str(tmp_path))
+    tables.create()
+    return tables
+
+
+@pytest.fixture(params=["folder", "atomic", "database"])
 def store(request):
     return request.getfixturevalue(request.param)
 
@@ -96,14 +103,43 @@ def test_logins_stay_out_of_logs(spark):
     assert "secret" not in repr(tables)
 
 
-def test_an_atomic_publication_shows_only_its_last_complete_attempt(spark, tmp_path):
-    tables = AtomicServingTables(spark, str(tmp_path))
-    with failing(Ledger, "add"):
-        tables.publish("first", rankings(spark, OLD))
-    assert stored(tables.read()) == {}
+def test_an_atomic_publication_shows_only_its_last_complete_attempt(spark, atomic):
+    with failing(storage, "move"):
+        atomic.publish("first", rankings(spark, OLD))
+    assert stored(atomic.read()) == {}
     for _ in range(2):
-        tables.publish("first", rankings(spark, NEW))
-        assert stored(tables.read()) == Counter(NEW)
+        atomic.publish("first", rankings(spark, NEW))
+        assert stored(atomic.read()) == Counter(NEW)
+
+
+def test_a_reader_keeps_its_commit_and_other_days_keep_their_files(spark, atomic):
+    atomic.append(rankings(spark, OLD))
+    earlier = atomic.read()
+    atomic.replace(rankings(spark, NEW), {TOP_CTR: [may(1)], TOP_VIEWS: [may(1)]})
+    assert stored(earlier) == Counter(OLD) and stored(atomic.read()) == Counter([*NEW, OLD[1]])
+    (shared,) = set(earlier.inputFiles()) & set(atomic.read().inputFiles())
+    assert "date=2024-05-02" in shared
+
+
+def test_plain_tables_are_not_taken_for_atomic_ones(spark, folder):
+    with pytest.raises(ValueError, match="plain serving tables"):
+        AtomicServingTables(spark, folder.path).create()
+
+
+def test_one_day_of_a_database_table_is_read_by_several_tasks(spark, database):
+    rows = [viewed(1, "A", product, 1) for product in [*map(str, range(80)), "", "it's", "é"]]
+    database.append(rankings(spark, rows))
+    database._transact(["INSERT INTO top_views VALUES ('A', NULL, 1, '2024-05-01')"])
+    assert stored(database.read()) == Counter([*rows, viewed(1, "A", None, 1)])
+    shares = bag(database.read(), "spark_partition_id()")
+    assert len(shares) == 8 and max(shares.values()) < 15
+
+
+def test_the_embedded_database_counts_an_emoji_as_two_characters(spark, database):
+    ids = table(spark, "id string", [("🙂" * 127,), ("🙂" * 128,), ("é" * 255,)])
+    assert bag(ids.where(database.too_long("id"))) == {("🙂" * 128,): 1}
+    other = jdbc.DatabaseTables(spark, "jdbc:postgresql:rankings")
+    assert ids.where(other.too_long("id")).isEmpty()
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden"])
@@ -139,8 +175,27 @@ def test_csv_ids_stay_text(spark, tmp_path):
     assert set(ids) == {("0042",), ("NA",), (' a,"b" ',), (None,)}
 
 
-def test_csv_files_with_different_headers_fail_instead_of_swapping_columns(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("advertiser_id,product_id\nA,p\n")
-    (tmp_path / "2.csv").write_text("product_id,advertiser_id\np,A\n")
+@pytest.mark.parametrize("unnamed", ["", ",", ",,"])
+def test_csv_files_with_different_headers_fail_instead_of_swapping_columns(
+    spark, tmp_path, unnamed
+):
+    (tmp_path / "1.csv").write_text(f"{unnamed}advertiser_id,product_id\n{unnamed}A,p\n")
+    assert read_csv(spark, str(tmp_path)).first()[-2:] == ("A", "p")
+    (tmp_path / "2.csv").write_text(f"{unnamed}product_id,advertiser_id\n{unnamed}p,A\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path)).agg(F.max("advertiser_id")).collect()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_overlong_csv_records_are_never_cut(spark, tmp_path, multiline):
+    # The damaged records are made up for the test.
+    overlong = ["2,c,d,x", '3,"e,f",,']
+    lines = [",a.b,n", '0,"a,""b""",1', *overlong, '4,"short,"']
+    (tmp_path / "in.csv").write_text("\n".join(lines) + "\n")
+    path, quarantine = str(tmp_path / "in.csv"), str(tmp_path / "quarantine")
+    with pytest.raises(Exception, match="more fields than its header"):
+        read_csv(spark, path, multiline).count()
+    accepted = read_csv(spark, path, multiline, quarantine)
+    assert accepted.columns == ["Unnamed: 0", "a.b", "n"] and accepted.count() == 2
+    assert bag(accepted) == {("0", 'a,"b"', "1"): 1, ("4", "short,", None): 1}
+    assert bag(spark.read.parquet(quarantine)) == Counter((text,) for text in overlong)
