@@ -2,29 +2,34 @@
 
 Pairing all carriers of each product fails as soon as one product is carried by many. Instead:
 
-1. Products fall into tiers by their number of carriers. At each tier, advertisers with the same
-   products in that tier and the wider ones form a class. The widest products are few, so they
-   split their many carriers into few classes.
-2. Overlaps are counted between classes, through the products of their tier.
-3. Among peers with the same overlap, a smaller catalog is more similar. So each class is offered
-   only its k + 1 smallest peers per overlap; one may be the advertiser itself.
-
-Two advertisers get their whole overlap at the narrowest tier in which they share a product. If a
-peer is not offered there, k others beat it, so nothing is approximated.
+1. Advertisers that share a rare product are paired, and scored on all their products. There are
+   at most ``RARE_CARRIERS`` such pairs per catalog entry.
+2. Those pairs give each advertiser a lower bound on its k-th score. If all of its widely shared
+   products together could not reach that bound, the advertiser is finished.
+3. The others are scored on widely shared products alone, block against block, and a task keeps only
+   the best few of each. Equal catalogs are scored once. The pairs themselves never become rows.
+
+Step 3 can only underrate a peer, and only one that step 1 has rated in full. So a peer that both
+steps pass over is beaten by k others, and nothing is approximated.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.operators.skew import join_summary, never_broadcast, top_k
-from adrank.runtime import materialize
+from adrank.operators.skew import join_summary, never_broadcast, top_k, with_group_totals
+from adrank.runtime import materialize, scratch_scope
 from adrank.schemas import PRODUCT
 
 PEERS = 20
-# The narrowest tier takes products with fewer than 4^3 carriers, each further one 4 times more.
-_TIER = "greatest(int(log(4, carriers)), 2)"
-# The classes of one product are paired in blocks of about this size at most.
-_BLOCK_SIZE = 512
+RARE_CARRIERS = 16
+# The catalog entries of one block.
+BLOCK_ENTRIES = 50_000
+# The few catalogs with more shared products than this are paired entry by entry, as in step 1.
+LARGEST_IN_BLOCK = 5_000
+
+_JACCARD = "shared_products / (size + peer_size - shared_products) AS jaccard"
 
 
 def nearest_peers(catalogs: DataFrame, k: int = PEERS) -> DataFrame:
@@ -32,76 +37,105 @@ def nearest_peers(catalogs: DataFrame, k: int = PEERS) -> DataFrame:
 
     ``catalogs`` holds one row per advertiser and product.
     """
-    entries = materialize(catalogs.select(*PRODUCT))
-    carriers = entries.groupBy("product_id").agg(F.expr("count(*) AS carriers"))
-    tiers = carriers.where("carriers > 1").withColumn("tier", F.expr(_TIER))
-    shared = materialize(join_summary(entries, tiers, ["product_id"]))
-    sizes = entries.groupBy("advertiser_id").agg(F.expr("count(*) AS size"))
-    members = materialize(_classes(shared).join(sizes, "advertiser_id"))
-    offers = _offers(_class_overlaps(shared, members), members, k + 1)
-    scored = (
-        members.join(offers, "class")
-        .where("advertiser_id != peer_id")
-        .groupBy("advertiser_id", "peer_id")
-        .agg(
-            F.expr("max(overlap) AS shared_products"),
-            F.expr("max(overlap / (size + peer_size - overlap)) AS jaccard"),
+    with scratch_scope(catalogs.sparkSession) as keep:
+        entries = materialize(catalogs.select(*PRODUCT))
+        shared = materialize(_shared_entries(entries))
+        profiles = materialize(_profiles(entries, shared))
+        paired = materialize(_best(_score_pairs(shared, profiles), k))
+        bounds = paired.where(F.col("peer_rank") == k).select("advertiser_id", "jaccard")
+        wide = profiles.where("size(products) > 0")
+        unfinished = wide.join(bounds, "advertiser_id", "left").where(
+            "jaccard IS NULL OR size(products) / size >= jaccard"
         )
-    )
-    return top_k(scored, ["advertiser_id"], "jaccard", k, tie_break="peer_id", rank="peer_rank")
+        in_blocks = _score_blocks(unfinished.drop("jaccard"), wide, k)
+        scores = paired.select(in_blocks.columns).union(in_blocks)
+        fullest = [F.max(name).alias(name) for name in ("shared_products", "jaccard")]
+        return keep(_best(scores.groupBy("advertiser_id", "peer_id").agg(*fullest), k))
 
 
-def _classes(shared: DataFrame) -> DataFrame:
-    """Each advertiser's ``class`` per tier: a 128-bit hash of its products from that tier up.
-
-    ``lineage`` maps this and each wider tier to the class there.
-    """
-    wider = Window.partitionBy("advertiser_id").orderBy(F.desc("tier"))
-    halves = {f"hash_{seed}": F.expr(f"bit_xor(xxhash64({seed}, product_id))") for seed in (1, 2)}
-    lineage = F.map_from_entries(F.collect_list(F.struct("tier", "class")).over(wider))
-    return (
-        shared.groupBy("advertiser_id", "tier")
-        .agg(*(half.alias(name) for name, half in halves.items()))
-        .withColumn("class", F.concat_ws("-", *(F.hex(F.bit_xor(h).over(wider)) for h in halves)))
-        .select("advertiser_id", "tier", "class", lineage.alias("lineage"))
-    )
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    return top_k(scores, ["advertiser_id"], "jaccard", k, tie_break="peer_id", rank="peer_rank")
 
 
-def _class_overlaps(shared: DataFrame, members: DataFrame) -> DataFrame:
-    """For classes that share a product of their tier, their ``overlap`` from that tier up."""
-    held = (
-        shared.join(members, ["advertiser_id", "tier"])
-        .selectExpr("product_id", "class", f"ceil(carriers / {_BLOCK_SIZE}) AS blocks")
-        .distinct()
-    )
-    own = held.selectExpr("product_id", "class", "pmod(xxhash64(class), blocks) AS block")
-    peers = held.selectExpr(
-        "product_id", "class AS peer_class", "explode(sequence(0, blocks - 1)) AS block"
-    )
-    meetings = own.join(never_broadcast(peers), ["product_id", "block"])
-    in_tier = materialize(meetings.groupBy("class", "peer_class").count())
-    lineages = members.groupBy("class").agg(F.expr("first(lineage) AS lineage"))
-    pairs = join_summary(in_tier.drop("count"), lineages, ["class"])
-    pairs = join_summary(pairs, lineages.toDF("peer_class", "peer_lineage"), ["peer_class"])
-    return (
-        pairs.selectExpr("class", "peer_class", "peer_lineage", "explode(lineage) AS (tier, part)")
-        .selectExpr("class", "peer_class", "part", "peer_lineage[tier] AS peer_part")
-        .where("peer_part IS NOT NULL")
-        .join(in_tier.toDF("part", "peer_part", "products"), ["part", "peer_part"])
-        .groupBy("class", "peer_class")
-        .agg(F.expr("sum(products) AS overlap"))
-    )
+def _shared_entries(entries: DataFrame) -> DataFrame:
+    """The entries of products with several carriers, and whether each is ``paired`` directly."""
+    counted = with_group_totals(entries, ["product_id"], F.expr("count(*) AS carriers"))
+    shared = counted.where("carriers > 1")
+    sized = with_group_totals(shared, ["advertiser_id"], F.expr("count(*) AS size"))
+    paired = f"carriers <= {RARE_CARRIERS} OR size > {LARGEST_IN_BLOCK} AS paired"
+    return sized.selectExpr(*PRODUCT, paired)
 
 
-def _offers(overlaps: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """For each class and overlap, the ``count`` peers with the smallest catalogs."""
+def _profiles(entries: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each advertiser's catalog ``size``, and its ``products`` that are left to the blocks."""
+    products = F.expr("sort_array(collect_list(IF(paired, NULL, product_id))) AS products")
+    sizes = entries.groupBy("advertiser_id").agg(F.expr("count(*) AS size"))
+    return shared.groupBy("advertiser_id").agg(products).join(sizes, "advertiser_id")
+
+
+def _score_pairs(shared: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The full scores of the advertisers that meet in an entry that is paired directly."""
+    own, peers = shared.where("paired"), shared.toDF("peer_id", "product_id", "peer_paired")
+    meetings = own.join(never_broadcast(peers), "product_id").where("advertiser_id != peer_id")
+    reverse = meetings.where("NOT peer_paired").select("peer_id", "advertiser_id")
+    pair = ["advertiser_id", "peer_id"]
+    counted = meetings.select(pair).union(reverse).groupBy(pair).count()
+    described = join_summary(
+        join_summary(counted, profiles, ["advertiser_id"]),
+        profiles.toDF("peer_id", "peer_products", "peer_size"),
+        ["peer_id"],
+    )
+    overlap = F.col("count") + F.size(F.array_intersect("products", "peer_products"))
+    scored = described.withColumn("shared_products", overlap)
+    return scored.selectExpr(*pair, "shared_products", _JACCARD)
 
-    def smallest(peers: DataFrame, *keys: str) -> DataFrame:
-        return top_k(peers, keys, -F.col("peer_size"), count, tie_break="peer_id")
 
-    peers = members.selectExpr(
-        "class AS peer_class", "advertiser_id AS peer_id", "size AS peer_size"
+def _score_blocks(advertisers: DataFrame, peers: DataFrame, k: int) -> DataFrame:
+    """Each advertiser's best peers by ``products`` alone. One of k + 1 may be the advertiser."""
+    classes = materialize(
+        advertisers.groupBy("products", "size").agg(F.min("advertiser_id").alias("advertiser_id"))
+    )
+    # Of peers with the same products, those with the smallest catalogs are the most similar.
+    offered = materialize(top_k(peers, ["products"], -F.col("size"), k + 1, "advertiser_id"))
+    offers = top_k(_block_winners(classes, offered, k + 1), ["class"], "jaccard", k + 1, "peer_id")
+    named = classes.withColumnRenamed("advertiser_id", "class")
+    members = join_summary(advertisers, named, ["products", "size"]).drop("products")
+    scores = join_summary(members, offers, ["class"]).where("advertiser_id != peer_id")
+    return scores.select("advertiser_id", "peer_id", "shared_products", "jaccard")
+
+
+def _block_winners(classes: DataFrame, peers: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best peers of each class in each block of peers."""
+    columns = ["class", "peer_id", "shared_products", "jaccard"]
+
+    def score(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        others = others.sort_values("advertiser_id")
+        ids, sizes = others["advertiser_id"].to_numpy(), others["size"].to_numpy()
+        listed: dict[str, list[int]] = {}
+        for place, products in enumerate(others["products"]):
+            for product in products:
+                listed.setdefault(product, []).append(place)
+        carriers = {product: np.array(places) for product, places in listed.items()}
+        winners = []
+        for name, size, products in zip(own["advertiser_id"], own["size"], own["products"]):
+            if met := [carriers[product] for product in products if product in carriers]:
+                places, shared = np.unique(np.concatenate(met), return_counts=True)
+                scores = shared / (size + sizes[places] - shared)
+                best = np.argsort(-scores, kind="stable")[:count]
+                winners += zip([name] * count, ids[places[best]], shared[best], scores[best])
+        return pd.DataFrame(winners, columns=columns)
+
+    def blocks_of(side: DataFrame) -> int:
+        return (side.agg(F.sum(F.size("products"))).first()[0] or 0) // BLOCK_ENTRIES + 1
+
+    blocks = {"row": blocks_of(classes), "column": blocks_of(peers)}
+
+    def spread(side: DataFrame, own: str, other: str):
+        placed = side.withColumn(own, F.pmod(F.xxhash64("advertiser_id"), F.lit(blocks[own])))
+        copied = placed.withColumn(other, F.expr(f"explode(sequence(0L, {blocks[other] - 1}L))"))
+        return copied.groupBy(*blocks)
+
+    tiles = spread(classes, "row", "column").cogroup(spread(peers, "column", "row"))
+    return tiles.applyInPandas(
+        score, "class string, peer_id string, shared_products long, jaccard double"
     )
-    candidates = join_summary(overlaps, smallest(peers, "peer_class"), ["peer_class"])
-    offers = smallest(candidates, "class", "overlap")
-    return offers.select("class", "overlap", "peer_id", "peer_size")

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from adrank import TOP_VIEWS
+from adrank.operators import similarity
 from adrank.operators.components import connected_components
 from adrank.operators.concordance import count_ordered_pairs
 from adrank.operators.rankings import rank_events
 from adrank.operators.similarity import nearest_peers
 from adrank.operators.skew import top_k, with_group_totals, with_places, with_sums_below
-from tests.rows import bag, plan_of, table
+from tests.rows import bag, counted_rows, plan_of, table
 
 
 @pytest.mark.parametrize("k", [1, 1500])
@@ -87,23 +88,42 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert found == dict.fromkeys(expected, 1)
 
 
-def test_nearest_peers_stay_exact_when_products_are_widely_shared(spark):
-    random = Random(3)
-    shares = {"everywhere": 0.95, "common": 0.5, "frequent": 0.2, "regional": 0.15, "some": 0.05}
-    catalogs = {
-        f"a{number}": {name for name, share in shares.items() if random.random() < share}
-        | {f"rare{random.randrange(900)}" for _ in range(random.randrange(5))}
-        for number in range(600)
-    }
+def peers_from_all_pairs(catalogs, k):
     candidates = {name: [] for name in catalogs}
     for (name, own), (peer, other) in permutations(catalogs.items(), 2):
         if shared := len(own & other):
             candidates[name].append((-shared / len(own | other), peer, shared))
-    expected = {
+    return {
         (name, peer, shared, -negated, place): 1
         for name, peers in candidates.items()
-        for place, (negated, peer, shared) in enumerate(sorted(peers)[:4], 1)
+        for place, (negated, peer, shared) in enumerate(sorted(peers)[:k], 1)
     }
+
+
+def entries_of(spark, catalogs):
     entries = [(name, product) for name, products in catalogs.items() for product in products]
-    rows = table(spark, "advertiser_id string, product_id string", entries)
-    assert bag(nearest_peers(rows, k=4)) == expected
+    return table(spark, "advertiser_id string, product_id string", entries)
+
+
+def test_nearest_peers_stay_exact_when_products_are_widely_shared(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ENTRIES", 100)
+    monkeypatch.setattr(similarity, "LARGEST_IN_BLOCK", 6)
+    random = Random(3)
+    shares = {"everywhere": 0.95, "common": 0.5, "frequent": 0.2, "regional": 0.15, "some": 0.05}
+    catalogs = {
+        f"a{number}": {name for name, share in shares.items() if random.random() < share}
+        | {f"rare{random.randrange(900)}" for _ in range(random.randrange(5))}
+        for number in range(600)
+    }
+    catalogs |= {f"twin{number}": {"everywhere", "x", "y", "z"} for number in range(6)}
+    assert bag(nearest_peers(entries_of(spark, catalogs), k=4)) == peers_from_all_pairs(catalogs, 4)
+
+
+def test_peers_among_dense_catalogs_are_found_without_listing_the_pairs(spark):
+    random = Random(4)
+    catalogs = {f"a{n}": set(map(str, random.sample(range(100), 10))) for n in range(1500)}
+    with counted_rows() as yielded:
+        found = bag(nearest_peers(entries_of(spark, catalogs)))
+    assert found == peers_from_all_pairs(catalogs, 20)
+    # Two in three of the 2.2 million pairs share a product.
+    assert 0 < max(yielded) <= 2 * 21 * 1500
