@@ -3,50 +3,33 @@
 Every two products of a list play a match that the one with more views wins. Each product also
 ties one match against a dummy of strength 1, which keeps all strengths finite. The updates are
 those of Hunter, "MM algorithms for generalized Bradley-Terry models" (2004). No match is ever
-laid out as a row: points come from ranks, and the updates from ``reciprocals``.
+laid out as a row. Points come from ranks, and the sums of 1 / (a + b) over a list from the integral
+1/x = ∫ exp(-x t) dt, evaluated to 14 digits at a few dozen nodes t. Since exp(-(a + b) t) equals
+exp(-a t) exp(-b t), the sum over all b is taken once per list and node.
 """
 
 import math
+from itertools import islice
 
-import pandas as pd
-from pyspark import cloudpickle
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.learning import reciprocals
 from adrank.models import TOP_VIEWS
 from adrank.operators.rankings import distinct_entries, of_model
 from adrank.operators.skew import join_summary, window_by, with_group_totals
-from adrank.runtime import materialize
+from adrank.runtime import iterated
 from adrank.schemas import LIST, PRODUCT
 
-# Tasks receive the module with their function, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(reciprocals)
 
-# The most list entries of one advertiser that are solved inside a single task, in about 100 MB.
-ENTRIES_PER_TASK = 1_000_000
-
-
-def consensus_strength(
-    rankings: DataFrame, iterations: int = 20, entries_per_task: int = ENTRIES_PER_TASK
-) -> DataFrame:
+def consensus_strength(rankings: DataFrame, iterations: int = 20) -> DataFrame:
     """Each product's ``match_count``, ``points`` and ``strength``, starting from strength 1.
 
-    Advertisers are independent, so ordinary ones are batched and iterated inside tasks. One with
-    more than ``entries_per_task`` list entries is iterated across the cluster instead.
+    Every round is a pair of aggregates and a join, so neither a list nor an advertiser has to fit
+    in one task.
     """
-    products = materialize(_standings(rankings)).withColumn("strength", F.lit(1.0))
-    sizes = products.groupBy("advertiser_id").agg(F.expr("sum(size(days)) AS entries"))
-    total, largest = sizes.selectExpr("nvl(sum(entries), 0)", "nvl(max(entries), 0)").first()
-    batches = max(
-        math.ceil(total / entries_per_task), rankings.sparkSession.sparkContext.defaultParallelism
-    )
-    if largest <= entries_per_task:
-        return _solve_in_tasks(products, iterations, batches).drop("days")
-    large = materialize(sizes.where(F.col("entries") > entries_per_task))
-    ordinary = _solve_in_tasks(products.join(large, "advertiser_id", "anti"), iterations, batches)
-    spread = _solve_across_tasks(products.join(large, "advertiser_id", "semi"), iterations)
-    return ordinary.unionByName(spread).drop("days")
+    rounds = iterated(_standings(rankings).withColumn("strength", F.lit(1.0)), _update)
+    return next(islice(rounds, iterations, None)).drop("days")
 
 
 def _standings(rankings: DataFrame) -> DataFrame:
@@ -74,34 +57,35 @@ def _standings(rankings: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_tasks(products: DataFrame, iterations: int, batches: int) -> DataFrame:
-    def solve(batch: pd.DataFrame) -> pd.DataFrame:
-        return reciprocals.solve_strengths(batch.drop(columns="batch"), iterations)
+def _update(products: DataFrame) -> DataFrame:
+    """One round. A list is reduced to one sum per node, from which each entry gets its own sum."""
+    extremes = products.agg(F.min("strength"), F.max("strength")).fillna(1.0)
+    weakest, strongest = extremes.first()
+    # A range of whole powers of 100 rarely changes, so the generated code can be reused.
+    low, high = math.floor(math.log(2 * weakest, 100)), math.ceil(math.log(2 * strongest, 100))
+    terms = ", ".join(
+        f"struct({node}D AS node, {weight}D * sum(exp(-strength * {node}D)) AS total)"
+        for node, weight in zip(*_quadrature(100.0**low, 100.0**high))
+    )
+    with_self = "aggregate(terms, 0D, (so_far, t) -> so_far + t.total * exp(-strength * t.node))"
+    entries = products.withColumn("day", F.explode("days")).drop("days")
+    return (
+        with_group_totals(entries, ["advertiser_id", "day"], F.expr(f"array({terms}) AS terms"))
+        .withColumn("opposed", F.expr(f"{with_self} - 1 / (2 * strength)"))
+        .groupBy(*PRODUCT, "match_count", "points", "strength")
+        .agg(F.expr("collect_list(day) AS days"), F.expr("sum(opposed) AS opposed"))
+        .withColumn("strength", F.expr("points / (opposed + 1 / (strength + 1))"))
+        .drop("opposed")
+    )
 
-    batched = products.withColumn("batch", F.expr(f"int(pmod(xxhash64(advertiser_id), {batches}))"))
-    by_batch = batched.repartitionById(batches, "batch").groupBy("batch")
-    return by_batch.applyInPandas(solve, products.schema)
 
+def _quadrature(smallest: float, largest: float) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes t and weights w with 1/x = Σ w exp(-x t) for all x from ``smallest`` to ``largest``.
 
-def _solve_across_tasks(products: DataFrame, iterations: int) -> DataFrame:
-    """The same iterations as joins. A list is reduced to one sum per quadrature node."""
-    with_self = "aggregate(terms, 0D, (so_far, t) -> so_far + t.total * exp(-strength * t.node))"
-    for _ in range(iterations):
-        weakest, strongest = products.agg(F.min("strength"), F.max("strength")).first()
-        # A range of whole powers of 100 rarely changes, so the generated code can be reused.
-        low, high = math.floor(math.log(2 * weakest, 100)), math.ceil(math.log(2 * strongest, 100))
-        nodes, weights = reciprocals.quadrature(100.0**low, 100.0**high)
-        terms = ", ".join(
-            f"struct({node}D AS node, {weight}D * sum(exp(-strength * {node}D)) AS total)"
-            for node, weight in zip(nodes, weights)
-        )
-        entries = products.withColumn("day", F.explode("days")).drop("days")
-        products = materialize(
-            with_group_totals(entries, ["advertiser_id", "day"], F.expr(f"array({terms}) AS terms"))
-            .withColumn("opposed", F.expr(f"{with_self} - 1 / (2 * strength)"))
-            .groupBy(*PRODUCT, "match_count", "points", "strength")
-            .agg(F.expr("collect_list(day) AS days"), F.expr("sum(opposed) AS opposed"))
-            .withColumn("strength", F.expr("points / (opposed + 1 / (strength + 1))"))
-            .drop("opposed")
-        )
-    return products
+    This is the trapezoidal rule after the substitution t = exp(u - exp(-u)), under which the
+    integrand vanishes doubly exponentially at both ends.
+    """
+    step = 0.25
+    u = np.arange(-3.75, 3.75 + np.log(largest / smallest), step)
+    nodes = np.exp(u - np.exp(-u)) / largest
+    return nodes, step * nodes * (1 + np.exp(-u))

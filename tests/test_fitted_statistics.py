@@ -13,7 +13,7 @@ from adrank.learning.strength import consensus_strength
 from adrank.plans import learning
 from adrank.plans.dataset import Dataset
 from tests.comparison import sql_rows
-from tests.rows import bag, table
+from tests.rows import RANKINGS, bag, table, viewed
 
 
 def by_product(result):
@@ -115,9 +115,16 @@ def test_strengths_equal_those_from_playing_every_match(spark, odd_dir):
     assert_close(found, strengths_from_all_matches(odd_dir, 20))
 
 
-def test_an_advertiser_too_large_for_one_task_gets_the_same_strengths(spark, odd_dir):
-    found = consensus_strength(Dataset(spark, odd_dir).published, 3, entries_per_task=60)
-    assert_close(by_product(found), strengths_from_all_matches(odd_dir, 3))
+def test_strengths_stay_exact_in_a_list_of_thousands(spark):
+    views = np.arange(2000) % 700
+    lists = table(spark, RANKINGS, [viewed(1, "A", str(n), int(v)) for n, v in enumerate(views)])
+    points = (views[:, None] > views).sum(1) + (views[:, None] == views).sum(1) / 2
+    strength = np.ones(len(views))
+    for _ in range(20):
+        opposed = (1 / (strength[:, None] + strength)).sum(1) - 1 / (2 * strength)
+        strength = points / (opposed + 1 / (strength + 1))
+    expected = {("A", str(n)): (len(views), points[n], strength[n]) for n in range(len(views))}
+    assert_close(by_product(consensus_strength(lists)), expected)
 
 
 def test_the_lift_interval_is_close_to_that_of_a_long_bootstrap(spark, odd_dir):
