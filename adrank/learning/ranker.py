@@ -1,6 +1,6 @@
 """A third ranking model, learnt from both logs: the products most likely to be clicked."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from adrank.functions.scores import rounded
 from adrank.learning.regression import Regression
 from adrank.models import LIST_LENGTH
 from adrank.operators.counts import TRAFFIC, gather_products
-from adrank.operators.events import between_days
 from adrank.operators.skew import top_k
 from adrank.runtime import materialize
 from adrank.schemas import LIST, PRODUCT
@@ -35,16 +34,14 @@ def learned_top_products(
     last: date,
     model_folder: str,
     history_days: int = 14,
-    training_days: int = 4,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Rank the products seen in the ``history_days`` before each day by their expected clicks.
 
-    The model learns on the ``training_days`` before ``first``, is saved, and scores as reloaded.
+    The model learns on every day before ``first``, is saved, and scores as reloaded.
     ``clicks`` is what a listed product then got, and plays no part in its ``score``.
     """
-    start = first - timedelta(days=training_days)
-    candidates = materialize(_candidates(traffic, start, last, history_days))
+    candidates = materialize(_candidates(traffic, last, history_days))
     CLICKS_MODEL.fit(candidates.where(F.col("date") < first), model_folder)
     # Rounding keeps equal histories tied, in whatever order their days were summed.
     score = rounded(CLICKS_MODEL.prediction(model_folder), 9)
@@ -57,17 +54,15 @@ def learned_top_products(
     )
 
 
-def _candidates(traffic: DataFrame, first: date, last: date, history_days: int) -> DataFrame:
+def _candidates(traffic: DataFrame, last: date, history_days: int) -> DataFrame:
     """One row per day and recently seen product, with its history and that day's outcome."""
     weights = {
         memory: F.expr(f"IF(age > 0, exp(ln({keep}) * (age - 1)), 0)")
         for memory, keep in _MEMORIES.items()
     }
-    informed = F.sequence(
-        F.greatest("date", F.lit(first)), F.least(F.date_add("date", history_days), F.lit(last))
-    )
+    informed = F.sequence("date", F.least(F.date_add("date", history_days), F.lit(last)))
     return (
-        gather_products(between_days(traffic, first - timedelta(days=history_days), last))
+        gather_products(traffic.where(F.col("date") <= last))
         .withColumn("target", F.explode(informed))
         .withColumn("age", F.datediff("target", "date"))
         .withColumns(weights)

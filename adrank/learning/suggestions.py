@@ -1,124 +1,117 @@
-"""Products that an advertiser does not carry yet, learnt from what its peers carry."""
+"""Products that an advertiser does not carry yet, learnt from what all advertisers carry.
 
+A *taste* gives each of its products a ``support``, and each advertiser has a ``share`` in several
+tastes. A product's score is its greatest share times support. The tastes are of three kinds:
+
+- ``factor``: a non-negative factor of implicit ALS (Hu et al., 2008) over all catalogs.
+- ``peer``: the catalog of one of the advertiser's nearest peers, which shows what few factors blur.
+- ``market``: all products by their demand, for an advertiser that resembles nobody.
+
+A taste ranks its products alike for everyone. Every product thus competes, although only the first
+few that an advertiser lacks have to be looked at, and no catalog is ever copied.
+"""
+
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.scores import rounded
-from adrank.learning.regression import Regression
 from adrank.models import LIST_LENGTH
 from adrank.operators.rankings import union_all
-from adrank.operators.similarity import PEERS, nearest_peers
+from adrank.operators.similarity import nearest_peers
 from adrank.operators.skew import join_summary, never_broadcast, top_k, with_places
-from adrank.runtime import materialize
+from adrank.runtime import materialize, scratch_scope
 from adrank.schemas import PRODUCT
 
-# Each feature is as it would be if the advertiser did not carry the product. That makes the
-# products it does carry fair examples of those it should add.
-CARRY_MODEL = Regression(
-    name="product_fit",
-    family="binomial",
-    features={
-        "any_support": "int(peer_count > 0)",
-        "support": "log1p(peer_count)",
-        "closeness": "sqrt(similarity)",
-        "reach": "ln(carriers - carried)",
-        "exclusive": "int(carriers - carried = 1)",
-        "demand": "(total_interest - own_interest) / (carriers - carried)",
-    },
-    label="carried",
-    weight="pairs * (1 + own_interest)",
-)
+# The advertisers' shares in some tastes, and the supports that those tastes give to products.
+Tastes = tuple[DataFrame, DataFrame]
+
+FACTORS = 32
+_TASTE = ["basis", "taste"]
+# The demand at which a peer's product has half of the full support: that of a few carriers.
+_HALF_SUPPORT = 10
 # A large catalog's places are laid out in pieces of this size, by several tasks.
 _PLACES_PER_ROW = 1000
 
 
 def suggest_products(
-    traffic: DataFrame, model_folder: str, k: int = LIST_LENGTH, peers: int = PEERS
+    traffic: DataFrame, model_folder: str, k: int = LIST_LENGTH, factors: int = FACTORS
 ) -> DataFrame:
     """Each advertiser's ``k`` most fitting products among those that it does not carry.
 
-    The model learns what tells carried products from others, the more from those with many views
-    and clicks. A product scores on its standing in the whole market, or on the support of the
-    advertiser's peers if that gives more. Every product competes, although only two sets can win:
-    those of the peers, and the first ``k`` of the market that the advertiser lacks.
-    """
-    interest = F.expr("log1p(sum(views + clicks)) AS own_interest")
-    catalogs = materialize(traffic.groupBy(*PRODUCT).agg(interest))
-    linked = materialize(_linked_pairs(catalogs, peers))
-    market = materialize(_market(linked, catalogs.select("advertiser_id").distinct().count()))
-    reach = market.select("product_id", "carriers", "total_interest")
-    examples = join_summary(linked, reach, ["product_id"])
-    CARRY_MODEL.fit(
-        union_all([examples.where("carriers > carried"), market.where("pairs > 0")]), model_folder
-    )
-    score = rounded(CARRY_MODEL.prediction(model_folder), 12).alias("score")
-    with_support = examples.where("carried = 0").select(*PRODUCT, "peer_count", score)
-    standings = market.select("product_id", "peer_count", score)
-    finalists = union_all(
-        top_k(candidates, ["advertiser_id"], "score", k)
-        for candidates in (with_support, _best_lacking(catalogs, standings, k))
-    )
-    best = [F.expr("max(peer_count) AS peer_count"), F.expr("max(score) AS score")]
-    return top_k(finalists.groupBy(*PRODUCT).agg(*best), ["advertiser_id"], "score", k)
-
-
-def _linked_pairs(catalogs: DataFrame, peers: int) -> DataFrame:
-    """Each advertiser with its own and its peers' products, and the support that each has.
-
-    A product that the advertiser carries is taken out of the overlap with each peer first.
+    A carried product counts the more, the more views and clicks it has. ``basis`` is the kind of
+    taste that gave a suggestion its ``score``. The factors are saved, and used as reloaded.
     """
-    similarity = "sum(jaccard) - carried * sum(jaccard / shared_products)"
-    return (
-        union_all([_peer_votes(catalogs, peers), catalogs])
-        .groupBy(*PRODUCT)
-        .agg(
-            F.expr("count(own_interest) AS carried"),
-            F.expr("nvl(max(own_interest), 0D) AS own_interest"),
-            F.expr("count(peer_id) - carried * count_if(shared_products = 1) AS peer_count"),
-            F.expr(f"greatest({similarity}, 0D) AS similarity"),
-        )
-        .withColumn("pairs", F.lit(1))
-    )
-
-
-def _market(linked: DataFrame, advertiser_count: int) -> DataFrame:
-    """One row per product, which stands for its ``pairs`` with all advertisers not linked to it.
-
-    Those pairs have equal features, so the model learns from all of them without listing any.
-    """
-    nothing = dict.fromkeys(["peer_count", "similarity", "carried", "own_interest"], F.lit(0))
-    products = linked.groupBy("product_id").agg(
-        F.expr("sum(carried) AS carriers"),
-        F.expr("sum(own_interest) AS total_interest"),
-        F.expr(f"{advertiser_count} - count(*) AS pairs"),
-    )
-    return products.withColumns(nothing)
-
-
-def _peer_votes(catalogs: DataFrame, peers: int) -> DataFrame:
-    """One row per advertiser, peer and product of that peer.
-
-    Peers must be among each other's nearest, so a catalog is copied ``peers`` times at most.
-    """
-    nearest = materialize(nearest_peers(catalogs, peers))
-    reverse = nearest.selectExpr("peer_id AS advertiser_id", "advertiser_id AS peer_id")
-    mutual = nearest.join(reverse, ["advertiser_id", "peer_id"], "left_semi")
-    return catalogs.selectExpr("advertiser_id AS peer_id", "product_id").join(mutual, "peer_id")
-
-
-def _best_lacking(catalogs: DataFrame, standings: DataFrame, k: int) -> DataFrame:
-    """At least the ``k`` best products of ``standings`` that each advertiser does not carry.
-
-    With n products in its catalog, they are among the first n + ``k``.
+    with scratch_scope(traffic.sparkSession) as keep:
+        interest = F.expr("1 + log1p(sum(views + clicks)) AS interest")
+        catalogs = materialize(traffic.groupBy(*PRODUCT).agg(interest))
+        totals = [F.expr("count(*) AS carriers"), F.expr("sum(interest) AS demand")]
+        products = materialize(catalogs.groupBy("product_id").agg(*totals))
+        entries = join_summary(catalogs, products, ["product_id"])
+        kinds = [_market_taste(catalogs, products), _peer_tastes(entries)]
+        # A product with a single carrier links no advertisers, so the factors cannot learn from it.
+        if not products.where("carriers > 1").isEmpty():
+            kinds.append(_factor_tastes(entries.where("carriers > 1"), factors, model_folder))
+        shares, supports = map(union_all, zip(*kinds))
+        offers = _best_lacking(catalogs, shares, supports, k)
+        score = rounded(F.col("share") * F.col("support"), 12).alias("score")
+        best = offers.groupBy(*PRODUCT).agg(F.max(F.struct(score, "basis")).alias("best"))
+        return keep(top_k(best.select(*PRODUCT, "best.*"), ["advertiser_id"], "score", k))
+
+
+def _market_taste(catalogs: DataFrame, products: DataFrame) -> Tastes:
+    advertisers = catalogs.select("advertiser_id").distinct()
+    taste = ["'market' AS basis", "'' AS taste"]
+    support = f"demand / (demand + {_HALF_SUPPORT * advertisers.count()}) AS support"
+    shares = advertisers.selectExpr(*taste, "advertiser_id", "1D AS share")
+    return shares, products.selectExpr(*taste, "product_id", support)
+
+
+def _peer_tastes(entries: DataFrame) -> Tastes:
+    basis, support = "'peer' AS basis", f"demand / (demand + {_HALF_SUPPORT}) AS support"
+    peers = nearest_peers(entries)
+    shares = peers.selectExpr(basis, "peer_id AS taste", "advertiser_id", "sqrt(jaccard) AS share")
+    return shares, entries.selectExpr(basis, "advertiser_id AS taste", "product_id", support)
+
+
+def _factor_tastes(entries: DataFrame, factors: int, model_folder: str) -> Tastes:
+    def numbered(key: str) -> DataFrame:
+        places = with_places(entries.select(key).distinct(), key)
+        return materialize(places.selectExpr(key, "int(place) AS id"))
+
+    def weights(vectors: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+        values = vectors.join(keys, "id").selectExpr("*", "posexplode(features) AS (taste, value)")
+        taste = ["'factor' AS basis", "string(taste) AS taste"]
+        positive = values.where("value > 0")
+        return positive.selectExpr(*taste, keys.columns[0], f"double(value) AS {name}")
+
+    advertisers, products = map(numbered, PRODUCT)
+    ratings = join_summary(entries, advertisers.withColumnRenamed("id", "user"), ["advertiser_id"])
+    ratings = join_summary(ratings, products.withColumnRenamed("id", "item"), ["product_id"])
+    ratings = materialize(ratings.select("user", "item", "interest"))
+    als = ALS(rank=factors, implicitPrefs=True, nonnegative=True, ratingCol="interest", seed=0)
+    path = f"{model_folder}/product_tastes"
+    als.setNumBlocks(len(ratings.inputFiles())).fit(ratings).write().overwrite().save(path)
+    model = ALSModel.load(path)
+    shares = weights(model.userFactors, advertisers, "share")
+    return shares, weights(model.itemFactors, products, "support")
+
+
+def _best_lacking(catalogs: DataFrame, shares: DataFrame, supports: DataFrame, k: int) -> DataFrame:
+    """At least the ``k`` best products of each of its tastes that an advertiser does not carry.
+
+    With n products in its catalog, they are among the taste's first n + ``k``.
     """
+    ranked = with_places(materialize(supports), *_TASTE, F.desc("support"), "product_id")
+    spans = ranked.groupBy(*_TASTE).agg(F.expr("min(place) AS first"), F.expr("max(place) AS last"))
+    sizes = catalogs.groupBy("advertiser_id").agg(F.expr("count(*) AS size"))
     places = (
-        catalogs.groupBy("advertiser_id")
-        .agg(F.expr(f"count(*) + {k} AS depth"))
-        .selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start")
+        join_summary(join_summary(shares, sizes, ["advertiser_id"]), spans, _TASTE)
+        .withColumn("last", F.expr(f"least(last, first + size + {k - 1})"))
+        .withColumn("start", F.expr(f"explode(sequence(first, last, {_PLACES_PER_ROW}))"))
         .repartition("advertiser_id", "start")
-        .withColumn("end", F.expr(f"least(depth, start + {_PLACES_PER_ROW} - 1)"))
-        .selectExpr("advertiser_id", "explode(sequence(start, end)) AS place")
+        .withColumn("end", F.expr(f"least(last, start + {_PLACES_PER_ROW} - 1)"))
+        .selectExpr("advertiser_id", "share", "explode(sequence(start, end)) AS place")
     )
-    ranked = with_places(standings, F.desc("score"), "product_id")
     offered = join_summary(never_broadcast(places), ranked, ["place"])
-    return offered.join(catalogs, PRODUCT, "left_anti").drop("place")
+    return offered.join(catalogs, PRODUCT, "left_anti")

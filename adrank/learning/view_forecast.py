@@ -5,10 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.dates import dated_on, day_array
 from adrank.learning.regression import Regression
+from adrank.operators.counts import gather_products
 from adrank.runtime import materialize
 from adrank.schemas import CELL, PRODUCT
+from adrank.sources.parquet import days_of
 
+HORIZON_DAYS = 7
 # Each level is a mean of ln(1 + views) in which a day weighs this much of the day after it.
 _LEVELS = {"recent": 0.5, "weekly": 0.8, "steady": 0.95}
 
@@ -29,18 +33,20 @@ VIEWS_MODEL = Regression(
 
 
 def forecast_views(
-    view_counts: DataFrame, origin: date, model_folder: str, horizon_days: int = 7
+    view_counts: DataFrame, origin: date, model_folder: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Forecast the days after ``origin`` for every product viewed by then, from those views only.
 
-    The model learns on the same task one horizon earlier, is saved, and scores as reloaded. Beside
-    each ``forecast`` stand the actual ``views`` and the ``origin_views`` that a naive one repeats.
+    The model learns on the same task from every earlier day of the log, as far as the days that it
+    forecasts are logged by ``origin``. It is saved, and scores as reloaded. Beside each
+    ``forecast`` stand the actual ``views`` and the ``origin_views`` that a naive one repeats.
     """
-    horizon = timedelta(days=horizon_days)
-    counts = materialize(view_counts.where(F.col("date") <= origin + horizon))
-    VIEWS_MODEL.fit(_examples(counts, origin - horizon, horizon_days), model_folder)
+    counts = materialize(view_counts.where(F.col("date") <= origin + timedelta(days=horizon_days)))
+    logged = {day for day in days_of(counts) if day <= origin}
+    training = _examples(counts, logged - {origin}, horizon_days).where(dated_on(logged))
+    VIEWS_MODEL.fit(training, model_folder)
     forecast = F.expm1(F.greatest(VIEWS_MODEL.prediction(model_folder), F.lit(0.0)))
-    examples = _examples(counts, origin, horizon_days)
+    examples = _examples(counts, {origin}, horizon_days)
     return examples.select(*CELL, "views", forecast.alias("forecast"), "origin_views")
 
 
@@ -55,8 +61,8 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _examples(counts: DataFrame, origin: date, horizon_days: int) -> DataFrame:
-    """One row per product known at ``origin`` and day of the horizon, with history and views."""
+def _examples(counts: DataFrame, origins: set[date], horizon_days: int) -> DataFrame:
+    """One row per origin, product known by then and day of the horizon, with history and views."""
     # A level is averaged over the days since the product's first view, quiet days included.
     levels = [
         F.expr(
@@ -64,18 +70,20 @@ def _examples(counts: DataFrame, origin: date, horizon_days: int) -> DataFrame:
         ).alias(level)
         for level, keep in _LEVELS.items()
     ]
-    first, last = origin + timedelta(days=1), origin + timedelta(days=horizon_days)
     return (
-        counts.where(F.col("date") <= origin)
-        .withColumn("age", F.datediff(F.lit(origin), "date"))
-        .groupBy(*PRODUCT)
+        gather_products(counts)
+        .withColumn("origin", F.explode(day_array(origins)))
+        .withColumn("age", F.datediff("origin", "date"))
+        .where("age >= 0")
+        .groupBy(*PRODUCT, "origin")
         .agg(
             *levels,
             F.expr("max(age) + 1 AS days_known"),
             F.expr("min(age) AS days_silent"),
             F.expr("sum(IF(age = 0, views, 0)) AS origin_views"),
         )
-        .withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .join(counts.where(F.col("date").between(first, last)), CELL, "left")
+        .withColumn("ahead", F.expr(f"explode(sequence(1, {horizon_days}))"))
+        .withColumn("date", F.date_add("origin", "ahead"))
+        .join(counts, CELL, "left")
         .fillna({"views": 0})
     )

@@ -1,6 +1,6 @@
 """Fitted models. Each saved model and its error report lie in the output folder."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,7 +87,8 @@ def predict_next_day_ctr(
     report compares the log loss with that of one constant rate.
     """
     data = Dataset(spark, data_dir, output)
-    predictions = ctr_prediction.predict_ctr(data.traffic(), first, last, data.path("models"))
+    traffic = data.traffic(until=last)
+    predictions = ctr_prediction.predict_ctr(traffic, first, last, data.path("models"))
     ctr_prediction.log_losses(predictions).write.mode("overwrite").json(data.path("report"))
     return predictions.drop("base_rate")
 
@@ -101,7 +102,8 @@ def forecast_product_views(
     with that of forecasting 0 and of repeating the last day.
     """
     data, origin = Dataset(spark, data_dir, output), data_day(first)
-    forecasts = view_forecast.forecast_views(data.view_counts(), origin, data.path("models"))
+    counts = data.view_counts(until=origin + timedelta(days=view_forecast.HORIZON_DAYS))
+    forecasts = view_forecast.forecast_views(counts, origin, data.path("models"))
     view_forecast.forecast_errors(forecasts).write.mode("overwrite").json(data.path("report"))
     return forecasts.drop("origin_views")
 
@@ -119,7 +121,7 @@ def learned_top_products(
     product then got, for judging the lists.
     """
     data = Dataset(spark, data_dir, output)
-    traffic = data.traffic(any_type=True)
+    traffic = data.traffic(any_type=True, until=last)
     lists = ranker.learned_top_products(traffic, first, last, data.path("models"))
     table = DayTable(spark, data.path("learned_lists"), lists.schema)
     table.replace(lists, day_range(first, last))
@@ -141,8 +143,8 @@ def suggest_new_products(
 ) -> DataFrame:
     """The products that each advertiser does not carry yet but most likely should.
 
-    It learns from the catalogs, views and clicks of all advertisers. ``peer_count`` is the number
-    of the advertiser's close peers that speak for the product.
+    It learns from the catalogs, views and clicks of all advertisers. ``basis`` tells whether a
+    learnt factor, a close peer or the whole market speaks most for the product.
     """
     data = Dataset(spark, data_dir, output)
     catalogs = data.traffic(by=PRODUCT, any_type=True)

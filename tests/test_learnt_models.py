@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from adrank import TOP_CTR
 from adrank.learning import ctr_prediction, fraud, ranker, segments, suggestions, view_forecast
+from adrank.learning.regression import Regression
 from adrank.operators.counts import TRAFFIC
 from adrank.operators.rankings import rank_counts
 from adrank.plans import learning
 from adrank.plans.dataset import Dataset
 from adrank.runtime import materialize
 from adrank.schemas import CELL, LIST, PRODUCT
+from adrank.sources.parquet import days_of
 from tests.comparison import sql_rows
-from tests.rows import bag, data_files, may, table
+from tests.rows import bag, data_files, failing, may, table
 
 TRAFFIC_SCHEMA = (
     "date date, advertiser_id string, product_id string, impressions long, clicks long, views long"
@@ -144,6 +146,23 @@ def test_scores_ignore_their_own_day_and_later_ones(spark, odd_dir, tmp_path, sc
     assert before and after == pytest.approx(before)
 
 
+@pytest.mark.parametrize(
+    "learn",
+    [
+        lambda cells: view_forecast.forecast_views(cells, may(29), "unused"),
+        lambda cells: ranker.learned_top_products(cells, may(30), may(31), "unused"),
+    ],
+    ids=["views", "lists"],
+)
+def test_every_day_with_a_past_yields_training_examples(spark, monkeypatch, learn):
+    traffic = table(spark, TRAFFIC_SCHEMA, [(may(day), "A", "p", 3, 1, 2) for day in range(1, 32)])
+    taught = set()
+    monkeypatch.setattr(Regression, "fit", lambda _, rows, folder: taught.update(days_of(rows)))
+    with failing(Regression, "prediction"):
+        learn(traffic)
+    assert taught == {may(day) for day in range(2, 30)}
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_segments_are_compact_and_the_saved_model_assigns_the_same(
     request, spark, tmp_path, tables
@@ -203,6 +222,17 @@ def test_an_advertiser_with_all_market_leaders_still_gets_a_full_list(spark, tmp
     assert set(bag(found.where("advertiser_id = 'A'"), "product_id")) == {("x",), ("y",)}
 
 
+def test_a_suggestion_can_come_from_catalogs_beyond_the_nearest_peers(spark, tmp_path):
+    catalogs = {f"twin{number}": "abc" for number in range(25)}
+    catalogs |= {f"wider{number}": "abcd" for number in range(40)}
+    catalogs |= {f"other{number}": "wxyz" for number in range(60)}
+    rows = [(may(1), name, product, 1, 0, 1) for name, own in catalogs.items() for product in own]
+    traffic = table(spark, TRAFFIC_SCHEMA, rows)
+    found = suggestions.suggest_products(traffic, str(tmp_path), k=1, factors=2)
+    twins = found.where("advertiser_id LIKE 'twin%'")
+    assert bag(twins, "product_id", "basis") == {("d", "factor"): 25}
+
+
 def test_suggestions_are_known_products_that_the_advertiser_lacks(spark, odd_dir):
     carried = set(sql_rows("SELECT advertiser_id, product_id FROM used", odd_dir))
     found = set(bag(learning.suggest_new_products(spark, odd_dir), *PRODUCT))
