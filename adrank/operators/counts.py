@@ -70,6 +70,22 @@ def count_traffic(
     return _count(ad_events.unionByName(view_events), by, totals, logs.advertisers)
 
 
+def join_counts(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each counted cell of ``impressions`` with its ``clicks``, null if it has none."""
+    return impressions.join(clicks.select(*CELL, "clicks"), CELL, "left")
+
+
+def sum_reports(
+    impressions: DataFrame, clicks: DataFrame, advertisers: DataFrame | None = None
+) -> DataFrame:
+    """``impressions`` and ``clicks`` of every shown cell, from two tables that are already counted.
+
+    Each may have several lines per cell. They are summed before the join, so that none multiplies.
+    """
+    shown = _count(impressions, CELL, sums("impressions"), advertisers)
+    return join_counts(shown, _count(clicks, CELL, sums("clicks"), None)).fillna({"clicks": 0})
+
+
 def catalogs(events: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Each product once for every active advertiser that has a dated event for it."""
     return keep_active(dated(events.where(has_ids())).select(*PRODUCT).distinct(), advertisers)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.values import finite_or_null, metric
 from adrank.models import LIST_LENGTH, MODELS, TOP_CTR, TOP_VIEWS, Model
-from adrank.operators.counts import count_ads, count_views, ctr_scores
+from adrank.operators.counts import count_ads, count_views, ctr_scores, sum_reports
 from adrank.operators.events import EventLogs, dated
 from adrank.operators.skew import top_k
 from adrank.schemas import LIST, MODEL_CELL, MODEL_LIST
@@ -38,6 +38,13 @@ def rank_events(
     return rank_counts(model, count_events(model, events, advertisers), k)
 
 
+def rank_reports(
+    impressions: DataFrame, clicks: DataFrame, advertisers: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Rank by click-through rate from two tables of counts, with no events behind them."""
+    return rank_counts(TOP_CTR, sum_reports(impressions, clicks, advertisers), k)
+
+
 def rank_logs(logs: EventLogs, k: int = LIST_LENGTH) -> DataFrame:
     """The lists of both models for every day and active advertiser."""
     lists = {m: rank_events(m, logs.log(m.log), logs.advertisers, k) for m in MODELS}

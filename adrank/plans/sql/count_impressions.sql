@@ -1,3 +1 @@
-SELECT day AS date, advertiser_id, product_id, count(*) AS impressions FROM logged
-WHERE type = 'impression' AND day IS NOT NULL AND advertiser_id <> '' AND product_id <> ''
-GROUP BY ALL
+SELECT * FROM any_shown

@@ -10,6 +10,14 @@ WITH active AS (
     SELECT *, CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d') AND date >= '0001'
                    THEN try_cast(date AS DATE) END AS day
     FROM both_logs
+), any_ads AS (
+    SELECT day AS date, advertiser_id, product_id, type FROM logged
+    WHERE day IS NOT NULL AND advertiser_id <> '' AND product_id <> ''
+), any_shown AS (
+    SELECT * EXCLUDE (type), count(*) AS impressions
+    FROM any_ads WHERE type = 'impression' GROUP BY ALL
+), any_clicked AS (
+    SELECT * EXCLUDE (type), count(*) AS clicks FROM any_ads WHERE type = 'click' GROUP BY ALL
 ), attributed AS (
     SELECT * FROM logged WHERE product_id <> '' AND advertiser_id IN (FROM active)
 ), used AS (

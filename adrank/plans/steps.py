@@ -57,18 +57,19 @@ def count_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_impressions_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shown products with their clicks, null if none. One aggregate does the work of the join."""
-    return fill_missing_clicks(spark, data_dir).withColumn("clicks", F.expr("nullif(clicks, 0)"))
+    """Every row of ``count_impressions`` with its count of clicks, null if it has none."""
+    return counts.join_counts(count_impressions(spark, data_dir), count_clicks(spark, data_dir))
 
 
 def fill_missing_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shown products with their clicks, 0 if none."""
-    return Dataset(spark, data_dir).ad_counts().where("impressions > 0")
+    """The shown products of all advertisers, active or not, with their clicks, 0 if none."""
+    return join_impressions_clicks(spark, data_dir).fillna({"clicks": 0})
 
 
 def ctr_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click-through rate of every shown or clicked product, 0 if it was never shown."""
-    return Dataset(spark, data_dir).ad_counts().withColumn("ctr", click_rate())
+    cells = counts.count_ads(Dataset(spark, data_dir).table(ADS_VIEWS))
+    return cells.withColumn("ctr", click_rate())
 
 
 def top_k_by_ctr(spark: SparkSession, data_dir: str) -> DataFrame:

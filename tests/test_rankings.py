@@ -7,11 +7,23 @@ from hypothesis import strategies as st
 from adrank import TOP_CTR
 from adrank.operators.counts import count_traffic
 from adrank.operators.events import EventLogs, parse_dates, prepare_events
-from adrank.operators.rankings import rank_events, rank_logs
+from adrank.operators.rankings import rank_events, rank_logs, rank_reports
 from adrank.plans.dataset import Dataset
 from adrank.runtime import session_settings
 from adrank.schemas import MissingColumnError
-from tests.rows import ADS, advertisers, bag, logs_of, may, plan_of, rated, stored, table, viewed
+from tests.rows import (
+    ADS,
+    VIEWS,
+    advertisers,
+    bag,
+    logs_of,
+    may,
+    plan_of,
+    rated,
+    stored,
+    table,
+    viewed,
+)
 
 
 def test_both_models_on_a_worked_example(spark):
@@ -72,6 +84,17 @@ def test_lists_equal_a_plain_count_however_rows_are_partitioned(spark, events, p
     assert bag(lists, "advertiser_id", "product_id", "ctr") == Counter(expected)
 
 
+def test_lines_of_counted_reports_are_summed_and_never_multiplied(spark):
+    def report(count, lines):
+        rows = [("A", product, "2024-05-01", number) for product, number in lines]
+        return table(spark, f"{VIEWS}, {count} bigint", rows)
+
+    impressions = report("impressions", [("p", 3), ("p", 5), ("unclicked", 1), (None, 9)])
+    clicks = report("clicks", [("p", 1), ("p", 1), ("p", 2), ("unshown", 7)])
+    lists = rank_reports(impressions, clicks, advertisers(spark, "A", "A"))
+    assert bag(lists, "product_id", "clicks", "ctr") == {("p", 4, 0.5): 1, ("unclicked", 0, 0): 1}
+
+
 def test_one_log_may_have_typed_dates_and_the_other_text(spark):
     raw = logs_of(spark, [(1, "A", "p", 2, 1, 3), ("n/a", "A", "p", 1, 1, 1)])
     mixed = EventLogs(parse_dates(raw.ads_views), raw.product_views, raw.advertisers)

@@ -7,7 +7,7 @@ from adrank.jobs.publish import export_stats
 from adrank.operators import lookups
 from adrank.operators.stats import stat_entries
 from adrank.plans.serving import export_recommendations_json
-from adrank.plans.steps import records_to_json
+from adrank.plans.steps import daily_ctr_series, records_to_json
 from tests.comparison import sql_rows
 from tests.rows import RANKINGS, bag, data_files, may, rated, table, viewed
 
@@ -109,3 +109,8 @@ def test_each_stored_row_parses_back_from_its_json(spark, odd_dir):
     records = [json.loads(row.body) for row in records_to_json(spark, odd_dir).collect()]
     found = Counter(tuple(record[name] for name in MEMBERS) for record in records)
     assert found == Counter(sql_rows(RECORDS, odd_dir))
+
+
+def test_the_daily_series_starts_with_the_newest_day(spark, sample_dir):
+    days = [row.date for row in daily_ctr_series(spark, sample_dir).collect()]
+    assert len(days) > 10 and days == sorted(days, reverse=True)
