@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adrank.analytics import alternatives, evaluation, network, stability, traffic
+from adrank.analytics import alternatives, attribution, evaluation, network, stability, traffic
+from adrank.functions.dates import data_day
 from adrank.operators.counts import catalogs
 from adrank.operators.events import union_logs
 from adrank.operators.rankings import rank_logs
@@ -28,7 +29,8 @@ def decayed_top_views(spark: SparkSession, data_dir: str, run_date: date = LAST_
     These follow lasting popularity and still let a new product rise. There is one list per
     advertiser, from the days before ``run_date``.
     """
-    return alternatives.decayed_top_views(Dataset(spark, data_dir).view_counts(), run_date)
+    counts = Dataset(spark, data_dir).view_counts(until=data_day(run_date))
+    return alternatives.decayed_top_views(counts, run_date)
 
 
 def confident_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +150,16 @@ def ctr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.ctr_anomalies(data.table(ADS_VIEWS), data.advertisers)
 
 
+def attribute_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click with its product's latest earlier impression, and the seconds between them.
+
+    This shows how soon ads are clicked, and which clicks the cut at midnight counts on another day
+    than their impression. A click without any earlier impression has nulls.
+    """
+    data = Dataset(spark, data_dir)
+    return attribution.attribute_clicks(data.table(ADS_VIEWS), data.advertisers)
+
+
 def advertiser_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of advertisers that chains of shared products link.
 
