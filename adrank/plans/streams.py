@@ -17,8 +17,6 @@ from adrank.streaming.requests import Responder
 from adrank.streaming.staging import stage_stream
 from adrank.streaming.windows import ClickBursts, SlidingCtr
 
-_EVENTS_PER_STATE_PARTITION = 250_000
-
 
 def stream_stage_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage both logs by day as they arrive, and count each advertiser's staged rows.
@@ -79,29 +77,37 @@ def stream_close_days(spark: SparkSession, data_dir: str, output: str | None = N
     return job.summary()
 
 
-def stream_sliding_ctr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sliding_ctr(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Each advertiser's click-through rate over 24 hours, every six hours.
 
     A drop shows within hours rather than on the next day. Windows go by ``logged_at``, and those
     still open at the end are included.
     """
     data = Dataset(spark, data_dir, output)
-    ads = data.table(ADS_VIEWS)
-    job = SlidingCtr(data.advertisers, data.path("windows"), _state_partitions(ads))
-    replay([ads], job.consume, data.path("replay"))
+    job = SlidingCtr(data.advertisers, data.path("windows"), state_partitions)
+    replay([data.table(ADS_VIEWS)], job.consume, data.path("replay"))
     return job.snapshot()
 
 
-def stream_click_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_click_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """One alert for each rapid burst of clicks on a product.
 
     A burst can capture a list. It is a run of ten clicks or more, each within a minute of the one
     before; runs still open at the end are included.
     """
     data = Dataset(spark, data_dir, output)
-    ads = data.table(ADS_VIEWS)
-    job = ClickBursts(data.advertisers, data.path("alerts"), _state_partitions(ads))
-    replay([ads], job.consume, data.path("replay"))
+    job = ClickBursts(data.advertisers, data.path("alerts"), state_partitions)
+    replay([data.table(ADS_VIEWS)], job.consume, data.path("replay"))
     return job.snapshot()
 
 
@@ -132,9 +138,3 @@ def stream_answer_requests(
     job = Responder(data.published, data.path("answers"))
     replay([data.requests], job.consume, data.path("replay"), "requested_at")
     return job.summary()
-
-
-def _state_partitions(events: DataFrame) -> int:
-    """Spark cannot merge small partitions of streaming state, so a small log starts with few."""
-    most = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(events.count() // _EVENTS_PER_STATE_PARTITION + 1, most)

@@ -1,19 +1,18 @@
 """Daily lists that stay current while events stream in."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adrank.models import LIST_LENGTH, TOP_CTR, TOP_VIEWS, Model
-from adrank.operators.changes import apply_changes, diff
+from adrank.operators.changes import diff
 from adrank.operators.counts import sums
 from adrank.operators.rankings import count_events, rank_counts
 from adrank.operators.skew import join_summary
 from adrank.runtime import materialize
 from adrank.schemas import CELL, LIST, REQUIRED_COLUMNS
-from adrank.sources.parquet import DayTable, partition_writer
+from adrank.sources import storage
+from adrank.sources.parquet import DayTable, days_of, store
 from adrank.streaming.runner import BatchTable, drain_batches
 
 _KEY_SCHEMA = "date date, advertiser_id string, product_id string"
@@ -29,7 +28,8 @@ class LiveRanking:
     """One model's serving table, fed from a stream of its log.
 
     No event is too late, so no count can ever be forgotten. The counts therefore live in a table
-    stored by day rather than in streaming state, and a batch opens only the days that it touches.
+    stored by day rather than in streaming state. It holds one row per cell, so what a batch reads
+    depends on the days that it touches and not on the number of batches before it.
     With ``log_changes``, each batch's inserts, updates and deletes are kept for other consumers.
     """
 
@@ -45,19 +45,19 @@ class LiveRanking:
         drain_batches(needed, self.update, f"{self.path}/checkpoint")
 
     def update(self, events: DataFrame, batch: int) -> None:
-        """Add a batch to the counts and rank its lists again. A replayed batch counts once."""
-        days = self._add_counts(events, batch)
-        counts, stored = self._counts.read(days), self._lists.read(days)
-        touched = materialize(counts.where(F.col("batch") == batch).select(*LIST).distinct())
-        cells = join_summary(counts, touched, LIST, "left_semi").groupBy(*CELL)
-        ranked = rank_counts(self.model, cells.agg(*sums(*_COUNTS[self.model])), self.k)
-        if self.log_changes:
-            before = stored.join(touched, LIST, "left_semi")
-            changes = diff(before, ranked, CELL, list(_LISTED[self.model]))
-            current = apply_changes(stored, self._changes.write(batch, changes), CELL)
-        else:
-            current = stored.join(touched, LIST, "left_anti").unionByName(ranked)
-        self._lists.overwrite(current)
+        """Add a batch to the counts and rank its lists again. A replayed batch counts once.
+
+        The new days are saved in full before either table is touched. A batch that stopped with a
+        day half replaced is finished from them.
+        """
+        spark = self.advertisers.sparkSession
+        # The next batch overwrites this marker together with the rows beside it.
+        saved = f"{self.path}/pending/counts/_batch-{batch}"
+        if not storage.exists(spark, saved):
+            self._save_new_days(events, batch)
+            storage.touch(spark, saved)
+        for name, table in {"lists": self._lists, "counts": self._counts}.items():
+            table.overwrite(spark.read.schema(table.schema).parquet(f"{self.path}/pending/{name}"))
 
     def lists(self) -> DataFrame:
         """The current lists of all days."""
@@ -67,17 +67,22 @@ class LiveRanking:
         """The change log. Applied in order of ``batch`` to an empty table, it gives the lists."""
         return self._changes.read()
 
-    def _add_counts(self, events: DataFrame, batch: int) -> list[date]:
-        """Store a batch's counts in a subfolder of each of its days, and return those days."""
-        counts = count_events(self.model, events, self.advertisers)
-        numbered = counts.withColumn("batch", F.lit(batch))
-        partition_writer(numbered, "date", "batch", order=()).parquet(self._counts.path)
-        return self._counts.days_with(f"batch={batch}")
+    def _save_new_days(self, events: DataFrame, batch: int) -> None:
+        arrived = materialize(count_events(self.model, events, self.advertisers))
+        days, touched = days_of(arrived), arrived.select(*LIST).distinct()
+        cells = self._counts.read(days).unionByName(arrived).groupBy(*CELL)
+        counts = store(cells.agg(*sums(*_COUNTS[self.model])), f"{self.path}/pending/counts")
+        ranked = rank_counts(self.model, join_summary(counts, touched, LIST, "left_semi"), self.k)
+        before = self._lists.read(days)
+        lists = before.join(touched, LIST, "left_anti").unionByName(ranked)
+        after = store(lists, f"{self.path}/pending/lists")
+        if self.log_changes:
+            self._changes.write(batch, diff(before, after, CELL, list(_LISTED[self.model])))
 
     @property
     def _counts(self) -> DayTable:
         counts = ", ".join(f"{name} bigint" for name in _COUNTS[self.model])
-        schema = f"{_KEY_SCHEMA}, {counts}, batch bigint"
+        schema = f"{_KEY_SCHEMA}, {counts}"
         return DayTable(self.advertisers.sparkSession, f"{self.path}/counts", schema)
 
     @property

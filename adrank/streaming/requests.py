@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.values import finite_or_null, metric
-from adrank.operators.events import dated
+from adrank.operators.events import dated, in_days
 from adrank.operators.lookups import RECOMMENDATION_COLUMNS, response_status, wanted_lists
 from adrank.schemas import MODEL_LIST
-from adrank.sources.parquet import read_or_empty
-from adrank.streaming.runner import drain_to_files
+from adrank.sources.parquet import days_of
+from adrank.streaming.runner import BatchTable, drain_batches
 
 _RESPONSE_SCHEMA = (
     "request_id bigint, status int, advertiser_id string, model string, product_id string, "
@@ -27,19 +27,11 @@ class Responder:
 
     def consume(self, requests: DataFrame) -> None:
         """Answer the requests that have arrived since the last call."""
-        stored = dated(self.rankings).withColumn("found", F.lit(True))
-        status = response_status(F.col("model").isNull(), F.col("found"))
-        responses = (
-            wanted_lists(requests)
-            .join(stored, MODEL_LIST, "left")
-            .withColumns({"status": status, "model": F.col("spelling")})
-            .select("request_id", "status", *RECOMMENDATION_COLUMNS)
-        )
-        drain_to_files(responses, f"{self.path}/responses", f"{self.path}/checkpoint")
+        drain_batches(wanted_lists(requests), self._answer, f"{self.path}/checkpoint")
 
     def responses(self) -> DataFrame:
         """The rows of all responses so far."""
-        return read_or_empty(self.rankings.sparkSession, f"{self.path}/responses", _RESPONSE_SCHEMA)
+        return self._responses.read().drop("batch")
 
     def summary(self) -> DataFrame:
         """One row per request: its status, its number of rows and its best product."""
@@ -49,3 +41,18 @@ class Responder:
         best = F.min(F.when(rankable, best_first))["product_id"].alias("best_product_id")
         requests = self.responses().groupBy("request_id", "status")
         return requests.agg(F.expr("count_if(status = 200) AS row_count"), best)
+
+    def _answer(self, wanted: DataFrame, batch: int) -> None:
+        """Answer one batch from just the days that it asks for."""
+        stored = dated(in_days(self.rankings, days_of(wanted) - {None}))
+        status = response_status(F.col("model").isNull(), F.col("found"))
+        responses = (
+            wanted.join(stored.withColumn("found", F.lit(True)), MODEL_LIST, "left")
+            .withColumns({"status": status, "model": F.col("spelling")})
+            .select("request_id", "status", *RECOMMENDATION_COLUMNS)
+        )
+        self._responses.write(batch, responses)
+
+    @property
+    def _responses(self) -> BatchTable:
+        return BatchTable(self.rankings.sparkSession, f"{self.path}/responses", _RESPONSE_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from adrank.runtime import session_settings
+from adrank.runtime import scratch_scope, session_settings
 from adrank.sources import storage
 from adrank.sources.parquet import read_or_empty, store
 
@@ -35,8 +35,16 @@ def drain_to_files(
 def drain_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
-    """Hand each new batch and its number to ``handle``. After a stop, the last may come again."""
-    _finish(_start(stream.writeStream.foreachBatch(handle), checkpoint))
+    """Hand each new batch and its number to ``handle``. After a stop, the last may come again.
+
+    Whatever a batch materializes is freed when it ends.
+    """
+
+    def handle_in_scope(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch)
+
+    _finish(_start(stream.writeStream.foreachBatch(handle_in_scope), checkpoint))
 
 
 def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

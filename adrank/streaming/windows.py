@@ -13,9 +13,11 @@ from adrank.functions.values import has_ids
 from adrank.operators.counts import ad_totals
 from adrank.operators.events import CLICK, is_counted_type, keep_active, of_type
 from adrank.schemas import PRODUCT
+from adrank.sources import storage
 from adrank.sources.parquet import read_or_empty, store
-from adrank.streaming.runner import drain_to_files
+from adrank.streaming.runner import BatchTable, drain_batches, drain_to_files, read_arrivals
 
+_EVENTS = "advertiser_id string, product_id string, type string, logged_at timestamp_ntz"
 # Merges sessions before the shuffle too, so that a busy product's clicks do not all go to one task.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -24,9 +26,10 @@ _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 class WindowedJob(ABC):
     """Writes each window once, when the watermark passes it, and then forgets it.
 
-    The log must come in order of ``logged_at``, give or take ``disorder``. The active list is
-    applied to the windows, so events are aggregated before anything is shuffled. The first run
-    fixes ``state_partitions``, by default at the session's number of shuffle partitions.
+    The log should come in order of ``logged_at``, give or take ``disorder``. A watermark would drop
+    later rows unseen, so each batch is first split, and they are kept in ``late_events`` instead.
+    The active list is applied to the windows, so events are aggregated before anything is shuffled.
+    The first run fixes ``state_partitions``, by default at the session's shuffle partitions.
     """
 
     advertisers: DataFrame
@@ -38,8 +41,13 @@ class WindowedJob(ABC):
 
     def consume(self, ads_views: DataFrame) -> None:
         """Work off the events that have arrived since the last call."""
+        usable = ads_views.where(has_ids() & F.col("logged_at").isNotNull())
+        needed = usable.select(*PRODUCT, "type", "logged_at")
+        drain_batches(needed, self._split, f"{self.path}/split_checkpoint")
+        spark, on_time = self.advertisers.sparkSession, self._table("on_time").path
+        storage.make_folder(spark, on_time)
         events = (
-            ads_views.where(has_ids() & F.col("logged_at").isNotNull())
+            read_arrivals(spark, on_time, _EVENTS)
             .withColumn("instant", to_event_time("logged_at"))
             .withWatermark("instant", self.disorder)
         )
@@ -49,6 +57,10 @@ class WindowedJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         drain_to_files(results, f"{self.path}/finished", f"{self.path}/checkpoint", settings)
 
+    def late_events(self) -> DataFrame:
+        """The events that came too late to be counted, with the ``batch`` that brought each."""
+        return self._table("late").read()
+
     def finished(self) -> DataFrame:
         """The windows that can no longer change."""
         return read_or_empty(self.advertisers.sparkSession, f"{self.path}/finished", self.schema)
@@ -63,6 +75,20 @@ class WindowedJob(ABC):
         unfinished = self._present(keep_active(windows, self.advertisers))
         return self.finished().unionByName(store(unfinished, f"{self.path}/unfinished"))
 
+    def _split(self, events: DataFrame, batch: int) -> None:
+        """Part a batch at the watermark that the batches before it can have set."""
+        clock = self._table("clock", "logged_at timestamp_ntz")
+        before = clock.read(batch - 1)
+        limit = before.selectExpr(f"string(max(logged_at) - INTERVAL '{self.disorder}')").first()[0]
+        is_late = (F.col("logged_at") < F.lit(limit).cast("timestamp_ntz")).eqNullSafe(True)
+        self._table("late").write(batch, events.where(is_late))
+        on_time = self._table("on_time").write(batch, events.where(~is_late))
+        times = before.union(on_time.select("logged_at"))
+        clock.write(batch, times.selectExpr("max(logged_at) AS logged_at"))
+
+    def _table(self, name: str, schema: str = _EVENTS) -> BatchTable:
+        return BatchTable(self.advertisers.sparkSession, f"{self.path}/{name}", schema)
+
     @abstractmethod
     def _aggregate(self, events: DataFrame) -> DataFrame:
         """Group events into windows."""

@@ -14,7 +14,19 @@ from adrank.streaming.requests import Responder
 from adrank.streaming.runner import drain_batches, read_arrivals
 from adrank.streaming.staging import stage_stream
 from adrank.streaming.windows import ClickBursts, SlidingCtr
-from tests.rows import ADS, RANKINGS, advertisers, at, bag, failing, may, table, viewed
+from tests.rows import (
+    ADS,
+    RANKINGS,
+    advertisers,
+    at,
+    bag,
+    failing,
+    may,
+    recorded_writes,
+    stopping_half_way,
+    table,
+    viewed,
+)
 
 EVENTS = f"{ADS}, logged_at timestamp_ntz"
 
@@ -107,6 +119,26 @@ def test_the_change_log_holds_each_change_once_wherever_a_batch_stops(
     }
 
 
+def test_a_live_day_that_was_half_replaced_is_made_whole(spark, active, path):
+    job = LiveRanking(TOP_VIEWS, active, path)
+    job.update(table(spark, EVENTS, [event(None, product) for product in "abcdef"]), 0)
+    late = table(spark, EVENTS, [event(None, "a")])
+    with stopping_half_way():
+        job.update(late, 1)
+    job.update(late, 1)
+    assert bag(job.lists(), "views") == {(2,): 1, (1,): 5}
+
+
+def test_the_twentieth_batch_of_a_day_reads_no_more_files_than_the_second(spark, active, path):
+    job, files_read = LiveRanking(TOP_VIEWS, active, path), []
+    for batch in range(20):
+        with recorded_writes() as written:
+            job.update(table(spark, EVENTS, [event(None), event(None, f"q{batch % 4}")]), batch)
+        files_read.append(len({file for rows in written for file in rows.inputFiles()}))
+    assert 0 < max(files_read) == files_read[1]
+    assert bag(job.lists(), "views") == {(20,): 1, (5,): 4}
+
+
 def test_a_day_is_written_once_when_the_log_passes_two_in_the_morning(inbox, active, path):
     job = DayClosing(active, path)
     job.consume(inbox.deliver(event("impression", logged_at=at(2, "01:59:59"))))
@@ -158,6 +190,15 @@ def test_sliding_windows_are_written_as_the_log_passes_their_end(inbox, active,
     assert bag(job.snapshot(), "impressions", "clicks") == {(2, 0): 3, (2, 1): 1, (0, 1): 3}
 
 
+def test_rows_behind_the_watermark_are_diverted_and_not_lost(inbox, active, path):
+    job = SlidingCtr(active, path, length="1 hour", slide="1 hour")
+    job.consume(inbox.deliver(event("click", "first", at(2, "06:10"))))
+    arrivals = {"on the watermark": at(2, "06:00"), "behind": at(2, "05:59"), "old": at(1, "06:00")}
+    job.consume(inbox.deliver(*(event("click", *arrival) for arrival in arrivals.items())))
+    assert bag(job.snapshot(), "window_start", "clicks") == {(at(2, "06:00"), 2): 1}
+    assert bag(job.late_events(), "product_id", "batch") == {("behind", 1): 1, ("old", 1): 1}
+
+
 def test_each_request_is_answered_once_with_its_rows(spark, path, tmp_path):
     schema = "request_id bigint, requested_at timestamp_ntz, endpoint string, "
     requests = Inbox(spark, tmp_path / "requests", schema + "advertiser_id string, model string")
