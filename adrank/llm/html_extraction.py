@@ -3,8 +3,9 @@
 Every task generalises a wrapper per host over the pages that it reads. Only those partial wrappers
 are shuffled, and they are merged in steps, so no task sees all of a large host's pages or wrappers.
 
-A wrapper knows what a single page cannot show: which texts never change, which slots hold links, and
-where the host's pages have their prose. Each page is aligned with it and read by those statistics.
+A wrapper knows what a single page cannot show: which texts never change, which slots hold links,
+and where the host's pages have their prose. Each page is aligned with it and read by those
+statistics.
 """
 
 from collections.abc import Iterable, Iterator
@@ -57,8 +58,8 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     in page order by a space. ``host_wrappers`` defaults to those learnt from the pages themselves.
 
     A null or empty page, or one without an article, gives the empty text. A page without a host or
-    a wrapper is judged by itself, as is any part of a page that its wrapper lacks. Ids play no part.
-    Repeated rows are each returned, and copies of an article never make it count as template.
+    a wrapper is judged by itself, as is any part of a page that its wrapper lacks. Ids play no
+    part. Repeated rows are each returned, and copies of an article never make it count as template.
     """
     if host_wrappers is None:
         host_wrappers = learn_wrappers(pages)

@@ -85,7 +85,8 @@ def _plan(
         )
         targets = materialize(_with_targets(sources, weights, share, max_epochs))
         whole_epochs = F.expr("size * (budget div source_size)")
-        last_epoch = F.expr("least(size, greatest(0, source_start + budget % source_size - before))")
+        cut = F.expr("source_start + budget % source_size")
+        last_epoch = F.least("size", F.greatest(cut - F.col("before"), F.lit(0)))
         return keep(
             join_summary(summed, targets, ["origin"])
             .withColumn("budget", F.floor(F.col("target") + 0.5))

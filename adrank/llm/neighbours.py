@@ -67,7 +67,7 @@ class CrossPolytopeHash:
         )
 
     def _probe(self, unit: np.ndarray, table: int, probes: int) -> np.ndarray:
-        """A bucket is one axis from each of several rotations, and scores their coordinates' sum."""
+        """A bucket is one axis from each rotation, and scores the sum of their coordinates."""
         random = np.random.default_rng([self.seed, table])
         buckets, scores = np.full((len(unit), 1), table), np.zeros((len(unit), 1))
         axis_bits = self.dimension.bit_length()
@@ -99,9 +99,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. The score is the exact cosine in double precision.
-    Ranks start at 1, and the smaller id wins a tie. A query never finds its own id, and gets fewer
-    than ``k`` rows only if there are no more vectors.
+    Both tables have ``vec_id`` and ``embedding``. The score is the exact cosine in double
+    precision. Ranks start at 1, and the smaller id wins a tie. A query never finds its own id, and
+    gets fewer than ``k`` rows only if there are no more vectors.
 
     Rows take no part if they lack an id, or if their vector is null, zero, or holds a null or a
     value that is not finite. Of rows with one id, the smallest vector counts. Vectors that are

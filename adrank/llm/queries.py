@@ -38,7 +38,7 @@ def expected_sql(name: str) -> str | None:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of 3 lines or 50 words that came before, and the lines that went."""
+    """Each text without its repeated runs of 3 lines or 50 words, and the lines that went."""
     return remove_repeated_runs(read_table(spark, data_dir).select("doc_id", "text"))
 
 

@@ -32,9 +32,9 @@ def assign_shards(
     """For each row: the ``carry`` columns, ``size``, ``shard`` from 0, and ``slot`` from 0 in it.
 
     A row's size is its text's UTF-8 bytes plus 1; a null text is an empty one. Rows with an equal
-    ``group`` stay together, and the groups follow each other in its order, null first. By default it
-    is a hash of the text, which keeps copies together and shuffles the rest. Within a group, rows
-    are ordered by id, null first; repeated rows get neighbouring slots.
+    ``group`` stay together, and the groups follow each other in its order, null first. By default
+    it is a hash of the text, which keeps copies together and shuffles the rest. Within a group,
+    rows are ordered by id, null first; repeated rows get neighbouring slots.
 
     A group larger than the capacity has a shard to itself, so it does not unbalance the others.
     Shards are left empty only if there are fewer groups than shards.
@@ -52,9 +52,8 @@ def assign_shards(
     order = [F.col(name) for name in ("group", "doc_id", "digest")]
     laid_out = with_prefix_sums(sized, order, offset=F.col("size"), rank=F.lit(1))
     with scratch_scope(docs.sparkSession):
-        groups = laid_out.groupBy("group").agg(
-            F.min("offset").alias("offset"), F.min("rank").alias("rank"), F.sum("size").alias("size")
-        )
+        firsts = (F.min(name).alias(name) for name in ("offset", "rank"))
+        groups = laid_out.groupBy("group").agg(*firsts, F.sum("size").alias("size"))
         first_ranks = _first_ranks(materialize(groups.drop("group").orderBy("offset")), shards)
     starts = F.array(*(F.lit(rank).cast("long") for rank in first_ranks))
     shard = F.size(F.filter(starts, lambda start: start <= F.col("rank"))) - 1

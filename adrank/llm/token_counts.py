@@ -41,8 +41,8 @@ _RESULTS = (
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add to each row its ``tree``, ``n_tokens``, and ``encoded_chars``: the work that this took.
 
-    ``tokenizer`` is a file that executors can read. A null text becomes the empty text, which has no
-    tokens. Ids play no part, so rows with null or repeated ids are counted like any other.
+    ``tokenizer`` is a file that executors can read. A null text becomes the empty text, which has
+    no tokens. Ids play no part, so rows with null or repeated ids are counted like any other.
     """
     return _with_results(docs, partial(_count, tokenizer))
 
@@ -51,8 +51,8 @@ def apply_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
     """Apply each row's ``edits`` to the result of ``count_tokens``, or of an earlier call.
 
     ``edits`` is an array of (``start``, ``length``, ``replacement``), and is consumed. Each edit
-    replaces ``length`` code points from ``start``, counted from 0, in the text that the edits before
-    it left. ``text``, ``tree``, ``n_tokens`` and ``encoded_chars`` are brought up to date.
+    replaces ``length`` code points from ``start``, counted from 0, in the text that the edits
+    before it left. ``text``, ``tree``, ``n_tokens`` and ``encoded_chars`` are brought up to date.
 
     A span is cut to the text. A null or negative length is 0, and a null replacement is empty. A
     null array, a null edit and an edit without a start change nothing.
@@ -63,8 +63,8 @@ def apply_edits(counted: DataFrame, tokenizer: str) -> DataFrame:
 def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
     """Gather a table of edits into the ``edits`` of the rows with their ``doc_id``.
 
-    They are ordered by ``step``, and ties by ``start``, ``length`` and ``replacement``. Edits with a
-    null or unknown id are ignored. Rows that share an id all get its edits.
+    They are ordered by ``step``, and ties by ``start``, ``length`` and ``replacement``. Edits with
+    a null or unknown id are ignored. Rows that share an id all get its edits.
     """
     in_order = F.sort_array(F.collect_list(F.struct("step", "start", "length", "replacement")))
     scripts = edits.where("doc_id IS NOT NULL").groupBy("doc_id").agg(in_order.alias("edits"))
@@ -73,7 +73,7 @@ def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 class CountTree:
-    """A segment tree in two lists. Node 1 is the root, and node n has the children 2n and 2n + 1."""
+    """A segment tree in two lists. Node 1 is the root, and node n has children 2n and 2n + 1."""
 
     def __init__(self, chars: list[int], tokens: list[int]) -> None:
         self.chars, self.tokens = chars, tokens

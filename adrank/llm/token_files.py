@@ -3,7 +3,7 @@
 A folder holds a Parquet ``manifest`` and three little-endian files for each part that it lists:
 
 - ``NAME.tokens``: the ids, unsigned, of ``id_width`` bytes each (2 if the vocabulary allows, or 4).
-- ``NAME.offsets``: unsigned 64-bit; where each document starts in the part, and where the last ends.
+- ``NAME.offsets``: unsigned 64-bit; each document's start in the part, and the last one's end.
 - ``NAME.doc_ids``: signed 64-bit. Documents without an id come last, and have no entry.
 
 The manifest's ``token_base`` and ``document_base`` are prefix sums over the parts, and place each

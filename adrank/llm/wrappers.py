@@ -2,7 +2,8 @@
 
 The method follows Crescenzi, Mecca and Merialdo (2001). One page is the first wrapper. Each further
 page is aligned with it, and every mismatch generalises it: differing texts become a slot, a stretch
-that only one side has becomes optional, and such a stretch beside its like becomes a repeated group.
+that only one side has becomes optional, and such a stretch beside its like becomes a repeated
+group.
 
 A wrapper is a tree of the same nodes as a page, and adjacent ``repeated`` nodes form one group.
 Two wrappers merge just as a wrapper and a page do, so many tasks can share a site's pages.

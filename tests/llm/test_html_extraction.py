@@ -120,7 +120,7 @@ def test_odd_pages_have_their_stated_results(spark):
         "<nav>menu</nav><article></article><div class=ad>advert</div>": "",
         "<P>a &amp;lt; b&#33;\n\t c<BR>d<b>e</b>f &copy 1 < 2<p>g": "a &lt; b! c def © 1 < 2 g",
         '<script>x = "</p>"</script><!-- <p>no --><p title="a>b">yes<style>no': "yes",
-        "<p>seen<span hidden>unseen</span><svg><text>no</text></svg></p></div><p>cut <a": "seen cut",
+        "<p>seen<span hidden>no</span><svg><text>no</text></svg></p></div><p>cut <a": "seen cut",
         "<div>" * 3000 + "deep": "deep",
         "<article><p>" + "<p>".join(long): " ".join(long),
     }

@@ -80,7 +80,8 @@ def test_a_large_family_of_near_copies_needs_few_pairs(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     long, other = prose("long", 60_000), prose("other", 30)
-    staying = [(1, long), (2, other), (2, "same id"), (None, "no id"), (3, None), (4, None), (5, "")]
+    staying = [(1, long), (2, other), (2, "same id"), (None, "no id")]
+    staying += [(3, None), (4, None), (5, "")]
     going = [(6, long + " more"), (2, other), (None, other.replace(" ", "\n")), (None, "no id")]
     rows = [(*row, None, None) for row in going + staying]
     docs = with_clashing_columns(documents(spark, rows))
