@@ -59,8 +59,9 @@ def _standings(rankings: DataFrame) -> DataFrame:
 
 def _update(products: DataFrame) -> DataFrame:
     """One round. A list is reduced to one sum per node, from which each entry gets its own sum."""
-    extremes = products.agg(F.min("strength"), F.max("strength")).fillna(1.0)
-    weakest, strongest = extremes.first()
+    weakest, strongest = products.agg(F.min("strength"), F.max("strength")).first()
+    if weakest is None:
+        return products
     # A range of whole powers of 100 rarely changes, so the generated code can be reused.
     low, high = math.floor(math.log(2 * weakest, 100)), math.ceil(math.log(2 * strongest, 100))
     terms = ", ".join(
