@@ -56,12 +56,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder, and return the placed pieces."""
-    with scratch_scope(spark) as keep:
-        docs = read_table(spark, sf_dir)
-        for _, stage in STAGES:
-            with scratch_scope(spark) as keep_stage:
-                docs = keep_stage(stage(spark, docs, sf_dir))
-        return keep(docs)
+
+    def after(count: int) -> DataFrame:
+        """The stored result of the first stages. Its input is freed as soon as it is written."""
+        if count == 0:
+            return read_table(spark, sf_dir)
+        _, stage = STAGES[count - 1]
+        with scratch_scope(spark) as keep:
+            return keep(stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _other_columns() -> Column:
