@@ -45,8 +45,9 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     hosted = pages.select(_host(), _html()).where("host IS NOT NULL")
     partial = map_batches(hosted, _learn, _WRAPPERS)
     for shares in _MERGE_SHARES:
-        share = F.pmod(F.xxhash64("wrapper"), F.lit(shares))
-        gathered = partial.select("host", "wrapper").repartition("host", share)
+        # A retried task may infer a slightly different wrapper, but sends it to the same place.
+        share = (F.spark_partition_id() % shares).alias("share")
+        gathered = partial.select("host", "wrapper", share).repartition("host", "share")
         partial = map_batches(gathered.sortWithinPartitions("host", "wrapper"), _merge, _WRAPPERS)
     return materialize(partial)
 
