@@ -47,7 +47,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Only ``length`` is needed; one that is null or outside 1 to ``capacity`` is an error. Pieces of
     one length are ranked by a hash of their columns, which mixes the documents repeatably.
     """
-    order = [F.col("length"), F.xxhash64("row")]
+    order = [F.col("length"), F.xxhash64(F.col("row").cast("string"))]
     ranked = with_prefix_sums(pieces.select("length", whole_row()), order, rank=F.lit(1))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(ranked.groupBy(fitting).count().collect())
