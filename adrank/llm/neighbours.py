@@ -9,6 +9,7 @@ is searched by brute force, and gets probes until enough of its true neighbours
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -59,12 +60,17 @@ class CrossPolytopeHash:
     def buckets(self, vectors: np.ndarray, probes: int) -> np.ndarray:
         """The likeliest buckets by vector, table and probe. The first probe is its own bucket."""
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        return np.stack([self._probe(unit, table, probes) for table in range(self.tables)], axis=1)
+
+    def hash_batches(self, probes: int, batches: Batches) -> Batches:
+        """Add each row's ``buckets``, in slices small enough for any number of probes."""
         step = max(1, _BLOCK_VALUES // (probes * 2 * self.dimension))
-        blocks = (unit[start : start + step] for start in range(0, len(unit), step))
-        tables = range(self.tables)
-        return np.concatenate(
-            [np.stack([self._probe(block, t, probes) for t in tables], axis=1) for block in blocks]
-        )
+        for batch in batches:
+            for rows in (batch.slice(start, step) for start in range(0, batch.num_rows, step)):
+                buckets = self.buckets(_matrix(rows["embedding"], self.dimension), probes)
+                offsets = np.arange(0, buckets.size + 1, buckets[0].size, dtype=np.int32)
+                lists = pa.ListArray.from_arrays(offsets, buckets.ravel())
+                yield rows.append_column("buckets", lists)
 
     def _probe(self, unit: np.ndarray, table: int, probes: int) -> np.ndarray:
         """A bucket is one axis from each rotation, and scores the sum of their coordinates."""
@@ -158,14 +164,7 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 def _with_buckets(rows: DataFrame, family: CrossPolytopeHash, probes: int) -> DataFrame:
     schema = rows.withColumn("buckets", F.lit(None).cast("array<long>")).schema
-    return materialize(map_batches(rows, partial(_hash, family, probes), schema))
-
-
-def _hash(family: CrossPolytopeHash, probes: int, batches: Batches) -> Batches:
-    for batch in batches:
-        buckets = family.buckets(_matrix(batch["embedding"], family.dimension), probes)
-        offsets = np.arange(0, buckets.size + 1, buckets[0].size, dtype=np.int32)
-        yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
+    return materialize(map_batches(rows, partial(family.hash_batches, probes), schema))
 
 
 def _tune_probes(
@@ -178,15 +177,20 @@ def _tune_probes(
     """The probes per table with which a sample of the queries reaches the recall."""
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(settings.tuning_queries).toArrow()
     matches = map_batches(index, partial(_scan, sample, k), f"{_MATCHES}, buckets array<long>")
-    truth = top_k(matches, ["query_id"], "score", k, "vec_id").collect()
-    place_of = {vec_id: place for place, vec_id in enumerate(sample["vec_id"].to_pylist())}
-    vectors = _matrix(sample["embedding"].combine_chunks(), family.dimension)
-    probes = 1
-    while probes < 2**family.bits:
-        probed = family.buckets(vectors, probes)
-        hits = sum(np.isin(row.buckets, probed[place_of[row.query_id]]).any() for row in truth)
-        if hits >= settings.recall * len(truth):
-            break
+    neighbours = defaultdict(list)
+    for row in top_k(matches, ["query_id"], "score", k, "vec_id").collect():
+        neighbours[row.query_id].append(set(row.buckets))
+
+    def found_with(probes: int) -> int:
+        return sum(
+            not buckets.isdisjoint(query["buckets"])
+            for batch in family.hash_batches(probes, iter(sample.to_batches()))
+            for query in batch.select(["vec_id", "buckets"]).to_pylist()
+            for buckets in neighbours[query["vec_id"]]
+        )
+
+    probes, wanted = 1, settings.recall * sum(map(len, neighbours.values()))
+    while probes < 2**family.bits and found_with(probes) < wanted:
         probes += 1 + probes // 8
     return probes
 
@@ -206,7 +210,9 @@ def _search(queries: DataFrame, index: DataFrame, k: int, settings: SearchSettin
         for side in in_tiles(*entries, "bucket", "vec_id", settings.bucket_size)
     )
     matches = asking.cogroup(stored).applyInArrow(lambda a, b: _nearest(a, b, k), _MATCHES)
-    return top_k(matches.distinct(), ["query_id"], "score", k, "vec_id", "rank")
+    # A vector that several tables find has one dense rank, so lists are cut before the shuffle.
+    rank = F.dense_rank().over(window_by("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
 def _nearest(queries: pa.Table, candidates: pa.Table, k: int, *carried: str) -> pa.Table:
