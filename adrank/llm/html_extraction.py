@@ -10,7 +10,7 @@ statistics.
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from adrank.llm import wrappers
-from adrank.llm.html_tokens import ARTICLE, FURNITURE, HEADINGS, TEXT, Node, tokenize
+from adrank.llm.html_tokens import ARTICLE, DOUBTFUL, FURNITURE, HEADINGS, TEXT, Node, tokenize
 from adrank.llm.text import or_empty
 from adrank.llm.workers import Batches, map_batches
 from adrank.operators.skew import join_summary
@@ -85,7 +85,7 @@ def _learn(batches: Batches) -> Batches:
             page, blocks = tokenize(markup)
             if blocks:
                 # Pages with the same headline and longest block are copies of one article.
-                marks = [max(blocks, key=lambda block: block.chars), *_blocks(page, "h1")]
+                marks = [max(blocks, key=lambda block: block.chars), *_find([page], "h1")]
                 article = frozenset([hash(tuple(mark.digest for mark in marks))])
                 for block in blocks:
                     block.articles = article
@@ -142,21 +142,56 @@ class _Reading:
 
     def article_blocks(self) -> set[Node]:
         """The blocks of the container with the most prose, widened to the whole article."""
-        *ancestors, best = max(self._containers([self._page]), key=self._score)
-        for node in (best, *reversed(ancestors)):
-            if node.role == ARTICLE and (node.tag != "main" or node is best):
-                return set(_blocks(node))
-        parts = [best]
-        for parent, child in reversed(list(zip(ancestors, [*ancestors[1:], best]))):
-            parts += (
-                sibling
-                for sibling in parent.children
-                if self._continues(child, sibling) or (child is best and sibling.tag in _PROSE)
-            )
-            if not any(map(_has_headline, parts)):
-                before = parent.children[: parent.children.index(child)]
-                parts += [headline for node in before for headline in _blocks(node, "h1")][-1:]
-        return {block for part in parts for block in _blocks(part)}
+        path = max(self._containers([self._page]), key=self._score)
+        for node in reversed(path):
+            if node.role == ARTICLE and (node.tag != "main" or node is path[-1]):
+                # HTML means an article within an article as a comment on it.
+                return set(_find([node], TEXT)) - set(_find(_find(node.children, "article"), TEXT))
+        parts = [self._without_boxes(path[-1])]
+        for child, parent in pairwise(reversed(path)):
+            parts += self._other_parts(child, parent.children, parts)
+        return set(_find(parts, TEXT))
+
+    def _without_boxes(self, container: Node) -> Node:
+        """Drop the lists of records among the prose, and any box if the prose has no container."""
+        container.children = [
+            child
+            for child in container.children
+            if not _is_record_list(self._model[child])
+            and (container is not self._page or child.tag != "div" or self._model[child].repeated)
+        ]
+        return container
+
+    def _other_parts(self, node: Node, siblings: list[Node], parts: list[Node]) -> list[Node]:
+        """Beside a node: its further rounds, a missing headline, and the prose between those."""
+        places = [
+            place
+            for place, sibling in enumerate(siblings)
+            if sibling is node or self._continues(node, sibling, is_innermost=node is parts[0])
+        ]
+        found, first = [siblings[at] for at in places if siblings[at] is not node], places[0]
+        if not any(map(_has_headline, parts + found)):
+            headlines = [
+                (place, headline)
+                for place, sibling in enumerate(siblings[:first])
+                for headline in _find([sibling], "h1")
+                if self._model[headline].digest is None or self._model[headline].count == 1
+            ]
+            if headlines:
+                first, headline = headlines[-1]
+                found.append(headline)
+        return found + [other for other in siblings[first : places[-1]] if other.tag in _PROSE]
+
+    def _continues(self, node: Node, sibling: Node, is_innermost: bool) -> bool:
+        if (sibling.tag, sibling.names) != (node.tag, node.names):
+            return False
+        model = self._model[node]
+        if node.tag == "section" or self._model[sibling] is model:
+            return True
+        # The wrapper shows no repeat: the pages agree on the number of parts, or there is only one.
+        are_named_parts = node.names and sibling.inner_tags & _PROSE > {TEXT}
+        are_paragraphs = model.count == 1 and node.size == sibling.size and _is_one_block(node)
+        return is_innermost and bool(are_named_parts or are_paragraphs)
 
     def _clear(self, node: Node, in_article: bool) -> None:
         model = self._model[node]
@@ -175,13 +210,15 @@ class _Reading:
     def _is_content(self, node: Node, parent: Node, in_article: bool) -> bool:
         model = self._model[node]
         if node.tag == TEXT:
-            is_link = _is_links(model) and parent.tag != "p"
+            is_link = model.is_links and parent.tag != "p"
             return parent.tag in HEADINGS or not (is_link or wrappers.is_template(model))
-        if node.role != FURNITURE:
+        if node.role not in (FURNITURE, DOUBTFUL) or "main" in node.inner_tags:
             return True
         # An article's own header stays, and so does a form or "with-sidebar" box around it all.
         is_frame = 2 * model.chars > self._model[self._page].chars and node.tag != "header"
-        return "main" in node.inner_tags or (_has_headline(node) and (in_article or is_frame))
+        if _has_headline(node):
+            return in_article or is_frame or node.role == DOUBTFUL
+        return is_frame and node.role == DOUBTFUL
 
     def _containers(self, path: list[Node]) -> Iterator[list[Node]]:
         yield path
@@ -195,34 +232,34 @@ class _Reading:
         prose = sum(
             _prose_chars(child)
             for child in model.children
-            if child.tag in _PROSE or (child.repeated and len(list(_blocks(child))) == 1)
+            if child.tag in _PROSE or (child.repeated and _is_one_block(child))
         )
         if any(node.role == ARTICLE for node in path):
             prose *= _ARTICLE_BONUS
         return prose / model.count * (_HEADLINE_BONUS if _has_headline(model) else 1)
 
-    def _continues(self, node: Node, sibling: Node) -> bool:
-        """Whether a sibling is a further round of the same part of the template."""
-        model = self._model[node]
-        if sibling is node or (sibling.tag, sibling.names) != (node.tag, node.names):
-            return False
-        is_told_apart = model.count > 1 and self._model[sibling] is not model
-        return bool(node.names) or node.tag == "section" or not is_told_apart
+
+def _find(nodes: Iterable[Node], tag: str) -> Iterator[Node]:
+    """The nodes with a tag among these and within them."""
+    for node in nodes:
+        if node.tag == tag:
+            yield node
+        if tag in node.inner_tags:
+            yield from _find(node.children, tag)
 
 
-def _blocks(node: Node, tag: str = TEXT) -> Iterator[Node]:
-    if node.tag == tag:
-        yield node
-    for child in node.children:
-        yield from _blocks(child, tag)
+def _is_one_block(node: Node) -> bool:
+    return len(list(_find([node], TEXT))) == 1
 
 
 def _has_headline(node: Node) -> bool:
     return node.tag == "h1" or "h1" in node.inner_tags
 
 
-def _is_links(node: Node) -> bool:
-    return 2 * node.link_chars > node.chars
+def _is_record_list(model: Node) -> bool:
+    """Whether a box just repeats records of several blocks, such as comments or teasers."""
+    records = [child for child in model.children if child.repeated and child.tag == "div"]
+    return model.tag == "div" and bool(records) and not any(map(_is_one_block, records))
 
 
 def _prose_chars(node: Node) -> int:

@@ -8,7 +8,7 @@ from functools import lru_cache
 
 TEXT, ROOT = "#text", "#page"
 # What an element's own markup says that it is.
-ARTICLE, FURNITURE = "article", "furniture"
+ARTICLE, FURNITURE, DOUBTFUL = "article", "furniture", "doubtful"
 
 # HTML's tags that start a new block of text, and those of them that hold nothing.
 _BLOCKS = frozenset(
@@ -33,12 +33,14 @@ _FURNITURE_TAGS = frozenset(
     "video".split()
 )
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+_FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent "
     "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that put those in doubt, as in "content-with-sidebar".
+_CONTENT_WORDS = frozenset("article body content entry main page post story".split())
 # Deeper tags only separate blocks, which bounds the recursion over a page.
 _MAX_DEPTH = 100
 
@@ -51,6 +53,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL = re.compile(r"[-_]\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -76,6 +79,11 @@ class Node:
     optional: bool = False
     repeated: bool = False
 
+    @property
+    def is_links(self) -> bool:
+        """Whether most of the text is that of links."""
+        return 2 * self.link_chars > self.chars
+
 
 def tokenize(markup: str) -> tuple[Node, dict[Node, str]]:
     """A page's tokens, and the text of each block: decoded, with single spaces, trimmed.
@@ -165,15 +173,19 @@ def _label(tag: str, attributes: str) -> tuple[str, frozenset[str]] | None:
     """The role and the naming words of a start tag; None if it leaves no token."""
     if tag in _VOID or tag in ("html", "head", "body"):
         return None
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading or section is usually made from its title, and says nothing of its role.
-    is_titled = tag in HEADINGS or (tag == "section" and "-" in values.get("id", ""))
-    naming = ("class", "role") if is_titled else ("class", "role", "id")
-    words = _NAME_WORD.findall(" ".join(values.get(name, "") for name in naming))
-    names = frozenset(word.lower() for word in words)
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    identifier = values.get("id", "")
+    # Such ids differ from page to page: they hold a number, or are made from a section's title.
+    if any(map(str.isdigit, identifier)) or (tag == "section" and "-" in identifier):
+        identifier = ""
+    naming = _SERIAL.sub("", f"{values.get('class', '')} {values.get('role', '')} {identifier}")
+    if tag in HEADINGS:
+        naming = ""
+    names, words = frozenset(naming.split()), set(map(str.lower, _NAME_WORD.findall(naming)))
     is_article = tag in ("article", "main") or "articleBody" in values.get("itemprop", "")
     is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    marks = _COMMENT_WORDS if is_article else _FURNITURE_WORDS
-    if tag in _FURNITURE_TAGS or is_hidden or (names & marks and tag not in HEADINGS):
+    if tag in _FURNITURE_TAGS or is_hidden or words & _COMMENT_WORDS:
         return None if attributes.endswith("/") else (FURNITURE, names)
+    if words & _FURNITURE_WORDS and not is_article:
+        return (DOUBTFUL if words & _CONTENT_WORDS else FURNITURE), names
     return (ARTICLE if is_article else "", names) if tag in _BLOCKS else None

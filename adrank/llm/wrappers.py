@@ -10,6 +10,7 @@ Two wrappers merge just as a wrapper and a page do, so many tasks can share a si
 """
 
 import json
+import math
 from collections.abc import Iterator
 from dataclasses import fields
 from heapq import heappop, heappush
@@ -112,19 +113,32 @@ def _overlap(some: frozenset, others: frozenset) -> float:
 
 
 def _likeness(node: Node, other: Node) -> float:
-    """0 for tokens that mismatch, and otherwise more the more their contents agree."""
+    """0 for tokens that mismatch. Otherwise it grows with their agreement and their common text.
+
+    One good match of two articles thus outweighs several poor ones of the boxes around them.
+    """
     if node.tag != other.tag or node.role != other.role:
         return 0.0
-    names = _overlap(node.names, other.names)
-    same_text = node.digest is not None and node.digest == other.digest
-    return names and names + _overlap(node.inner_tags, other.inner_tags) + same_text
+    text = math.sqrt(1 + min(node.chars / node.count, other.chars / other.count))
+    agreement = 0.1 + _overlap(node.inner_tags, other.inner_tags)
+    if ("h1" in node.inner_tags) != ("h1" in other.inner_tags):
+        agreement /= 4
+    if {child.tag for child in node.children}.isdisjoint(child.tag for child in other.children):
+        agreement /= 4
+    if node.digest is not None and node.digest == other.digest:
+        agreement *= 2
+    return _overlap(node.names, other.names) * agreement * text
 
 
 def _are_rounds(node: Node, other: Node) -> bool:
     """Whether two siblings are alike enough to be rounds of one repeat."""
-    are_links = {2 * side.link_chars > side.chars for side in (node, other)}
-    is_alike = _likeness(node, other) and _overlap(node.inner_tags, other.inner_tags) > 0.5
-    return bool(is_alike) and (len(are_links) == 1 or node.tag != "div")
+    if not _likeness(node, other) or _overlap(node.inner_tags, other.inner_tags) <= 0.5:
+        return False
+    if node.tag != "div" or node.names:
+        return True
+    # A box without a name can be anything, so its tokens must recur exactly.
+    mine, theirs = ([(c.tag, c.repeated) for c in side.children] for side in (node, other))
+    return mine == theirs and node.is_links == other.is_links
 
 
 def _absorb(node: Node, other: Node) -> None:

@@ -29,8 +29,18 @@ LAYOUTS = {
     "unnamed": """<div>{links}</div><div><p>{terms}</p></div>
         <div><h1>{title}</h1>{lead}{body}<div>Tell your friends.</div><ul>{items}</ul></div>
         <div>{comments}</div><div>{other}</div>""",
+    "shifting": """<div>{links}</div>{notice}<div><p>{title}</p>{lead}{body}</div>
+        <div>{comments}</div><div><p>{other}</div>""",
+    "flat": "<div>{links}</div><h1>{title}</h1>{lead}{body}<div><p>{other}</div><div>{comments}",
     "tabular": """<table><tr><td>{links}<td><h1>{title}</h1>{lead}{body}<td>{other}
         <tr><td colspan=3>{terms}</table>""",
+    "numbered": """<div class=b1><h1>Site</h1>{links}</div><div class=b2><h2>{title}</h2>{lead}
+        {body}</div><div class=b3>{comments}</div><div class=b4><p>{other}</div><p>{other}""",
+    "grid": """<div class=row><p>{other}</div><div class=row><div class=entry-header>
+        <h1>{title}</h1></div>{lead}<div class="post with-ads post-{number}000">{body}</div></div>
+        <div class=row><p>{other}</div>""",
+    "nested": """<article id=post-{number}><h1>{title}</h1><div>{lead}{body}</div>
+        <article><p>{other}</article></article><article><h3>{other}</h3></article>""",
 }
 
 
@@ -44,6 +54,7 @@ def page(layout, number):
     tags = random.choices(["p", "p", "p", "h2", "blockquote"], k=random.randint(1, 7))
     title, lead, blocks = some(3, 6), some(20, 30), [some(5, 60) for _ in tags]
     markup = LAYOUTS[layout].format(
+        number=number,
         title=title,
         lead=f"<p>{lead}</p>",
         body="".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks)),
@@ -54,6 +65,7 @@ def page(layout, number):
         ),
         comment=some(100, 200),
         other=some(5, 15),
+        notice="" if number % 3 else f"<div><p>{some(5, 15)}</div>",
         terms=prose("terms", 500),
     )
     return markup, " ".join([title, lead, *blocks])
@@ -103,7 +115,7 @@ def test_wrappers_find_the_articles_of_pages_that_they_never_saw(spark):
     cases = [(layout, *page(layout, number)) for number in range(24) for layout in LAYOUTS]
     rows = [(n, f"https://{case[0]}.example/{n}", case[1]) for n, case in enumerate(cases)]
     pages = table(spark, PAGES, rows).repartition(3)
-    learnt = learn_wrappers(pages.where("page_id < 48"))
+    learnt = learn_wrappers(pages.where(f"page_id < {12 * len(LAYOUTS)}"))
     assert bag(learnt, "host", "pages") == {(f"{layout}.example", 12): 1 for layout in LAYOUTS}
     assert texts_of(pages, learnt) == {n: case[2] for n, case in enumerate(cases)}
     # By itself, a page without names cannot tell the site's long terms from its article.
