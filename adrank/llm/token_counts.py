@@ -64,7 +64,8 @@ def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
     """Gather a table of edits into the ``edits`` of the rows with their ``doc_id``.
 
     They are ordered by ``step``, and ties by ``start``, ``length`` and ``replacement``. Edits with
-    a null or unknown id are ignored. Rows that share an id all get its edits.
+    a null or unknown id are ignored. Rows that share an id all get its edits. A document's edits
+    build on each other, so they must fit in one task together with its text.
     """
     in_order = F.sort_array(F.collect_list(F.struct("step", "start", "length", "replacement")))
     scripts = edits.where("doc_id IS NOT NULL").groupBy("doc_id").agg(in_order.alias("edits"))
