@@ -1,8 +1,8 @@
 """An exact similarity join on sets of word n-grams, by vertical partitioning.
 
-All n-grams are put in one order, rare ones first, and that order is cut into fragments (Rong et al.,
-2017). Each set thus falls into segments, one per fragment. The overlap of two sets is counted in
-every fragment separately, and the partial overlaps are summed per pair.
+All n-grams are put in one order, rare ones first, and that order is cut into fragments (Rong et
+al., 2017). Each set thus falls into segments, one per fragment. The overlap of two sets is counted
+in every fragment separately, and the partial overlaps are summed per pair.
 
 Three filters decide which pairs are counted. None of them loses a link:
 
@@ -38,8 +38,8 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
 
     A document's set holds its distinct runs of ``width`` words, with A-Z in lower case. A shorter
     text is a single n-gram. Two documents link if their sets' Jaccard similarity is ``threshold``
-    or more. ``component_id`` is the smallest id that links lead to, and ``set_id`` the smallest with
-    an equal set; both include the document's own.
+    or more. ``component_id`` is the smallest id that links lead to, and ``set_id`` the smallest
+    with an equal set; both include the document's own.
 
     A null text or one without words has an empty set and links with nothing. Every row is returned,
     repeated ones too. Rows without an id link like others, but never name a group that has an id.
@@ -101,7 +101,8 @@ class _FragmentJoin:
         texts = docs.select(document_key(), "text")
         self.profiles = with_row_ids(self._profile(_with_grams(texts, width)))
         self.sets = materialize(self._per_set(F.min("doc").alias("doc")))
-        suspects = join_summary(texts, materialize(self._screen()), ["doc"])
+        # The sets that pass the screen grow with the corpus.
+        suspects = join_summary(texts, never_broadcast(materialize(self._screen())), ["doc"])
         suspects = suspects.select("node", "size", "text").dropDuplicates(["node"])
         self.segments = materialize(self._cut(materialize(_with_grams(suspects, width))))
         self.prefixes = materialize(self._prefixes())
