@@ -140,7 +140,9 @@ def _later_copies(runs: DataFrame) -> DataFrame:
 
 
 def _delete(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    marked = join_summary(docs.select(document_key(), whole_row()), removals, ["doc"], "left")
+    # The removals grow with the corpus.
+    rows = docs.select(document_key(), whole_row())
+    marked = join_summary(rows, never_broadcast(removals), ["doc"], "left")
     changed = F.isnotnull("removed")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
