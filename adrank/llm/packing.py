@@ -20,6 +20,8 @@ from adrank.llm.prefix_sums import with_prefix_sums
 from adrank.llm.text import row_with, whole_row
 from adrank.llm.tokenizer import chunks_of, encodable_text, id_bytes, offsets_of, shared_encoder
 from adrank.llm.workers import Batches, map_batches
+from adrank.operators.skew import never_broadcast
+from adrank.runtime import with_row_ids
 
 # The lengths of the pieces of one sequence, longest first.
 Pattern = tuple[int, ...]
@@ -47,20 +49,27 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Only ``length`` is needed; one that is null or outside 1 to ``capacity`` is an error. Pieces of
     one length are ranked by a hash of their columns, which mixes the documents repeatably.
     """
-    order = [F.col("length"), F.xxhash64(F.col("row").cast("string"))]
-    ranked = with_prefix_sums(pieces.select("length", whole_row()), order, rank=F.lit(1))
+    # Only a piece's length and hash are sorted. Its ids are stored, and shuffled once at the end.
+    digest = F.xxhash64(F.col("row").cast("string"))
+    stored = with_row_ids(pieces.select("length", whole_row()).withColumn("digest", digest))
+    ranked = with_prefix_sums(stored.drop("row"), [F.col("length"), F.col("digest")], rank=F.lit(1))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(ranked.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     # There are at most 3 * capacity patterns, each with under sqrt(2 * capacity) different lengths.
     places = pieces.sparkSession.createDataFrame(_places(shortest_pack_first(histogram, capacity)))
-    placed = row_with(
-        sequence_id=F.expr("first_sequence + (rank - first_rank) % sequences"),
-        offset=F.expr("first_offset + length * ((rank - first_rank) div sequences)"),
+    located = (
+        ranked.join(F.broadcast(places), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr(
+            "row_id",
+            "first_sequence + (rank - first_rank) % sequences AS sequence_id",
+            "first_offset + length * ((rank - first_rank) div sequences) AS offset",
+        )
     )
-    joined = ranked.join(F.broadcast(places), "length")
-    return joined.where("rank >= first_rank AND rank < end_rank").select(placed).select("row.*")
+    placed = row_with(sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    return stored.join(never_broadcast(located), "row_id").select(placed).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

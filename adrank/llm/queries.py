@@ -84,15 +84,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_layout(read_table(spark, data_dir))
+    return place_pieces(checked_pieces(read_table(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The placed pieces of these documents, each with a checksum in place of its ids."""
+def checked_pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The pieces of these documents, each with its ``ids`` and their checksum."""
     pieces = cut_documents(docs, tokenizer or tokenizer_file(), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return place_pieces(described, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

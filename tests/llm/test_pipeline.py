@@ -55,7 +55,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
         words[row.source] += len(words_of(row.text))
         pieces[row.doc_id, zlib.crc32(np.array([*plain_ids(row.text), 0], "<u4"))] += 1
     assert words == {"a": 400, "b": 800}
-    assert bag(packed, "doc_id", "ids_crc32") == pieces
+    assert bag(packed, "doc_id", "ids_crc32") == bag(packed, "doc_id", "crc32(ids)") == pieces
 
 
 @pytest.mark.parametrize(
