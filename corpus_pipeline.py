@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from adrank.llm.jaccard_join import drop_near_duplicates
 from adrank.llm.line_dedup import remove_repeated_runs
 from adrank.llm.mixing import mix_sources, repeating_weights
+from adrank.llm.packing import place_pieces
 from adrank.llm.quality import drop_low_quality
-from adrank.llm.queries import SOURCE_WEIGHTS, packing_layout, read_table
+from adrank.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, checked_pieces, read_table
 from adrank.llm.text import has_word, row_with, whole_row
 from adrank.runtime import scratch_scope
 
@@ -42,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences, a repeated row as often as it comes."""
-    return packing_layout(docs)
+    return place_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -55,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder, and return the placed pieces."""
+    """Apply all stages to a folder's documents, and return the placed pieces with their ids."""
 
     def after(count: int) -> DataFrame:
         """The stored result of the first stages. Its input is freed as soon as it is written."""
