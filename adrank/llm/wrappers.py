@@ -117,7 +117,8 @@ def _likeness(node: Node, other: Node) -> float:
 
     One good match of two articles thus outweighs several poor ones of the boxes around them.
     """
-    if node.tag != other.tag or node.role != other.role:
+    names = _overlap(node.names, other.names)
+    if node.tag != other.tag or node.role != other.role or not names:
         return 0.0
     text = math.sqrt(1 + min(node.chars / node.count, other.chars / other.count))
     agreement = 0.1 + _overlap(node.inner_tags, other.inner_tags)
@@ -127,7 +128,7 @@ def _likeness(node: Node, other: Node) -> float:
         agreement /= 4
     if node.digest is not None and node.digest == other.digest:
         agreement *= 2
-    return _overlap(node.names, other.names) * agreement * text
+    return names * agreement * text
 
 
 def _are_rounds(node: Node, other: Node) -> bool:
