@@ -44,7 +44,7 @@ def read_csv(
     is_overlong = F.isnotnull(_MISFIT) & ~is_short.eqNullSafe(True)
     if quarantine:
         overlong = records.where(is_overlong).select(F.col(_MISFIT).alias("text"))
-        overlong.write.mode("overwrite").parquet(quarantine)
+        overlong.write.mode("overwrite").parquet(f"{quarantine}/fault=overlong")
         return records.where(~is_overlong).select(*fields)
     complaint = F.concat(F.lit(f"a record of {path} has more fields than its header: "), _MISFIT)
     return records.where(F.isnull(F.assert_true(~is_overlong, complaint))).select(*fields)

@@ -60,4 +60,4 @@ class Inputs:
         schema = "text string, source string"
         if not self.quarantine:
             return empty_table(spark, schema)
-        return read_or_empty(spark, self.quarantine, schema)
+        return read_or_empty(spark, self.quarantine, schema).drop("fault")

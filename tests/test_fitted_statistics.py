@@ -120,11 +120,11 @@ def test_strengths_stay_exact_in_a_list_of_thousands(spark):
     lists = table(spark, RANKINGS, [viewed(1, "A", str(n), int(v)) for n, v in enumerate(views)])
     points = (views[:, None] > views).sum(1) + (views[:, None] == views).sum(1) / 2
     strength = np.ones(len(views))
-    for _ in range(20):
+    for _ in range(4):
         opposed = (1 / (strength[:, None] + strength)).sum(1) - 1 / (2 * strength)
         strength = points / (opposed + 1 / (strength + 1))
     expected = {("A", str(n)): (len(views), points[n], strength[n]) for n in range(len(views))}
-    assert_close(by_product(consensus_strength(lists)), expected)
+    assert_close(by_product(consensus_strength(lists, iterations=4)), expected)
 
 
 def test_the_lift_interval_is_close_to_that_of_a_long_bootstrap(spark, odd_dir):

@@ -198,4 +198,4 @@ def test_overlong_csv_records_are_never_cut(spark, tmp_path, multiline):
     accepted = read_csv(spark, path, multiline, quarantine)
     assert accepted.columns == ["Unnamed: 0", "a.b", "n"] and accepted.count() == 2
     assert bag(accepted) == {("0", 'a,"b"', "1"): 1, ("4", "short,", None): 1}
-    assert bag(spark.read.parquet(quarantine)) == Counter((text,) for text in overlong)
+    assert bag(spark.read.parquet(quarantine), "text") == Counter((text,) for text in overlong)
