@@ -4,12 +4,13 @@ All n-grams are put in one order, rare ones first, and that order is cut into fr
 al., 2017). Each set thus falls into segments, one per fragment. The overlap of two sets is counted
 in every fragment separately, and the partial overlaps are summed per pair.
 
-Three filters decide which pairs are counted. None of them loses a link:
+Four filters decide which pairs are counted. None of them loses a link:
 
 - Equal sets are joined as one.
 - A set with too many n-grams that no other set has cannot link. For most sets, a slice of the
   n-grams' hash range proves that, so the rest of their n-grams are never shuffled.
 - The first n-gram that two linked sets share leaves enough of both for the overlap they need.
+- Two sets differ in every narrow slice of the hash range in which just one has an odd count.
 
 N-grams are compared by their 64-bit hashes.
 """
@@ -30,7 +31,12 @@ from adrank.runtime import materialize, scratch_scope, with_row_ids
 _SCREEN_MARGIN = Fraction(15, 100)
 # Each class of about equally frequent n-grams is cut into fragments by so many bits of their hash.
 _FRAGMENT_BITS = 1
+# The narrow slices fill so many 64-bit words.
+_PARITY_WORDS = 4
+# The lists of a prefix n-gram are first paired in parts of this size, and then in ever larger ones.
+_FIRST_PART, _PART_GROWTH = 32, 128
 _TILE_SIZE = 500
+_ENTRY = ["node", "size", "reach", "alone", "parity"]
 
 
 def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -61,8 +67,8 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     """
     with scratch_scope(docs.sparkSession) as keep:
         join = _FragmentJoin(docs, width, threshold)
-        entries = join.prefixes.withColumn("component", F.col("node"))
-        links = join.links(_pairs_across_components(entries, entries))
+        apart = {"component": F.col("node"), "is_usual": F.lit(False)}
+        links = join.links(join.pairs_across_components(join.prefixes.withColumns(apart)))
         for end in ("a", "b"):
             names = join.sets.select(F.col("node").alias(end), F.col("doc").alias(f"doc_{end}"))
             links = join_summary(links, names, [end])
@@ -91,7 +97,8 @@ class _FragmentJoin:
     - ``sets``: each node's ``digest``, ``size`` and first ``doc``.
     - ``segments``: the shared ``grams`` of a node in one ``fragment``.
     - ``prefixes``: each ``gram`` that can be the first one that a node shares with a linked set,
-      and as ``reach`` the largest size that this set can have.
+      and as ``reach`` the largest size that this set can have. ``alone`` counts the n-grams that
+      only the node has, and ``parity`` has a bit for each narrow slice of its others.
     """
 
     def __init__(self, docs: DataFrame, width: int, threshold: float) -> None:
@@ -124,32 +131,62 @@ class _FragmentJoin:
             .where(self._suffices(F.col("overlap"), F.col("union")))
         )
 
+    def pairs_across_components(self, entries: DataFrame) -> DataFrame:
+        """The nodes ``a``, ``b`` of different components that share a prefix n-gram and may link.
+
+        Entries that are in their n-gram's ``is_usual`` component never meet each other.
+        """
+        left, right = in_tiles(entries.where("NOT is_usual"), entries, "gram", "node", _TILE_SIZE)
+        return (
+            never_broadcast(left.alias("l"))
+            .join(right.alias("r"), ["gram", *TILE])
+            .where(F.expr("r.is_usual OR l.component < r.component") & self._may_link("l.", "r."))
+            .selectExpr("least(l.node, r.node) AS a", "greatest(l.node, r.node) AS b")
+            .distinct()
+        )
+
     def components(self) -> DataFrame:
         """The ``component`` of each linked ``node`` but the smallest.
 
-        Every set is first compared with the most promising set of each of its prefix n-grams. That
-        joins up a family of near copies with a linear number of pairs. Of all other pairs, only
-        those still in different components can change the result, and those are all counted.
+        Only pairs that are still in different components can change the result. So every set is
+        first compared with the most promising set of each of its prefix n-grams, then within small
+        random parts of their lists, and in the end within the whole lists. A family with many links
+        is joined up early, and few of its links are ever listed (Karger, Klein and Tarjan, 1995).
         """
-        promise = F.struct(F.col("reach") - F.col("size"), "node", "size", "reach")
+        promise = F.struct(F.col("reach") - F.col("size"), *_ENTRY)
         summary = self.prefixes.groupBy("gram").agg(
             F.max(promise).alias("lead"),
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
         )
-        followers = materialize(
+        entries = materialize(
             join_summary(self.prefixes, summary, ["gram"])
             .where("node != lead.node AND reach >= least_size AND size <= most_reach")
-            .withColumn("fits", F.expr("reach >= lead.size AND size <= lead.reach"))
-            .select("gram", "node", "size", "reach", "fits", F.col("lead.node").alias("lead"))
+            .withColumn("lead", F.when(self._may_link("", "lead."), F.col("lead.node")))
+            .select("gram", *_ENTRY, "lead")
         )
-        stars = followers.where("fits").selectExpr("node AS a", "lead AS b").distinct()
+        stars = entries.where("lead IS NOT NULL").selectExpr("node AS a", "lead AS b").distinct()
         found = connected_components(self.links(stars).select("a", "b"))
-
-        entries = materialize(_undecided(_with_component(followers, found)))
-        pairs = _pairs_across_components(entries.where("component != usual"), entries)
-        further = materialize(self.links(pairs).select("a", "b"))
-        return found if further.isEmpty() else connected_components(found.union(further))
+        part_size = _FIRST_PART
+        while True:
+            entries = materialize(_undecided(entries.select("gram", *_ENTRY), found))
+            part = F.pmod(F.xxhash64("gram", "node"), F.ceil(F.col("listed") / part_size))
+            parts = entries.withColumn("gram", F.xxhash64("gram", part))
+            further = materialize(self.links(self.pairs_across_components(parts)).select("a", "b"))
+            if not further.isEmpty():
+                found = connected_components(found.union(_between_components(further, found)))
+            if entries.where(F.col("listed") > part_size).isEmpty():
+                return found
+            part_size *= _PART_GROWTH
+
+    def _may_link(self, one: str, other: str) -> Column:
+        """Whether two prefix entries, whose columns start as given, pass the last two filters."""
+        a, b = ({name: F.col(prefix + name) for name in _ENTRY} for prefix in (one, other))
+        odd = (a["parity"][word].bitwiseXOR(b["parity"][word]) for word in range(_PARITY_WORDS))
+        differing = sum(map(F.bit_count, odd), a["alone"] + b["alone"])
+        sizes = a["size"] + b["size"]
+        in_reach = (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
+        return in_reach & self._suffices(sizes - differing, sizes + differing)
 
     def _suffices(self, part: Column, whole: Column) -> Column:
         return self.threshold.denominator * part >= self.threshold.numerator * whole
@@ -191,13 +228,22 @@ class _FragmentJoin:
         fragment = frequency_class + F.shiftright("gram", 64 - _FRAGMENT_BITS)
         shared = postings.groupBy("gram").count().where("count > 1")
         order = shared.select("gram", fragment.cast("int").alias("fragment"))
+        word, bit = f"pmod(shiftright(gram, 6), {_PARITY_WORDS})", "shiftleft(1L, int(gram & 63))"
+        parity = ", ".join(f"bit_xor(IF({word} = {n}, {bit}, 0))" for n in range(_PARITY_WORDS))
         from_here = Window.partitionBy("node").orderBy(F.desc("fragment"))
+        whole = from_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        words_of_node = (F.bit_xor(F.col("parity")[n]).over(whole) for n in range(_PARITY_WORDS))
+        totals = {
+            "rest": F.sum(F.size("grams")).over(from_here),
+            "alone": F.col("size") - F.sum(F.size("grams")).over(whole),
+            "parity": F.array(*words_of_node),
+        }
         return (
             join_summary(postings, order, ["gram"])
             .repartition("node")
             .groupBy("node", "size", "fragment")
-            .agg(F.sort_array(F.collect_list("gram")).alias("grams"))
-            .withColumn("rest", F.sum(F.size("grams")).over(from_here))
+            .agg(F.expr("sort_array(collect_list(gram)) grams"), F.expr(f"array({parity}) parity"))
+            .withColumns(totals)
         )
 
     def _prefixes(self) -> DataFrame:
@@ -206,10 +252,11 @@ class _FragmentJoin:
         reach = F.expr(f"{numerator + denominator} * rest div {numerator} - size")
         return (
             self.segments.where(is_early)
-            .select("node", "size", "rest", F.posexplode("grams").alias("place", "gram"))
+            .select("*", F.posexplode("grams").alias("place", "gram"))
             .withColumn("rest", F.col("rest") - F.col("place"))
             .where(is_early)
-            .select("gram", "node", "size", reach.alias("reach"))
+            .withColumn("reach", reach)
+            .select("gram", *_ENTRY)
         )
 
 
@@ -227,30 +274,25 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _undecided(entries: DataFrame) -> DataFrame:
-    """The prefix entries of n-grams that span several components, with the ``usual`` one."""
+def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        named = _with_component(links.withColumnRenamed(end, "node"), components)
+        links = named.drop("node").withColumnRenamed("component", end)
+    return links
+
+
+def _undecided(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries of n-grams that span several components, and how many each has ``listed``."""
+    entries = _with_component(entries, components)
     mixed = (
         entries.groupBy("gram", "component")
         .count()
         .groupBy("gram")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("kinds"))
-        .where("kinds > 1")
-        .select("gram", F.col("largest.component").alias("usual"))
-    )
-    return join_summary(entries, mixed, ["gram"])
-
-
-def _pairs_across_components(some: DataFrame, others: DataFrame) -> DataFrame:
-    """The nodes ``a``, ``b`` of different components that share a prefix n-gram within reach."""
-    columns = ["gram", "node", "size", "reach", "component"]
-    left, right = in_tiles(some.select(columns), others.select(columns), "gram", "node", _TILE_SIZE)
-    return (
-        never_broadcast(left.alias("l"))
-        .join(right.alias("r"), ["gram", *TILE])
-        .where("l.component != r.component AND l.size <= r.reach AND r.size <= l.reach")
-        .selectExpr("least(l.node, r.node) AS a", "greatest(l.node, r.node) AS b")
-        .distinct()
+        .agg(F.max(F.struct("count", "component")).alias("usual"), F.sum("count").alias("listed"))
+        .where("usual.count < listed")
     )
+    marked = join_summary(entries, mixed, ["gram"])
+    return marked.withColumn("is_usual", F.expr("component = usual.component")).drop("usual")
 
 
 def _group_documents(docs: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -40,6 +40,7 @@ def families(seed):
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(jaccard_join, "_TILE_SIZE", 5)
+    monkeypatch.setattr(jaccard_join, "_FIRST_PART", 3)
     texts = families(width) + ODD_TEXTS * 2 + ["É b", "é B", "É B"]
     sets = [shingles(text, width) for text in texts]
     component = list(range(len(sets)))
@@ -63,9 +64,10 @@ def test_pairs_are_all_links_between_different_sets_ties_included(spark):
     assert bag(similar_pairs(documents(spark, list(enumerate(texts))), 1, 0.7)) == expected
 
 
-def test_a_large_family_of_near_copies_needs_few_pairs(spark, monkeypatch):
-    words, counted = prose("family", 400).split(), []
-    texts = [" ".join([*words[: n % 400], f"edit{n}", *words[n % 400 + 1 :]]) for n in range(600)]
+@pytest.mark.parametrize("size", [400, 60], ids=["all alike", "alike if edited close by"])
+def test_a_large_family_of_near_copies_needs_few_pairs(spark, monkeypatch, size):
+    words, counted = prose("family", size).split(), []
+    texts = [" ".join([*words[: n % size], str(n), *words[n % size + 1 :]]) for n in range(1500)]
     links = jaccard_join._FragmentJoin.links
 
     def counting_links(join, pairs):
@@ -74,8 +76,8 @@ def test_a_large_family_of_near_copies_needs_few_pairs(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_join._FragmentJoin, "links", counting_links)
     groups = similar_groups(documents(spark, list(enumerate(texts))))
-    assert bag(groups, "component_id") == {(0,): 600}
-    assert sum(counted) < 20 * 600
+    assert bag(groups, "component_id") == {(0,): 1500}
+    assert sum(counted) < 20 * 1500
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
