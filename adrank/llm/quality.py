@@ -1,18 +1,23 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-A fixed cutoff on word length or symbols suits one language and one kind of text. Here mergeable
-quantile sketches (Greenwald and Khanna, 2001) give the quartiles of every signal per language and
-source, and a document is rejected if it lies far outside those of its own kind.
+A fixed cutoff on word length or symbols suits one language and one kind of text. Here a quantile
+sketch gives the quartiles of every signal per language and source, and a document is rejected if it
+lies far outside those of its own kind.
+
+The sketch is DDSketch (Masson, Rim and Lee, 2019): counts in buckets of geometrically growing
+width. Sketches merge by adding their counts, across tasks and from sources to languages, so the
+thresholds are the same however the rows are partitioned.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.llm.text import has_word, lines, or_empty, row_with, window_hashes, words
-from adrank.operators.skew import join_summary
+from adrank.operators.skew import join_summary, window_by
 from adrank.runtime import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -46,14 +51,14 @@ class QualityRules:
 
     A threshold lies ``fence`` times the distance between the quartiles beyond them. A source with
     fewer than ``min_documents`` in a language takes the thresholds of the whole language, and
-    so small a language those of the corpus. Quartiles are off by at most 1 / ``accuracy`` in rank.
+    so small a language those of the corpus. Quartiles are within ``relative_error`` of the truth.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     fence: float = 3.0
     min_documents: int = 100
-    accuracy: int = 2000
+    relative_error: float = 0.005
     signals: Sequence[Signal] = (
         Signal("word_length", "word_chars", "n_words", 0.5, can_be_too_low=True),
         Signal("symbols", "n_symbols", "word_chars", 0.01),
@@ -70,7 +75,7 @@ def judge_quality(
     - ``word_chars``: code points in words. ``n_symbols``: characters of ``SYMBOL``.
     - ``n_lines``: lines with a word. ``n_dup_lines``: those equal to an earlier one.
     - ``n_repeat_words``: words in a three-word window that the text has twice or more.
-    - ``base_failed``: too few words, or too many in repeats. Such rows set no threshold.
+    - ``base_failed``: too few words, or too many in repeats. Thresholds ignore such rows.
     - ``outliers``: the signals beyond their thresholds. A value on a threshold passes.
     - ``kept``: neither ``base_failed`` nor any outlier.
 
@@ -94,7 +99,8 @@ def _judged(docs: DataFrame, rules: QualityRules, carry: Sequence[Column | str])
 
     def if_outlying(signal: Signal) -> Column:
         limits = F.col("thresholds")[signal.name]
-        return F.when(~signal.value.between(limits["low"], limits["high"]), signal.name)
+        is_inside = signal.value.between(limits["low"], limits["high"])
+        return F.when(~F.col("base_failed") & ~is_inside, signal.name)
 
     return (
         join_summary(counted, materialize(_thresholds(counted, rules)), ["kind"], "left")
@@ -139,23 +145,42 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
+def _sketches(sound: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each ``kind`` and ``signal``, the ``count`` of each bucket, named by its ``value``."""
+    growth = (1 + rules.relative_error) / (1 - rules.relative_error)
+
+    def bucket(signal: Signal) -> Column:
+        upper_end = F.pow(growth, F.ceil(F.log(growth, signal.value)))
+        return F.when(signal.value > 0, (1 - rules.relative_error) * upper_end).otherwise(0.0)
+
+    buckets = F.posexplode(F.array(*map(bucket, rules.signals))).alias("signal", "value")
+    return sound.select("kind", buckets).groupBy("kind", "signal", "value").count()
+
+
 def _thresholds(counted: DataFrame, rules: QualityRules) -> DataFrame:
     """For each kind of document, the thresholds of the narrowest pool that is large enough."""
     pools = F.expr("explode(array(array(kind.lang, kind.source), array(kind.lang), array()))")
-
-    def limits(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(signal.value, [0.25, 0.75], rules.accuracy)
-        reach = rules.fence * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
-        low = quartiles[0] - reach if signal.can_be_too_low else F.lit(0.0)
-        return F.struct(low.alias("low"), (quartiles[1] + reach).alias("high")).alias(signal.name)
-
-    sound = counted.where("NOT base_failed")
-    usable = (
-        sound.withColumn("pool", pools)
-        .groupBy("pool")
-        .agg(F.count("*").alias("size"), F.struct(*map(limits, rules.signals)).alias("thresholds"))
+    sketches = materialize(_sketches(counted.where("NOT base_failed"), rules))
+    sketch = window_by("pool", "signal")
+    merged = (
+        sketches.withColumn("pool", pools)
+        .groupBy("pool", "signal", "value")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("size", F.sum("count").over(sketch))
+        .withColumn("share", F.sum("count").over(sketch.orderBy("value")) / F.col("size"))
         .where((F.col("size") >= rules.min_documents) | (F.size("pool") == 0))
     )
-    choices = sound.select("kind").distinct().withColumn("pool", pools)
-    narrowest = F.max_by("thresholds", F.size("pool")).alias("thresholds")
-    return join_summary(choices, usable, ["pool"]).groupBy("kind").agg(narrowest)
+
+    def limits(number: int, signal: Signal) -> Column:
+        lower, upper = (
+            F.min(F.when((F.col("signal") == number) & (F.col("share") >= share), F.col("value")))
+            for share in (0.25, 0.75)
+        )
+        reach = rules.fence * F.greatest(upper - lower, F.lit(signal.least_spread))
+        low = lower - reach if signal.can_be_too_low else F.lit(0.0)
+        return F.struct(low.alias("low"), (upper + reach).alias("high")).alias(signal.name)
+
+    thresholds = F.struct(*starmap(limits, enumerate(rules.signals))).alias("thresholds")
+    choices = sketches.select("kind").distinct().withColumn("pool", pools)
+    usable = join_summary(choices, merged.groupBy("pool").agg(thresholds), ["pool"])
+    return usable.groupBy("kind").agg(F.max_by("thresholds", F.size("pool")).alias("thresholds"))

@@ -19,7 +19,9 @@ def rows_of(sample_dir, name):
     return duckdb.sql(f"FROM '{sample_dir}/{name}.parquet' ORDER BY 1").fetchall()
 
 
-@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.near_duplicate_groups])
+@pytest.mark.parametrize(
+    "query", [queries.deduplicated_lines, queries.near_duplicate_groups, queries.quality_verdicts]
+)
 def test_query_returns_the_rows_of_its_sql(spark, sample_dir, query):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
