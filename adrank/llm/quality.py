@@ -16,8 +16,17 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.text import has_word, lines, or_empty, row_with, window_hashes, words
-from adrank.operators.skew import join_summary, window_by
+from adrank.llm.text import (
+    document_key,
+    has_word,
+    lines,
+    or_empty,
+    row_with,
+    whole_row,
+    window_hashes,
+    words,
+)
+from adrank.operators.skew import join_summary, never_broadcast, window_by
 from adrank.runtime import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -89,7 +98,16 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
-    return _judged(docs, rules, ["*"]).where("kept").select("row.*")
+    verdicts = _judged(docs, rules, [document_key()])
+    rejected = verdicts.where("NOT kept").select("row.doc", "kind").distinct()
+    rows = docs.select(document_key(), _kind(), whole_row())
+    return join_summary(rows, never_broadcast(rejected), ["doc", "kind"], "anti").select("row.*")
+
+
+def _kind() -> Column:
+    """The language and source as a join key under which nulls match."""
+    fields = (F.col(name).cast("string").alias(name) for name in ("lang", "source"))
+    return F.struct(*fields).alias("kind")
 
 
 def _judged(docs: DataFrame, rules: QualityRules, carry: Sequence[Column | str]) -> DataFrame:
@@ -110,10 +128,9 @@ def _judged(docs: DataFrame, rules: QualityRules, carry: Sequence[Column | str])
 
 
 def _count(docs: DataFrame, carry: Sequence[Column | str]) -> DataFrame:
-    kind = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
     pieces = docs.select(
         F.struct(*carry).alias("row"),
-        kind.alias("kind"),
+        _kind(),
         words("text").alias("words"),
         F.filter(lines("text"), has_word).alias("lines"),
         F.regexp_count(or_empty("text"), F.lit(SYMBOL)).alias("n_symbols"),
