@@ -1,8 +1,8 @@
 """Token ids for batches of texts, with each distinct word encoded once.
 
 A byte-level BPE tokenizer first splits a text into pre-tokens, and never merges across them. No
-pre-token runs from a visible character into white space, and none depends on what lies beyond such
-a place. Cutting a text there, into *words* with their leading white space, therefore changes no id.
+pre-token runs from a visible character into white space or from a letter into anything else, and
+none depends on what lies beyond such a place. Cutting a text there, into *words*, changes no id.
 Most words recur, so looking them up is several times faster than encoding whole texts.
 """
 
@@ -47,7 +47,7 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def chunks_of(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each span between offsets into chunks of ``size``: their offsets, and each span's count."""
+    """Cut each span between offsets into chunks of ``size``: their offsets, and how many."""
     counts = -(-np.diff(offsets) // size)
     starts = np.repeat(offsets[:-1] - size * offsets_of(counts)[:-1], counts)
     return np.append(starts + size * np.arange(len(starts)), offsets[-1]), counts
@@ -83,12 +83,7 @@ class Encoder:
         data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
         is_cut = np.zeros(len(data) + 1, bool)
         if self._can_cut:
-            # The last byte of a character that cannot be white space. All white space beyond
-            # ASCII has one of the lead bytes C2, E1, E2 and E3.
-            visible = (data > 0x20) & (data < 0x7F)
-            visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
-            visible[2:] |= (data[:-2] == 0xE0) | (data[:-2] > 0xE3)
-            is_cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+            is_cut[1:-1] = _safe_cuts(data)
         is_cut[bounds - bounds[0]] = True
         cuts = np.flatnonzero(is_cut) + bounds[0]
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
@@ -129,6 +124,18 @@ def shared_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether a word ends between each two bytes of UTF-8."""
+    # The last byte of a character that cannot be white space. All white space beyond ASCII has
+    # one of the lead bytes C2, E1, E2 and E3.
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+    visible[2:] |= (data[:-2] == 0xE0) | (data[:-2] > 0xE3)
+    blank = (data == ord(" ")) | (data == ord("\n"))
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    return (visible[:-1] & blank[1:]) | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
