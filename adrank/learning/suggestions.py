@@ -1,7 +1,8 @@
 """Products that an advertiser does not carry yet, learnt from what all advertisers carry.
 
 A *taste* gives each of its products a ``support``, and each advertiser has a ``share`` in several
-tastes. A product's score is its greatest share times support. The tastes are of three kinds:
+tastes. A product's score is its greatest weighted share times support. The tastes are of three
+kinds:
 
 - ``factor``: a non-negative factor of implicit ALS (Hu et al., 2008) over all catalogs.
 - ``peer``: the catalog of one of the advertiser's nearest peers, which shows what few factors blur.
@@ -30,6 +31,9 @@ FACTORS = 32
 _TASTE = ["basis", "taste"]
 # The demand at which a peer's product has half of the full support: that of a few carriers.
 _HALF_SUPPORT = 10
+# Factors and the market are indirect evidence, and count so much of a peer's. On products held out
+# of the catalogs, a larger weight pushes out better suggestions.
+_INDIRECT_WEIGHT = 0.1
 # A large catalog's places are laid out in pieces of this size, by several tasks.
 _PLACES_PER_ROW = 1000
 
@@ -54,7 +58,8 @@ def suggest_products(
             kinds.append(_factor_tastes(entries.where("carriers > 1"), factors, model_folder))
         shares, supports = map(union_all, zip(*kinds))
         offers = _best_lacking(catalogs, shares, supports, k)
-        score = rounded(F.col("share") * F.col("support"), 12).alias("score")
+        weight = F.when(F.col("basis") == "peer", 1.0).otherwise(_INDIRECT_WEIGHT)
+        score = rounded(weight * F.col("share") * F.col("support"), 12).alias("score")
         best = offers.groupBy(*PRODUCT).agg(F.max(F.struct(score, "basis")).alias("best"))
         return keep(top_k(best.select(*PRODUCT, "best.*"), ["advertiser_id"], "score", k))
 
