@@ -103,11 +103,14 @@ class DatedCsv:
 
     def read(self, day: date) -> DataFrame:
         """Read one day as text columns, stamped with its ``date``. No other day is listed."""
-        rows = read_csv(self.spark, f"{self.path}/{day_folder(day)}", multiline=True)
-        return rows.withColumn("date", F.lit(day))
+        return self._reader.csv(f"{self.path}/{day_folder(day)}").withColumn("date", F.lit(day))
 
     def read_days(self, header: Sequence[str]) -> DataFrame:
         """Read all days, whose files must have exactly this header."""
         schema = ", ".join([*(f"`{name}` string" for name in header), "date date"])
-        reader = self.spark.read.options(**DIALECT, enforceSchema=False, multiLine=True)
-        return reader.schema(schema).csv(self.path)
+        return self._reader.schema(schema).csv(self.path)
+
+    @property
+    def _reader(self) -> DataFrameReader:
+        """Spark wrote these files, so they need none of the checks that raw inputs get."""
+        return self.spark.read.options(**DIALECT, enforceSchema=False, multiLine=True)
