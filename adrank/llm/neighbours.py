@@ -6,26 +6,35 @@ bucket and the next most likely ones, and all vectors found there are ranked by
 
 How many probes a recall needs depends on the data. It is measured: a bounded sample of the queries
 is searched by brute force, and gets probes until enough of its true neighbours are found.
+
+The tables are searched in passes, so only a few copies of the vectors are on disk at a time, and
+each pass reports only what can still enter a query's list. Neighbouring buckets form a cell, to
+which a query is sent once, however many of those buckets it probes.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adrank.llm.tiles import TILE, in_tiles
 from adrank.llm.workers import Batches, map_batches
-from adrank.operators.skew import top_k, window_by
+from adrank.operators.skew import never_broadcast, top_k, window_by
 from adrank.runtime import materialize, scratch_scope
 
 _ROTATION_ROUNDS = 3
 _LEAST_DIMENSION = 64
 _LEAST_BITS = 7
+_MOST_CELL_BITS = 4
+# Six levels of the transform's butterflies, as one matrix.
+_BUTTERFLIES = reduce(np.kron, [np.array([[1.0, 1.0], [1.0, -1.0]])] * 6)
 # Bounds on the arrays that one step of hashing or scoring works with.
 _BLOCK_VALUES = 1 << 21
 _BLOCK_QUERIES = 64
@@ -38,7 +47,8 @@ _MATCHES = "query_id long, vec_id long, score double"
 class SearchSettings:
     """``tables`` whose buckets hold about ``bucket_size`` vectors at most; larger ones are tiled.
 
-    The probes are tuned until ``recall`` is reached on ``tuning_queries`` of the queries.
+    The probes are tuned until ``recall`` is reached on ``tuning_queries`` of the queries. A pass
+    shuffles ``tables_per_pass`` copies of the vectors; the result does not depend on that number.
     """
 
     tables: int = 8
@@ -46,6 +56,7 @@ class SearchSettings:
     recall: float = 0.97
     tuning_queries: int = 256
     seed: int = 0
+    tables_per_pass: int = 2
 
 
 @dataclass(frozen=True)
@@ -57,20 +68,45 @@ class CrossPolytopeHash:
     tables: int
     seed: int
 
-    def buckets(self, vectors: np.ndarray, probes: int) -> np.ndarray:
+    @property
+    def cell_bits(self) -> int:
+        """Buckets that differ only in so many last bits share a cell; fewer for long vectors."""
+        doublings = (self.dimension // _LEAST_DIMENSION).bit_length() - 1
+        return max(0, min(self.bits // 3, _MOST_CELL_BITS - doublings))
+
+    def buckets(
+        self, vectors: np.ndarray, probes: int, tables: Sequence[int] | None = None
+    ) -> np.ndarray:
         """The likeliest buckets by vector, table and probe. The first probe is its own bucket."""
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.stack([self._probe(unit, table, probes) for table in range(self.tables)], axis=1)
+        chosen = tables or range(self.tables)
+        return np.stack([self._probe(unit, table, probes) for table in chosen], axis=1)
 
     def hash_batches(self, probes: int, batches: Batches) -> Batches:
-        """Add each row's ``buckets``, in slices small enough for any number of probes."""
+        """Add each row's ``buckets`` in all tables."""
+        for rows, buckets in self._in_slices(batches, probes, range(self.tables)):
+            offsets = np.arange(0, buckets.size + 1, buckets.shape[1], dtype=np.int32)
+            yield rows.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
+
+    def visit_batches(self, probes: int, tables: Sequence[int], batches: Batches) -> Batches:
+        """Add each row's ``visits``: a ``cell``, and in ``slots`` a bit for each bucket probed."""
+        for rows, buckets in self._in_slices(batches, probes, tables):
+            cells, slots = np.divmod(np.sort(buckets), 1 << self.cell_bits)
+            is_first = np.diff(cells, prepend=-1) > 0
+            masks = np.bitwise_or.reduceat(1 << slots.ravel(), np.flatnonzero(is_first))
+            visits = pa.StructArray.from_arrays([cells[is_first], masks], ["cell", "slots"])
+            offsets = np.append(0, is_first.sum(1).cumsum()).astype(np.int32)
+            yield rows.append_column("visits", pa.ListArray.from_arrays(offsets, visits))
+
+    def _in_slices(
+        self, batches: Batches, probes: int, tables: Sequence[int]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Rows and their buckets, in slices small enough for any number of probes."""
         step = max(1, _BLOCK_VALUES // (probes * 2 * self.dimension))
         for batch in batches:
             for rows in (batch.slice(start, step) for start in range(0, batch.num_rows, step)):
-                buckets = self.buckets(_matrix(rows["embedding"], self.dimension), probes)
-                offsets = np.arange(0, buckets.size + 1, buckets[0].size, dtype=np.int32)
-                lists = pa.ListArray.from_arrays(offsets, buckets.ravel())
-                yield rows.append_column("buckets", lists)
+                buckets = self.buckets(_matrix(rows["embedding"], self.dimension), probes, tables)
+                yield rows, buckets.reshape(rows.num_rows, -1)
 
     def _probe(self, unit: np.ndarray, table: int, probes: int) -> np.ndarray:
         """A bucket is one axis from each rotation, and scores the sum of their coordinates."""
@@ -94,10 +130,14 @@ class CrossPolytopeHash:
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
     """The fast Walsh-Hadamard transform of each row, scaled so that it keeps lengths."""
-    for _ in range(rows.shape[1].bit_length() - 1):
-        even, odd = rows[:, ::2], rows[:, 1::2]
-        rows = np.hstack([even + odd, even - odd])
-    return rows / math.sqrt(rows.shape[1])
+    count, width = rows.shape
+    unmixed = width
+    while unmixed > 1:
+        radix = min(unmixed, len(_BUTTERFLIES))
+        mixed = rows.reshape(-1, radix) @ _BUTTERFLIES[:radix, :radix]
+        rows = mixed.reshape(count, -1, radix).swapaxes(1, 2).reshape(count, width)
+        unmixed //= radix
+    return rows / math.sqrt(width)
 
 
 def nearest_neighbours(
@@ -117,28 +157,27 @@ def nearest_neighbours(
         raise ValueError(f"k must be at least 1, not {k}")
     spark = vectors.sparkSession
     with scratch_scope(spark) as keep:
-        waiting = materialize(_usable(queries))
-        vectors = materialize(_without_surplus_copies(_usable(vectors), k))
-        (asked, query_width), (count, width) = (
-            rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-            for rows in (waiting, vectors)
-        )
-        result = spark.range(0).selectExpr(
-            "id AS query_id", "int(id) AS rank", "id AS vec_id", "double(id) AS score"
-        )
-        if not asked or not count:
-            return result
-        family = CrossPolytopeHash(
-            1 << (max(width, query_width, _LEAST_DIMENSION) - 1).bit_length(),
-            max(_LEAST_BITS, (count // settings.bucket_size).bit_length()),
-            settings.tables,
-            settings.seed,
-        )
-        index = _with_buckets(vectors, family, 1)
+        waiting, result = materialize(_usable(queries)), _no_neighbours(spark)
+        with scratch_scope(spark) as keep_index:
+            vectors = materialize(_without_surplus_copies(_usable(vectors), k))
+            (asked, query_width), (count, width) = (
+                rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+                for rows in (waiting, vectors)
+            )
+            if not asked or not count:
+                return result
+            family = CrossPolytopeHash(
+                1 << (max(width, query_width, _LEAST_DIMENSION) - 1).bit_length(),
+                max(_LEAST_BITS, (count // settings.bucket_size).bit_length()),
+                settings.tables,
+                settings.seed,
+            )
+            schema = _schema_with(vectors, "buckets", "array<long>")
+            index = keep_index(map_batches(vectors, partial(family.hash_batches, 1), schema))
         probes = _tune_probes(waiting, index, family, k, settings)
         # A query whose buckets hold fewer than k vectors probes further, in the end everywhere.
         while not waiting.isEmpty():
-            found = materialize(_search(_with_buckets(waiting, family, probes), index, k, settings))
+            found = _Search(index, family, probes, k, settings).run(waiting)
             if probes >= 2**family.bits:
                 return keep(result.unionByName(found))
             served = found.where(F.col("rank") == k).select("query_id")
@@ -148,6 +187,53 @@ def nearest_neighbours(
         return keep(result)
 
 
+@dataclass(frozen=True)
+class _Search:
+    """One search of all tables of an ``index``, with a fixed number of ``probes`` in each."""
+
+    index: DataFrame
+    family: CrossPolytopeHash
+    probes: int
+    k: int
+    settings: SearchSettings
+
+    def run(self, queries: DataFrame) -> DataFrame:
+        """The ranked neighbours. The last score of a full list is the next pass's ``floor``."""
+        spark, step = queries.sparkSession, self.settings.tables_per_pass
+        found, tables = _no_neighbours(spark), range(self.family.tables)
+        # A vector that several tables find has one dense rank, so lists are cut before the shuffle.
+        rank = F.dense_rank().over(window_by("query_id").orderBy(F.desc("score"), "vec_id"))
+        for first in tables[::step]:
+            with scratch_scope(spark) as keep:
+                lasts = found.where(F.col("rank") == self.k)
+                floors = lasts.selectExpr("query_id AS vec_id", "score AS floor")
+                floored = queries.join(never_broadcast(floors), "vec_id", "left")
+                matches = self._matches(floored, tables[first : first + step])
+                ranked = matches.unionByName(found.drop("rank")).withColumn("rank", rank)
+                found = keep(ranked.where(F.col("rank") <= self.k).distinct())
+        return found
+
+    def _matches(self, queries: DataFrame, tables: range) -> DataFrame:
+        schema = _schema_with(queries, "visits", "array<struct<cell: long, slots: long>>")
+        plan_visits = partial(self.family.visit_batches, self.probes, tables)
+        visits = materialize(map_batches(queries, plan_visits, schema))
+        visitors = visits.select("vec_id", "embedding", "floor", F.inline("visits"))
+        bits = self.family.cell_bits
+        bucket = F.explode(F.slice("buckets", tables.start + 1, len(tables)))
+        residents = self.index.withColumn("bucket", bucket).selectExpr(
+            "vec_id", "embedding", f"bucket >> {bits} AS cell", f"bucket % {1 << bits} AS slot"
+        )
+        tiles = in_tiles(visitors, residents, "cell", "vec_id", self.settings.bucket_size << bits)
+        asking, stored = (side.groupBy("cell", *TILE) for side in tiles)
+        k = self.k
+        return asking.cogroup(stored).applyInArrow(lambda a, b: _search_cell(a, b, k), _MATCHES)
+
+
+def _no_neighbours(spark: SparkSession) -> DataFrame:
+    columns = "id AS query_id", "int(id) AS rank", "id AS vec_id", "double(id) AS score"
+    return spark.range(0).selectExpr(*columns).where(F.lit(False))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("embedding", lambda value: value != 0)
@@ -162,9 +248,8 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     return vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
 
 
-def _with_buckets(rows: DataFrame, family: CrossPolytopeHash, probes: int) -> DataFrame:
-    schema = rows.withColumn("buckets", F.lit(None).cast("array<long>")).schema
-    return materialize(map_batches(rows, partial(family.hash_batches, probes), schema))
+def _schema_with(rows: DataFrame, name: str, kind: str) -> StructType:
+    return rows.withColumn(name, F.lit(None).cast(kind)).schema
 
 
 def _tune_probes(
@@ -196,27 +281,32 @@ def _tune_probes(
 
 
 def _scan(queries: pa.Table, k: int, batches: Batches) -> Batches:
+    queries = queries.append_column("floor", pa.nulls(queries.num_rows, pa.float64()))
     for batch in batches:
-        yield from _nearest(queries, pa.Table.from_batches([batch]), k, "buckets").to_batches()
+        everyone = [(np.arange(queries.num_rows), np.arange(batch.num_rows))]
+        yield from _nearest(queries, pa.table(batch), everyone, k, "buckets").to_batches()
 
 
-def _search(queries: DataFrame, index: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
-    entries = (
-        rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-        for rows in (queries, index)
-    )
-    asking, stored = (
-        side.groupBy("bucket", *TILE)
-        for side in in_tiles(*entries, "bucket", "vec_id", settings.bucket_size)
+def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    probed, slots = queries["slots"].to_numpy(), candidates["slot"].to_numpy()
+    meetings = (
+        (np.flatnonzero(probed & (1 << slot)), np.flatnonzero(slots == slot))
+        for slot in np.unique(slots)
     )
-    matches = asking.cogroup(stored).applyInArrow(lambda a, b: _nearest(a, b, k), _MATCHES)
-    # A vector that several tables find has one dense rank, so lists are cut before the shuffle.
-    rank = F.dense_rank().over(window_by("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+    return _nearest(queries, candidates, meetings, k)
 
 
-def _nearest(queries: pa.Table, candidates: pa.Table, k: int, *carried: str) -> pa.Table:
-    """Each query's ``k`` nearest candidates, with the candidates' ``carried`` columns."""
+def _nearest(
+    queries: pa.Table,
+    candidates: pa.Table,
+    meetings: Iterable[tuple[np.ndarray, np.ndarray]],
+    k: int,
+    *carried: str,
+) -> pa.Table:
+    """Each query's ``k`` nearest candidates that reach its ``floor``, with ``carried`` columns.
+
+    A meeting lists rows of both tables that are compared. No candidate may be in two meetings.
+    """
     parts = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if queries.num_rows and candidates.num_rows:
         query_ids, ids = (rows["vec_id"].to_numpy() for rows in (queries, candidates))
@@ -224,26 +314,48 @@ def _nearest(queries: pa.Table, candidates: pa.Table, k: int, *carried: str) ->
         width = max(vectors.value_lengths().to_numpy().max() for vectors in lists)
         asking, stored = (_matrix(vectors, width) for vectors in lists)
         query_norms, norms = (np.sqrt(_dots(vectors, vectors)) for vectors in (asking, stored))
-        for start in range(0, len(asking), _BLOCK_QUERIES):
-            block = slice(start, start + _BLOCK_QUERIES)
-            rough = asking[block] @ stored.T / np.outer(query_norms[block], norms)
-            rough[query_ids[block, None] == ids] = -np.inf
-            kth = max(len(ids) - k, 0)
-            rows, found = np.nonzero(rough > np.partition(rough, kth)[:, [kth]] - _ROUNDING)
-            rows += start
-            # Unlike the matrix product, this gives a pair the same score in every bucket.
-            scores = _dots(asking[rows], stored[found]) / (query_norms[rows] * norms[found])
-            order = np.lexsort((ids[found], -scores, rows))
-            best = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
-            parts.append((rows[best], found[best], scores[best]))
+        floors = queries["floor"].fill_null(-math.inf).to_numpy().copy()
+        for visitors, members in meetings:
+            units = (stored[members] / norms[members, None]).T
+            for start in range(0, len(visitors), _BLOCK_QUERIES):
+                block = visitors[start : start + _BLOCK_QUERIES]
+                rough = asking[block] / query_norms[block, None] @ units
+                rough[query_ids[block, None] == ids[members]] = -np.inf
+                crowded = np.count_nonzero(rough > floors[block, None], axis=1) > k
+                if crowded.any():
+                    floors[block[crowded]] = np.partition(rough[crowded], -k)[:, -k]
+                rows, found = np.nonzero(rough > floors[block, None] - _ROUNDING)
+                rows, found = block[rows], members[found]
+                # Unlike the matrix product, this gives a pair the same score in every bucket.
+                products = _pair_dots(asking, rows, stored, found)
+                scores = products / (query_norms[rows] * norms[found])
+                best = _best(rows, scores, ids[found], k)
+                parts.append((rows[best], found[best], scores[best]))
     rows, found, scores = map(np.concatenate, zip(*parts))
     matches = candidates.select(["vec_id", *carried]).take(found).add_column(1, "score", [scores])
-    return matches.add_column(0, "query_id", queries["vec_id"].take(rows))
+    best = _best(rows, scores, matches["vec_id"].to_numpy(), k)
+    return matches.add_column(0, "query_id", queries["vec_id"].take(rows)).take(best)
+
+
+def _best(queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's ``k`` highest scores, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, queries))
+    grouped = queries[order]
+    return order[np.arange(len(order)) - grouped.searchsorted(grouped) < k]
+
+
+def _pair_dots(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """The products of pairs of rows, in slices, since parallel vectors tie in any number."""
+    slices = 1 + len(left_rows) * left.shape[1] // _BLOCK_VALUES
+    pairs = zip(np.array_split(left_rows, slices), np.array_split(right_rows, slices))
+    return np.concatenate([_dots(left[ones], right[others]) for ones, others in pairs])
 
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row and summed in order, so that padding cannot change the rounding."""
-    return np.cumsum(left * right, axis=1)[:, -1]
+    return np.cumsum(left * right, axis=1)[:, -1].copy()
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adrank.llm.neighbours import CrossPolytopeHash, SearchSettings, hadamard, nearest_neighbours
@@ -19,9 +20,31 @@ def results_of(neighbours):
     return results
 
 
-def test_the_fast_transform_multiplies_by_the_hadamard_matrix():
-    signs = [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
-    np.testing.assert_allclose(hadamard(np.eye(16)), np.array(signs) / 4)
+@pytest.mark.parametrize("size", [1, 16, 64, 512])
+def test_the_fast_transform_multiplies_by_the_hadamard_matrix(size):
+    signs = [[(-1) ** (row & column).bit_count() for column in range(size)] for row in range(size)]
+    np.testing.assert_allclose(hadamard(np.eye(size)), np.array(signs) / math.sqrt(size))
+
+
+def test_a_query_visits_each_cell_once_for_exactly_the_buckets_that_it_probes():
+    family = CrossPolytopeHash(64, bits=13, tables=4, seed=0)
+    vectors = np.random.default_rng(2).normal(size=(20, 64))
+    batch = pa.record_batch({"embedding": vectors.tolist()})
+    (planned,) = family.visit_batches(300, range(1, 3), iter([batch]))
+    for visits, probed in zip(planned["visits"].to_pylist(), family.buckets(vectors, 300)):
+        cells = {visit["cell"]: visit["slots"] for visit in visits}
+        buckets = [16 * cell + n for cell in cells for n in range(16) if cells[cell] >> n & 1]
+        assert buckets == sorted(probed[1:3].ravel())
+        assert len(cells) == len(visits) < len(buckets)
+
+
+def test_the_result_does_not_depend_on_the_number_of_passes(spark):
+    # Small whole numbers give many tied scores, which a floor must let through.
+    vectors = np.random.default_rng(3).integers(-1, 2, size=(600, 7)).astype(float)
+    rows = table(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+    settings = (SearchSettings(tables=3, recall=0.7, tables_per_pass=step) for step in (2, 3))
+    in_two, in_one = (results_of(nearest_neighbours(rows, rows, 5, each)) for each in settings)
+    assert in_two == in_one
 
 
 def test_probes_start_at_the_own_bucket_and_reach_all_and_near_vectors_collide():
