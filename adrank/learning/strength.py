@@ -64,11 +64,11 @@ def _update(products: DataFrame) -> DataFrame:
         return products
     # A range of whole powers of 100 rarely changes, so the generated code can be reused.
     low, high = math.floor(math.log(2 * weakest, 100)), math.ceil(math.log(2 * strongest, 100))
-    terms = ", ".join(
-        f"struct({node}D AS node, {weight}D * sum(exp(-strength * {node}D)) AS total)"
-        for node, weight in zip(*_quadrature(100.0**low, 100.0**high))
-    )
-    with_self = "aggregate(terms, 0D, (so_far, t) -> so_far + t.total * exp(-strength * t.node))"
+    nodes, weights = _quadrature(100.0**low, 100.0**high)
+    decays = [f"exp({-node}D * strength)" for node in nodes]
+    terms = ", ".join(f"{weight}D * sum({decay})" for weight, decay in zip(weights, decays))
+    # Written out, the sum is compiled. Spark would interpret a fold over the array.
+    with_self = " + ".join(f"terms[{place}] * {decay}" for place, decay in enumerate(decays))
     entries = products.withColumn("day", F.explode("days")).drop("days")
     return (
         with_group_totals(entries, ["advertiser_id", "day"], F.expr(f"array({terms}) AS terms"))
