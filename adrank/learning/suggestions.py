@@ -29,7 +29,10 @@ Tastes = tuple[DataFrame, DataFrame]
 
 FACTORS = 32
 _TASTE = ["basis", "taste"]
-# The demand at which a peer's product has half of the full support: that of a few carriers.
+# A peer has half of the full share with so many products in common, and a product of its catalog
+# half of the full support with so many carriers. One product in common is often chance.
+_HALF_SHARED, _HALF_CARRIERS = 2, 3
+# The demand per advertiser at which a product has half of the market's full support.
 _HALF_SUPPORT = 10
 # Factors and the market are indirect evidence, and count so much of a peer's. On products held out
 # of the catalogs, a larger weight pushes out better suggestions.
@@ -73,9 +76,9 @@ def _market_taste(catalogs: DataFrame, products: DataFrame) -> Tastes:
 
 
 def _peer_tastes(entries: DataFrame) -> Tastes:
-    basis, support = "'peer' AS basis", f"demand / (demand + {_HALF_SUPPORT}) AS support"
-    peers = nearest_peers(entries)
-    shares = peers.selectExpr(basis, "peer_id AS taste", "advertiser_id", "sqrt(jaccard) AS share")
+    basis, support = "'peer' AS basis", f"carriers / (carriers + {_HALF_CARRIERS}) AS support"
+    share = f"shared_products / (shared_products + {_HALF_SHARED}) AS share"
+    shares = nearest_peers(entries).selectExpr(basis, "peer_id AS taste", "advertiser_id", share)
     return shares, entries.selectExpr(basis, "advertiser_id AS taste", "product_id", support)
 
 
