@@ -7,9 +7,11 @@ finds the smallest feasible capacity, and the shards are cut where that filling
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,8 @@ from adrank.llm.prefix_sums import with_prefix_sums
 from adrank.llm.text import or_empty, row_with
 from adrank.runtime import materialize, scratch_scope
 
-# The last group boundary at or before an offset, and the first one after it.
-Neighbours = Callable[[int], tuple[int, int]]
-
-_CACHED_PAGES = 64
+_CACHED_PAGES = 256
+_PAGES_PER_READ = 64
 
 
 def assign_shards(
@@ -72,36 +72,45 @@ class _Boundaries:
     """Looks up group boundaries without holding them all.
 
     For n groups, the bytes are divided into about sqrt(n) pages. Only each page's first and last
-    boundary are held. A page's other boundaries are read when a cut falls between those two.
+    boundary are held. A page's other boundaries are read when a cut falls between those two, in
+    one job with the pages that the next cuts are likely to need.
     """
 
     def __init__(self, groups: DataFrame, count: int, total: int) -> None:
         self._groups = groups
         self.page_bytes = -(-total // math.isqrt(count))
         pages = groups.groupBy(F.expr(f"offset div {self.page_bytes}"))
-        ends = pages.agg(F.min("offset"), F.max("offset")).collect()
-        self._outline = sorted({total, *(offset for page in ends for offset in page[1:])})
-        self._page = lru_cache(_CACHED_PAGES)(self._read_page)
+        self._ends = {page[1:] for page in pages.agg(F.min("offset"), F.max("offset")).collect()}
+        self._outline = sorted({total}.union(*self._ends))
+        self._pages: dict[tuple[int, int], np.ndarray] = {}
 
     def rough(self, offset: int) -> tuple[int, int]:
-        """The neighbours among the boundaries that are held."""
+        """The held boundary at or before an offset, and the first one after it."""
         return _neighbours(self._outline, offset)
 
-    def exact(self, offset: int) -> tuple[int, int]:
-        """The neighbours among all boundaries."""
-        low, high = self.rough(offset)
-        if low // self.page_bytes != high // self.page_bytes:
-            return low, high
-        return _neighbours(self._page(low, high), offset)
+    def exact(self, offset: int, stride: int) -> tuple[int, int]:
+        """The same among all boundaries. The next offsets asked for lie about ``stride`` apart."""
+        ends = self.rough(offset)
+        if self._is_unread(ends):
+            coming = range(offset, self._outline[-1], stride)[:_PAGES_PER_READ]
+            self._read(sorted(filter(self._is_unread, set(map(self.rough, coming)))))
+        return _neighbours(self._pages.get(ends, ends), offset)
+
+    def _is_unread(self, ends: tuple[int, int]) -> bool:
+        return ends in self._ends and ends not in self._pages
 
-    def _read_page(self, low: int, high: int) -> list[int]:
-        inside = self._groups.where(F.col("offset").between(low, high - 1)).select("offset")
-        return sorted([*inside.toArrow()["offset"].to_pylist(), high])
+    def _read(self, pages: list[tuple[int, int]]) -> None:
+        inside = reduce(or_, (F.col("offset").between(*ends) for ends in pages))
+        offsets = np.sort(self._groups.where(inside).select("offset").toArrow()["offset"])
+        for ends in pages:
+            first, last = offsets.searchsorted(ends)
+            self._pages[ends] = offsets[first : last + 1].copy()
+        self._pages = dict(list(self._pages.items())[-_CACHED_PAGES:])
 
 
 def _neighbours(boundaries: Sequence[int], offset: int) -> tuple[int, int]:
     after = bisect_right(boundaries, offset)
-    return boundaries[after - 1], boundaries[after]
+    return int(boundaries[after - 1]), int(boundaries[after])
 
 
 def _first_ranks(groups: DataFrame, shards: int) -> list[int]:
@@ -110,8 +119,10 @@ def _first_ranks(groups: DataFrame, shards: int) -> list[int]:
     last_groups = groups.orderBy(F.desc("offset")).take(shards)[::-1]
     if count <= shards:
         return [group["rank"] for group in last_groups] or [0]
+    boundaries = _Boundaries(groups, count, total)
 
-    def fill(capacity: int, neighbours: Neighbours) -> list[int]:
+    def fill(capacity: int, exactly: bool) -> list[int]:
+        neighbours = partial(boundaries.exact, stride=capacity) if exactly else boundaries.rough
         cuts = [0]
         for _ in range(shards):
             limit = cuts[-1] + capacity
@@ -119,16 +130,15 @@ def _first_ranks(groups: DataFrame, shards: int) -> list[int]:
             cuts.append(fitting if fitting > cuts[-1] else next_one)
         return cuts
 
-    def smallest(low: int, high: int, neighbours: Neighbours) -> int:
+    def smallest(low: int, high: int, exactly: bool) -> int:
         tried = range(max(low, 1), high + 1)
-        return tried[bisect_left(tried, True, key=lambda size: fill(size, neighbours)[-1] == total)]
+        return tried[bisect_left(tried, True, key=lambda size: fill(size, exactly)[-1] == total)]
 
     # Moving every cut to a boundary that is held changes no shard by more than a page. So the
     # search among those leaves a narrow range, in which only a few pages have to be read.
-    boundaries = _Boundaries(groups, count, total)
-    rough, page = smallest(1, total, boundaries.rough), boundaries.page_bytes
-    capacity = smallest(rough - page, max(rough, page), boundaries.exact)
+    rough, page = smallest(1, total, exactly=False), boundaries.page_bytes
+    capacity = smallest(rough - page, max(rough, page), exactly=True)
     # A cut moves back if it would leave the later shards without a group each.
-    cuts = zip(fill(capacity, boundaries.exact), last_groups)
+    cuts = zip(fill(capacity, exactly=True), last_groups)
     starts = groups.where(F.col("offset").isin([min(cut, last["offset"]) for cut, last in cuts]))
     return sorted(group["rank"] for group in starts.collect())

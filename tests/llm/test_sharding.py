@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from adrank.llm import sharding
 from adrank.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -52,6 +53,26 @@ def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, case):
     assert case != "one giant" or loads == [500, 500, 5000, 500, 500, 500]
 
 
+@pytest.mark.parametrize("held_pages", [12, 64])
+def test_many_shards_are_cut_best_with_several_pages_to_a_read(spark, monkeypatch, held_pages):
+    reads, read = [], sharding._Boundaries._read
+
+    def counted_read(boundaries, pages):
+        reads.append(len(pages))
+        read(boundaries, pages)
+
+    monkeypatch.setattr(sharding._Boundaries, "_read", counted_read)
+    monkeypatch.setattr(sharding, "_CACHED_PAGES", held_pages)
+    monkeypatch.setattr(sharding, "_PAGES_PER_READ", held_pages)
+    sizes = SIZES["small groups"]
+    docs = documents(spark, [(number, "x" * (size - 1)) for number, size in enumerate(sizes)])
+    shards = by_shard(assign_shards(docs, 40, group=F.col("doc_id")))
+    loads = [sum(row.size for row in shard) for shard in shards]
+    assert len(loads) == 40 and max(loads) == smallest_largest_shard(sizes, 40)
+    # The 300 groups make 17 pages, which either are read at once or displace each other.
+    assert reads == [17] if held_pages > 17 else len(reads) > 2 and max(reads) <= held_pages
+
+
 def test_copies_stay_together_and_odd_rows_are_written_in_order(spark, tmp_path):
     texts = [*ODD_TEXTS, prose("long", 50_000), *(prose(n % 20, 9) for n in range(60))]
     rows = [*enumerate(texts), *[(None, "a copy", None, None)] * 30]
