@@ -3,19 +3,27 @@
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder
 and read again as the next stage's ``docs``. All stages but the last return the columns that they
 were given, with ``n_chars`` kept true to the text. An empty table passes through all of them.
+
+As a script, it keeps every stage's result and the padded sequences, and resumes after a stop.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrank import build_session
 from adrank.llm.jaccard_join import drop_near_duplicates
 from adrank.llm.line_dedup import remove_repeated_runs
 from adrank.llm.mixing import mix_sources, repeating_weights
-from adrank.llm.packing import place_pieces
+from adrank.llm.packing import assemble_sequences, place_pieces
 from adrank.llm.quality import drop_low_quality
 from adrank.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, checked_pieces, read_table
 from adrank.llm.text import has_word, row_with, whole_row
 from adrank.runtime import scratch_scope
+from adrank.sources import storage
+from adrank.sources.ledger import Ledger
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +77,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Write each stage's result and then the padded ``sequences``, and return their folders.
+
+    Called again, it continues after the last stage that finished. Every attempt writes to a new
+    folder, which is recorded when it is complete; what a stopped one left is never read. An
+    ``output`` belongs to one input folder, whose documents must not change, and refuses any other.
+    """
+    docs, source = read_table(spark, sf_dir), storage.full_uri(spark, sf_dir)
+    if not storage.exists(spark, f"{output}/_input"):
+        storage.write_bytes(spark, f"{output}/_input", source.encode())
+    if (begun := storage.read_bytes(spark, f"{output}/_input").decode()) != source:
+        raise ValueError(f"{output} holds the results of {begun!r}, not of {source!r}")
+    folders = {}
+    for name, stage in [*STAGES, ("sequences", _assemble)]:
+        finished = Ledger(spark, f"{output}/{name}/_finished")
+        if not finished.names():
+            attempt = uuid.uuid4().hex
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}/{attempt}")
+            finished.add(attempt)
+        folders[name] = f"{output}/{name}/{finished.names()[0]}"
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the results")
+    arguments = parser.parse_args()
+    spark = build_session()
+    for name, folder in run_into(spark, arguments.data, arguments.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pieces, SEQUENCE_TOKENS)
+
+
 def _other_columns() -> Column:
     """``row`` without its text, out of reach of the columns that an operator adds."""
     return whole_row().withField("text", F.lit("")).alias("row")
@@ -78,3 +126,7 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
     """Each original ``row``, with the ``text`` that a stage made of it."""
     rewritten = row_with(text=F.col("text"), n_chars=F.length("text").cast("long"))
     return rows.select(rewritten).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
