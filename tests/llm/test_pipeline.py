@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adrank.runtime import materialize
+from adrank.sources.ledger import Ledger
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -73,3 +74,32 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, record = [], Ledger.add
+
+    def without_first(spark, docs, sf_dir):
+        started.append(docs.count())
+        return docs.orderBy("doc_id").offset(1)
+
+    def stop_before_recording(ledger, attempt):
+        if len(started) == 2:
+            raise InterruptedError
+        record(ledger, attempt)
+
+    stages = [("one", without_first), ("two", without_first), ("packing", corpus_pipeline.pack)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(Ledger, "add", stop_before_recording)
+    data, other, output = (str(tmp_path / name) for name in ("data", "other", "output"))
+    for folder in (data, other):
+        corpus(spark, ROWS[:5]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, data, output)
+    folders = corpus_pipeline.run_into(spark, data, output)
+    assert corpus_pipeline.run_into(spark, data, output) == folders
+    assert started == [5, 4, 4]
+    lengths = spark.read.parquet(folders["sequences"]).select(F.explode("lengths"))
+    assert bag(lengths) == Counter((len(plain_ids(text)) + 1,) for _, text, *_ in ROWS[2:5])
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.run_into(spark, other, output)
