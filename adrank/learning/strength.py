@@ -9,27 +9,69 @@ exp(-a t) exp(-b t), the sum over all b is taken once per list and node.
 """
 
 import math
+import sys
 from itertools import islice
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.models import TOP_VIEWS
 from adrank.operators.rankings import distinct_entries, of_model
 from adrank.operators.skew import join_summary, window_by, with_group_totals
-from adrank.runtime import iterated
+from adrank.runtime import iterated, materialize, scratch_scope
 from adrank.schemas import LIST, PRODUCT
 
+# The list entries that one task works on at a time, and the most that one advertiser may add.
+BLOCK_ENTRIES = 200_000
+
+# Tasks carry the code of this module with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def consensus_strength(rankings: DataFrame, iterations: int = 20) -> DataFrame:
     """Each product's ``match_count``, ``points`` and ``strength``, starting from strength 1.
 
-    Every round is a pair of aggregates and a join, so neither a list nor an advertiser has to fit
-    in one task.
+    Advertisers are independent, so they are dealt into blocks once and go through all updates
+    there. For one too large for a block, every update is a pair of aggregates and a join instead,
+    so neither a list nor an advertiser has to fit in one task.
     """
-    rounds = iterated(_standings(rankings).withColumn("strength", F.lit(1.0)), _update)
-    return next(islice(rounds, iterations, None)).drop("days")
+    with scratch_scope(rankings.sparkSession) as keep:
+        standings = materialize(_standings(rankings).withColumn("strength", F.lit(1.0)))
+        size = F.expr("sum(size(days)) AS entries")
+        sized = materialize(with_group_totals(standings, ["advertiser_id"], size))
+        fits = F.col("entries") <= BLOCK_ENTRIES
+        strengths = _in_blocks(sized.where(fits).drop("entries"), iterations)
+        large = sized.where(~fits).drop("entries")
+        if not large.isEmpty():
+            last = next(islice(iterated(large, _update), iterations, None))
+            strengths = strengths.unionByName(last.drop("days"))
+        return keep(strengths)
+
+
+def _in_blocks(products: DataFrame, iterations: int) -> DataFrame:
+    """Deal whole advertisers into blocks, and make all updates of a block in one call."""
+
+    def updated(block: pd.DataFrame) -> pd.DataFrame:
+        owner = np.repeat(np.arange(len(block)), block["days"].map(len))
+        day, days = pd.factorize(np.concatenate(block["days"].to_list()))
+        advertiser = np.unique(block["advertiser_id"].to_numpy(), return_inverse=True)[1]
+        lists = pd.factorize(advertiser[owner] * len(days) + day)[0]
+        points, strength = block["points"].to_numpy(), block["strength"].to_numpy()
+        for _ in range(iterations):
+            opposed = -1 / (2 * strength[owner])
+            for node, weight in zip(*_quadrature(2 * strength.min(), 2 * strength.max())):
+                decay = np.exp(-node * strength)[owner]
+                opposed += (weight * np.bincount(lists, decay))[lists] * decay
+            strength = points / (np.bincount(owner, opposed) + 1 / (strength + 1))
+        return block.drop(columns=["block", "days"]).assign(strength=strength)
+
+    blocks = (products.selectExpr("sum(size(days))").first()[0] or 0) // BLOCK_ENTRIES + 1
+    dealt = products.withColumn("block", F.pmod(F.xxhash64("advertiser_id"), F.lit(blocks)))
+    groups = dealt.repartition(blocks, "block").groupBy("block")
+    return groups.applyInPandas(updated, products.drop("days").schema)
 
 
 def _standings(rankings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Shorthand for building tiny tables and for looking at results and files."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -87,6 +88,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame) -> list[str]:
+    """How each shuffle in the plan of a query deals out its rows."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"- Exchange (.*)", plan)
+
+
 @contextmanager
 def failing(owner: object, name: str, after_call: bool = False):
     """Expect the block to stop, as if the process died just before or after calling a function."""
@@ -138,6 +145,19 @@ def recorded_writes():
         yield written
 
 
+@contextmanager
+def recorded_shuffles():
+    """Collect the shuffles planned for all that the block writes as Parquet."""
+    planned, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        planned.extend(shuffles(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield planned
+
+
 @contextmanager
 def counted_rows():
     """Collect how many rows each operator yields in the queries that the block stores."""

@@ -13,7 +13,7 @@ from adrank.learning.strength import consensus_strength
 from adrank.plans import learning
 from adrank.plans.dataset import Dataset
 from tests.comparison import sql_rows
-from tests.rows import RANKINGS, bag, table, viewed
+from tests.rows import RANKINGS, bag, recorded_shuffles, table, viewed
 
 
 def by_product(result):
@@ -127,6 +127,23 @@ def test_strengths_stay_exact_in_a_list_of_thousands(spark):
     assert_close(by_product(consensus_strength(lists, iterations=4)), expected)
 
 
+def test_more_updates_of_the_strengths_take_no_more_shuffles(spark):
+    lists = table(spark, RANKINGS, [viewed(1, "A", "p", 2), viewed(1, "A", "q", 1)])
+    with recorded_shuffles() as for_one:
+        consensus_strength(lists, iterations=1)
+    with recorded_shuffles() as for_three:
+        consensus_strength(lists, iterations=3)
+    assert len(for_three) == len(for_one) > 0
+
+
+def test_an_advertiser_too_large_for_a_block_gets_the_same_strengths(spark, monkeypatch):
+    rows = [viewed(day, "A", str(n), n * day % 5) for day in (1, 2, 3) for n in range(day, 8)]
+    lists = table(spark, RANKINGS, [*rows, viewed(1, "B", "p", 2), viewed(1, "B", "q", 1)])
+    in_blocks = by_product(consensus_strength(lists))
+    monkeypatch.setattr("adrank.learning.strength.BLOCK_ENTRIES", 5)
+    assert_close(by_product(consensus_strength(lists)), in_blocks)
+
+
 def test_the_lift_interval_is_close_to_that_of_a_long_bootstrap(spark, odd_dir):
     totals = """
         SELECT coalesce(sum(t.clicks) FILTER (model = 'topctr'), 0),
