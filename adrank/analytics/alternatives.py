@@ -18,13 +18,15 @@ def trailing_top_ctr(ad_counts: DataFrame, days: int = 7, k: int = LIST_LENGTH)
     """Rank by the rate over ``days`` days, for each day on which the advertiser showed an ad."""
     counts = materialize(ad_counts)
     windows = (
-        gather_products(counts)
+        gather_products(counts, days)
         .withColumn("offset", F.expr(f"explode(sequence(0, {days - 1}))"))
         .groupBy(F.expr("date + offset AS date"), *PRODUCT)
         .agg(*sums("impressions", "clicks"))
     )
     shown = counts.where("impressions > 0").select(*LIST).distinct()
-    return top_k(ctr_scores(windows), LIST, "ctr", k).join(shown, LIST)
+    lists = top_k(ctr_scores(windows), LIST, "ctr", k)
+    # With its keys in the order of the ranking's sort, the join does not sort the lists again.
+    return lists.join(shown, LIST[::-1]).select(*lists.columns)
 
 
 def decayed_top_views(

@@ -20,6 +20,7 @@ from adrank.operators.events import (
     is_counted_type,
     keep_active,
 )
+from adrank.operators.skew import in_ranges
 from adrank.schemas import CELL, PRODUCT
 
 TRAFFIC = ("impressions", "clicks", "views")
@@ -91,12 +92,13 @@ def catalogs(events: DataFrame, advertisers: DataFrame) -> DataFrame:
     return keep_active(dated(events.where(has_ids())).select(*PRODUCT).distinct(), advertisers)
 
 
-def gather_products(counts: DataFrame) -> DataFrame:
-    """Put each product's cells next to each other, before they are copied to other days.
+def gather_products(counts: DataFrame, copies: int = 1) -> DataFrame:
+    """Put each product's stored cells next to each other, before each is copied to so many days.
 
-    The copies can then be summed where they are made, and are never shuffled.
+    The copies can then be summed where they are made, and are never shuffled. An advertiser's
+    products stay together as far as they fit in one task.
     """
-    return counts.repartition(*PRODUCT).sortWithinPartitions("product_id", "advertiser_id")
+    return in_ranges(counts, PRODUCT, copies).sortWithinPartitions("product_id", "advertiser_id")
 
 
 def ctr_scores(ad_counts: DataFrame) -> DataFrame:

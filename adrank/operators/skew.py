@@ -1,8 +1,9 @@
 """Joins, totals and rankings that stay spread out when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adrank.runtime import with_row_ids
@@ -11,6 +12,10 @@ from adrank.runtime import with_row_ids
 _PUSHED_DOWN_K = 1000
 # The pieces into which a group is cut for a larger k.
 _SHARDS = 4096
+# The rows that one task can sort or sum up in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+# Fewer rows than this are not worth a task, even if a core is idle.
+_LEAST_ROWS_PER_TASK = 50_000
 
 
 def window_by(*keys: Column | str) -> WindowSpec:
@@ -21,6 +26,21 @@ def window_by(*keys: Column | str) -> WindowSpec:
     return Window.partitionBy(*reversed(keys))
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share so many rows: more rows make more tasks, not larger ones."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
+    return max(1, worthwhile, math.ceil(row_count / ROWS_PER_TASK))
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str], copies: int = 1) -> DataFrame:
+    """Deal rows into ranges of ``keys`` that fit a task, even with so many ``copies`` of each row.
+
+    Spark would size the tasks by their compressed input, whatever they make of it. The rows are
+    read beforehand to choose the ranges, so they should be stored ones.
+    """
+    return rows.repartitionByRange(task_count(rows.sparkSession, rows.count() * copies), *keys)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
