@@ -101,6 +101,16 @@ def gather_products(counts: DataFrame, copies: int = 1) -> DataFrame:
     return in_ranges(counts, PRODUCT, copies).sortWithinPartitions("product_id", "advertiser_id")
 
 
+def merge_cells(stored: DataFrame, arrived: DataFrame, *totals: Column) -> DataFrame:
+    """The ``totals`` per cell of two stored tables, in order of day, advertiser and product.
+
+    One shuffle serves both the sums and a later write by day. In this order equal ids follow each
+    other, which keeps the files small, and the next merge's shuffle too.
+    """
+    cells = in_ranges(stored.unionByName(arrived), CELL)
+    return cells.groupBy(*CELL).agg(*totals).sortWithinPartitions(*CELL)
+
+
 def ctr_scores(ad_counts: DataFrame) -> DataFrame:
     """Add ``ctr`` to the rows with an impression. Products with only clicks have no rate."""
     return ad_counts.where("impressions > 0").withColumn("ctr", click_rate())

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from itertools import cycle
 from threading import RLock
@@ -126,6 +126,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tuned(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting on which no result depends, without keeping other threads waiting.
+
+    Where such blocks overlap, the one that changed the setting restores it.
+    """
+    with _settings_lock:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous != value:
+            with _settings_lock:
+                spark.conf.set(key, previous)
+
+
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions within a block read files in pieces that a task can sort in memory.
+
+    Events and counts take over ten times their size in Parquet, so a usual piece would spill.
+    """
+    return tuned(spark, "spark.sql.files.maxPartitionBytes", "16m")
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

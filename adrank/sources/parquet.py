@@ -51,15 +51,19 @@ def day_folder(day: date | None) -> str:
 
 
 def partition_writer(
-    rows: DataFrame, *partitions: str, order: Sequence[str] = ("advertiser_id",)
+    rows: DataFrame,
+    *partitions: str,
+    order: Sequence[str] = ("advertiser_id",),
+    rebalance: bool = True,
 ) -> DataFrameWriter:
     """A writer that replaces just the partitions that have rows.
 
     Rebalancing splits large partitions and merges small ones, so files come out evenly sized.
+    Without it no row is shuffled, and a task writes a file for each partition that it has rows of.
     The default ``order`` lets a lookup skip the row groups of all other advertisers.
     """
     return (
-        rows.hint("rebalance", *partitions)
+        (rows.hint("rebalance", *partitions) if rebalance else rows)
         .sortWithinPartitions(*partitions, *order)
         .write.partitionBy(*partitions)
         .mode("overwrite")
@@ -69,11 +73,15 @@ def partition_writer(
 
 @dataclass(frozen=True)
 class DayTable:
-    """A Parquet table with one folder per ``date``, written by one job at a time."""
+    """A Parquet table with one folder per ``date``, written by one job at a time.
+
+    A job whose tasks each hold rows of only a few days need not ``rebalance`` them.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
+    rebalance: bool = True
 
     def create(self) -> None:
         """Create the table unless it exists."""
@@ -97,11 +105,11 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
-        partition_writer(self._conform(rows), "date").mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``."""
-        partition_writer(self._conform(rows), "date").parquet(self.path)
+        self._writer(rows).parquet(self.path)
 
     def replace(self, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Make ``days`` hold exactly their share of ``rows``, even if that is no rows at all."""
@@ -114,6 +122,9 @@ class DayTable:
         emptied = [day for day, files in old_files.items() if self._file_names(day) == files]
         concurrently(self.spark, self._write_empty, emptied)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return partition_writer(self._conform(rows), "date", rebalance=self.rebalance)
+
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{day_folder(day)}"
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from adrank.models import LIST_LENGTH, TOP_CTR, TOP_VIEWS, Model
 from adrank.operators.changes import diff
-from adrank.operators.counts import sums
+from adrank.operators.counts import merge_cells, sums
 from adrank.operators.rankings import count_events, rank_counts
-from adrank.operators.skew import join_summary
-from adrank.runtime import materialize
+from adrank.runtime import materialize, small_scans
 from adrank.schemas import CELL, LIST, REQUIRED_COLUMNS
 from adrank.sources import storage
 from adrank.sources.parquet import DayTable, days_of, store
@@ -56,8 +55,10 @@ class LiveRanking:
         if not storage.exists(spark, saved):
             self._save_new_days(events, batch)
             storage.touch(spark, saved)
-        for name, table in {"lists": self._lists, "counts": self._counts}.items():
-            table.overwrite(spark.read.schema(table.schema).parquet(f"{self.path}/pending/{name}"))
+        with small_scans(spark):
+            for name, table in {"lists": self._lists, "counts": self._counts}.items():
+                days = spark.read.schema(table.schema).parquet(f"{self.path}/pending/{name}")
+                table.overwrite(days)
 
     def lists(self) -> DataFrame:
         """The current lists of all days."""
@@ -69,26 +70,27 @@ class LiveRanking:
 
     def _save_new_days(self, events: DataFrame, batch: int) -> None:
         arrived = materialize(count_events(self.model, events, self.advertisers))
-        days, touched = days_of(arrived), arrived.select(*LIST).distinct()
-        cells = self._counts.read(days).unionByName(arrived).groupBy(*CELL)
-        counts = store(cells.agg(*sums(*_COUNTS[self.model])), f"{self.path}/pending/counts")
-        ranked = rank_counts(self.model, join_summary(counts, touched, LIST, "left_semi"), self.k)
-        before = self._lists.read(days)
-        lists = before.join(touched, LIST, "left_anti").unionByName(ranked)
-        after = store(lists, f"{self.path}/pending/lists")
+        days, totals = days_of(arrived), sums(*_COUNTS[self.model])
+        cells = merge_cells(self._counts.read(days), arrived, *totals)
+        counts = store(cells, f"{self.path}/pending/counts")
+        # The cells of a list lie together, so it is cut before it is shuffled. Ranking whole days
+        # thus moves fewer rows than joins that would pick out the lists which the batch touched.
+        with small_scans(counts.sparkSession):
+            after = store(rank_counts(self.model, counts, self.k), f"{self.path}/pending/lists")
         if self.log_changes:
+            before = self._lists.read(days)
             self._changes.write(batch, diff(before, after, CELL, list(_LISTED[self.model])))
 
     @property
     def _counts(self) -> DayTable:
         counts = ", ".join(f"{name} bigint" for name in _COUNTS[self.model])
-        schema = f"{_KEY_SCHEMA}, {counts}"
-        return DayTable(self.advertisers.sparkSession, f"{self.path}/counts", schema)
+        spark, schema = self.advertisers.sparkSession, f"{_KEY_SCHEMA}, {counts}"
+        return DayTable(spark, f"{self.path}/counts", schema, rebalance=False)
 
     @property
     def _lists(self) -> DayTable:
-        schema = f"{_KEY_SCHEMA}, {self._listed_schema}"
-        return DayTable(self.advertisers.sparkSession, f"{self.path}/lists", schema)
+        spark, schema = self.advertisers.sparkSession, f"{_KEY_SCHEMA}, {self._listed_schema}"
+        return DayTable(spark, f"{self.path}/lists", schema, rebalance=False)
 
     @property
     def _changes(self) -> BatchTable:

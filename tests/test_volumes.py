@@ -2,11 +2,13 @@
 
 import pytest
 
+from adrank import TOP_CTR
 from adrank.analytics.alternatives import trailing_top_ctr
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
 from adrank.runtime import materialize
-from tests.rows import bag, logs_of, shuffles
+from adrank.streaming.rankings import LiveRanking
+from tests.rows import bag, logs_of, recorded_shuffles, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -23,3 +25,13 @@ def test_longer_trailing_windows_are_summed_by_more_tasks(traffic, monkeypatch,
     lists = trailing_top_ctr(traffic, days)
     assert any(f", {3 * days}), REPARTITION" in shuffle for shuffle in shuffles(lists))
     assert bag(lists) == in_one_task
+
+
+def test_a_live_batch_shuffles_only_to_count_to_merge_and_to_rank(spark, tmp_path):
+    logs = logs_of(spark, [(1, "A", "p", 2, 1, 0), (1, "B", "q", 1, 0, 0)])
+    job = LiveRanking(TOP_CTR, logs.advertisers, str(tmp_path))
+    job.update(logs.ads_views, 0)
+    with recorded_shuffles() as shuffled:
+        job.update(logs.ads_views.where("type = 'click'"), 1)
+    assert len(shuffled) == 3
+    assert bag(job.lists(), "product_id", "ctr") == {("p", 1.0): 1, ("q", 0.0): 1}
