@@ -62,7 +62,7 @@ def _candidates(traffic: DataFrame, last: date, history_days: int) -> DataFrame:
     }
     informed = F.sequence("date", F.least(F.date_add("date", history_days), F.lit(last)))
     return (
-        gather_products(traffic.where(F.col("date") <= last))
+        gather_products(materialize(traffic.where(F.col("date") <= last)), history_days + 1)
         .withColumn("target", F.explode(informed))
         .withColumn("age", F.datediff("target", "date"))
         .withColumns(weights)

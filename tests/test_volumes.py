@@ -4,11 +4,12 @@ import pytest
 
 from adrank import TOP_CTR
 from adrank.analytics.alternatives import trailing_top_ctr
+from adrank.learning import ranker
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
 from adrank.runtime import materialize
 from adrank.streaming.rankings import LiveRanking
-from tests.rows import bag, logs_of, recorded_shuffles, shuffles
+from tests.rows import bag, logs_of, may, recorded_shuffles, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,12 @@ def test_longer_trailing_windows_are_summed_by_more_tasks(traffic, monkeypatch,
     assert bag(lists) == in_one_task
 
 
+def test_candidate_histories_are_summed_by_as_many_tasks_as_they_need(traffic, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    (shuffle,) = shuffles(ranker._candidates(traffic, may(10), history_days=14))
+    assert ", 45), REPARTITION" in shuffle
+
+
 def test_a_live_batch_shuffles_only_to_count_to_merge_and_to_rank(spark, tmp_path):
     logs = logs_of(spark, [(1, "A", "p", 2, 1, 0), (1, "B", "q", 1, 0, 0)])
     job = LiveRanking(TOP_CTR, logs.advertisers, str(tmp_path))
