@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import data_day
-from adrank.models import LIST_LENGTH
+from adrank.models import LIST_LENGTH, MODELS, Model
 from adrank.operators.changes import apply_changes, diff
 from adrank.operators.counts import TRAFFIC, count_traffic, sums
 from adrank.operators.events import EventLogs, between_days, dated
-from adrank.operators.rankings import distinct_entries, rank_logs, union_all
-from adrank.runtime import materialize
+from adrank.operators.rankings import distinct_entries, of_model, rank_logs, union_all
+from adrank.runtime import materialize, small_scans, tuned
 from adrank.schemas import CELL, MODEL_CELL
 from adrank.sources.ledger import run_once
 from adrank.sources.parquet import DayTable, days_of
@@ -89,12 +89,24 @@ def restate(
     def plan() -> DataFrame:
         stored = between_days(tables.read(), first_day, last_day)
         current = rank_logs(logs.between(first_day, last_day), k)
-        changes = materialize(diff(distinct_entries(stored), current, MODEL_CELL, ["ctr", "views"]))
+        # The task that ranks lists also joins them by cell, so it gets fewer than usual.
+        with (
+            tuned(tables.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+            tuned(tables.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"),
+        ):
+            changes = materialize(union_all(_changes(model, stored, current) for model in MODELS))
         new_days = apply_changes(on_days(stored, days_by_model(changes)), changes, MODEL_CELL)
         return union_all([changes, new_days])
 
     def merge(_: str, planned: DataFrame) -> None:
-        tables.replace(planned.where("change IS NULL"), days_by_model(planned))
+        with small_scans(tables.spark):
+            tables.replace(planned.where("change IS NULL"), days_by_model(planned))
 
     changes = run_once(tables.spark, journal, name, plan, merge).where("change IS NOT NULL")
     return changes.select(*MODEL_CELL, "old", "new", "change")
+
+
+def _changes(model: Model, stored: DataFrame, current: DataFrame) -> DataFrame:
+    """One model's differences. Each stored list is sent to the task that ranks it anew."""
+    beside = of_model(stored, model).repartition("advertiser_id", "date")
+    return diff(distinct_entries(beside), of_model(current, model), MODEL_CELL, ["ctr", "views"])

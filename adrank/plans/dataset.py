@@ -1,7 +1,7 @@
 """A folder of Parquet tables, and the starting points that the queries share."""
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +99,11 @@ class Dataset:
         """The serving tables in the output folder. They start as the published rows."""
         return self.seeded(self.published, atomic)
 
-    def seeded(self, rankings: DataFrame, atomic: bool = False) -> FolderTables:
+    def seeded(
+        self, rankings: DataFrame, atomic: bool = False, rebalance: bool = True
+    ) -> FolderTables:
         """The serving tables, filled with ``rankings`` only once. A rerun finds them as left."""
-        kind = AtomicServingTables if atomic else ServingTables
+        kind = AtomicServingTables if atomic else partial(ServingTables, rebalance=rebalance)
         tables = kind(self.spark, self.path("serving"))
         prepared = Ledger(self.spark, self.path("prepared"))
         if "serving" not in prepared:

@@ -93,7 +93,7 @@ def restate_late_days(spark: SparkSession, data_dir: str, output: str | None = N
     new metric; a mere change of place is none.
     """
     data = Dataset(spark, data_dir, output)
-    tables = data.seeded(rank_logs(data.logs.map(arrived_by_midnight)))
+    tables = data.seeded(rank_logs(data.logs.map(arrived_by_midnight)), rebalance=False)
     return restate(data.logs, tables, data.path("journal"), "late-events").selectExpr(
         *MODEL_CELL,
         "change",

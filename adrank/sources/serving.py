@@ -62,14 +62,17 @@ class ServingTables:
     """A :class:`RankingStore` of one plain Parquet table per model, which any tool can read.
 
     Each day of each table changes by itself. ``AtomicServingTables`` changes them all at once.
+    Without ``rebalance``, a write saves a shuffle and leaves more files in each day.
     """
 
     spark: SparkSession
     path: str
+    rebalance: bool = True
 
     def table(self, model: Model) -> DayTable:
         """The table of one model."""
-        return DayTable(self.spark, f"{self.path}/{model.table}", serving_schema(model))
+        path = f"{self.path}/{model.table}"
+        return DayTable(self.spark, path, serving_schema(model), self.rebalance)
 
     def create(self) -> None:
         """Create both tables unless they exist."""

@@ -7,6 +7,7 @@ from adrank.analytics.alternatives import trailing_top_ctr
 from adrank.learning import ranker
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
+from adrank.plans import upkeep
 from adrank.runtime import materialize
 from adrank.streaming.rankings import LiveRanking
 from tests.rows import bag, logs_of, may, recorded_shuffles, shuffles
@@ -42,3 +43,10 @@ def test_a_live_batch_shuffles_only_to_count_to_merge_and_to_rank(spark, tmp_pat
         job.update(logs.ads_views.where("type = 'click'"), 1)
     assert len(shuffled) == 3
     assert bag(job.lists(), "product_id", "ctr") == {("p", 1.0): 1, ("q", 0.0): 1}
+
+
+def test_restating_compares_lists_where_they_are_ranked(spark, odd_dir):
+    with recorded_shuffles() as shuffled:
+        upkeep.restate_late_days(spark, odd_dir)
+    # Per model, each edition is counted and ranked, and the stored lists are dealt out once.
+    assert len(shuffled) == 2 * (2 + 2 + 1)
