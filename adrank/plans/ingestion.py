@@ -10,7 +10,7 @@ from adrank.jobs import ingest
 from adrank.jobs.incremental import DailyCounts
 from adrank.operators.events import EventLogs, keep_active, parse_dates, previous_day, union_logs
 from adrank.plans.dataset import RUN_DATE, Dataset
-from adrank.runtime import concurrently
+from adrank.runtime import concurrently, materialize, small_scans
 from adrank.schemas import ADS_VIEWS, ADVERTISERS, LOGS, PRODUCT, PRODUCT_VIEWS
 from adrank.sources.csv_files import read_csv
 from adrank.sources.event_store import EventStore
@@ -91,11 +91,12 @@ def validate_event_logs(spark: SparkSession, data_dir: str, output: str | None =
     logs, folder = data.logs, data.path("validated")
 
     def validate(log: str) -> DataFrame:
-        store = EventStore(spark, f"{folder}/{log}")
+        store = EventStore(spark, f"{folder}/{log}", rebalance=False)
         ingest.validate_log(log, logs.log(log), logs.advertisers, store, _LOAD)
-        return verdict_counts(store.read())
+        return materialize(verdict_counts(store.read()))
 
-    return union_logs(*concurrently(spark, validate, LOGS))
+    with small_scans(spark):
+        return union_logs(*concurrently(spark, validate, LOGS))
 
 
 def archive_event_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

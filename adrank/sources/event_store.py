@@ -20,10 +20,13 @@ class EventStore:
 
     One pass over the input fills both shelves. Each load has its own subfolder in every day, so
     writing a load again changes nothing, while a new load adds its late events to old days.
+    Without ``rebalance``, events are written by the task that read them, one file for each of its
+    days. That saves a shuffle, and adds few files if the log is roughly in order of time.
     """
 
     spark: SparkSession
     path: str
+    rebalance: bool = True
 
     def write(self, events: DataFrame, load: str) -> None:
         """Store events that have a ``verdict``, and ``date`` and ``raw_date`` columns.
@@ -43,7 +46,8 @@ class EventStore:
         if not self.exists():
             # A file without rows keeps the columns, so that an empty shelf can be read too.
             shelved.drop("shelf").limit(0).write.mode("overwrite").parquet(self._schema_folder)
-        partition_writer(shelved, "shelf", "date", "load", order=()).parquet(self.path)
+        folders = ("shelf", "date", "load")
+        partition_writer(shelved, *folders, order=(), rebalance=self.rebalance).parquet(self.path)
 
     def exists(self) -> bool:
         """Whether any load, even one without rows, has given the store its columns."""

@@ -7,7 +7,7 @@ from adrank.analytics.alternatives import trailing_top_ctr
 from adrank.learning import ranker
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
-from adrank.plans import upkeep
+from adrank.plans import ingestion, upkeep
 from adrank.runtime import materialize
 from adrank.streaming.rankings import LiveRanking
 from tests.rows import bag, logs_of, may, recorded_shuffles, shuffles
@@ -50,3 +50,12 @@ def test_restating_compares_lists_where_they_are_ranked(spark, odd_dir):
         upkeep.restate_late_days(spark, odd_dir)
     # Per model, each edition is counted and ranked, and the stored lists are dealt out once.
     assert len(shuffled) == 2 * (2 + 2 + 1)
+
+
+def test_validation_shuffles_each_log_once(spark, odd_dir):
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with recorded_shuffles() as shuffled:
+        verdicts = ingestion.validate_event_logs(spark, odd_dir)
+    # Per log: the active list, the rows to find their repeats, and the few counts.
+    assert len(shuffled + shuffles(verdicts)) == 2 * 3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
