@@ -6,22 +6,64 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import time_slot
 from adrank.functions.values import has_ids
 from adrank.operators.events import CLICK, IMPRESSION, dated, is_counted_type, keep_active, of_type
-from adrank.operators.skew import join_summary, window_by
+from adrank.operators.skew import join_summary, task_count, window_by
 from adrank.runtime import materialize
 from adrank.schemas import CELL, PRODUCT
 
 _MOMENT = [*PRODUCT, "logged_at"]
 _SLOT_SECONDS = 3600
+# Products are counted in so many buckets, which bounds what the count shuffles and returns.
+_BUCKETS = 65_536
+# The products of a bucket with more events than this are traced hour by hour.
+BUSY_EVENTS = 500_000
 
 
 def attribute_clicks(ads_views: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Each click with its product's latest impression that was logged no later, however old.
 
-    Of impressions at one time, the latest ``date`` wins. This as-of join runs over distinct moments
-    in two steps, within each hour and then over a product's hours, so no task holds all the events
-    of a busy product. Rows without a time take no part.
+    Of impressions at one time, the latest ``date`` wins. Rows without a time take no part. Most
+    products' events are shuffled once and read in order of time. Those of a busy product are
+    spread over tasks by the hour, with the same result.
     """
     events = dated(ads_views.where(has_ids() & is_counted_type() & F.isnotnull("logged_at")))
+    bucket = F.pmod(F.xxhash64(*PRODUCT), F.lit(_BUCKETS))
+    sizes = ads_views.where(has_ids()).groupBy(bucket.alias("bucket")).count()
+    busy, quiet_events = sizes.selectExpr(
+        f"collect_list(bucket) FILTER (WHERE count > {BUSY_EVENTS})",
+        f"sum(count) FILTER (WHERE count <= {BUSY_EVENTS})",
+    ).first()
+    tasks = task_count(events.sparkSession, quiet_events or 0)
+    clicks = _trace_by_product(events.where(~bucket.isin(busy)), advertisers, tasks)
+    if busy:
+        clicks = clicks.unionByName(_trace_by_hour(events.where(bucket.isin(busy)), advertisers))
+    return clicks.selectExpr(
+        *CELL,
+        "logged_at AS clicked_at",
+        "shown.shown_at",
+        "shown.date AS impression_date",
+        "bigint(logged_at - shown.shown_at) AS delay_seconds",
+    )
+
+
+def _trace_by_product(events: DataFrame, advertisers: DataFrame, tasks: int) -> DataFrame:
+    """The clicks with the impression ``shown`` last, from one window over each product's events."""
+    in_order = window_by(*PRODUCT).orderBy("logged_at", "clicked", "date")
+    impression = F.expr("last(IF(clicked, NULL, struct(logged_at AS shown_at, date)), true)")
+    clicks = (
+        events.selectExpr(*CELL, "logged_at", f"type = '{CLICK}' AS clicked")
+        .repartition(tasks, *PRODUCT)
+        .withColumn("shown", impression.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("clicked")
+        .drop("clicked")
+    )
+    return keep_active(clicks, advertisers)
+
+
+def _trace_by_hour(events: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """The same rows, without any task holding all the events of a product.
+
+    This as-of join runs over distinct moments, within each hour and then over a product's hours.
+    """
     impression = f"IF(type = '{IMPRESSION}', struct(logged_at AS shown_at, date), NULL)"
     kinds = [F.expr(f"max({impression}) AS shown"), F.expr(f"any(type = '{CLICK}') AS clicked")]
     moments = materialize(keep_active(events.groupBy(*_MOMENT).agg(*kinds), advertisers))
@@ -41,10 +83,4 @@ def attribute_clicks(ads_views: DataFrame, advertisers: DataFrame) -> DataFrame:
         *_MOMENT, "coalesce(shown, carried) AS shown"
     )
     clicks = of_type(events, CLICK).select(*CELL, "logged_at")
-    return join_summary(clicks, latest, _MOMENT).selectExpr(
-        *CELL,
-        "logged_at AS clicked_at",
-        "shown.shown_at",
-        "shown.date AS impression_date",
-        "bigint(logged_at - shown.shown_at) AS delay_seconds",
-    )
+    return join_summary(clicks, latest, _MOMENT)

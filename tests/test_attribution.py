@@ -1,5 +1,6 @@
 from adrank.analytics.attribution import attribute_clicks
-from tests.rows import ADS, advertisers, at, bag, may, table
+from adrank.plans import reports
+from tests.rows import ADS, advertisers, at, bag, may, shuffles, table
 
 
 def test_a_click_finds_the_latest_impression_across_hours_days_and_ties(spark):
@@ -23,3 +24,14 @@ def test_a_click_finds_the_latest_impression_across_hours_days_and_ties(spark):
         (1, 2, 0): 1,
         (9, 2, 8 * 86_400): 1,
     }
+
+
+def test_events_are_shuffled_once_unless_a_product_is_busy(spark, odd_dir, monkeypatch):
+    clicks = reports.attribute_clicks(spark, odd_dir)
+    assert len(shuffles(clicks)) == 1
+    expected = bag(clicks)
+    for limit in (10, 0):
+        monkeypatch.setattr("adrank.analytics.attribution.BUSY_EVENTS", limit)
+        by_hour = reports.attribute_clicks(spark, odd_dir)
+        assert any("slot" in shuffle for shuffle in shuffles(by_hour))
+        assert bag(by_hour) == expected
