@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import data_day
 from adrank.models import LIST_LENGTH, MODELS, Model
 from adrank.operators.changes import apply_changes, diff
-from adrank.operators.counts import TRAFFIC, count_traffic, sums
+from adrank.operators.counts import TRAFFIC, count_traffic, merge_cells, sums
 from adrank.operators.events import EventLogs, between_days, dated
 from adrank.operators.rankings import distinct_entries, of_model, rank_logs, union_all
 from adrank.runtime import materialize, small_scans, tuned
@@ -41,25 +41,23 @@ class DailyCounts:
         def merged() -> DataFrame:
             loads = {"first_load": F.lit(load), "last_load": F.lit(load)}
             arrived = materialize(count_traffic(logs)).withColumns(loads)
-            return (
-                self._table.read(days_of(arrived))
-                .unionByName(arrived)
-                .groupBy(*CELL)
-                .agg(
-                    *sums(*TRAFFIC),
-                    F.expr("min(first_load) AS first_load"),
-                    F.expr("max(last_load) AS last_load"),
-                )
+            return merge_cells(
+                self._table.read(days_of(arrived)),
+                arrived,
+                *sums(*TRAFFIC),
+                F.expr("min(first_load) AS first_load"),
+                F.expr("max(last_load) AS last_load"),
             )
 
         def rewrite(_: str, days: DataFrame) -> None:
-            self._table.overwrite(days)
+            with small_scans(self.spark):
+                self._table.overwrite(days)
 
         run_once(self.spark, f"{self.path}/journal", f"load-{load}", merged, rewrite)
 
     @property
     def _table(self) -> DayTable:
-        return DayTable(self.spark, f"{self.path}/counts", _COUNTS_SCHEMA)
+        return DayTable(self.spark, f"{self.path}/counts", _COUNTS_SCHEMA, rebalance=False)
 
 
 def arrived_by_midnight(events: DataFrame) -> DataFrame:

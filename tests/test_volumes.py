@@ -4,6 +4,7 @@ import pytest
 
 from adrank import TOP_CTR
 from adrank.analytics.alternatives import trailing_top_ctr
+from adrank.jobs.incremental import DailyCounts
 from adrank.learning import ranker
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
@@ -59,3 +60,12 @@ def test_validation_shuffles_each_log_once(spark, odd_dir):
     # Per log: the active list, the rows to find their repeats, and the few counts.
     assert len(shuffled + shuffles(verdicts)) == 2 * 3
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_a_load_shuffles_only_to_count_and_to_merge(spark, tmp_path):
+    counts, logs = DailyCounts(spark, str(tmp_path)), logs_of(spark, [(1, "A", "p", 2, 1, 3)])
+    counts.merge(1, logs)
+    with recorded_shuffles() as shuffled:
+        counts.merge(2, logs)
+    assert len(shuffled) == 2
+    assert bag(counts.read()) == {(may(1), "A", "p", 4, 2, 6, 1, 2): 1}
