@@ -62,7 +62,10 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _examples(counts: DataFrame, origins: set[date], horizon_days: int) -> DataFrame:
-    """One row per origin, product known by then and day of the horizon, with history and views."""
+    """One row per origin, product known by then and day of the horizon, with history and views.
+
+    The views to come are gathered along with the history, so the examples are never shuffled.
+    """
     # A level is averaged over the days since the product's first view, quiet days included.
     levels = [
         F.expr(
@@ -70,20 +73,24 @@ def _examples(counts: DataFrame, origins: set[date], horizon_days: int) -> DataF
         ).alias(level)
         for level, keep in _LEVELS.items()
     ]
+    coming = [F.expr(f"sum(IF(ahead = {day + 1}, views, 0))") for day in range(horizon_days)]
     return (
-        gather_products(counts)
+        gather_products(counts, len(origins))
         .withColumn("origin", F.explode(day_array(origins)))
-        .withColumn("age", F.datediff("origin", "date"))
-        .where("age >= 0")
+        .withColumn("ahead", F.datediff("date", "origin"))
+        .where(f"ahead <= {horizon_days}")
+        # Days after the origin have no age, which keeps them out of the history.
+        .withColumn("age", F.expr("IF(ahead <= 0, -ahead, NULL)"))
         .groupBy(*PRODUCT, "origin")
         .agg(
             *levels,
             F.expr("max(age) + 1 AS days_known"),
             F.expr("min(age) AS days_silent"),
             F.expr("sum(IF(age = 0, views, 0)) AS origin_views"),
+            F.array(*coming).alias("coming"),
         )
-        .withColumn("ahead", F.expr(f"explode(sequence(1, {horizon_days}))"))
-        .withColumn("date", F.date_add("origin", "ahead"))
-        .join(counts, CELL, "left")
-        .fillna({"views": 0})
+        .where("days_known IS NOT NULL")
+        .select("*", F.posexplode("coming").alias("place", "views"))
+        .withColumn("date", F.expr("date_add(origin, place + 1)"))
+        .drop("coming", "place")
     )

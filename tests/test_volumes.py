@@ -5,7 +5,7 @@ import pytest
 from adrank import TOP_CTR
 from adrank.analytics.alternatives import trailing_top_ctr
 from adrank.jobs.incremental import DailyCounts
-from adrank.learning import ranker
+from adrank.learning import ranker, view_forecast
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
 from adrank.plans import ingestion, upkeep
@@ -69,3 +69,12 @@ def test_a_load_shuffles_only_to_count_and_to_merge(spark, tmp_path):
         counts.merge(2, logs)
     assert len(shuffled) == 2
     assert bag(counts.read()) == {(may(1), "A", "p", 4, 2, 6, 1, 2): 1}
+
+
+def test_forecast_examples_get_their_views_without_being_shuffled(spark):
+    cells = [(1, "A", "p", 0, 0, 2), (4, "A", "p", 0, 0, 5), (3, "A", "new", 0, 0, 1)]
+    counts = materialize(count_traffic(logs_of(spark, cells)))
+    examples = view_forecast._examples(counts, {may(2)}, horizon_days=2)
+    assert len(shuffles(examples)) == 1
+    found = bag(examples, "product_id", "date", "views", "days_known", "days_silent")
+    assert found == {("p", may(3), 0, 2, 1): 1, ("p", may(4), 5, 2, 1): 1}
