@@ -2,7 +2,7 @@
 
 import pytest
 
-from adrank import TOP_CTR
+from adrank import TOP_CTR, TOP_VIEWS
 from adrank.analytics.alternatives import trailing_top_ctr
 from adrank.jobs.incremental import DailyCounts
 from adrank.learning import ranker, view_forecast
@@ -46,6 +46,16 @@ def test_a_live_batch_shuffles_only_to_count_to_merge_and_to_rank(spark, tmp_pat
     assert bag(job.lists(), "product_id", "ctr") == {("p", 1.0): 1, ("q", 0.0): 1}
 
 
+def test_a_change_log_adds_one_join_and_omits_untouched_lists(spark, tmp_path):
+    logs = logs_of(spark, [(1, "A", "p", 0, 0, 2), (1, "B", "q", 0, 0, 1)])
+    job = LiveRanking(TOP_VIEWS, logs.advertisers, str(tmp_path), log_changes=True)
+    job.update(logs.product_views, 0)
+    with recorded_shuffles() as shuffled:
+        job.update(logs.product_views.where("advertiser_id = 'A'"), 1)
+    assert len(shuffled) == 5
+    assert bag(job.changes().where("batch = 1"), "product_id", "new.views") == {("p", 4): 1}
+
+
 def test_restating_compares_lists_where_they_are_ranked(spark, odd_dir):
     with recorded_shuffles() as shuffled:
         upkeep.restate_late_days(spark, odd_dir)
