@@ -87,8 +87,11 @@ class Dataset:
         return self.table("source_files").where(F.col("feed") == feed).select("file_name", "body")
 
     def csv_copy(self, name: str) -> str:
-        """Write a table unchanged as CSV, the form in which raw inputs arrive, and say where."""
-        write_csv(self.table(name), self.path(f"raw/{name}"))
+        """Write a table unchanged as CSV, the form in which raw inputs arrive, and say where.
+
+        Each file is small and read whole by one task, so compressing it costs no parallelism.
+        """
+        write_csv(self.table(name), self.path(f"raw/{name}"), compression="gzip")
         return self.path(f"raw/{name}")
 
     def serving_tables(self) -> ServingTables:

@@ -70,9 +70,10 @@ def _read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     return records.toDF(*names, _MISFIT).withColumn(_MISFIT, F.btrim(_MISFIT, F.lit("\r\n")))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write rows as a folder of CSV files. Without rows it holds just the header."""
-    rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    writer = rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(path, compression=compression)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Jobs move their rows no more often than they must, and larger input makes no larger tasks."""
 
+from pathlib import Path
+
 import pytest
 
 from adrank import TOP_CTR, TOP_VIEWS
@@ -9,7 +11,9 @@ from adrank.learning import ranker, view_forecast
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
 from adrank.plans import ingestion, upkeep
+from adrank.plans.dataset import Dataset
 from adrank.runtime import materialize
+from adrank.sources.csv_files import read_csv
 from adrank.streaming.rankings import LiveRanking
 from tests.rows import bag, logs_of, may, recorded_shuffles, shuffles
 
@@ -88,3 +92,11 @@ def test_forecast_examples_get_their_views_without_being_shuffled(spark):
     assert len(shuffles(examples)) == 1
     found = bag(examples, "product_id", "date", "views", "days_known", "days_silent")
     assert found == {("p", may(3), 0, 2, 1): 1, ("p", may(4), 5, 2, 1): 1}
+
+
+def test_a_csv_copy_is_compressed_and_keeps_every_row(spark, odd_dir, tmp_path):
+    data = Dataset(spark, odd_dir, str(tmp_path))
+    path = data.csv_copy("ads_views")
+    assert {file.suffix for file in Path(path).glob("part-*")} == {".gz"}
+    ids = ["nullif(advertiser_id, '')", "nullif(product_id, '')"]
+    assert bag(read_csv(spark, path, multiline=True), *ids) == bag(data.table("ads_views"), *ids)
