@@ -10,7 +10,7 @@ from adrank.jobs.incremental import DailyCounts
 from adrank.learning import ranker, view_forecast
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
-from adrank.plans import ingestion, upkeep
+from adrank.plans import daily, ingestion, upkeep
 from adrank.plans.dataset import Dataset
 from adrank.runtime import materialize
 from adrank.sources.csv_files import read_csv
@@ -100,3 +100,9 @@ def test_a_csv_copy_is_compressed_and_keeps_every_row(spark, odd_dir, tmp_path):
     assert {file.suffix for file in Path(path).glob("part-*")} == {".gz"}
     ids = ["nullif(advertiser_id, '')", "nullif(product_id, '')"]
     assert bag(read_csv(spark, path, multiline=True), *ids) == bag(data.table("ads_views"), *ids)
+
+
+def test_a_run_on_compressed_logs_still_writes_plain_csv(spark, odd_dir, tmp_path):
+    daily.daily_run(spark, odd_dir, str(tmp_path))
+    assert {file.suffix for file in tmp_path.glob("raw/**/part-*")} == {".gz"}
+    assert {file.suffix for file in tmp_path.glob("daily/**/part-*")} == {".csv"}
