@@ -17,6 +17,7 @@ from adrank.operators.events import (
     split_dates,
 )
 from adrank.operators.rankings import union_all
+from adrank.operators.skew import shuffles_sized_for
 from adrank.runtime import materialize
 from adrank.schemas import ADS_VIEWS, ADVERTISERS, LOGS, REQUIRED_COLUMNS, require_columns
 from adrank.sources import deliveries
@@ -50,6 +51,9 @@ def profile_inputs(spark: SparkSession, inputs: Inputs) -> DataFrame:
                 F.expr("count(value) AS distinct_count"),
             )
         )
+        # A column such as an index has as many distinct values as there are rows.
+        with shuffles_sized_for(rows):
+            figures = materialize(figures)
         header = F.posexplode(F.lit(rows.columns)).alias("place", "column_name")
         columns = spark.range(1).select(F.lit(source).alias("source"), header)
         return columns.join(figures, "place", "left")

@@ -1,12 +1,13 @@
 """Joins, totals and rankings that stay spread out when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from adrank.runtime import with_row_ids
+from adrank.runtime import tuned, with_row_ids
 
 # The largest k for which Spark, by default, cuts each group before the shuffle of a top-k.
 _PUSHED_DOWN_K = 1000
@@ -41,6 +42,22 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], copies: int = 1) -> DataFram
     return rows.repartitionByRange(task_count(rows.sparkSession, rows.count() * copies), *keys)
 
 
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Have the actions within a block shuffle to as many tasks as ``rows`` need. Counts the rows.
+
+    Unlike dealing the rows out, this lets an aggregate or a top-k shrink hot keys before its
+    shuffle. Spark merges the tasks again where little is left.
+    """
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
+    tasks = max(int(spark.conf.get(partitions)), task_count(spark, rows.count()))
+    with (
+        tuned(spark, partitions, str(tasks)),
+        tuned(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"),
+    ):
+        yield
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from adrank import TOP_CTR, TOP_VIEWS
 from adrank.analytics.alternatives import trailing_top_ctr
 from adrank.jobs.incremental import DailyCounts
+from adrank.jobs.ingest import profile_inputs
 from adrank.learning import ranker, view_forecast
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
@@ -14,6 +15,7 @@ from adrank.plans import daily, ingestion, upkeep
 from adrank.plans.dataset import Dataset
 from adrank.runtime import materialize
 from adrank.sources.csv_files import read_csv
+from adrank.sources.inputs import Inputs
 from adrank.streaming.rankings import LiveRanking
 from tests.rows import bag, logs_of, may, recorded_shuffles, shuffles
 
@@ -106,3 +108,24 @@ def test_a_run_on_compressed_logs_still_writes_plain_csv(spark, odd_dir, tmp_pat
     daily.daily_run(spark, odd_dir, str(tmp_path))
     assert {file.suffix for file in tmp_path.glob("raw/**/part-*")} == {".gz"}
     assert {file.suffix for file in tmp_path.glob("daily/**/part-*")} == {".csv"}
+
+
+@pytest.mark.parametrize("records", [50, 200])
+def test_a_longer_input_is_profiled_by_more_tasks(spark, tmp_path, monkeypatch, records):
+    lines = [f"{number},A,p{number % 7},,2024-05-01" for number in range(records)]
+    file = tmp_path / "log.csv"
+    file.write_text("\n".join([",advertiser_id,product_id,type,date", *lines]))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    with recorded_shuffles() as shuffled:
+        profile = profile_inputs(spark, Inputs(*[str(file)] * 3))
+    by_value = [shuffle for shuffle in shuffled + shuffles(profile) if "value#" in shuffle]
+    assert [f", {records // 10}), ENSURE" in shuffle for shuffle in by_value] == [True] * 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert bag(profile, "position", "row_count", "null_count", "distinct_count") == {
+        (1, records, 0, records): 3,
+        (2, records, 0, 1): 3,
+        (3, records, 0, 7): 3,
+        (4, records, records, 0): 3,
+        (5, records, 0, 1): 3,
+    }
