@@ -17,6 +17,9 @@ _SHARDS = 4096
 ROWS_PER_TASK = 1_000_000
 # Fewer rows than this are not worth a task, even if a core is idle.
 _LEAST_ROWS_PER_TASK = 50_000
+# Keys are counted in so many buckets to find the busy ones, however many keys there are.
+_KEY_BUCKETS = 16_384
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
 
 def window_by(*keys: Column | str) -> WindowSpec:
@@ -49,15 +52,34 @@ def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
     Unlike dealing the rows out, this lets an aggregate or a top-k shrink hot keys before its
     shuffle. Spark merges the tasks again where little is left.
     """
-    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
-    tasks = max(int(spark.conf.get(partitions)), task_count(spark, rows.count()))
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get(_SHUFFLE_TASKS)), task_count(spark, rows.count()))
     with (
-        tuned(spark, partitions, str(tasks)),
+        tuned(spark, _SHUFFLE_TASKS, str(tasks)),
         tuned(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"),
     ):
         yield
 
 
+def gather_unless_busy(rows: DataFrame, key: str, *order: str) -> list[DataFrame]:
+    """Cut rows into parts that share no ``key``: ordinary keys gathered, busy ones as they lie.
+
+    Aggregates and joins by the key need no further shuffle of the gathered part. Its rows travel
+    sorted by the key and ``order``, so they compress. A key counts as busy if it may fill a quarter
+    of a task. The rows are read several times, so they should be stored ones.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = sum(sizes.values()) / int(rows.sparkSession.conf.get(_SHUFFLE_TASKS))
+    busy = [number for number, size in sizes.items() if size > share / 4]
+    if len(busy) == len(sizes):
+        return [rows]
+    ordinary = rows.where(~bucket.isin(busy)).sortWithinPartitions(key, *order)
+    # The generator keeps Spark from dropping a sort on which no result depends.
+    gathered = ordinary.withColumn(key, F.explode(F.array(key))).repartition(key)
+    return [gathered, rows.where(bucket.isin(busy))] if busy else [gathered]
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def stream_top_ctr(spark: SparkSession, data_dir: str, output: str | None = None
     """
     data = Dataset(spark, data_dir, output)
     job = LiveRanking(TOP_CTR, data.advertisers, data.path(TOP_CTR.table))
-    replay([data.table(ADS_VIEWS)], job.consume, data.path("replay"))
+    replay([data.table(ADS_VIEWS)], job.consume, data.path("replay"), compression="zstd")
     return job.lists().drop("list_rank")
 
 
@@ -60,7 +60,7 @@ def stream_top_views(spark: SparkSession, data_dir: str, output: str | None = No
     """
     data = Dataset(spark, data_dir, output)
     job = LiveRanking(TOP_VIEWS, data.advertisers, data.path(TOP_VIEWS.table), log_changes=True)
-    replay([data.table(PRODUCT_VIEWS)], job.consume, data.path("replay"))
+    replay([data.table(PRODUCT_VIEWS)], job.consume, data.path("replay"), compression="zstd")
     return job.lists()
 
 

@@ -151,6 +151,19 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return tuned(spark, "spark.sql.files.maxPartitionBytes", "16m")
 
 
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions within a block write Parquet with zstd, which also shrinks random ids.
+
+    A piece of such a file holds more rows than usual, so read it with ``small_scans``.
+    """
+    return tuned(spark, "spark.sql.parquet.compression.codec", "zstd")
+
+
+def joins_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the joins within a block leave rows where they lie if dealt by some of the join keys."""
+    return tuned(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

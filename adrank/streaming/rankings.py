@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from adrank.models import LIST_LENGTH, TOP_CTR, TOP_VIEWS, Model
 from adrank.operators.changes import diff
 from adrank.operators.counts import merge_cells, sums
-from adrank.operators.rankings import count_events, rank_counts
-from adrank.runtime import materialize, small_scans
-from adrank.schemas import CELL, LIST, REQUIRED_COLUMNS
+from adrank.operators.rankings import count_events, rank_counts, union_all
+from adrank.operators.skew import gather_unless_busy, shuffles_sized_for
+from adrank.runtime import compact_files, joins_in_place, materialize, small_scans
+from adrank.schemas import CELL, LIST, PRODUCT, REQUIRED_COLUMNS
 from adrank.sources import storage
 from adrank.sources.parquet import DayTable, days_of, store
 from adrank.streaming.runner import BatchTable, drain_batches
@@ -41,7 +42,8 @@ class LiveRanking:
     def consume(self, events: DataFrame) -> None:
         """Work off the events that have arrived since the last call."""
         needed = events.select(*REQUIRED_COLUMNS[self.model.log])
-        drain_batches(needed, self.update, f"{self.path}/checkpoint")
+        with small_scans(events.sparkSession):
+            drain_batches(needed, self.update, f"{self.path}/checkpoint")
 
     def update(self, events: DataFrame, batch: int) -> None:
         """Add a batch to the counts and rank its lists again. A replayed batch counts once.
@@ -52,10 +54,10 @@ class LiveRanking:
         spark = self.advertisers.sparkSession
         # The next batch overwrites this marker together with the rows beside it.
         saved = f"{self.path}/pending/counts/_batch-{batch}"
-        if not storage.exists(spark, saved):
-            self._save_new_days(events, batch)
-            storage.touch(spark, saved)
-        with small_scans(spark):
+        with small_scans(spark), compact_files(spark):
+            if not storage.exists(spark, saved):
+                self._save_new_days(events, batch)
+                storage.touch(spark, saved)
             for name, table in {"lists": self._lists, "counts": self._counts}.items():
                 days = spark.read.schema(table.schema).parquet(f"{self.path}/pending/{name}")
                 table.overwrite(days)
@@ -69,17 +71,32 @@ class LiveRanking:
         return self._changes.read()
 
     def _save_new_days(self, events: DataFrame, batch: int) -> None:
-        arrived = materialize(count_events(self.model, events, self.advertisers))
+        arrived = self._count(events)
         days, totals = days_of(arrived), sums(*_COUNTS[self.model])
         cells = merge_cells(self._counts.read(days), arrived, *totals)
         counts = store(cells, f"{self.path}/pending/counts")
         # The cells of a list lie together, so it is cut before it is shuffled. Ranking whole days
         # thus moves fewer rows than joins that would pick out the lists which the batch touched.
-        with small_scans(counts.sparkSession):
+        with shuffles_sized_for(counts):
             after = store(rank_counts(self.model, counts, self.k), f"{self.path}/pending/lists")
-        if self.log_changes:
-            before = self._lists.read(days)
-            self._changes.write(batch, diff(before, after, CELL, list(_LISTED[self.model])))
+            if self.log_changes:
+                self._log_changes(self._lists.read(days), after, batch)
+
+    def _count(self, events: DataFrame) -> DataFrame:
+        """Store a batch's counts with equal ids together, which shrinks the merge's shuffle."""
+        # The events belong to the stream's own copy of the session.
+        spark = events.sparkSession
+        with compact_files(spark), joins_in_place(spark), shuffles_sized_for(events):
+            parts = gather_unless_busy(events, *PRODUCT, "date")
+            counts = union_all(count_events(self.model, part, self.advertisers) for part in parts)
+            return materialize(counts.sortWithinPartitions(*PRODUCT))
+
+    def _log_changes(self, before: DataFrame, after: DataFrame, batch: int) -> None:
+        """Compare two editions list by list. Whole lists are short, and compress in a shuffle."""
+        editions = (lists.repartition(*LIST) for lists in (before, after))
+        changes = diff(*editions, CELL, list(_LISTED[self.model]))
+        with joins_in_place(changes.sparkSession):
+            self._changes.write(batch, changes)
 
     @property
     def _counts(self) -> DayTable:

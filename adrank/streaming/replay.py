@@ -11,6 +11,9 @@ from adrank.sources import storage
 from adrank.sources.ledger import Ledger
 from adrank.streaming.runner import read_arrivals
 
+# A task reads a row group whole, however small its piece, and should be able to sort it in memory.
+_ROWS_PER_FILE = 3_000_000
+
 
 def replay(
     tables: Sequence[DataFrame],
@@ -18,6 +21,7 @@ def replay(
     folder: str,
     time_column: str = "logged_at",
     waves: int = 3,
+    compression: str | None = None,
 ) -> None:
     """Deliver all rows unchanged in ``waves``, calling ``consume`` with the streams after each.
 
@@ -31,8 +35,8 @@ def replay(
 
     def prepare(part: tuple[int, int]) -> None:
         table, wave = part
-        writer = tables[table].where(spans[wave]).write.mode("overwrite")
-        writer.parquet(f"{folder}/waiting/{table}/{wave}")
+        writer = tables[table].where(spans[wave]).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(f"{folder}/waiting/{table}/{wave}", "overwrite", compression=compression)
 
     def deliver(table: int, wave: int) -> DataFrame:
         inbox = f"{folder}/inbox/{table}"

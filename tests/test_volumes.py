@@ -1,7 +1,9 @@
 """Jobs move their rows no more often than they must, and larger input makes no larger tasks."""
 
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from adrank import TOP_CTR, TOP_VIEWS
@@ -11,9 +13,10 @@ from adrank.jobs.ingest import profile_inputs
 from adrank.learning import ranker, view_forecast
 from adrank.operators import skew
 from adrank.operators.counts import count_traffic
-from adrank.plans import daily, ingestion, upkeep
+from adrank.plans import daily, ingestion, streams, upkeep
 from adrank.plans.dataset import Dataset
-from adrank.runtime import materialize
+from adrank.runtime import materialize, session_settings
+from adrank.schemas import LIST
 from adrank.sources.csv_files import read_csv
 from adrank.sources.inputs import Inputs
 from adrank.streaming.rankings import LiveRanking
@@ -62,6 +65,58 @@ def test_a_change_log_adds_one_join_and_omits_untouched_lists(spark, tmp_path):
     assert bag(job.changes().where("batch = 1"), "product_id", "new.views") == {("p", 4): 1}
 
 
+def test_a_change_log_keeps_each_list_together_in_its_shuffles(spark, tmp_path):
+    logs = logs_of(spark, [(1, "A", "p", 0, 0, 2), (1, "A", "q", 0, 0, 1)])
+    job = LiveRanking(TOP_VIEWS, logs.advertisers, str(tmp_path), log_changes=True)
+    job.update(logs.product_views, 0)
+    with recorded_shuffles() as shuffled:
+        job.update(logs.product_views, 1)
+    assert [re.findall(r"(\w+)#", shuffle) for shuffle in shuffled[-2:]] == [LIST, LIST]
+    changes = bag(job.changes().where("batch = 1"), "product_id", "old.views", "new.views")
+    assert changes == {("p", 2, 4): 1, ("q", 1, 2): 1}
+
+
+def test_a_larger_live_batch_is_shuffled_to_more_tasks(spark, tmp_path, monkeypatch):
+    logs = logs_of(spark, [(1, "A", f"p{number:02}", 0, 0, 1) for number in range(50)])
+    job = LiveRanking(TOP_VIEWS, logs.advertisers, str(tmp_path), log_changes=True, k=1)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    with recorded_shuffles() as shuffled:
+        job.update(logs.product_views, 0)
+    assert shuffled and all(", 5), " in shuffle for shuffle in shuffled)
+    assert bag(job.lists(), "product_id") == {("p00",): 1}
+
+
+def test_a_long_active_list_adds_no_shuffle_of_live_counts(spark, tmp_path):
+    logs = logs_of(spark, [(1, f"A{number}", "p", 0, 0, 2) for number in range(40)])
+    active = materialize(logs.product_views.where("advertiser_id != 'A0'").select("advertiser_id"))
+    job = LiveRanking(TOP_VIEWS, active, str(tmp_path))
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcast), recorded_shuffles() as shuffled:
+        job.update(logs.product_views, 0)
+    assert len([shuffle for shuffle in shuffled if "active_id" not in shuffle]) == 3
+    assert bag(job.lists(), "views") == {(2,): 39}
+
+
+def test_a_busy_advertiser_is_counted_without_being_gathered(spark, tmp_path):
+    cells = [(1, f"A{number}", "p", 0, 0, 2) for number in range(40)]
+    events = logs_of(spark, [*cells, (1, "busy", "p", 0, 0, 40)]).product_views
+    gathered, spread = skew.gather_unless_busy(events, "advertiser_id")
+    assert bag(gathered) + bag(spread) == bag(events)
+    assert bag(spread, "advertiser_id") == {("busy",): 40} and not shuffles(spread)
+    job = LiveRanking(TOP_VIEWS, events.select("advertiser_id"), str(tmp_path))
+    job.update(events, 0)
+    assert bag(job.lists(), "views") == {(2,): 40, (40,): 1}
+
+
+@pytest.mark.parametrize("query", [streams.stream_top_views, streams.stream_top_ctr])
+def test_a_live_ranking_writes_only_compact_files(spark, odd_dir, tmp_path, query):
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    query(spark, odd_dir, str(tmp_path))
+    footers = [pq.read_metadata(file) for file in tmp_path.glob("**/part-*.parquet")]
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
+
+
 def test_restating_compares_lists_where_they_are_ranked(spark, odd_dir):
     with recorded_shuffles() as shuffled:
         upkeep.restate_late_days(spark, odd_dir)
