@@ -16,7 +16,7 @@ from adrank.operators.counts import ctr_scores
 from adrank.operators.events import previous_day, restore_dates, union_logs
 from adrank.operators.skew import top_k
 from adrank.plans.dataset import FIRST_RUN, LAST_RUN, RUN_DATE, Dataset
-from adrank.runtime import concurrently
+from adrank.runtime import compact_files, concurrently, small_scans
 from adrank.schemas import ADVERTISERS, LOGS, PRODUCT, RANKING_COLUMNS
 from adrank.sources.inputs import Inputs
 from adrank.sources.serving import on_days
@@ -182,8 +182,10 @@ def _exported_ranking(data: Dataset, model: Model, run_date: date) -> DataFrame:
 
 def _run_from_csv(data: Dataset, run_date: date, append: bool) -> DataFrame:
     copies = [partial(data.csv_copy, name) for name in (*LOGS, ADVERTISERS)]
-    seed = partial(data.serving_copy, atomic=True)
-    tables, *paths = concurrently(data.spark, call, [seed, *copies])
+    # Stored rows are written by the task that read them, in pieces that it can sort in memory.
+    seed = partial(data.seeded, data.published, atomic=True, rebalance=False)
     files = daily.DailyFiles(data.spark, data.path("daily"))
-    daily.run_daily(Inputs(*paths, multiline=True), files, tables, run_date, append=append)
+    with small_scans(data.spark), compact_files(data.spark):
+        tables, *paths = concurrently(data.spark, call, [seed, *copies])
+        daily.run_daily(Inputs(*paths, multiline=True), files, tables, run_date, append=append)
     return previous_day(tables.read(), run_date).select(*RANKING_COLUMNS)

@@ -1,7 +1,7 @@
 """A folder of Parquet tables, and the starting points that the queries share."""
 
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,8 +106,8 @@ class Dataset:
         self, rankings: DataFrame, atomic: bool = False, rebalance: bool = True
     ) -> FolderTables:
         """The serving tables, filled with ``rankings`` only once. A rerun finds them as left."""
-        kind = AtomicServingTables if atomic else partial(ServingTables, rebalance=rebalance)
-        tables = kind(self.spark, self.path("serving"))
+        kind = AtomicServingTables if atomic else ServingTables
+        tables = kind(self.spark, self.path("serving"), rebalance=rebalance)
         prepared = Ledger(self.spark, self.path("prepared"))
         if "serving" not in prepared:
             tables.load(rankings)

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -132,10 +132,12 @@ class AtomicServingTables:
     A change first writes its days to new folders. It then commits by adding a manifest, which lists
     the folders that make up each day of each table. Readers open only what the last manifest lists,
     and no file is ever overwritten, so a stopped change shows nothing and loses nothing.
+    Without ``rebalance``, a write saves a shuffle and leaves more files in each day.
     """
 
     spark: SparkSession
     path: str
+    rebalance: bool = field(default=True, kw_only=True)
 
     def exists(self) -> bool:
         """Whether the folder holds tables of this kind."""
@@ -182,8 +184,8 @@ class AtomicServingTables:
         write, rows = f"w{uuid.uuid4().hex}", split_dates(rankings)
 
         def write_own(model: Model) -> None:
-            folder = DayTable(self.spark, self._folder(model, write), serving_schema(model))
-            folder.append(of_model(rows, model))
+            folder, schema = self._folder(model, write), serving_schema(model)
+            DayTable(self.spark, folder, schema, self.rebalance).append(of_model(rows, model))
 
         concurrently(self.spark, write_own, models)
         return write

@@ -184,3 +184,11 @@ def test_a_longer_input_is_profiled_by_more_tasks(spark, tmp_path, monkeypatch,
         (4, records, records, 0): 3,
         (5, records, 0, 1): 3,
     }
+
+
+@pytest.mark.parametrize("query", [daily.daily_run, daily.run_daily])
+def test_a_run_fills_compact_serving_tables_without_a_shuffle(spark, odd_dir, tmp_path, query):
+    with recorded_shuffles() as shuffled:
+        published = query(spark, odd_dir, str(tmp_path))
+    assert shuffled == [] and not published.isEmpty()
+    assert {file.suffixes[-2] for file in tmp_path.glob("serving/**/part-*")} == {".zstd"}
